@@ -1,0 +1,31 @@
+"""Running a job again after it has failed."""
+
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import TypeVar
+
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """By default, two retries after 10 and 20 seconds. Only for jobs that are safe to repeat."""
+
+    retries: int = 2
+    first_wait_seconds: float = 10.0
+    backoff: float = 2.0
+
+    def run(self, job: Callable[[], Result]) -> Result:
+        """Return the job's result, or raise the error of its last attempt."""
+        for retry in range(self.retries):
+            try:
+                return job()
+            except Exception as error:
+                wait = self.first_wait_seconds * self.backoff**retry
+                log.warning("Attempt %d failed, retrying in %g s: %s", retry + 1, wait, error)
+                time.sleep(wait)
+        return job()
