@@ -1,4 +1,4 @@
-"""How often values occur in text columns. Text is compared exactly and ties go by code point."""
+"""How often values occur. Text is compared exactly and ties go by code point."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,15 +7,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import named, shape
-from ordersift.operators.columns import for_every_column, melt_text, text_columns
+from ordersift.operators.columns import for_every_column, melt_finite, melt_text, text_columns
 from ordersift.operators.ranking import top_k
 from ordersift.workspace import materialized
 
 
+def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`n_rows` for each group and `value`. Tasks count before they shuffle, so no value is hot."""
+    return values.groupBy(*keys, "value").agg(F.count("*").alias("n_rows"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` for each `column_name` and non-null `value`. Tasks count before they shuffle."""
-    present = melt_text(rows, columns).where("value IS NOT NULL")
-    return present.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+    """`n_rows` for each `column_name` and non-null text `value`."""
+    return count_values(melt_text(rows, columns).where("value IS NOT NULL"), ["column_name"])
+
+
+def number_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`n_rows` for each `column_name` and finite `value`, stored for work that takes many passes."""
+    return materialized(count_values(melt_finite(rows, columns), ["column_name"]))
+
+
+def presence_counts() -> list[Column]:
+    """Aggregates `n_present` and `n_missing` over value counts that include null."""
+    return [
+        F.expr("sum(if(value IS NULL, 0, n_rows)) AS n_present"),
+        F.expr("sum(if(value IS NULL, n_rows, 0)) AS n_missing"),
+    ]
+
+
+def mode() -> Column:
+    """An aggregate over value counts: the smallest of the most frequent non-null values."""
+    return F.expr("min(if(value IS NULL, NULL, struct(-n_rows, value))).value")
 
 
 def most_frequent(counts: DataFrame, k: int) -> DataFrame:

@@ -7,10 +7,10 @@ the mean is large against the spread.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.values import finite, snap_to_zero
+from ordersift.functions.values import snap_to_zero
 
 STATE_SCHEMA = (
     "n_values bigint, n_other bigint, minimum double, maximum double, mean double,"
@@ -18,41 +18,59 @@ STATE_SCHEMA = (
 )
 FIGURES = ("mean", "minimum", "maximum", "std_dev", "skewness", "kurtosis")
 
-
-def moment_state(number: Column) -> list[Column]:
-    """The aggregates of the state. `n_other` counts nulls, NaN and infinities."""
-    value = finite(number)
-    n, variance = F.count(value), F.var_pop(value)
-    return [
-        n.alias("n_values"),
-        (F.count("*") - n).alias("n_other"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-        F.avg(value).alias("mean"),
-        (n * variance).alias("m2"),
-        F.zeroifnull(n * F.skewness(value) * variance**1.5).alias("m3"),
-        F.zeroifnull(n * (F.kurtosis(value) + 3) * variance**2).alias("m4"),
+_FINITE = "if(abs(value) < double('inf'), value, NULL)"
+
+
+def moment_state() -> list[Column]:
+    """Aggregates for the state of the doubles in `value`. `n_other` counts those not finite."""
+    n, variance = f"count({_FINITE})", f"var_pop({_FINITE})"
+    aggregates = [
+        f"{n} AS n_values",
+        f"count(*) - {n} AS n_other",
+        f"min({_FINITE}) AS minimum",
+        f"max({_FINITE}) AS maximum",
+        f"avg({_FINITE}) AS mean",
+        f"{n} * {variance} AS m2",
+        f"coalesce({n} * skewness({_FINITE}) * pow({variance}, 1.5), 0) AS m3",
+        f"coalesce({n} * (kurtosis({_FINITE}) + 3) * pow({variance}, 2), 0) AS m4",
     ]
+    return [F.expr(aggregate) for aggregate in aggregates]
+
+
+def states_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The state of each of a few groups, from the `n_rows` that hold each `value`."""
+    states = counts.withColumn("value", F.expr(_FINITE)).selectExpr(
+        *keys,
+        "if(value IS NULL, 0, n_rows) AS n_values",
+        "if(value IS NULL, n_rows, 0) AS n_other",
+        *(f"value AS {name}" for name in ("minimum", "maximum", "mean")),
+        *(f"0D AS {name}" for name in ("m2", "m3", "m4")),
+    )
+    return merge_states(states, keys)
 
 
 def merge_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the few states of each key into the state of all their values together."""
-    n, mean, m2, m3, m4, shift = map(F.col, ["n_values", "mean", "m2", "m3", "m4", "shift"])
-    together = Window.partitionBy(*keys)
-    joint_mean = F.try_divide(F.sum(n * mean).over(together), F.sum(n).over(together))
+    """Combine any number of states per group into the state of all their values together.
+
+    The groups' means are broadcast, so the keys must be ones whose number does not grow with the
+    data, such as column names and verdicts.
+    """
+    joint_mean = F.expr("try_divide(sum(n_values * mean), sum(n_values)) AS joint_mean")
+    merged = [
+        "sum(n) AS n_values",
+        "sum(n_other) AS n_other",
+        "min(minimum) AS minimum",
+        "max(maximum) AS maximum",
+        "max(joint_mean) AS mean",
+        "sum(m2 + n * d * d) AS m2",
+        "sum(m3 + 3 * d * m2 + n * d * d * d) AS m3",
+        "sum(m4 + 4 * d * m3 + 6 * d * d * m2 + n * d * d * d * d) AS m4",
+    ]
     return (
-        states.withColumn("shift", mean - joint_mean)
+        states.join(F.broadcast(states.groupBy(*keys).agg(joint_mean)), list(keys))
+        .selectExpr("*", "n_values AS n", "mean - joint_mean AS d")
         .groupBy(*keys)
-        .agg(
-            F.sum(n).alias("n_values"),
-            F.sum("n_other").alias("n_other"),
-            F.min("minimum").alias("minimum"),
-            F.max("maximum").alias("maximum"),
-            F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean"),
-            F.sum(m2 + n * shift**2).alias("m2"),
-            F.sum(m3 + 3 * shift * m2 + n * shift**3).alias("m3"),
-            F.sum(m4 + 4 * shift * m3 + 6 * shift**2 * m2 + n * shift**4).alias("m4"),
-        )
+        .agg(*map(F.expr, merged))
     )
 
 
@@ -61,22 +79,21 @@ def figures() -> dict[str, Column]:
 
     They need two, three and four values, are null without, and are 0 if all values are equal.
     """
-    n = F.col("n_values").cast("double")
-    minimum, maximum, mean, m2, m3, m4 = map(F.col, ["minimum", "maximum", "mean", "m2", "m3", "m4"])
-    is_constant = minimum == maximum
-
-    def given(fewest_values: int, figure: Column) -> Column:
-        return F.when(n < fewest_values, None).when(is_constant, 0.0).otherwise(figure)
-
-    excess = n * (n + 1) * F.try_divide(m4, m2**2) - 3 * (n - 1)
-    return {
-        "mean": F.when(is_constant, minimum).otherwise(mean),
-        "minimum": minimum,
-        "maximum": maximum,
-        "std_dev": given(2, F.sqrt(m2 / (n - 1))),
-        "skewness": given(3, n * F.sqrt(n - 1) / (n - 2) * F.try_divide(m3, m2**1.5)),
-        "kurtosis": given(4, (n - 1) / ((n - 2) * (n - 3)) * excess),
+
+    def given(fewest_values: int, figure: str) -> str:
+        return f"CASE WHEN n_values >= {fewest_values} THEN if(minimum = maximum, 0, {figure}) END"
+
+    n = "double(n_values)"
+    excess = f"{n} * ({n} + 1) * try_divide(m4, m2 * m2) - 3 * ({n} - 1)"
+    formulas = {
+        "mean": "if(minimum = maximum, minimum, mean)",
+        "minimum": "minimum",
+        "maximum": "maximum",
+        "std_dev": given(2, f"sqrt(m2 / ({n} - 1))"),
+        "skewness": given(3, f"{n} * sqrt({n} - 1) / ({n} - 2) * try_divide(m3, pow(m2, 1.5))"),
+        "kurtosis": given(4, f"({n} - 1) / (({n} - 2) * ({n} - 3)) * ({excess})"),
     }
+    return {name: F.expr(formula) for name, formula in formulas.items()}
 
 
 def reported_figures() -> dict[str, Column]:

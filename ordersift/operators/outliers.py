@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import is_finite, named
-from ordersift.operators.columns import melt_finite
+from ordersift.operators.frequencies import number_counts
 from ordersift.operators.joins import join_lookup
 from ordersift.operators.quantiles import medians
 from ordersift.sources.tables import constant_table
@@ -28,8 +28,8 @@ def clipped_limits(
     those still kept; `n_rounds` counts the passes that dropped some. The table is scanned once.
     The passes read only its value counts, all columns together, and yield a row per column.
     """
-    counts = checkpointed(melt_finite(rows, columns).groupBy("column_name", "value").count())
-    centres = dict(medians(counts, ["column_name"], weight="count").collect())
+    counts = number_counts(rows, columns)
+    centres = dict(medians(counts, ["column_name"]).collect())
     limits = {name: (-math.inf, math.inf) for name in centres}
     n_passes = dict.fromkeys(centres, 0)
     at_start = kept = _summarise_kept(counts, centres, limits)
@@ -69,11 +69,11 @@ def _summarise_kept(
     )
     kept = counts.join(F.broadcast(settings), "column_name").where("value BETWEEN low AND high")
     sums = kept.groupBy("column_name", "centre").agg(
-        F.expr("sum(count) AS n"),
+        F.expr("sum(n_rows) AS n"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
-        F.expr("sum(count * (value - centre)) AS s1"),
-        F.expr("sum(count * (value - centre) * (value - centre)) AS s2"),
+        F.expr("sum(n_rows * (value - centre)) AS s1"),
+        F.expr("sum(n_rows * (value - centre) * (value - centre)) AS s2"),
     )
     summaries = sums.selectExpr(
         "*", "centre + s1 / n AS mean", "sqrt(try_divide(s2 - s1 * s1 / n, n - 1)) AS std_dev"

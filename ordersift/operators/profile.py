@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersift.functions.values import named, nan_to_null, round_half_even
-from ordersift.operators.columns import melt, melt_finite, numeric_columns
-from ordersift.operators.moments import figures, moment_state
+from ordersift.functions.values import is_finite, named, nan_to_null, round_half_even
+from ordersift.operators.columns import melt, numeric_columns
+from ordersift.operators.frequencies import count_values, mode, presence_counts
+from ordersift.operators.moments import figures, states_of_counts
 from ordersift.operators.quantiles import medians
 from ordersift.sources.tables import constant_table
+from ordersift.workspace import materialized
 
 ROUNDED_FIGURES = (
     "missing_pct",
@@ -25,81 +27,78 @@ ROUNDED_FIGURES = (
     "kurtosis",
 )
 
+_KEY = ["column_name"]
+_FINDINGS_SCHEMA = (
+    "column_name string, n_present bigint, n_missing bigint, "
+    + "".join(f"{name} double, " for name in ROUNDED_FIGURES)
+    + "mode_number double, mode_text string"
+)
+
 
 def profile_columns(rows: DataFrame, decimals: int = 2) -> DataFrame:
     """Profile every column. Null and NaN are missing; the figures are of the finite numbers.
 
-    Median and mode are exact, and neither gathers a column's values in one place. The mode is the
-    smallest of the most frequent values, in `mode_number` or `mode_text` by the column's type.
-    Numeric columns are read several times, so store rows that are costly to compute first.
+    The mode is the smallest of the most frequent values, in `mode_number` or `mode_text` by the
+    column's type. Each column is read once, to count its values, and all figures are worked out
+    from those counts. Median and mode are exact, and neither gathers a column in one place.
     """
+    spark, numeric = rows.sparkSession, numeric_columns(rows)
+    others = [name for name in rows.columns if name not in numeric]
+    parts = [_describe_others(counts) for counts in _counts_by_type(rows, others)]
+    if numeric:
+        parts.append(_describe_numbers(_counts_by_type(rows, numeric)))
+
+    findings = constant_table(spark, [], _FINDINGS_SCHEMA)
+    for part in parts:
+        findings = findings.unionByName(part, allowMissingColumns=True)
     types = [(name, type_name.removesuffix("_ntz")) for name, type_name in rows.dtypes]
-    columns = constant_table(rows.sparkSession, types, "column_name string, data_type string")
-    numbers = melt_finite(rows, numeric_columns(rows))
-    moments = numbers.groupBy("column_name").agg(*moment_state(F.col("value")))
-
-    n_missing = F.col("n_missing")
-    profile = (
-        columns.join(_counts_and_modes(rows), "column_name", "left")
-        .join(moments.withColumns(figures()), "column_name", "left")
-        .join(medians(numbers, ["column_name"]), "column_name", "left")
-        .withColumn("missing_pct", n_missing / (n_missing + F.col("n_present")) * 100)
+    return (
+        constant_table(spark, types, "column_name string, data_type string")
+        .join(findings, _KEY, "left")
+        .withColumn("missing_pct", F.expr("n_missing / (n_missing + n_present) * 100"))
+        .withColumns({name: round_half_even(F.col(name), decimals) for name in ROUNDED_FIGURES})
         .fillna(0, ["n_present", "n_missing"])
     )
-    rounded = [round_half_even(F.col(name), decimals).alias(name) for name in ROUNDED_FIGURES]
-    return profile.select(
-        "column_name", "data_type", "n_present", "n_missing", *rounded, "mode_number", "mode_text"
-    )
 
 
-def modes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's `mode` of `value`, the smallest on ties, with `n_present` and `n_missing`."""
-    n_rows, is_present = F.col("count"), F.col("value").isNotNull()
-    leader = F.min(F.when(is_present, F.struct(-n_rows, "value")))
+def _describe_numbers(counts_by_type: Sequence[DataFrame]) -> DataFrame:
+    widened = (part.withColumn("value", F.expr("double(value)")) for part in counts_by_type)
+    counts = materialized(reduce(DataFrame.union, widened))
+    moments = states_of_counts(counts, _KEY)
     return (
-        values.groupBy(*keys, "value")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(is_present, n_rows).otherwise(0)).alias("n_present"),
-            F.sum(F.when(is_present, 0).otherwise(n_rows)).alias("n_missing"),
-            leader["value"].alias("mode"),
-        )
+        counts.groupBy(_KEY)
+        .agg(*presence_counts(), mode().alias("mode_number"))
+        .join(moments.select(*_KEY, *(f.alias(name) for name, f in figures().items())), _KEY)
+        .join(medians(counts.where(is_finite(F.col("value"))), _KEY), _KEY, "left")
     )
 
 
-def _counts_and_modes(rows: DataFrame) -> DataFrame:
+def _describe_others(counts: DataFrame) -> DataFrame:
+    text = mode().cast("string")
+    if counts.schema["value"].dataType == T.TimestampNTZType():
+        text = F.substring_index(text, ".", 1)
+    return counts.groupBy(_KEY).agg(*presence_counts(), text.alias("mode_text"))
+
+
+def _counts_by_type(rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     """Columns are counted in their own type, so that ties and large integers come out right."""
     families = defaultdict(dict)
-    for field in rows.schema:
-        family, value = _comparable(field)
-        families[family][field.name] = value
-
-    parts = []
-    for family, values in families.items():
-        found = modes(melt(rows, values, family.simpleString()), ["column_name"])
-        text = F.col("mode").cast("string")
-        if isinstance(family, T.NumericType):
-            number, text = F.col("mode"), F.lit(None)
-        elif isinstance(family, T.TimestampNTZType):
-            number, text = F.lit(None), F.substring_index(text, ".", 1)
-        else:
-            number = F.lit(None)
-        shown = {"mode_number": number.cast("double"), "mode_text": text.cast("string")}
-        parts.append(found.withColumns(shown).drop("mode"))
-    return reduce(DataFrame.union, parts)
-
-
-def _comparable(field: T.StructField) -> tuple[T.DataType, Column]:
+    for name in columns:
+        type_name, value = _comparable(rows.schema[name])
+        families[type_name][name] = value
+    return [count_values(melt(rows, values, family), _KEY) for family, values in families.items()]
+
+
+def _comparable(field: T.StructField) -> tuple[str, Column]:
     value = named(field.name)
     match field.dataType:
         case T.IntegralType():
-            return T.LongType(), value
+            return "bigint", value
         case T.FloatType() | T.DoubleType():
-            return T.DoubleType(), nan_to_null(value)
+            return "double", nan_to_null(value)
         case T.TimestampType():
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            return T.TimestampNTZType(), F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+            return "timestamp_ntz", F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
         case T.TimestampNTZType() | T.DateType() | T.DecimalType():
-            return field.dataType, value
-    return T.StringType(), value
+            return field.dataType.simpleString(), value
+    return "string", value

@@ -1,12 +1,14 @@
 """Exact medians and quantiles of groups of any size, found by counting instead of sorting.
 
 The first pass counts each group's values in cells of a fixed logarithmic grid, which shows the
-cell that holds a wanted rank. Later passes look only inside that cell, with a finer grid, until it
-holds one value. Every pass aggregates before it shuffles, and a task sorts only the cells of a
-grid, never the rows of a group. Two passes are enough for millions of values, three for billions.
-
-All functions take rows with the `keys` of their group and a finite double in `value`. A row counts
-once, or `weight` times.
+cell that holds a wanted rank. Later passes look only inside that cell, with a finer grid, until few
+enough values are left to sort. Every pass aggregates before it shuffles, and a task sorts only the
+cells of a grid, never the rows of a group. Two passes are enough for millions of distinct values,
+three for billions.
+
+All functions take value counts: the `keys` of a group, a finite double in `value`, and the `n_rows`
+that hold it. A value may be listed more than once. The counts are read in every pass, so they
+should be stored.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,74 +19,78 @@ from pyspark.sql import functions as F
 from ordersift.operators.joins import join_lookup
 from ordersift.workspace import checkpointed
 
-COARSE_CELLS_PER_E_FOLD = 32
 FINE_CELLS = 65_536
 
-# The logarithm of the smallest double is about -745, so this keeps the two signs apart.
-_LOG_OFFSET = 750
+# Cells are about 3% wide. The logarithm of a double is above -750, which keeps the signs apart.
+_COARSE_CELL = "if(value = 0, 0, int(signum(value) * 32 * (ln(abs(value)) + 750)))"
 
 
 def values_at_ranks(
-    values: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
-    ranks: Callable[[Column], Sequence[Column]],
-    weight: str | None = None,
+    ranks: Callable[[Column], Column],
+    fine_cells: int = FINE_CELLS,
 ) -> DataFrame:
     """One row per group: `n_values`, and a map `at_rank` from rank, counted from 0, to value.
 
-    `ranks` is given the size of a group and says which ranks are wanted of it.
+    `ranks` is given the size of a group and returns an array of the ranks that are wanted of it.
     """
-    value, low, high = map(F.col, ["value", "low", "high"])
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * COARSE_CELLS_PER_E_FOLD)
-    coarse = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    size = F.col(weight) if weight else F.lit(1)
-    gridded = values.select(*keys, value, size.alias("size"), coarse.alias("coarse"))
-
-    cells = _count_cells(gridded, keys, F.col("coarse"), F.lit(0))
-    cells = cells.withColumn("n_values", F.sum("size").over(Window.partitionBy(*keys)))
-    wanted = F.explode(F.array_distinct(F.array(*ranks(F.col("n_values")))))
-    searches = _holding_rank(cells.withColumn("rank", wanted))
-
-    is_last_pass = False
-    while not is_last_pass:
-        searches = checkpointed(searches)
-        unsettled = searches.where(low < high)
-        is_last_pass = unsettled.where(F.col("size") > FINE_CELLS).isEmpty()
-        fine = value if is_last_pass else F.floor((value - low) / (high - low) * FINE_CELLS)
-        inside = join_lookup(gridded, unsettled.drop("size"), [*keys, "coarse"])
-        search_key = [*keys, "coarse", "n_values", "rank", "before"]
-        cells = _count_cells(
-            inside.where(value.between(low, high)), search_key, fine.alias("fine"), F.col("before")
-        )
-        searches = searches.where(low == high).unionByName(_holding_rank(cells).drop("fine"))
-
-    at_rank = F.map_from_entries(F.collect_list(F.struct("rank", "low")))
-    return searches.groupBy(*keys).agg(
-        F.first("n_values").alias("n_values"), at_rank.alias("at_rank")
+    gridded = counts.select(*keys, "value", "n_rows", F.expr(_COARSE_CELL).alias("coarse"))
+
+    def narrowed(searches: DataFrame, fine_cell: str) -> DataFrame:
+        """Each search knows the cell from `low` to `high` that holds its rank. Divide that cell."""
+        unsettled = searches.where("low < high").drop("n_rows", "n_entries")
+        inside = join_lookup(gridded, unsettled, [*keys, "coarse"])
+        inside = inside.where("value BETWEEN low AND high").withColumn("fine", F.expr(fine_cell))
+        search = [*keys, "coarse", "n_values", "rank", "before"]
+        cells = _count_cells(inside, search, "fine", offset=F.col("before"))
+        return searches.where("low = high").unionByName(_holding_rank(cells).drop("fine"))
+
+    cells = (
+        _count_cells(gridded, keys, "coarse", offset=F.lit(0))
+        .withColumn("n_values", F.sum("n_rows").over(Window.partitionBy(*keys)))
+        .withColumn("rank", F.explode(F.array_distinct(ranks(F.col("n_values")))))
     )
+    searches = checkpointed(_holding_rank(cells))
+    while not searches.where(f"low < high AND n_entries > {fine_cells}").isEmpty():
+        equal_steps = f"floor((value - low) / (high - low) * {fine_cells})"
+        searches = checkpointed(narrowed(searches, equal_steps))
 
+    # In the last pass every value is a cell of its own.
+    at_rank = F.expr("map_from_entries(collect_list(struct(rank, low))) AS at_rank")
+    return narrowed(searches, "value").groupBy(*keys, "n_values").agg(at_rank)
 
-def medians(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The exact `median` of each group. The two middle values of an even count are averaged."""
-    middle = quantiles(values, keys, [500], weight)
-    return middle.select(*keys, F.col("quantile").alias("median"))
-
-
-def quantiles(
-    values: DataFrame, keys: Sequence[str], per_mille: Sequence[int], weight: str | None = None
-) -> DataFrame:
-    """The exact, linearly interpolated `quantile` for each group and `per_mille`, and `n_values`."""
 
-    def ranks(n_values: Column) -> list[Column]:
-        return [rank for level in per_mille for rank in _neighbours(n_values, F.lit(level))]
-
-    found = values_at_ranks(values, keys, ranks, weight)
-    found = found.withColumn("per_mille", F.explode(F.lit(list(per_mille))))
-    n_values, level = F.col("n_values"), F.col("per_mille")
-    below, above = (F.col("at_rank")[rank] for rank in _neighbours(n_values, level))
-    share = (n_values - 1) * level % 1000 / 1000
-    between = F.greatest(below, F.least(above, below * (1 - share) + above * share))
-    return found.select(*keys, level, between.alias("quantile"), n_values)
+def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact `median` of each group. The two middle values of an even count are averaged."""
+    return quantiles(counts, keys, [500]).select(*keys, F.col("quantile").alias("median"))
+
+
+def quantiles(counts: DataFrame, keys: Sequence[str], per_mille: Sequence[int]) -> DataFrame:
+    """The exact, linearly interpolated `quantile` of each group and `per_mille`, and `n_values`."""
+    levels = F.lit(list(per_mille))
+
+    def neighbours(n_values: Column, level: Column) -> Column:
+        position = (n_values - 1) * level
+        return F.array(thousandths(position), thousandths(position, round_up=True))
+
+    def ranks(n_values: Column) -> Column:
+        return F.flatten(F.transform(levels, lambda level: neighbours(n_values, level)))
+
+    # Rounding must not carry the result past either neighbour.
+    between = F.expr("greatest(below, least(above, below * (1 - share) + above * share))")
+    return (
+        values_at_ranks(counts, keys, ranks)
+        .withColumn("per_mille", F.explode(levels))
+        .withColumn("ranks", neighbours(F.col("n_values"), F.col("per_mille")))
+        .selectExpr(
+            "*",
+            "at_rank[ranks[0]] AS below",
+            "at_rank[ranks[1]] AS above",
+            "(n_values - 1) * per_mille % 1000 / 1000 AS share",
+        )
+        .select(*keys, "per_mille", between.alias("quantile"), "n_values")
+    )
 
 
 def thousandths(amount: Column, round_up: bool = False) -> Column:
@@ -92,19 +98,17 @@ def thousandths(amount: Column, round_up: bool = False) -> Column:
     return F.call_function("div", amount + 999 if round_up else amount, F.lit(1000))
 
 
-def _neighbours(n_values: Column, per_mille: Column) -> tuple[Column, Column]:
-    position = (n_values - 1) * per_mille
-    return thousandths(position), thousandths(position, round_up=True)
-
-
-def _count_cells(rows: DataFrame, keys: Sequence[str], cell: Column, offset: Column) -> DataFrame:
-    """Each cell's `low` and `high` value, its `size`, and the number of values `before` it."""
-    cells = rows.groupBy(*keys, cell).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("size").alias("size")
+def _count_cells(counts: DataFrame, keys: Sequence[str], cell: str, offset: Column) -> DataFrame:
+    """Each cell's `low` and `high` value, its size, and the number of rows `before` it."""
+    cells = counts.groupBy(*keys, cell).agg(
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("count(*) AS n_entries"),
     )
-    up_to_here = F.sum("size").over(Window.partitionBy(*keys).orderBy("low"))
-    return cells.withColumn("before", offset + up_to_here - F.col("size"))
+    up_to_here = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("low"))
+    return cells.withColumn("before", offset + up_to_here - F.col("n_rows"))
 
 
 def _holding_rank(cells: DataFrame) -> DataFrame:
-    return cells.where("before <= rank AND rank < before + size")
+    return cells.where("before <= rank AND rank < before + n_rows")

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import named
 from ordersift.operators.columns import for_every_column, melt, melt_finite, melt_text
 
+MOST_SUMMARIES = 10_000
+
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str], lg_entries: int = 14) -> DataFrame:
     """`approx_distinct` and the exact `n_present` of each column.
@@ -18,10 +20,8 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], lg_entries: int =
     # Hashing first lets the sketch take any type, and the empty string, which it would pass over.
     hashes = {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in columns}
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_entries))
-    estimates = (
-        melt(rows, hashes, "bigint")
-        .groupBy("column_name")
-        .agg(F.count("value").alias("n_present"), estimate.alias("approx_distinct"))
+    estimates = _per_column(melt(rows, hashes, "bigint")).agg(
+        F.count("value").alias("n_present"), estimate.alias("approx_distinct")
     )
     return for_every_column(estimates, columns)
 
@@ -32,10 +32,8 @@ def estimate_quantiles(
     """For each column and `per_mille`, a value whose rank is off by at most n_values / accuracy."""
     levels = sorted(per_mille)
     found = F.percentile_approx("value", [level / 1000 for level in levels], accuracy)
-    summary = (
-        melt_finite(rows, columns)
-        .groupBy("column_name")
-        .agg(F.map_from_arrays(F.lit(levels), found).alias("found"), F.count("*").alias("n_values"))
+    summary = _per_column(melt_finite(rows, columns)).agg(
+        F.map_from_arrays(F.lit(levels), found).alias("found"), F.count("*").alias("n_values")
     )
     by_level = F.explode("found").alias("per_mille", "approx_quantile")
     return summary.select("column_name", by_level, "n_values")
@@ -44,21 +42,19 @@ def estimate_quantiles(
 def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
     """The values that hold at least one in `one_in` of their column's `n_present` non-null values.
 
-    A Misra-Gries summary names a few hundred candidates and misses no such value. A second scan
-    counts just those, so `approx_rows` is in fact exact and the long tail is never shuffled.
+    A frequent-items sketch gives `approx_rows` to within a tenth of that share. Values are
+    reported from three quarters of the share on, so none is missed and none far below gets in.
     """
-    texts = rows.select(*(named(name).cast("string") for name in columns))
-    texts = texts.toDF(*(f"c{position}" for position in range(len(columns))))
-    summary = texts.freqItems(texts.columns, support=1 / (2 * one_in)).toDF(*columns)
-    lists = melt(summary, {name: named(name) for name in columns}, "array<string>")
-    candidates = lists.select("column_name", F.explode("value").alias("value"))
-    # The summary holds at most 2 * one_in candidates per column.
-    marked = melt_text(rows, columns).where("value IS NOT NULL").join(
-        F.broadcast(candidates.withColumn("field_value", F.col("value"))),
-        ["column_name", "value"],
-        "left",
+    leaders = F.expr(f"approx_top_k(value, {2 * one_in}, {40 * one_in}) AS leaders")
+    present = melt_text(rows, columns).where("value IS NOT NULL")
+    return (
+        _per_column(present)
+        .agg(leaders, F.count("*").alias("n_present"))
+        .select("column_name", F.inline("leaders").alias("field_value", "approx_rows"), "n_present")
+        .where(F.col("approx_rows") * one_in >= 0.75 * F.col("n_present"))
     )
-    counts = marked.groupBy("column_name", "field_value").agg(F.count("*").alias("approx_rows"))
-    n_present = F.expr("sum(approx_rows) OVER (PARTITION BY column_name)")
-    is_dominant = F.col("approx_rows") * one_in >= F.col("n_present")
-    return counts.withColumn("n_present", n_present).where(F.isnotnull("field_value") & is_dominant)
+
+
+def _per_column(values: DataFrame) -> GroupedData:
+    """One task merges a column's summaries, so beyond `MOST_SUMMARIES` several splits share one."""
+    return values.coalesce(MOST_SUMMARIES).groupBy("column_name")

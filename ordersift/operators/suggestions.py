@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import named, nan_to_null
-from ordersift.operators.columns import melt, melt_finite, numeric_columns, text_columns
-from ordersift.operators.frequencies import shape_counts, value_counts
+from ordersift.operators.columns import melt, numeric_columns, text_columns
+from ordersift.operators.frequencies import number_counts, shape_counts, value_counts
 from ordersift.operators.quantiles import thousandths, values_at_ranks
 from ordersift.operators.rules import Membership, NotNull, NotNullOrNaN, Range, Rule, Shape
 from ordersift.sources.tables import constant_table
@@ -101,13 +101,14 @@ def _text_rules(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def _range_rules(rows: DataFrame, columns: Sequence[str], thresholds: Thresholds) -> DataFrame:
-    def ranks(n_values: Column) -> list[Column]:
+    def ranks(n_values: Column) -> Column:
         levels = (thresholds.tail, 1000 - thresholds.tail)
         numbers = (thousandths(n_values * level, round_up=True) for level in levels)
-        return [F.greatest(number - 1, F.lit(0)) for number in numbers]
+        return F.array(*(F.greatest(number - 1, F.lit(0)) for number in numbers))
 
-    found = values_at_ranks(melt_finite(rows, columns), ["column_name"], ranks)
-    low, high = (F.col("at_rank")[rank] for rank in ranks(F.col("n_values")))
+    found = values_at_ranks(number_counts(rows, columns), ["column_name"], ranks)
+    wanted = ranks(F.col("n_values"))
+    low, high = (F.col("at_rank")[wanted[end]] for end in (0, 1))
     kind = F.lit(Range.kind).alias("kind")
     return found.select("column_name", kind, low.alias("low"), high.alias("high"))
 

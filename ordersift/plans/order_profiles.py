@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.values import is_finite, nan_to_null, snap_to_zero
 from ordersift.operators.columns import melt, melt_finite, melt_numbers, melt_text
+from ordersift.operators.frequencies import count_values, mode, presence_counts
 from ordersift.operators.joins import join_lookup
 from ordersift.operators.moments import (
     FIGURES,
@@ -12,8 +13,8 @@ from ordersift.operators.moments import (
     merge_states,
     moment_state,
     reported_figures,
+    states_of_counts,
 )
-from ordersift.operators.profile import modes
 from ordersift.operators.quantiles import medians
 from ordersift.operators.rules import VERDICTS
 from ordersift.orders import (
@@ -34,15 +35,15 @@ ALL_VERDICTS = "all"
 def by_verdict(records: DataFrame) -> DataFrame:
     """The distribution of each measure within each verdict and in 'all' records."""
     keys = ["verdict", "column_name"]
-    judged = materialized(judge_orders(records).select("verdict", *MEASURES))
-    counted_twice = judged.withColumn("verdict", F.explode(F.array("verdict", F.lit(ALL_VERDICTS))))
-    values = melt_numbers(counted_twice, MEASURES, ["verdict"])
+    values = melt_numbers(judge_orders(records), MEASURES, ["verdict"])
+    counts = materialized(count_values(values, keys))
+    counts = counts.withColumn("verdict", F.explode(F.array("verdict", F.lit(ALL_VERDICTS))))
 
     cells = [(verdict, name) for verdict in (*VERDICTS, ALL_VERDICTS) for name in MEASURES]
     profile = (
         constant_table(records.sparkSession, cells, "verdict string, column_name string")
-        .join(values.groupBy(*keys).agg(*moment_state(F.col("value"))), keys, "left")
-        .join(medians(values.where(is_finite(F.col("value"))), keys), keys, "left")
+        .join(states_of_counts(counts, keys), keys, "left")
+        .join(medians(counts.where(is_finite(F.col("value"))), keys), keys, "left")
         .withColumns({**reported_figures(), "median": snap_to_zero(F.col("median"))})
         .fillna(0, ["n_values", "n_other"])
     )
@@ -56,27 +57,18 @@ def by_upload(records: DataFrame) -> DataFrame:
     def as_number(field: str) -> Column:
         return F.unix_date(field) if FIELD_TYPES[field] == "date" else nan_to_null(F.col(field))
 
-    def count_values(values: DataFrame) -> DataFrame:
-        is_present, n_rows = F.isnotnull("value"), F.col("count")
-        return (
-            values.groupBy(*keys, "value")
-            .count()
-            .groupBy(*keys)
-            .agg(
-                F.sum(F.when(is_present, n_rows).otherwise(0)).alias("n_present"),
-                F.sum(F.when(is_present, 0).otherwise(n_rows)).alias("n_missing"),
-                F.count("value").alias("n_distinct"),
-            )
-        )
+    def tally(values: DataFrame) -> DataFrame:
+        per_column = count_values(values, keys).groupBy(*keys)
+        return per_column.agg(*presence_counts(), F.count("value").alias("n_distinct"))
 
     typed = type_orders(records)
     texts = melt_text(typed, [name for name in FIELDS if name not in CAST_FIELDS], ["upload_id"])
     numbers = melt(typed, {name: as_number(name) for name in CAST_FIELDS}, "double", ["upload_id"])
-    counts = count_values(texts).union(count_values(numbers))
+    counts = tally(texts).union(tally(numbers))
 
     measured = melt_finite(typed, ["row_id", *MEASURES], ["upload_id"])
-    moments = measured.groupBy(*keys).agg(*moment_state(F.col("value")))
-    shape = moments.withColumns(reported_figures()).select(*keys, "mean", "std_dev", "skewness", "kurtosis")
+    moments = measured.groupBy(*keys).agg(*moment_state()).withColumns(reported_figures())
+    shape = moments.select(*keys, "mean", "std_dev", "skewness", "kurtosis")
     return counts.join(shape, keys, "left")
 
 
@@ -94,11 +86,12 @@ def by_customer(records: DataFrame) -> DataFrame:
         F.when(is_constant, 0.0).otherwise(F.stddev_samp("sales")).alias("sales_std_dev"),
     )
     amounts = {f"{name}_median": F.col(name) for name in ("sales", "profit")}
-    middles = medians(melt(orders, amounts, "double", key), [*key, "column_name"])
-    profile = profile.join(middles.groupBy(*key).pivot("column_name", list(amounts)).max("median"), key)
+    entries = melt(orders, amounts, "double", key).withColumn("n_rows", F.lit(1))
+    middles = medians(entries, [*key, "column_name"]).groupBy(*key)
+    profile = profile.join(middles.pivot("column_name", list(amounts)).max("median"), key)
     for name in ("quantity", "sub_category"):
-        commonest = modes(orders.select(*key, F.col(name).alias("value")), key)
-        profile = profile.join(commonest.select(*key, F.col("mode").alias(f"{name}_mode")), key)
+        counts = count_values(orders.withColumnRenamed(name, "value"), key)
+        profile = profile.join(counts.groupBy(*key).agg(mode().alias(f"{name}_mode")), key)
     return profile
 
 
@@ -119,10 +112,10 @@ class YearlyProfile:
         """
         stored_years = _years_of(self._states())
         years = uploads.select("upload_id", F.year("uploaded_at").alias("load_year"))
-        fresh = join_lookup(records, years.where(~F.col("load_year").isin(stored_years)), ["upload_id"])
-        values = melt_numbers(type_orders(fresh), MEASURES, ["load_year"])
-        per_year = values.groupBy("load_year", "column_name").agg(*moment_state(F.col("value")))
-        per_year = checkpointed(per_year)
+        unmerged = years.where(~F.col("load_year").isin(stored_years))
+        fresh = type_orders(join_lookup(records, unmerged, ["upload_id"]))
+        values = melt_numbers(fresh, MEASURES, ["load_year"])
+        per_year = checkpointed(values.groupBy("load_year", "column_name").agg(*moment_state()))
 
         new_years = _years_of(per_year)
         latest = max(stored_years, default=None)
@@ -131,7 +124,7 @@ class YearlyProfile:
         for year in new_years:
             so_far = self._states().where(F.col("load_year") == latest)
             both = so_far.unionByName(per_year.where(F.col("load_year") == year))
-            # A year's few rows go into one file, so that it is stored wholly or not at all.
+            # A row per measure goes into one file, so that a year is stored wholly or not at all.
             merged = merge_states(both.coalesce(1), ["column_name"])
             merged.withColumn("load_year", F.lit(year)).write.parquet(self.path, mode="append")
             latest = year

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.operators import sketches
-from ordersift.operators.columns import melt_finite
 from ordersift.operators.correlation import trend_lines
-from ordersift.operators.frequencies import repetition, shape_counts, value_counts
+from ordersift.operators.frequencies import number_counts, repetition, shape_counts, value_counts
 from ordersift.operators.quantiles import quantiles
 from ordersift.orders import CATEGORICAL_FIELDS, FIELDS, MEASURES, trusted_orders, type_orders
 from ordersift.plans import order_profiles
@@ -35,8 +34,8 @@ MANY_VALUED_FIELDS = (
 
 def exact_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact medians, quartiles and tails of the measures, for choosing range limits."""
-    values = melt_finite(type_orders(raw_orders(spark, sf_dir)), MEASURES)
-    return quantiles(values, ["column_name"], EXACT_LEVELS)
+    counts = number_counts(type_orders(raw_orders(spark, sf_dir)), MEASURES)
+    return quantiles(counts, ["column_name"], EXACT_LEVELS)
 
 
 def value_formats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Parquet tables kept as `<folder>/<name>.parquet`, each a single file or a folder of files."""
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordersift.functions.values import named
 from ordersift.sources.storage import exists, without_globs
+from ordersift.workspace import bytes_per_core
+
+_HALF_OF_SMALLEST_SPLIT = 2 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,7 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """A table's files as a stream. Files that are added later come in later batches."""
     # A file source takes a folder or a pattern, but not the plain path of a single file.
@@ -37,21 +46,44 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_dataset(spark, path, schema)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet dataset with the rows, and return them as stored."""
+    rows.write.parquet(path, mode="overwrite")
+    return read_dataset(rows.sparkSession, path, rows.schema)
+
+
+def store_all(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build each table and `store` it in a subfolder of its name.
+
+    They run side by side, so that the small last stages of one do not leave the cluster idle.
+    """
+
+    def build(name: str) -> DataFrame:
+        return store(tables[name](), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(build), name) for name in tables}
+    return {name: run.result() for name, run in runs.items()}
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows known when the plan is built, such as the names of the columns in a report."""
-    rows = list(rows)
+    """A few rows known when the plan is built, such as the names of the columns in a report.
+
+    Handed over as Arrow, they become part of the plan, with a known size and no Python worker.
+    """
     struct = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(struct.names, row)) for row in rows])
-    one_row = spark.range(1, numPartitions=1).where(F.lit(bool(rows)))
-    return one_row.select(F.inline(F.from_json(F.lit(text), f"array<{struct.simpleString()}>")))
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits to keep the cores busy out among them, by its first column.
+    """Deal a table that is too small to have a split for most cores out by its first column.
 
-    A table large enough to have its own splits is returned as it is, without a shuffle.
+    A larger table is returned as it is, without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() > cores:
+    if bytes_per_core(table) >= _HALF_OF_SMALLEST_SPLIT:
         return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores, named(table.columns[0]))

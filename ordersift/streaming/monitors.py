@@ -83,7 +83,7 @@ def track_profile(
         .agg(
             n_present.alias("n_present"),
             (F.count("*") - n_present).alias("n_missing"),
-            *moment_state(F.col("value")),
+            *moment_state(),
         )
         .withColumns(reported_figures())
         .select("column_name", "n_present", "n_missing", *FIGURES)

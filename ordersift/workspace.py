@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersift.sources.storage import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CACHED_BYTES_PER_CORE = 256 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,3 +57,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def cached_if_small(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Like `cached`, but an input that would flood the executors' disks is read again instead."""
+    return cached(rows) if bytes_per_core(rows) <= CACHED_BYTES_PER_CORE else nullcontext(rows)
+
+
+def bytes_per_core(rows: DataFrame) -> float:
+    """Each core's share of the rows, by Spark's estimate from the size of their files."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size / rows.sparkSession.sparkContext.defaultParallelism
