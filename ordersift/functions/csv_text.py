@@ -14,6 +14,7 @@ _AT_FIELD_START = r"(?:(?<![^,\n])|(?<=\A\uFEFF))"
 RECORD = rf'(?:\A\uFEFF)?+((?:[^"\r\n]++|{_AT_FIELD_START}"{QUOTED_TEXT}"?|"|\r(?!\n))++)'
 
 _FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
+_LEFT_OPEN = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
 
 def records(body: Column) -> Column:
@@ -35,12 +36,12 @@ def header_fields(body: Column) -> Column:
     return F.coalesce(F.transform(F.array(header), fields)[0], F.array())
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field, so that the record goes on."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def unquote(field: Column) -> Column:
     """A field's value: without the quotes around it, and with each doubled quote as one."""
     inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_at(values: Column, position: int) -> Column:
-    """The value at a position counted from 0. Null if it is empty or the record ends before it."""
-    return F.nullif(F.get(values, position), F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.casts import DECIMAL_NOTATION, INFINITY, signed
 from ordersift.functions.values import named
-from ordersift.operators.columns import melt_text
+from ordersift.operators.columns import melt_text, text_columns
 
 # The words that spreadsheets and data frame libraries write for a missing value.
 MISSING_WORDS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
@@ -46,17 +46,19 @@ def type_for(kinds: Column, has_gaps: Column) -> Column:
     )
 
 
-def with_inferred_types(texts: DataFrame, missing_words: Collection[str] = ()) -> DataFrame:
-    """Cast each column to bigint, double or boolean if all its values allow it. Dates stay text.
+def with_inferred_types(rows: DataFrame, missing_words: Collection[str] = ()) -> DataFrame:
+    """Cast each text column to bigint, double or boolean if all its values allow it.
 
-    Missing values become null and do not widen a type; a column with nothing else is double.
+    Dates stay text. Missing values become null and do not widen a type; a column with nothing else
+    is double.
     """
+    columns = text_columns(rows)
     kinds = F.bit_or(kind_of(F.col("value"), missing_words))
-    per_column = melt_text(texts, texts.columns).groupBy("column_name")
+    per_column = melt_text(rows, columns).groupBy("column_name")
     types = dict(per_column.agg(type_for(kinds, has_gaps=F.lit(False))).collect())
 
     def typed(name: str) -> Column:
         value = F.when(~named(name).isin("", *missing_words), named(name))
-        return value.cast(types.get(name, "double")).alias(name)
+        return value.cast(types.get(name, "double"))
 
-    return texts.select(*map(typed, texts.columns))
+    return rows.withColumns({name: typed(name) for name in columns})

@@ -86,6 +86,8 @@ ORDER_RULES = RuleSet(
         Range("profit", -2000, 2000),
     ]
 )
+_TEXT_RULES = RuleSet(rule for rule in ORDER_RULES if rule.column not in CAST_FIELDS)
+_CAST_RULES = RuleSet(rule for rule in ORDER_RULES if rule.column in CAST_FIELDS)
 
 
 def original(field: str) -> str:
@@ -105,8 +107,12 @@ def judge_orders(records: DataFrame, keep_text: bool = False) -> DataFrame:
 
 
 def trusted_orders(records: DataFrame) -> DataFrame:
-    """The typed records that pass every order rule."""
-    return having_verdict(judge_orders(records), ACCEPTED)
+    """The typed records that pass every order rule.
+
+    The rules on text come first: they reach the scan, and what they turn away is never cast.
+    """
+    typed = type_orders(records.where(_TEXT_RULES.passes))
+    return having_verdict(_CAST_RULES.judge(typed), ACCEPTED)
 
 
 @cache

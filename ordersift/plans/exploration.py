@@ -1,7 +1,7 @@
 """The exploration run: everything one looks at before writing rules for an unfamiliar CSV."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from ordersift.operators.points import against_index
 from ordersift.operators.profile import ROUNDED_FIGURES, profile_columns
 from ordersift.sources.csv_files import read_text_table
 from ordersift.sources.layers import require_apart
-from ordersift.sources.tables import read_dataset
+from ordersift.sources.tables import store_all
 from ordersift.workspace import materialized
 
 POSITION = "row_position"
@@ -32,7 +32,7 @@ class Exploration:
     def summary(self) -> DataFrame:
         """All parts as one table of `section`, `column_name`, `item` and `figure`."""
         profile = self.profile.where("n_present + n_missing > 0")
-        items = [F.col(name).cast("double") for name in ("n_present", "n_missing", *ROUNDED_FIGURES)]
+        items = ["n_present", "n_missing", *ROUNDED_FIGURES]
         numeric = profile.where("data_type IN ('bigint', 'double')").select("column_name")
         n_points = numeric.join(self.points.groupBy("column_name").count(), "column_name", "left")
 
@@ -54,6 +54,22 @@ class Exploration:
         return reduce(DataFrame.union, sections)
 
 
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    index: str | None = None,
+    missing_words: Collection[str] = (),
+    multi_line: bool = True,
+) -> tuple[DataFrame, str]:
+    """CSV files as a table with inferred types, and the name of its index.
+
+    `index` names a column that numbers the rows. Without one, a number that rises in file order is
+    added. The table is stored by column, so that each report reads only what it needs.
+    """
+    texts = read_text_table(spark, path, multi_line, position=None if index else POSITION)
+    return materialized(with_inferred_types(texts, missing_words)), index or POSITION
+
+
 def explore_csv(
     spark: SparkSession,
     input_path: str,
@@ -64,26 +80,15 @@ def explore_csv(
     missing_words: Collection[str] = (),
     multi_line: bool = True,
 ) -> Exploration:
-    """Load CSV files with inferred types, and store their profile and chart data as Parquet.
-
-    `index` names a column that numbers the rows and is not explored itself. Without one, points
-    are placed by a number that rises in file order.
-    """
-    table = with_inferred_types(read_text_table(spark, input_path, multi_line), missing_words)
-    if index is None:
-        index, table = POSITION, table.withColumn(POSITION, F.monotonically_increasing_id())
-    table = materialized(table)
+    """Run `load_csv`, and store the profile and chart data of all but the index as Parquet."""
+    for part in fields(Exploration):
+        require_apart(spark, input_path, f"{output_folder}/{part.name}")
+    table, index = load_csv(spark, input_path, index, missing_words, multi_line)
     explored = table.drop(index)
-
-    def stored(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{output_folder}/{name}"
-        require_apart(spark, input_path, path)
-        rows.write.parquet(path, mode="overwrite")
-        return read_dataset(spark, path, rows.schema)
-
-    return Exploration(
-        profile=stored("profile", profile_columns(explored)),
-        histograms=stored("histograms", histograms(explored, bins=bins)),
-        bars=stored("bars", top_values(explored, k=top_n)),
-        points=stored("points", against_index(table, index)),
-    )
+    parts = {
+        "profile": lambda: profile_columns(explored),
+        "histograms": lambda: histograms(explored, bins=bins),
+        "bars": lambda: top_values(explored, k=top_n),
+        "points": lambda: against_index(table, index),
+    }
+    return Exploration(**store_all(spark, output_folder, parts))

@@ -61,11 +61,11 @@ def load_uploads(versions: DataFrame, records: DataFrame, folders: RoutedFolders
     sizes = records.groupBy("upload_id").agg(F.count("*").alias("n_records"))
     due = folders.due(versions).join(sizes, "upload_id", "left")
     stored = ["line_id", "upload_id", *FIELDS]
-    return folders.load(due, records, "upload_id", F.col("line_id"), stored)
+    return folders.load(due, records, "upload_id", "line_id", stored)
 
 
 def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """One run per triggering notice: the `file_id` it reads, its `status`, and `is_current`.
+    """One run per triggering notice: the `file_id` it reads, its `status` and its paths.
 
     A run reads the version in the `file_catalogue` that was newest when the notice was sent.
     Notices and versions are merged into one timeline per object instead of being paired, which
@@ -83,14 +83,12 @@ def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PR
     matched = with_previous(timeline, object_key, order, "file", "read")
     is_loadable = F.col("read.is_loadable")
     status = F.when(is_loadable, LOADED).when(~is_loadable, BAD_HEADER).otherwise(MISSING)
-    runs = checkpointed(
+    return checkpointed(
         matched.where("notice_id IS NOT NULL")
-        .select("notice_id", *object_key, "version_at", "read.file_id", "read.n_records", status.alias("status"))
+        .withColumn("status", status)
+        .select("notice_id", *object_key, "version_at", "read.file_id", "read.n_records", "status")
         .withColumns({"version_no": F.col("notice_id"), **routes(*map(F.col, object_key))})
     )
-    current = newest_versions(runs.where(F.col("status") == LOADED))
-    marks = current.select("notice_id", F.lit(True).alias("is_current"))
-    return runs.join(marks, "notice_id", "left").fillna(False, "is_current")
 
 
 def file_catalogue(files: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
@@ -112,18 +110,23 @@ def load_announced_files(
     All runs are done as one job. A run whose folders a later one replaces is counted but not
     written, and a run that fails leaves its folders as they were.
     """
-    runs = checkpointed(plan_runs(notices, file_catalogue(files, prefix), prefix))
-    written = _load_files(folders.due(runs.where("is_current")), files, folders)
+    runs = plan_runs(notices, file_catalogue(files, prefix), prefix)
+    loaded = runs.where(F.col("status") == LOADED)
+    written = _load_files(folders.due(loaded), files, folders)
 
-    loaded_files = runs.where(F.col("status") == LOADED).select("file_id")
-    only_counted = checkpointed(loaded_files.subtract(written.select("file_id")))
+    only_counted = checkpointed(loaded.select("file_id").subtract(written.select("file_id")))
     judged = judge_orders(_records_of(only_counted, files))
     counted = judged.groupBy("file_id").agg(*verdict_counts([ACCEPTED, REJECTED]))
     counts = checkpointed(written.select("file_id", *_COUNTS).union(counted))
 
     if_loaded = [F.when(F.col("status") == LOADED, F.zeroifnull(n)).alias(n) for n in _COUNTS]
-    outcomes = join_lookup(runs, counts, ["file_id"], "left")
-    return outcomes.select("notice_id", "file_id", "status", *if_loaded, "is_current")
+    current = newest_versions(loaded).select("notice_id", F.lit(True).alias("is_current"))
+    return (
+        join_lookup(runs, counts, ["file_id"], "left")
+        .select("notice_id", "file_id", "status", *if_loaded)
+        .join(current, "notice_id", "left")
+        .fillna(False, "is_current")
+    )
 
 
 def backfill(
@@ -140,7 +143,8 @@ def backfill(
     if notices is None:
         held = folders.held().withColumn("file_id", F.col("source").try_cast("bigint"))
     else:
-        held = plan_runs(notices, catalogue, prefix).where("is_current")
+        runs = plan_runs(notices, catalogue, prefix)
+        held = newest_versions(runs.where(F.col("status") == LOADED))
     held = held.selectExpr("output_path", "file_id AS held_file_id", "version_at AS held_at")
 
     wanted = newest_versions(catalogue.where("is_loadable")).join(held, "output_path", "left")
@@ -184,7 +188,8 @@ def consolidate_silver(folders: RoutedFolders, schema: str, path: str) -> DataFr
 
 
 def _as_versions(objects: DataFrame, moment: str, number: str) -> DataFrame:
-    return objects.withColumns({"version_at": epoch_micros(F.col(moment)), "version_no": F.col(number)})
+    version = {"version_at": epoch_micros(F.col(moment)), "version_no": F.col(number)}
+    return objects.withColumns(version)
 
 
 def _records_of(chosen: DataFrame, files: DataFrame) -> DataFrame:
@@ -195,4 +200,4 @@ def _records_of(chosen: DataFrame, files: DataFrame) -> DataFrame:
 def _load_files(versions: DataFrame, files: DataFrame, folders: RoutedFolders) -> DataFrame:
     versions = checkpointed(versions)
     records = _records_of(versions, files)
-    return folders.load(versions, records, "file_id", F.col("record_no"), FIELDS)
+    return folders.load(versions, records, "file_id", "record_no", FIELDS)

@@ -1,9 +1,25 @@
 """The gold layer: reporting tables built from the typed, accepted orders of the silver layer."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.sources.tables import read_dataset
+from ordersift.orders import MEASURES
+from ordersift.sources.tables import store_all
+
+USED_FIELDS = (
+    "order_id",
+    "order_date",
+    "ship_date",
+    "ship_mode",
+    "customer_id",
+    "region",
+    "product_id",
+    "category",
+    "sub_category",
+    *MEASURES,
+)
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
@@ -42,12 +58,8 @@ GOLD_TABLES = (monthly_sales, product_performance, customer_value, shipping_time
 
 def build_gold(orders: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Overwrite each gold table in a folder of its name, and return them as stored."""
-    stored = {}
-    for table in GOLD_TABLES:
-        rows, path = table(orders), f"{folder}/{table.__name__}"
-        rows.write.parquet(path, mode="overwrite")
-        stored[table.__name__] = read_dataset(orders.sparkSession, path, rows.schema)
-    return stored
+    tables = {table.__name__: partial(table, orders) for table in GOLD_TABLES}
+    return store_all(orders.sparkSession, folder, tables)
 
 
 def _order_month() -> Column:
@@ -55,8 +67,9 @@ def _order_month() -> Column:
 
 
 def _takings() -> list[Column]:
-    """Amounts are summed as decimals, so that a rebuild gives the same figures to the last digit."""
-    sales, profit = (F.sum(F.col(n).cast("decimal(18, 6)")).cast("double") for n in ("sales", "profit"))
+    """Amounts are summed as decimals, so that a rebuild gives the very same figures."""
+    sales = F.expr("double(sum(cast(sales AS decimal(18, 6))))")
+    profit = F.expr("double(sum(cast(profit AS decimal(18, 6))))")
     return [
         F.count("*").alias("n_lines"),
         F.count_if(F.col("profit") < 0).alias("n_loss_lines"),

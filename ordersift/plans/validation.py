@@ -1,11 +1,11 @@
 """Batch validation jobs: from text records to the silver and reject datasets.
 
-Every job overwrites its outputs, so it is safe to run again after a failure at any point. None of
-them shuffles the records.
+Every job overwrites its outputs, so it is safe to run again after a failure at any point. Typing
+and judging never shuffle the records.
 """
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,12 @@ from ordersift.operators.rules import (
     REJECTED,
     UNCLASSIFIED,
     Membership,
+    Rule,
     RuleSet,
     Shape,
     having_verdict,
 )
-from ordersift.operators.suggestions import SUGGESTION_SCHEMA, compile_suggestions, suggest
+from ordersift.operators.suggestions import compile_suggestions, suggest
 from ordersift.orders import (
     FIELD_TYPES,
     FIELDS,
@@ -34,7 +35,7 @@ from ordersift.plans.retries import RetryPolicy
 from ordersift.sources.csv_files import write_text_table
 from ordersift.sources.layers import Layers, require_apart
 from ordersift.sources.order_files import read_order_files
-from ordersift.sources.tables import read_dataset
+from ordersift.sources.tables import store
 from ordersift.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,16 @@ class ReconciliationError(RuntimeError):
     """The stored rows do not add up to the rows that were read."""
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """The records of a run by verdict, and the files that it `refused` for their header's width."""
+
+    n_accepted: int
+    n_rejected: int
+    n_unclassified: int
+    refused: DataFrame
+
+
 def validate_files(
     spark: SparkSession,
     job_name: str,
@@ -54,24 +65,25 @@ def validate_files(
     reject_path: str,
     keep_unclassified: bool = False,
     multi_line: bool = True,
-) -> DataFrame:
+) -> RunReport:
     """Validate the order CSV files at `input_path` into two Parquet datasets of 21 typed fields.
 
-    Returns the files that were refused for the width of their header.
+    Unclassified records are counted but stored in neither, unless `keep_unclassified` is set.
     """
     log.info("%s: validating %s into %s and %s", job_name, input_path, output_path, reject_path)
     require_apart(spark, input_path, output_path, reject_path)
     files = read_order_files(spark, input_path, multi_line)
     judged = judge_orders(files.records.select(*FIELDS))
-    Layers(output_path, reject_path).overwrite(judged, keep_unclassified)
-    return files.refused
+    counts = Layers(output_path, reject_path).overwrite(judged, keep_unclassified)
+    log.info("%s: done with %s", job_name, counts)
+    return RunReport(**counts, refused=files.refused)
 
 
 def split_without_loss(records: DataFrame, layers: Layers) -> DataFrame:
     """Store every record, the unclassified ones as rejects, and check the count. Returns them."""
-    layers.overwrite(judge_orders(records), keep_unclassified=True)
+    counts = layers.overwrite(judge_orders(records), keep_unclassified=True)
     stored = layers.read(records.sparkSession, type_orders(records).schema)
-    n_read, n_stored = records.count(), stored.count()
+    n_read, n_stored = sum(counts.values()), stored.count()
     if n_read != n_stored:
         raise ReconciliationError(f"{n_read} records were read, but {n_stored} are stored")
     return stored
@@ -112,8 +124,7 @@ def quarantine_rejects(records: DataFrame, path: str) -> DataFrame:
         ORDER_RULES.failed_rules.alias("failed_rules"),
         ORDER_RULES.unknown_rules.alias("unknown_rules"),
     )
-    rejected.write.parquet(path, mode="overwrite")
-    return read_dataset(records.sparkSession, path, rejected.schema)
+    return store(rejected, path)
 
 
 def export_for_correction(records: DataFrame, path: str) -> None:
@@ -129,9 +140,8 @@ def judge_by_rule_sets(rows: DataFrame, rule_sets: dict[str, RuleSet], key: str)
     )
     results = results.cast("array<struct<rule_set string, verdict string, n_failed int>>")
     # In a projection of their own, checks that several sets share are worked out only once.
-    return rows.select(key, results.alias("results")).select(key, F.inline_outer("results")).where(
-        F.lit(bool(rule_sets))
-    )
+    judged = rows.select(key, results.alias("results")).where(F.lit(bool(rule_sets)))
+    return judged.select(key, F.inline_outer("results"))
 
 
 def revalidate(
@@ -150,8 +160,7 @@ def revalidate(
 
 def learn_rules(explored: DataFrame, path: str) -> DataFrame:
     """Store the rules that an explored table suggests for the order fields, and return them."""
-    suggest(explored.select(*FIELDS), MEASURES).write.parquet(path, mode="overwrite")
-    return read_dataset(explored.sparkSession, path, SUGGESTION_SCHEMA)
+    return store(suggest(explored.select(*FIELDS), MEASURES), path)
 
 
 def compare_with_learned_rules(records: DataFrame, key: str, suggestions: DataFrame) -> DataFrame:
@@ -159,10 +168,12 @@ def compare_with_learned_rules(records: DataFrame, key: str, suggestions: DataFr
 
     Exploration sees dates as text, so a format learned for one is checked on the date as written.
     """
-    learned = RuleSet(
-        replace(rule, column=original(rule.column)) if isinstance(rule, Shape | Membership) else rule
-        for rule in compile_suggestions(suggestions, FIELD_TYPES)
-    )
+
+    def retargeted(rule: Rule) -> Rule:
+        is_on_text = isinstance(rule, Shape | Membership)
+        return replace(rule, column=original(rule.column)) if is_on_text else rule
+
+    learned = RuleSet(map(retargeted, compile_suggestions(suggestions, FIELD_TYPES)))
     return judge_orders(records, keep_text=True).select(
         key, learned.verdict.alias("learned_verdict"), learned.n_failed.alias("n_failed"), "verdict"
     )

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersift.sources.tables import read_table, spread
+from ordersift.orders import TEXT_SCHEMA
+from ordersift.sources.notices import NOTICE_SCHEMA
+from ordersift.sources.tables import read_table, spread, stream_table
 
 SHEET_INDEX = "row_no"
 
@@ -12,6 +14,12 @@ def raw_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "raw_orders"))
 
 
+def raw_order_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`raw_orders` as a stream of the files that are added to it."""
+    schema = f"line_id bigint, upload_id bigint, {TEXT_SCHEMA}"
+    return stream_table(spark, sf_dir, "raw_orders", schema)
+
+
 def uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored versions of the files whose records are in `raw_orders`."""
     return read_table(spark, sf_dir, "uploads")
@@ -27,6 +35,11 @@ def arrival_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "arrival_notices")
 
 
+def notice_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`arrival_notices` as a stream of the files that are added to it."""
+    return stream_table(spark, sf_dir, "arrival_notices", NOTICE_SCHEMA)
+
+
 def suspect_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order files that were uploaded by hand and may be damaged, byte for byte."""
     return read_table(spark, sf_dir, "suspect_files")
@@ -34,4 +47,4 @@ def suspect_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An order file loaded with inferred types and not validated, numbered by `SHEET_INDEX`."""
-    return spread(read_table(spark, sf_dir, "order_sheet"))
+    return read_table(spark, sf_dir, "order_sheet")

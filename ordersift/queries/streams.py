@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.operators.columns import numeric_columns
 from ordersift.orders import FIELDS, TYPED_SCHEMA
-from ordersift.queries.inputs import SHEET_INDEX
+from ordersift.queries.inputs import SHEET_INDEX, notice_stream, raw_order_stream
 from ordersift.sources.layers import Layers
-from ordersift.sources.notices import NOTICE_SCHEMA
 from ordersift.sources.tables import read_or_empty, read_table, stream_table
 from ordersift.streaming import monitors, run_requests
-from ordersift.streaming.validation import RECORD_SCHEMA, validate_records
+from ordersift.streaming.validation import validate_records
 from ordersift.workspace import work_folder
 
 CATALOGUED_FIELDS = (
@@ -28,7 +27,7 @@ def stream_validate_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver and reject datasets to which a stream of records was appended exactly once."""
     folder = work_folder(spark, "record-stream")
     layers = Layers.below(folder)
-    records = _record_stream(spark, sf_dir).select("line_id", *FIELDS)
+    records = raw_order_stream(spark, sf_dir).select("line_id", *FIELDS)
     validate_records(records, layers, f"{folder}/checkpoint").awaitTermination()
     return layers.read(spark, f"line_id bigint, {TYPED_SCHEMA}").select("line_id", "layer", *FIELDS)
 
@@ -36,7 +35,7 @@ def stream_validate_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of accepted, rejected and lost records per order day."""
     folder = work_folder(spark, "daily-quality")
-    records, table = _record_stream(spark, sf_dir), monitors.daily_quality_table(f"{folder}/days")
+    records, table = raw_order_stream(spark, sf_dir), monitors.daily_quality_table(f"{folder}/days")
     monitors.track_daily_quality(records, table, f"{folder}/checkpoint").awaitTermination()
     return table.read(spark)
 
@@ -44,7 +43,7 @@ def stream_daily_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_value_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live catalogue of every category value, with its frequency and its first record."""
     folder = work_folder(spark, "value-catalog")
-    records, table = _record_stream(spark, sf_dir), monitors.value_catalog_table(f"{folder}/values")
+    records, table = raw_order_stream(spark, sf_dir), monitors.value_catalog_table(f"{folder}/values")
     query = monitors.track_values(records, CATALOGUED_FIELDS, table, f"{folder}/checkpoint")
     query.awaitTermination()
     return table.read(spark)
@@ -63,12 +62,8 @@ def stream_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_notice_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The queue with one run request per created file version, however often it was announced."""
     folder = work_folder(spark, "run-requests")
-    notices = stream_table(spark, sf_dir, "arrival_notices", NOTICE_SCHEMA)
+    notices = notice_stream(spark, sf_dir)
     queue, unreadable = f"{folder}/queue", f"{folder}/unreadable"
     query = run_requests.queue_run_requests(notices, queue, unreadable, f"{folder}/checkpoint")
     query.awaitTermination()
     return run_requests.read_queue(spark, queue)
-
-
-def _record_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_table(spark, sf_dir, "raw_orders", RECORD_SCHEMA)

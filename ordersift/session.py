@@ -1,18 +1,20 @@
 """A Spark session with the settings that suit these jobs. The library works with any other too."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # A long-running stream checkpoints a few small tables in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for each expression takes longer than planning a rule set.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more than the 100 classes that Spark keeps, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(job_name: str, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(job_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session named after the job. `settings` win over the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(job_name).getOrCreate()
+    builder = SparkSession.builder.appName(job_name)
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

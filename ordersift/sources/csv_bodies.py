@@ -20,9 +20,8 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def name_by_position(names: Sequence[str]) -> list[Column]:
-    """The array `values` as text columns, padded with nulls or cut to the number of names."""
-    values = F.col("values")
-    return [csv_text.field_at(values, position).alias(name) for position, name in enumerate(names)]
+    """The array `values` as text columns, padded or cut to the number of names. Empty is null."""
+    return [F.expr(f"nullif(get(values, {at}), '')").alias(name) for at, name in enumerate(names)]
 
 
 def read_bodies(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

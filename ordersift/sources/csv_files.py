@@ -2,7 +2,7 @@
 
 import codecs
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordersift.functions import csv_text
 from ordersift.functions.values import named
+from ordersift.sources.csv_splits import oversize_limit, read_in_splits
 from ordersift.sources.storage import arrow_location
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
@@ -24,27 +25,44 @@ _EITHER_LINE_END = {"lineSep": "\n", "comment": "\r"}
 _FIRST_READ_BYTES = 4096
 
 
-def read_text_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Files that share a header, with its names as the columns and every value as text."""
-    return spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
+def read_text_table(
+    spark: SparkSession, path: str, multi_line: bool = True, position: str | None = None
+) -> DataFrame:
+    """Files that share a header, with its names as the columns and every value as text.
+
+    `position` names one more column to add, with a number that rises through each file.
+    """
+    table = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True).csv(path)
+    limit = oversize_limit(list_files(spark, path)) if multi_line else None
+    # The header's own names could be any, those of the reader's other columns among them.
+    numbered = [f"c{number}" for number in range(len(table.columns))]
+    values = {name: named(header) for name, header in zip(numbered, table.columns)}
+    records = _with_oversized_files_split(table, values, path, limit)
+    if position is None:
+        return records.select(*numbered).toDF(*table.columns)
+    return records.select(*numbered, "record_id").toDF(*table.columns, position)
 
 
 def read_by_position(
-    spark: SparkSession, paths: str | list[str], names: Sequence[str], multi_line: bool = True
+    spark: SparkSession,
+    paths: str | list[str],
+    names: Sequence[str],
+    multi_line: bool = True,
+    split_above: int | None = None,
 ) -> DataFrame:
-    """Each record after the header as text columns named by position, with its `file_uri`.
+    """Each record after the header as text named by position, with `file_uri` and `record_id`.
 
     Short records are padded with nulls, long ones are cut, and empty fields are null. A file is
-    streamed, never held whole, but with `multi_line` one task reads it. Turn that off for feeds
-    without quoted line breaks and large files are split among tasks.
+    streamed, never held whole. With `multi_line`, one task reads it unless it has more than
+    `split_above` bytes. Turn that off for feeds without quoted line breaks, and Spark splits files
+    at no cost.
     """
     schema = StructType([StructField(name, StringType()) for name in names])
     reader = spark.read.schema(schema).options(**DIALECT, recursiveFileLookup=True)
-    file_uri = F.col("_metadata.file_path").alias("file_uri")
-    if not multi_line:
-        return reader.csv(paths).select(file_uri, "*")
-    records = reader.options(multiLine=True, **_EITHER_LINE_END).csv(paths)
-    return records.select(file_uri, *(_without_final_cr(named(n)).alias(n) for n in names))
+    if multi_line:
+        reader = reader.options(multiLine=True, **_EITHER_LINE_END)
+    values = {name: _without_final_cr(name) if multi_line else F.col(name) for name in names}
+    return _with_oversized_files_split(reader.csv(paths), values, paths, split_above)
 
 
 def write_text_table(rows: DataFrame, path: str) -> None:
@@ -74,9 +92,24 @@ def with_header_width(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_with_heads, schema).withColumn("header_width", width).drop("head")
 
 
-def _without_final_cr(value: Column) -> Column:
-    trimmed = F.nullif(F.rtrim(value, F.lit("\r")), F.lit(""))
-    return F.when(value.endswith("\r"), trimmed).otherwise(value)
+def _with_oversized_files_split(
+    scan: DataFrame, values: Mapping[str, Column], paths: str | list[str], limit: int | None
+) -> DataFrame:
+    """The `values` of a CSV scan. Files of more than `limit` bytes are read in splits instead."""
+    columns = [
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.monotonically_increasing_id().alias("record_id"),
+        *(value.alias(name) for name, value in values.items()),
+    ]
+    if limit is None:
+        return scan.select(columns)
+    ordinary = scan.where(F.col("_metadata.file_size") <= limit).select(columns)
+    return ordinary.union(read_in_splits(scan.sparkSession, paths, list(values), limit))
+
+
+def _without_final_cr(name: str) -> Column:
+    trimmed = rf"nullif(trim(TRAILING '\r' FROM {name}), '')"
+    return F.expr(rf"if(endswith({name}, '\r'), {trimmed}, {name})")
 
 
 def _with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,124 @@
+"""Reading a CSV file with many tasks although its values may hold line breaks.
+
+Spark's reader gives such a file to one task, because a split cannot know whether it begins inside a
+quoted field. A file that holds much of the input would then decide how long the job takes. Here its
+splits are read as plain lines instead. Each split works out how it would end in either case, these
+outcomes are chained through the file, and that tells every line which record it belongs to.
+
+It costs two shuffles, so it is worth it only for files far larger than their share.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ordersift.functions import csv_text
+from ordersift.sources.csv_bodies import name_by_position
+
+SMALLEST_OVERSIZED_BYTES = 64 * 2**20
+
+_SPLIT = ["file_uri", "split_start"]
+_STARTS = ("outside", "inside")
+_HAS_TEXT = r"line NOT IN ('', '\r')"
+
+
+def oversize_limit(files: DataFrame) -> int | None:
+    """The `length` beyond which a file would hold up the job. None if no file is that large."""
+    total, largest = files.agg(F.sum("length"), F.max("length")).first()
+    if not total:
+        return None
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    limit = max(SMALLEST_OVERSIZED_BYTES, 2 * total // cores)
+    return limit if largest > limit else None
+
+
+def read_in_splits(
+    spark: SparkSession, paths: str | list[str], names: Sequence[str], larger_than: int
+) -> DataFrame:
+    """The records after the header in the files above a size, as text named by position.
+
+    `file_uri` is the record's file and `record_id` its place there, counted from 0.
+    """
+    lines = (
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") > larger_than)
+        .selectExpr(
+            "_metadata.file_path AS file_uri",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS line_no",
+            "value AS line",
+        )
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("split_start", "line_no", "line")))
+    record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
+    return (
+        _with_record_no(lines)
+        .where("record_no > 0")
+        .groupBy("file_uri", F.expr("record_no - 1 AS record_id"))
+        .agg(record.alias("record"))
+        .withColumn("values", csv_text.fields(F.col("record")))
+        .select("file_uri", "record_id", *name_by_position(names))
+    )
+
+
+def _with_record_no(lines: DataFrame) -> DataFrame:
+    """Number each line by the records that end before it. Empty lines between records are dropped.
+
+    `open_from_outside` and `open_from_inside` say whether a quoted field is open at the end of a
+    line, or of a split, if it begins outside or inside of one.
+    """
+    line = F.col("line")
+    own_outcomes = {
+        "open_from_outside": csv_text.ends_in_quotes(line),
+        "open_from_inside": csv_text.ends_in_quotes(F.concat(F.lit('"'), line)),
+    }
+    through_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    lines = _chained(lines.withColumns(own_outcomes), through_split)
+    n_ends = {start: F.expr(f"count_if({_HAS_TEXT} AND NOT open_from_{start})") for start in _STARTS}
+
+    splits = lines.groupBy(*_SPLIT).agg(
+        *(F.max_by(outcome, "line_no").alias(outcome) for outcome in own_outcomes),
+        *(n_ends[start].alias(f"n_from_{start}") for start in _STARTS),
+    )
+    through_file = Window.partitionBy("file_uri").orderBy("split_start")
+    n_records = F.expr("if(starts_inside, n_from_inside, n_from_outside)")
+    beginnings = (
+        _chained(splits, through_file)
+        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(through_file))
+        .withColumn("n_earlier", F.zeroifnull(F.sum(n_records).over(_before(through_file))))
+        .select(*_SPLIT, "starts_inside", "n_earlier")
+    )
+
+    so_far = {f"n_from_{start}": n_ends[start].over(_before(through_split)) for start in _STARTS}
+    return (
+        lines.withColumns(so_far)
+        .join(beginnings, _SPLIT)
+        .where(f"{_HAS_TEXT} OR if(starts_inside, open_from_inside, open_from_outside)")
+        .withColumn("record_no", F.col("n_earlier") + n_records)
+    )
+
+
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace the two outcomes of each step by those of all steps up to and including it.
+
+    A step keeps the state, swaps it, or settles it by ending the same way from both starts. So the
+    state follows from the last step that settled it and the number of swaps since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_swaps = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(so_far)
+    settled = F.expr("if(open_from_outside = open_from_inside, open_from_outside != swapped, NULL)")
+    outcomes = {
+        "open_from_outside": F.expr("coalesce(settled, false) != swapped"),
+        "open_from_inside": F.expr("coalesce(settled, true) != swapped"),
+    }
+    return (
+        steps.withColumn("swapped", n_swaps % 2 == 1)
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
+        .withColumns(outcomes)
+        .drop("swapped", "settled")
+    )
+
+
+def _before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -3,14 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersift.functions.routing import REJECT, SILVER
-from ordersift.operators.rules import ACCEPTED, REJECTED, UNCLASSIFIED, having_verdict
+from ordersift.operators.rules import (
+    ACCEPTED,
+    REJECTED,
+    UNCLASSIFIED,
+    having_verdict,
+    verdict_counts,
+)
 from ordersift.sources.storage import qualified, without_globs
-from ordersift.workspace import cached
+from ordersift.workspace import cached_if_small
 
 
 @dataclass(frozen=True)
@@ -27,18 +33,21 @@ class Layers:
         judged: DataFrame,
         keep_unclassified: bool = False,
         between_writes: Callable[[], None] = lambda: None,
-    ) -> None:
-        """Replace both datasets with the rows of `judged`, which are read and judged only once.
+    ) -> dict[str, int]:
+        """Replace both datasets with the rows of `judged`, and return their `verdict_counts`.
 
         Unclassified rows go to neither, or with `keep_unclassified` to the reject dataset.
         `between_writes` is called when silver is complete, to report progress or to stop a drill.
         """
         require_apart(judged.sparkSession, self.output_path, self.reject_path)
         not_trusted = (REJECTED, UNCLASSIFIED) if keep_unclassified else (REJECTED,)
-        with cached(judged):
-            having_verdict(judged, ACCEPTED).write.parquet(self.output_path, mode="overwrite")
+        counts = Observation()
+        with cached_if_small(judged):
+            counted = judged.observe(counts, *verdict_counts())
+            having_verdict(counted, ACCEPTED).write.parquet(self.output_path, mode="overwrite")
             between_writes()
             having_verdict(judged, *not_trusted).write.parquet(self.reject_path, mode="overwrite")
+        return counts.get
 
     def read_layer(self, spark: SparkSession, layer: str, schema: StructType | str) -> DataFrame:
         """One of the datasets, with its name in a leading `layer` column."""

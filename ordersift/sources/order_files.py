@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordersift.operators.joins import join_lookup
 from ordersift.orders import FIELDS
 from ordersift.sources.csv_files import list_files, read_by_position, with_header_width
+from ordersift.sources.csv_splits import oversize_limit
 from ordersift.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,13 @@ def read_order_files(spark: SparkSession, path: str, multi_line: bool = True) ->
     Columns are named by position, so a file of another width would be read into the wrong fields.
     It is refused and logged, and the others still load.
     """
-    files = with_header_width(list_files(spark, path))
-    refused = checkpointed(files.where(F.col("header_width") != len(FIELDS)))
-    records = read_by_position(spark, path, FIELDS, multi_line)
+    files = checkpointed(with_header_width(list_files(spark, path)))
+    is_loadable = F.col("header_width") == len(FIELDS)
+    limit = oversize_limit(files.where(is_loadable)) if multi_line else None
+    records = read_by_position(spark, path, FIELDS, multi_line, limit).drop("record_id")
 
-    listed = refused.take(MOST_FILES_IN_FILTER + 1)
+    refused = files.where(~is_loadable)
+    listed = refused.orderBy("path").take(MOST_FILES_IN_FILTER + 1)
     for file in listed:
         log.warning("Refused %s: its header has %d fields", file.path, file.header_width)
     if len(listed) <= MOST_FILES_IN_FILTER:

@@ -6,6 +6,7 @@ groups the records by file and part, and each task writes its parts under fixed
 version again gives the same files, which makes retries and replays harmless.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import partial
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersift.functions.routing import SCHEME
@@ -30,6 +31,7 @@ RECORDS_PER_PART = 250_000
 BYTES_PER_RECORD = 200
 
 _LEDGER_SCHEMA = "output_path string, version_at bigint, version_no bigint, source string"
+_ROUTES = {ACCEPTED: "output_path", REJECTED: "reject_path"}
 _PART_FILE = re.compile(r"part-.*\.parquet")
 
 
@@ -65,7 +67,7 @@ class RoutedFolders:
         versions: DataFrame,
         records: DataFrame,
         source: str,
-        record_id: Column,
+        record_id: str,
         columns: Sequence[str],
     ) -> DataFrame:
         """Replace the rows in the folders of `versions`, and touch no other folder.
@@ -77,22 +79,24 @@ class RoutedFolders:
         """
         n_parts = F.greatest(F.ceil(F.col("n_records") / self.records_per_part), F.lit(1))
         versions = checkpointed(versions.withColumn("n_parts", n_parts))
-        parts = versions.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        part_key = [source, "part"]
-
-        large = versions.where("n_parts > 1").select(source, "n_parts")
-        part = F.coalesce(F.pmod("record_hash", "n_parts"), F.lit(0))
-        hashed = records.withColumn("record_hash", F.xxhash64(record_id))
+        targets = versions.selectExpr(
+            source, "explode(sequence(0, n_parts - 1)) AS part", "n_parts", *_ROUTES.values()
+        )
         wanted = (
-            join_lookup(hashed, large, [source], "left")
-            .withColumn("part", part)
-            .drop("record_hash", "n_parts")
-            .join(parts.select(*part_key), part_key, "left_semi")
+            join_lookup(records, versions.select(source, "n_parts"), [source])
+            .withColumn("part", F.pmod(F.xxhash64(record_id), "n_parts"))
+            .drop("n_parts")
         )
 
-        targets = parts.select(*part_key, "n_parts", "output_path", "reject_path")
-        targets = targets.toDF(*targets.columns)  # The records may stem from the same table.
-        grouped = judge_orders(wanted).groupBy(*part_key).cogroup(targets.groupBy(*part_key))
+        # Small parts cost by their number, not their bytes, so the tasks are not left to be merged.
+        n_records = versions.agg(F.sum("n_records")).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(cores, math.ceil(n_records / self.records_per_part))
+        part_key = [source, "part"]
+        judged = judge_orders(wanted.repartition(n_tasks, *part_key))
+        # The records may stem from the same table as the versions, so one side gets new columns.
+        targets = targets.toDF(*targets.columns).repartition(n_tasks, *part_key)
+        grouped = judged.groupBy(*part_key).cogroup(targets.groupBy(*part_key))
         receipts = grouped.applyInArrow(
             partial(_write_part, self.root, list(columns)),
             "output_path string, n_accepted bigint, n_rejected bigint",
@@ -131,7 +135,7 @@ def _write_part(root: str, columns: list[str], rows: pa.Table, targets: pa.Table
     (target,) = targets.to_pylist()
     filesystem, top = storage.arrow_location(root)
     receipt = {"output_path": target["output_path"]}
-    for verdict, route in ((ACCEPTED, "output_path"), (REJECTED, "reject_path")):
+    for verdict, route in _ROUTES.items():
         chosen = rows.filter(pc.equal(rows["verdict"], verdict)).select(columns)
         folder = f"{top}/{storage.storable_path(target[route].removeprefix(SCHEME)[:-1])}"
         _write_file(filesystem, f"{folder}/{_part_name(target['part'])}", chosen)

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersift.functions.routing import WATCHED_PREFIX
-from ordersift.orders import FIELDS, TEXT_SCHEMA, judge_orders
+from ordersift.orders import FIELDS, judge_orders
 from ordersift.plans.file_loads import watched_objects
 from ordersift.sources.csv_files import read_by_position, with_header_width
+from ordersift.sources.csv_splits import oversize_limit
 from ordersift.sources.landing import stream_arrivals
 from ordersift.sources.layers import Layers
 from ordersift.sources.routed_folders import BYTES_PER_RECORD, RoutedFolders
 from ordersift.sources.storage import without_globs
+from ordersift.sources.tables import spread
 from ordersift.streaming.runner import start_batches
 from ordersift.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-RECORD_SCHEMA = f"line_id bigint, upload_id bigint, {TEXT_SCHEMA}"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def validate_arriving_files(
@@ -38,8 +40,12 @@ def validate_arriving_files(
     """
 
     def load_batch(arrivals: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. By default it would look each file up in a task.
+        session = arrivals.sparkSession
+        session.conf.set(_LISTING_TASKS_SETTING, session.sparkContext.defaultParallelism)
+        folders = RoutedFolders(session, root)
+
         # The two lists fetched here name files of one batch, which has at most `files_per_batch`.
-        folders = RoutedFolders(spark, root)
         files = checkpointed(with_header_width(arrivals))
         is_loadable = F.col("header_width") == len(FIELDS)
         for file in files.where(~is_loadable).collect():
@@ -48,8 +54,8 @@ def validate_arriving_files(
         due = checkpointed(folders.due(files.where(is_loadable)))
         if paths := [without_globs(file.path) for file in due.select("path").collect()]:
             versions = due.withColumn("n_records", F.col("length") / BYTES_PER_RECORD)
-            records = read_by_position(spark, paths, FIELDS)
-            folders.load(versions, records, "file_uri", F.monotonically_increasing_id(), FIELDS)
+            records = read_by_position(session, paths, FIELDS, split_above=oversize_limit(due))
+            folders.load(versions, records, "file_uri", "record_id", FIELDS)
 
     watched = watched_objects(stream_arrivals(spark, landing, files_per_batch), prefix)
     return start_batches(watched, load_batch, checkpoint, every)
@@ -64,7 +70,8 @@ def validate_records(
     """
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        partitions = (f"{path}/batch_id={batch_id}" for path in (layers.output_path, layers.reject_path))
-        Layers(*partitions).overwrite(judge_orders(batch))
+        partition = f"batch_id={batch_id}"
+        own = Layers(f"{layers.output_path}/{partition}", f"{layers.reject_path}/{partition}")
+        own.overwrite(judge_orders(spread(batch)))
 
     return start_batches(records, append_batch, checkpoint, every)
