@@ -4,15 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.functions.routing import WATCHED_PREFIX
+from ordersift.operators import points
+from ordersift.operators.columns import text_columns
+from ordersift.operators.correlation import correlations
+from ordersift.operators.frequencies import describe_categories
 from ordersift.operators.inference import MISSING_WORDS
 from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
-from ordersift.plans.exploration import explore_csv
+from ordersift.plans.exploration import explore_csv, load_csv
 from ordersift.plans.gold import build_gold
 from ordersift.plans.retries import RetryPolicy
 from ordersift.plans.validation import PREVIEW_ROWS, validate_files
@@ -31,26 +34,64 @@ from ordersift.session import build_session
 from ordersift.sources.layers import Layers
 from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.sources.tables import read_dataset
-from ordersift.streaming.validation import validate_arriving_files
+from ordersift.streaming import monitors
+from ordersift.streaming.run_requests import queue_run_requests
+from ordersift.streaming.validation import validate_arriving_files, validate_records
 
 Query = Callable[[SparkSession, str], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+SHOWN_ROWS = 500
 
 _QUERY_MODULES = (validation, loads, files, quality, exploration, profiles, learning, streams)
+_COMMANDS: dict[Command, dict[str, dict]] = {}
+
+_PATH = {"required": True}
+_TABLES = {"required": True, "help": "the folder of the Parquet tables"}
+_ROOT = {"required": True, "help": "the folder that stands for 's3://' in routed paths"}
+_PREFIX = {"default": WATCHED_PREFIX, "help": "the keys to load (default: %(default)s)"}
+_SINGLE_LINE = {"action": "store_true", "help": "no value holds a line break: split all files"}
+_RESULT = {"help": "a new folder for the result as Parquet; without it, the first rows are shown"}
+_STREAM = {
+    "checkpoint": {"required": True, "help": "where progress is kept between runs"},
+    "every": {"help": "such as '1 minute'; without it, catch up and stop"},
+}
+_ANY_CSV = {
+    "input_path": _PATH,
+    "index": {"help": "a column that numbers the rows"},
+    "single_line": _SINGLE_LINE,
+}
 
 
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module of queries defines, by name."""
+def named_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
     return {
         name: function
+        for module in _QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def named_queries() -> dict[str, Query]:
-    return {name: query for module in _QUERY_MODULES for name, query in queries_in(module).items()}
+def command(**options: dict) -> Callable[[Command], Command]:
+    """Make a function a subcommand. Each keyword is an option, with its settings for argparse."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = options
+        return run
+
+    return register
 
 
+@command(
+    input_path=_PATH,
+    output_path=_PATH,
+    reject_path=_PATH,
+    keep_unclassified={"action": "store_true", "help": "store them as rejects"},
+    single_line=_SINGLE_LINE,
+    retries={"type": int, "default": RetryPolicy.retries},
+    retry_wait={"type": float, "default": RetryPolicy.first_wait_seconds},
+)
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate order CSV files into a silver and a reject dataset."""
     paths = args.input_path, args.output_path, args.reject_path
@@ -59,6 +100,11 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     retry.run(lambda: validate_files(spark, args.job_name, *paths, **options))
 
 
+@command(
+    input_path={"default": "bronce"},
+    output_path={"default": "silver"},
+    reject_path={"default": "reject"},
+)
 def trial_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate ./bronce into ./silver and ./reject, and show the first rows of both."""
     validate_files(spark, args.job_name, args.input_path, args.output_path, args.reject_path)
@@ -67,14 +113,14 @@ def trial_run(spark: SparkSession, args: argparse.Namespace) -> None:
         layers.read_layer(spark, layer, TYPED_SCHEMA).show(n_rows)
 
 
+@command(landing=_PATH, root=_ROOT, prefix=_PREFIX, **_STREAM)
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate each file that lands as <bucket>/<key> into its own silver and reject folders."""
-    query = validate_arriving_files(
-        spark, args.landing, args.root, args.checkpoint, args.prefix, every=args.every
-    )
-    query.awaitTermination()
+    paths = args.landing, args.root, args.checkpoint
+    validate_arriving_files(spark, *paths, args.prefix, every=args.every).awaitTermination()
 
 
+@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
 def load_notices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the archived files that storage notices announce."""
     notices = inputs.arrival_notices(spark, args.tables)
@@ -83,87 +129,127 @@ def load_notices(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.groupBy("status").count().show()
 
 
+@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
+def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each upload that is newer than what its silver and reject folders hold."""
+    versions = file_loads.upload_versions(inputs.uploads(spark, args.tables), args.prefix)
+    records, folders = inputs.raw_orders(spark, args.tables), RoutedFolders(spark, args.root)
+    print(f"Loaded {file_loads.load_uploads(versions, records, folders).count()} uploads")
+
+
+@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archived files that their folders should hold but do not."""
     archive, folders = inputs.order_files(spark, args.tables), RoutedFolders(spark, args.root)
     print(f"Loaded {file_loads.backfill(archive, folders, prefix=args.prefix).count()} files")
 
 
+@command(root=_ROOT, output_path=_PATH)
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the per-file silver folders as one dataset divided by order month."""
     file_loads.consolidate_silver(RoutedFolders(spark, args.root), TYPED_SCHEMA, args.output_path)
 
 
+@command(input_path=_PATH, output_path=_PATH)
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the reporting tables from a silver dataset."""
     build_gold(read_dataset(spark, args.input_path, TYPED_SCHEMA), args.output_path)
 
 
+@command(tables=_TABLES, output_path=_PATH, reject_path=_PATH, **_STREAM)
+def stream_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each new raw record to the silver or the reject dataset, exactly once."""
+    records = inputs.raw_order_stream(spark, args.tables)
+    layers = Layers(args.output_path, args.reject_path)
+    validate_records(records, layers, args.checkpoint, args.every).awaitTermination()
+
+
+@command(tables=_TABLES, output_path=_PATH, **_STREAM)
+def track_quality(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of each order day's accepted, rejected and lost records up to date."""
+    records = inputs.raw_order_stream(spark, args.tables)
+    table = monitors.daily_quality_table(args.output_path)
+    monitors.track_daily_quality(records, table, args.checkpoint, args.every).awaitTermination()
+
+
+@command(tables=_TABLES, output_path=_PATH, reject_path=_PATH, prefix=_PREFIX, **_STREAM)
+def queue_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn storage notices into one run request per file version, and set unreadable ones aside."""
+    notices = inputs.notice_stream(spark, args.tables)
+    paths = args.output_path, args.reject_path, args.checkpoint
+    queue_run_requests(notices, *paths, args.prefix, args.every).awaitTermination()
+
+
+@command(
+    **_ANY_CSV,
+    output_path=_PATH,
+    bins={"type": int, "default": 50},
+    top_n={"type": int, "default": 10},
+)
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile any CSV, and store the data for its histograms, bar charts and scatter charts."""
     options = {"bins": args.bins, "top_n": args.top_n, "multi_line": not args.single_line}
     found = explore_csv(
         spark, args.input_path, args.output_path, args.index, missing_words=MISSING_WORDS, **options
     )
-    found.profile.show(found.profile.count())
+    found.profile.show(SHOWN_ROWS)
+
+
+@command(**_ANY_CSV, columns={"nargs": "+", "help": "default: all text"}, output_path=_RESULT)
+def categories(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the distinct count and the first, commonest and rarest values of a CSV's columns."""
+    table, index = _load_any_csv(spark, args)
+    columns = args.columns or text_columns(table, exclude=[index])
+    _deliver(describe_categories(table, columns, index), args, "column_name", "section", "place")
 
 
+@command(**_ANY_CSV, threshold={"type": float, "required": True}, output_path=_RESULT)
+def correlate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correlate the numeric columns of a CSV, and mask what is weaker than a threshold."""
+    table, index = _load_any_csv(spark, args)
+    _deliver(correlations(table.drop(index), args.threshold), args, "column_x", "column_y")
+
+
+@command(
+    **_ANY_CSV,
+    target={"required": True},
+    variables={"nargs": "+", "help": "default: all other numeric columns"},
+    grid={"type": int, "help": "count the points in this many bins per axis"},
+    output_path=_RESULT,
+)
+def scatter(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the points of a CSV's numeric columns against a target column."""
+    found = points.against_target(*_load_any_csv(spark, args), args.target, args.variables)
+    _deliver(points.density(found, args.grid) if args.grid else found, args)
+
+
+@command(
+    name={"required": True, "choices": named_queries(), "metavar": "NAME", "help": "see below"},
+    tables=_TABLES,
+    output_path=_RESULT,
+)
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of tables, and show or store its result."""
-    result = named_queries()[args.name](spark, args.tables)
-    if args.output_path:
-        result.write.parquet(args.output_path)
-    else:
-        result.show()
+    """Run a ready-made query on a folder of tables."""
+    _deliver(named_queries()[args.name](spark, args.tables), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordersift", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(run: Callable, *required: str, **settings) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
-        command.set_defaults(run=run)
-        command.add_argument("--job-name", default=f"ordersift-{name}")
-        for option in required:
-            command.add_argument(option, required=True)
-        return command
-
-    single_line = {"action": "store_true", "help": "no value holds a line break: split large files"}
-    prefix = {"default": WATCHED_PREFIX, "help": "the keys to load (default: %(default)s)"}
-
-    command = add(validate, "--input-path", "--output-path", "--reject-path")
-    command.add_argument("--keep-unclassified", action="store_true", help="store them as rejects")
-    command.add_argument("--single-line", **single_line)
-    command.add_argument("--retries", type=int, default=RetryPolicy.retries)
-    command.add_argument("--retry-wait", type=float, default=RetryPolicy.first_wait_seconds)
-
-    command = add(trial_run)
-    command.add_argument("--input-path", default="bronce")
-    command.add_argument("--output-path", default="silver")
-    command.add_argument("--reject-path", default="reject")
-
-    command = add(watch, "--landing", "--root", "--checkpoint")
-    command.add_argument("--prefix", **prefix)
-    command.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
-
-    add(load_notices, "--tables", "--root").add_argument("--prefix", **prefix)
-    add(backfill, "--tables", "--root").add_argument("--prefix", **prefix)
-    add(consolidate, "--root", "--output-path")
-    add(gold, "--input-path", "--output-path")
-
-    command = add(explore, "--input-path", "--output-path")
-    command.add_argument("--index", help="a column that numbers the rows")
-    command.add_argument("--bins", type=int, default=50)
-    command.add_argument("--top-n", type=int, default=10)
-    command.add_argument("--single-line", **single_line)
-
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     listing = "\n".join(f"{name}\n    {run.__doc__}" for name, run in named_queries().items())
-    plain_text = argparse.RawDescriptionHelpFormatter
-    command = add(query, "--tables", epilog=listing, formatter_class=plain_text)
-    command.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list below")
-    command.add_argument("--output-path", help="a new folder for the result as Parquet")
+    for run, options in _COMMANDS.items():
+        name = run.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=listing if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(run=run)
+        subparser.add_argument("--job-name", default=f"ordersift-{name}")
+        for option, settings in options.items():
+            subparser.add_argument("--" + option.replace("_", "-"), **settings)
     return parser
 
 
@@ -172,3 +258,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordersift").setLevel(logging.INFO)
     args.run(build_session(args.job_name), args)
+
+
+def _load_any_csv(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, str]:
+    return load_csv(spark, args.input_path, args.index, MISSING_WORDS, not args.single_line)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace, *shown_order: str) -> None:
+    if args.output_path:
+        result.write.parquet(args.output_path)
+    else:
+        (result.orderBy(*shown_order) if shown_order else result).show(SHOWN_ROWS, truncate=40)

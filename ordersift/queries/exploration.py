@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersift.operators import points
 from ordersift.operators.correlation import correlations
@@ -11,7 +12,7 @@ from ordersift.operators.histograms import histograms
 from ordersift.operators.profile import profile_columns
 from ordersift.orders import CATEGORICAL_FIELDS
 from ordersift.queries.inputs import SHEET_INDEX, order_sheet
-from ordersift.sources.tables import read_table, spread
+from ordersift.sources.tables import read_table
 
 TARGET = "profit"
 STRONG_CORRELATION = 0.2
@@ -25,7 +26,7 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_other_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column profile of the table `lineitem`, with its timestamps and nearly unique numbers."""
-    return profile_columns(spread(read_table(spark, sf_dir, "lineitem")))
+    return profile_columns(read_table(spark, sf_dir, "lineitem"))
 
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,5 +72,11 @@ def scatter_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     return points.density(target_points(spark, sf_dir))
 
 
+def index_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All index points as 50 by 50 grids of counts, which show where in a file the values shift."""
+    x = F.col(SHEET_INDEX).cast("double")
+    return points.density(index_points(spark, sf_dir).withColumn("x", x))
+
+
 def _explored(spark: SparkSession, sf_dir: str) -> DataFrame:
     return order_sheet(spark, sf_dir).drop(SHEET_INDEX)

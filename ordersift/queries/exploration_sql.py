@@ -57,6 +57,18 @@ def sheet_histograms(bins: int) -> str:
     GROUP BY ALL"""
 
 
+def _density(points: str) -> str:
+    return f"""
+    WITH points AS ({points})
+    SELECT p.column_name, bx.bin_no AS x_bin, b_y.bin_no AS y_bin, count(*) AS n_points
+    FROM points p
+    JOIN {_bins("points", "x", 50)} bx
+        ON bx.column_name = p.column_name AND x >= bx.lower_edge AND x < bx.beyond
+    JOIN {_bins("points", "y", 50)} b_y
+        ON b_y.column_name = p.column_name AND y >= b_y.lower_edge AND y < b_y.beyond
+    GROUP BY ALL"""
+
+
 COLUMN_PROFILE = _profile(
     "order_sheet",
     {
@@ -132,13 +144,6 @@ FROM {stacked("order_sheet", SHEET_NUMBERS, "row_no, profit", "DOUBLE")}
 WHERE isfinite(v) AND isfinite(profit) AND column_name <> 'profit'
 """
 
-SCATTER_DENSITY = f"""
-WITH points AS ({TARGET_POINTS})
-SELECT p.column_name, bx.bin_no AS x_bin, b_y.bin_no AS y_bin, count(*) AS n_points
-FROM points p
-JOIN {_bins("points", "x", 50)} bx
-    ON bx.column_name = p.column_name AND x >= bx.lower_edge AND x < bx.beyond
-JOIN {_bins("points", "y", 50)} b_y
-    ON b_y.column_name = p.column_name AND y >= b_y.lower_edge AND y < b_y.beyond
-GROUP BY ALL
-"""
+SCATTER_DENSITY = _density(TARGET_POINTS)
+
+INDEX_DENSITY = _density(f"SELECT *, row_no::DOUBLE AS x FROM ({INDEX_POINTS})")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ordersift.functions.routing import REJECT, SILVER
 from ordersift.operators.ranking import top_k
 from ordersift.orders import TYPED_SCHEMA, trusted_orders
-from ordersift.plans import file_loads
-from ordersift.plans.gold import build_gold
+from ordersift.plans import file_loads, gold
 from ordersift.queries.inputs import arrival_notices, order_files, raw_orders, uploads
 from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.workspace import materialized, work_folder
@@ -63,8 +62,23 @@ def silver_consolidation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the gold tables from the accepted orders, and return the one of monthly sales."""
-    silver = materialized(trusted_orders(raw_orders(spark, sf_dir)))
-    return build_gold(silver, work_folder(spark, "gold"))["monthly_sales"]
+    silver = materialized(trusted_orders(raw_orders(spark, sf_dir)).select(*gold.USED_FIELDS))
+    return gold.build_gold(silver, work_folder(spark, "gold"))["monthly_sales"]
+
+
+def gold_product_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold table of each product's sales, profit, loss-making lines and discount."""
+    return gold.product_performance(trusted_orders(raw_orders(spark, sf_dir)))
+
+
+def gold_customer_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold table of each customer's first and last order, number of orders and takings."""
+    return gold.customer_value(trusted_orders(raw_orders(spark, sf_dir)))
+
+
+def gold_shipping_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold table of days to shipment by month and ship mode."""
+    return gold.shipping_times(trusted_orders(raw_orders(spark, sf_dir)))
 
 
 def _new_lake(spark: SparkSession) -> RoutedFolders:

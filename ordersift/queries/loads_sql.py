@@ -81,12 +81,34 @@ SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS n_rows,
 FROM stored WHERE layer = 'silver' GROUP BY ALL
 """
 
+_MONTH = "strftime(order_date, '%Y-%m') AS order_month"
+_SALES, _PROFIT = (f"sum(a.{name}::DECIMAL(18, 6))::DOUBLE" for name in ("sales", "profit"))
+_TAKINGS = f"""count(*) AS n_lines, count(*) FILTER (a.profit < 0) AS n_loss_lines,
+    sum(quantity)::BIGINT AS units, {_SALES} AS sales, {_PROFIT} AS profit,
+    {_PROFIT} / nullif({_SALES}, 0) AS margin"""
+
 SILVER_TO_GOLD = f"""
 WITH {ACCEPTED}
-SELECT *, profit / nullif(sales, 0) AS margin FROM (
-    SELECT strftime(order_date, '%Y-%m') AS order_month, region, category, sub_category,
-        count(*) AS n_lines, count(*) FILTER (profit < 0) AS n_loss_lines,
-        sum(quantity)::BIGINT AS units, sum(sales::DECIMAL(18, 6))::DOUBLE AS sales,
-        sum(profit::DECIMAL(18, 6))::DOUBLE AS profit
-    FROM accepted GROUP BY ALL)
+SELECT {_MONTH}, region, category, sub_category, {_TAKINGS} FROM accepted a GROUP BY ALL
+"""
+
+GOLD_PRODUCT_PERFORMANCE = f"""
+WITH {ACCEPTED}
+SELECT product_id, {_TAKINGS}, avg(discount) AS mean_discount FROM accepted a GROUP BY ALL
+"""
+
+GOLD_CUSTOMER_VALUE = f"""
+WITH {ACCEPTED}
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+    count(DISTINCT order_id) AS n_orders, {_TAKINGS}
+FROM accepted a GROUP BY ALL
+"""
+
+GOLD_SHIPPING_TIMES = f"""
+WITH {ACCEPTED}
+SELECT {_MONTH}, ship_mode, count(*) AS n_lines,
+    count(*) FILTER (waited < 0) AS n_shipped_before_order,
+    avg(waited) FILTER (waited >= 0) AS mean_days,
+    (max(waited) FILTER (waited >= 0))::INT AS most_days
+FROM (SELECT *, ship_date - order_date AS waited FROM accepted) GROUP BY ALL
 """

@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersift.operators.dependencies import contradictions
 from ordersift.operators.drift import frequency_drift
-from ordersift.orders import ORDER_RULES, type_orders
+from ordersift.orders import ORDER_RULES, trusted_orders, type_orders
 from ordersift.plans import quality
 from ordersift.queries.inputs import raw_orders, uploads
 
 HOTSPOT_FIELDS = ("customer_id", "product_id", "state")
 DRIFT_FIELDS = ("ship_mode", "segment", "state", "region", "category", "sub_category")
+# What all records of one order, customer, product or state should agree on.
+DETERMINED_FIELDS = {
+    "order_id": ("order_date", "customer_id", "postal_code"),
+    "customer_id": ("customer_name", "segment"),
+    "product_id": ("category", "sub_category"),
+    "state": ("region",),
+}
 
 
 def cast_failure_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,6 +64,11 @@ def repeated_silver_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.repeated_records(raw_orders(spark, sf_dir))
 
 
+def contradicting_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, customers, products and states whose accepted records disagree about them."""
+    return contradictions(trusted_orders(raw_orders(spark, sf_dir)), DETERMINED_FIELDS)
+
+
 def reupload_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each file that was uploaded again changed against its previous version."""
     return quality.version_changes(uploads(spark, sf_dir), raw_orders(spark, sf_dir))

@@ -106,6 +106,22 @@ SELECT min(line_id) AS first_line_id, order_id, product_id, count(*) AS n_copies
 FROM accepted GROUP BY {", ".join(names(FIELDS)[1:])} HAVING count(*) > 1
 """
 
+_DETERMINED = {
+    "order_id": "order_date, customer_id, postal_code",
+    "customer_id": "customer_name, segment",
+    "product_id": "category, sub_category",
+    "state": "region",
+}
+CONTRADICTING_ORDERS = f"WITH {ACCEPTED} " + " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, k AS key_value, column_name, count(*) AS n_values,
+        first(v ORDER BY n DESC, v) AS usual_value, sum(n)::BIGINT AS n_rows,
+        (sum(n) - max(n))::BIGINT AS n_dissenting
+    FROM (SELECT *, count(*) AS n FROM {stacked("accepted", fields, f"{key} AS k")} GROUP BY ALL)
+    WHERE v IS NOT NULL GROUP BY k, column_name HAVING count(*) > 1"""
+    for key, fields in _DETERMINED.items()
+)
+
 REUPLOAD_CHANGES = f"""
 WITH {JUDGED},
     pairs AS (

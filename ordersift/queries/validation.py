@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersift.operators.rules import Membership, NotNull, Pattern, Range, RuleSet
+from ordersift.operators.rules import (
+    REJECTED,
+    Membership,
+    NotNull,
+    Pattern,
+    Range,
+    RuleSet,
+    having_verdict,
+)
 from ordersift.orders import (
     FIELD_TYPES,
     FIELDS,
@@ -12,6 +20,7 @@ from ordersift.orders import (
     type_orders,
 )
 from ordersift.plans import quality, validation
+from ordersift.plans.repairs import recoverable_records
 from ordersift.plans.retries import RetryPolicy
 from ordersift.queries.inputs import raw_orders
 from ordersift.sources.csv_files import read_by_position
@@ -51,6 +60,11 @@ def accepted_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trusted_orders(_records(spark, sf_dir))
 
 
+def rejected_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The content of the reject dataset: the typed records that fail at least one rule."""
+    return having_verdict(judge_orders(_records(spark, sf_dir)), REJECTED)
+
+
 def rejects_with_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the rejected records, and list the rules that each of them broke."""
     stored = validation.quarantine_rejects(raw_orders(spark, sf_dir), work_folder(spark, "rejects"))
@@ -62,6 +76,11 @@ def unclassified_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.unclassified_records(raw_orders(spark, sf_dir))
 
 
+def recoverable_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records that would be accepted if blanks, case and notation were put right."""
+    return recoverable_records(raw_orders(spark, sf_dir))
+
+
 def lossless_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both datasets of a run that sends unclassified records to the rejects and so loses none."""
     layers = Layers.below(work_folder(spark, "lossless"))

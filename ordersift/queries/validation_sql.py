@@ -1,6 +1,15 @@
 """What the queries in `validation` return, in DuckDB's SQL."""
 
-from ordersift.queries.common_sql import FIELDS, JUDGED, LINE_END, MEASURES, joined, names, stacked
+from ordersift.queries.common_sql import (
+    FIELDS,
+    JUDGED,
+    LINE_END,
+    MEASURES,
+    joined,
+    judged,
+    names,
+    stacked,
+)
 
 CAST_ORDER_TYPES = f"WITH {JUDGED} SELECT line_id, {FIELDS} FROM typed"
 
@@ -11,6 +20,8 @@ SELECT line_id, verdict, len(failed)::INT AS n_failed, len(undecided)::INT AS n_
 
 ACCEPTED_ORDERS = f"WITH {JUDGED} SELECT line_id, {FIELDS} FROM judged WHERE verdict = 'accepted'"
 
+REJECTED_ORDERS = f"WITH {JUDGED} SELECT line_id, {FIELDS} FROM judged WHERE verdict = 'rejected'"
+
 REJECTS_WITH_REASONS = f"""
 WITH {JUDGED}
 SELECT line_id, upload_id, {joined("failed")} AS failed_rules, {joined("undecided")} unknown_rules
@@ -26,6 +37,37 @@ SELECT line_id, {joined("undecided")} AS unknown_rules,
 FROM judged WHERE verdict = 'unclassified'
 """
 
+_PLAIN_ID = """translate(
+    t, 'abcdefghijklmnopqrstuvwxyz０１２３４５６７８９‐–—−', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789----')"""
+_SPELLINGS = """['Second Class', 'Standard Class', 'First Class', 'Same Day', 'South', 'West',
+    'Central', 'East', 'Furniture', 'Office Supplies', 'Technology']"""
+# How the trimmed text `t` of each field is mended.
+_MENDS = {
+    "order_id, product_id": _PLAIN_ID,
+    "customer_id": f"if(regexp_full_match(t, '[A-Za-z]{{2}}-[0-9]{{5}}'), t, {_PLAIN_ID})",
+    "ship_mode, region, category": f"coalesce([s FOR s IN {_SPELLINGS} IF lower(s) = lower(t)][1], t)",
+    "order_date, ship_date": r"""regexp_replace(
+        regexp_replace(t, '[ T]\d\d?:\d\d(:\d\d)?$', ''), '^(\d{4})-(\d\d)-(\d\d)$', '\2/\3/\1')""",
+    "sales, quantity, profit": r"""if(
+        regexp_full_match(t, '-?\$?([0-9.]+|\d{1,3}(,\d{3})+\.\d+)'), translate(t, '$,', ''), t)""",
+    "discount": "if(regexp_full_match(t, '[0-9.]+%'), replace(t, '%', 'e-2'), t)",
+}
+_MENDED = {
+    name: rf"[{mend} FOR t IN [trim(raw.{name}, e' \t\r\n' || chr(160))]][1]"
+    for fields, mend in _MENDS.items()
+    for name in names(fields)
+}
+_CHANGED = ", ".join(f"if({_MENDED[name]} <> raw.{name}, '{name}', NULL)" for name in sorted(_MENDED))
+RECOVERABLE_ORDERS = f"""
+WITH mended AS (
+        WITH {JUDGED}
+        SELECT line_id, verdict AS old_verdict, concat_ws(',', {_CHANGED}) AS mended_fields,
+            {", ".join(f"{_MENDED.get(name, f'raw.{name}')} AS {name}" for name in names(FIELDS))}
+        FROM judged WHERE verdict <> 'accepted'),
+    {judged("mended")}
+SELECT line_id, old_verdict, mended_fields, {FIELDS} FROM judged WHERE verdict = 'accepted'
+"""
+
 LOSSLESS_SPLIT = f"""
 WITH {JUDGED} SELECT line_id, coalesce(layer, 'reject') AS layer, {FIELDS} FROM judged
 """
