@@ -19,7 +19,7 @@ class RetryPolicy:
     first_wait_seconds: float = 10.0
     backoff: float = 2.0
 
-    def run(self, job: Callable[[], Result]) -> Result:
+    def run(self, job: Callable[[], Result], sleep: Callable[[float], None] = time.sleep) -> Result:
         """Return the job's result, or raise the error of its last attempt."""
         for retry in range(self.retries):
             try:
@@ -27,5 +27,5 @@ class RetryPolicy:
             except Exception as error:
                 wait = self.first_wait_seconds * self.backoff**retry
                 log.warning("Attempt %d failed, retrying in %g s: %s", retry + 1, wait, error)
-                time.sleep(wait)
+                sleep(wait)
         return job()

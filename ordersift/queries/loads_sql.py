@@ -2,6 +2,7 @@
 
 from ordersift.queries.common_sql import (
     ACCEPTED,
+    FIELDS,
     JUDGED,
     NOTICE_ENTRIES,
     PARSED_FILES,
@@ -35,6 +36,12 @@ JUDGED_FILES = f"""{PARSED_FILES}, {judged("file_records")},
         QUALIFY row_number() OVER (
             PARTITION BY output_path ORDER BY uploaded_at DESC, file_id DESC) = 1)"""
 
+NEWEST_FILES_BY_FOLDER = f"""
+WITH {JUDGED_FILES}
+SELECT if(layer = 'silver', output_path, reject_path) AS folder, {FIELDS}
+FROM judged JOIN wanted USING (file_id) WHERE layer IS NOT NULL
+"""
+
 _RUNS = f"""{JUDGED_FILES}, {NOTICE_ENTRIES},
     counts AS (
         SELECT file_id, {VERDICT_COUNTS}

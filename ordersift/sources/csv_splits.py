@@ -23,12 +23,12 @@ _STARTS = ("outside", "inside")
 _HAS_TEXT = r"line NOT IN ('', '\r')"
 
 
-def oversize_limit(files: DataFrame) -> int | None:
+def oversize_limit(files: DataFrame, cores: int | None = None) -> int | None:
     """The `length` beyond which a file would hold up the job. None if no file is that large."""
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     if not total:
         return None
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    cores = cores or files.sparkSession.sparkContext.defaultParallelism
     limit = max(SMALLEST_OVERSIZED_BYTES, 2 * total // cores)
     return limit if largest > limit else None
 

@@ -1,7 +1,7 @@
 """Small order tables for tests. Every name, id and fault in them is made up."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -108,7 +108,21 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
+
+
+def text_records(spark: SparkSession, *orders: Sequence) -> DataFrame:
+    """The orders as the records of one upload, with `line_id` counted from 0."""
+    return frame(spark, [(number, 1, *values) for number, values in enumerate(orders)], "raw_orders")
+
+
+def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
+    """Write each text to its path below the folder, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode())
+    return str(folder)
 
 
 def add_to_table(folder: Path, name: str, rows: Iterable[Sequence]) -> None:

@@ -28,9 +28,8 @@ def in_order(rows) -> list[tuple]:
 
     def position(row: tuple):
         exact = [repr(value) for value in row if not isinstance(value, float | None)]
-        return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row], [
-            value is None for value in row
-        ]
+        rough = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+        return exact, rough, [value is None for value in row]
 
     return sorted(map(tuple, rows), key=position)
 
@@ -56,3 +55,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {types}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def snapshot(folder: Path) -> dict[Path, tuple[int, bytes]]:
+    """The time and content of every file below a folder, to show that none was touched."""
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    assert files, f"There is nothing below {folder}"
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
