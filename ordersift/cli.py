@@ -17,6 +17,7 @@ from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
 from ordersift.plans.exploration import explore_csv, load_csv
 from ordersift.plans.gold import build_gold
+from ordersift.plans.landed_files import sync_landing
 from ordersift.plans.retries import RetryPolicy
 from ordersift.plans.validation import PREVIEW_ROWS, validate_files
 from ordersift.queries import (
@@ -120,6 +121,13 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     validate_arriving_files(spark, *paths, args.prefix, every=args.every).awaitTermination()
 
 
+@command(landing=_PATH, root=_ROOT, prefix=_PREFIX)
+def sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Like watch, but as one batch that also takes files that were overwritten in place."""
+    n_files = sync_landing(args.landing, RoutedFolders(spark, args.root), args.prefix)
+    print(f"Loaded {n_files} files")
+
+
 @command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
 def load_notices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the archived files that storage notices announce."""

@@ -1,7 +1,7 @@
 """Turn text into numbers and dates, giving null for whatever cannot be read.
 
-Every cast is guarded by a pattern. That makes the result independent of ANSI mode, the date parser
-policy and the session time zone, and it keeps a file full of bad values from costing one JVM
+The text is checked before it is cast. That makes the result independent of ANSI mode, the date
+parser policy and the session time zone, and it keeps a file in a wrong format from costing one JVM
 exception per value.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 DECIMAL_NOTATION = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 INFINITY = r"(?i:inf|infinity)"
 
+_DOUBLE = f"{DECIMAL_NOTATION}[dDfF]?|{INFINITY}"
 _MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
@@ -28,7 +29,7 @@ def to_int(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A double in decimal or exponent notation, NaN or an infinity; '1,234.5' and '$5' are null."""
-    is_number = text.rlike(signed(f"{DECIMAL_NOTATION}[dDfF]?|{INFINITY}"))
+    is_number = _looks_like_amount(text) | text.rlike(signed(_DOUBLE))
     is_nan = text.rlike(signed("(?i:nan)"))
     return F.when(is_number, text.try_cast("double")).when(is_nan, float("nan"))
 
@@ -40,6 +41,11 @@ def to_date(text: Column) -> Column:
     return F.when(text.rlike(_MONTH_DAY_YEAR), iso.try_cast("date"))
 
 
+def _looks_like_amount(text: Column) -> Column:
+    """A test that nearly all amounts pass, which spares them the pattern: the cast can decide."""
+    return text.between("-", ":") & F.substring(text, -1, 1).between("0", "9") & ~text.contains(",")
+
+
 _CASTS = {"string": lambda text: text, "int": to_int, "double": to_double, "date": to_date}
 
 

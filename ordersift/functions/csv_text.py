@@ -5,6 +5,8 @@ inside a quoted field. A quote opens a quoted field only as the field's first ch
 quantifiers are possessive, so matching takes linear time and no stack, however long the text is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,13 @@ def records(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(RECORD), 1)
 
 
+def by_position(record: Column, names: Sequence[str]) -> Column:
+    """A struct of the record's values as text, padded or cut to the names. Empty ones are null."""
+    return F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+
+
 def fields(record: Column) -> Column:
-    """The unquoted values of a record, as many as it has. An empty field is the empty string."""
+    """All values of a record, for when their number matters. Empty ones are empty text."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(
         F.split(record, ",")
@@ -37,7 +44,7 @@ def header_fields(body: Column) -> Column:
 
 
 def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field, so that the record goes on."""
+    """Whether a line that starts a record ends inside a quoted field, so the record goes on."""
     return line.contains('"') & line.rlike(_LEFT_OPEN)
 
 

@@ -28,7 +28,8 @@ def correlations(rows: DataFrame, threshold: float, decimals: int = 2) -> DataFr
     )
     fitted = _fit_lines(points, ["first", "second"])
 
-    cells = [(x, y, min(i, j), max(i, j)) for (i, x), (j, y) in product(enumerate(columns), repeat=2)]
+    pairs = product(enumerate(columns), repeat=2)
+    cells = [(x, y, min(i, j), max(i, j)) for (i, x), (j, y) in pairs]
     schema = "column_x string, column_y string, first int, second int"
     matrix = constant_table(rows.sparkSession, cells, schema)
     r = round_half_even(F.col("r"), decimals)

@@ -23,7 +23,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def number_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` for each `column_name` and finite `value`, stored for work that takes many passes."""
+    """`n_rows` for each `column_name` and finite `value`, stored for work of several passes."""
     return materialized(count_values(melt_finite(rows, columns), ["column_name"]))
 
 

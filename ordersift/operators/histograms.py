@@ -1,6 +1,7 @@
 """Equal-width histograms. A bin includes its lower edge, and the last one its upper edge too."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,50 +9,62 @@ from pyspark.sql import functions as F
 from ordersift.operators.columns import melt_finite, numeric_columns
 
 
+@dataclass(frozen=True)
+class Axis:
+    """The column `value` cut into `bins`. Rows carry their axis's ends and bin width in columns."""
+
+    value: str
+    bins: int
+
+    def __post_init__(self):
+        if self.bins < 1:
+            raise ValueError("An axis needs at least one bin")
+
+    def between(self, low: Column, high: Column) -> list[Column]:
+        """The columns of an axis with these ends."""
+        parts = {"low": low, "high": high, "width": (high - low) / self.bins}
+        return [part.alias(f"{self.value}_{name}") for name, part in parts.items()]
+
+    def around_values(self) -> list[Column]:
+        """Aggregates for the axis that just holds all values. Around a single one it is 1 wide."""
+        low, high = F.min(self.value), F.max(self.value)
+        margin = F.when(low == high, 0.5).otherwise(0.0)
+        return self.between(low - margin, high + margin)
+
+    def with_bin(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add `name`: the last bin whose lower edge is not above the value.
+
+        Dividing by the bin width puts values that lie on an edge into the wrong bin now and then.
+        A binary search compares with the very edges that are reported.
+        """
+        rows = rows.withColumn(name, F.lit(0.0))
+        for bit in reversed(range((self.bins - 1).bit_length())):
+            is_reached = f"{self._edge(f'{name} + {2**bit}')} <= {self.value}"
+            rows = rows.withColumn(name, F.expr(f"{name} + if({is_reached}, {2**bit}, 0)"))
+        return rows.withColumn(name, F.expr(f"least(int({name}), {self.bins - 1})"))
+
+    def edges(self, bin_no: str) -> list[Column]:
+        """The `lower_edge` and `upper_edge` of a bin."""
+        upper = f"if({bin_no} = {self.bins - 1}, {self.value}_high, {self._edge(f'{bin_no} + 1')})"
+        return [F.expr(self._edge(bin_no)).alias("lower_edge"), F.expr(upper).alias("upper_edge")]
+
+    def _edge(self, number: str) -> str:
+        return f"{self.value}_low + ({number}) * {self.value}_width"
+
+
 def histograms(rows: DataFrame, columns: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
     """`n_values` in each bin between a column's smallest and largest finite value, zeros included.
 
     By default every numeric column is counted. A column without a finite value has no bins.
     """
     values = melt_finite(rows, numeric_columns(rows) if columns is None else columns)
-    axes = values.groupBy("column_name").agg(extent("value").alias("axis"))
+    axis = Axis("value", bins)
+    axes = values.groupBy("column_name").agg(*axis.around_values())
     # There is one axis per column, however many rows there are.
-    placed = with_bin(values.join(F.broadcast(axes), "column_name"), "value", "axis", bins, "bin_no")
+    placed = axis.with_bin(values.join(F.broadcast(axes), "column_name"), "bin_no")
     counts = placed.groupBy("column_name", "bin_no").count()
 
-    bin_no, axis = F.col("bin_no"), F.col("axis")
-    upper = F.when(bin_no == bins - 1, axis["high"]).otherwise(_edge(axis, bin_no + 1, bins))
     all_bins = axes.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return all_bins.join(counts, ["column_name", "bin_no"], "left").select(
-        "column_name",
-        bin_no,
-        _edge(axis, bin_no, bins).alias("lower_edge"),
-        upper.alias("upper_edge"),
-        F.zeroifnull("count").alias("n_values"),
+        "column_name", "bin_no", *axis.edges("bin_no"), F.zeroifnull("count").alias("n_values")
     )
-
-
-def extent(value: str) -> Column:
-    """An aggregate axis from `low` to `high`. Around a single value it is one unit wide."""
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    return F.struct((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
-
-
-def with_bin(rows: DataFrame, value: str, axis: str, bins: int, name: str) -> DataFrame:
-    """Add `name`: the last of the axis's bins whose lower edge is not above the value.
-
-    Dividing by the bin width puts values that lie on an edge into the wrong bin now and then.
-    A binary search compares with the very edges that are reported.
-    """
-    if bins < 1:
-        raise ValueError("A histogram needs at least one bin")
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range((bins - 1).bit_length())):
-        further = F.col(name) + (1 << bit)
-        is_reached = (further < bins) & (_edge(F.col(axis), further, bins) <= F.col(value))
-        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-    return rows
-
-
-def _edge(axis: Column, number: Column, bins: int) -> Column:
-    return axis["low"] + number * ((axis["high"] - axis["low"]) / bins)

@@ -26,12 +26,19 @@ class Kind(IntFlag):
 
 def kind_of(text: Column, missing_words: Collection[str] = ()) -> Column:
     """The `Kind` of a value. White space around a number is ignored."""
-    is_integer = text.rlike(signed("[0-9]++")) & text.try_cast("bigint").isNotNull()
-    number_kind = F.when(is_integer, Kind.INTEGER.value).otherwise(Kind.FRACTIONAL.value)
+    is_integer = ~text.contains(".") & text.rlike(signed("[0-9]++"))
+    figure_kind = (
+        F.when(is_integer & text.try_cast("bigint").isNotNull(), Kind.INTEGER.value)
+        .when(text.rlike(signed(f"{DECIMAL_NOTATION}|{INFINITY}")), Kind.FRACTIONAL.value)
+        .otherwise(Kind.TEXT.value)
+    )
+    # The first character decides which pattern can match, so most text meets none.
+    first = F.substring(text, 1, 1)
     return (
         F.when(text.isNull() | text.isin("", *missing_words), Kind.MISSING.value)
-        .when(text.rlike(signed(f"{DECIMAL_NOTATION}|{INFINITY}")), number_kind)
-        .when(text.rlike(r"^(?i:true|false)\z"), Kind.TRUTH.value)
+        .when(first <= "9", figure_kind)
+        .when(first.isin(*"iI") & text.rlike(signed(INFINITY)), Kind.FRACTIONAL.value)
+        .when(first.isin(*"tTfF") & text.rlike(r"^(?i:true|false)\z"), Kind.TRUTH.value)
         .otherwise(Kind.TEXT.value)
     )
 

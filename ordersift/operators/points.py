@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.values import is_finite, named
 from ordersift.operators.columns import melt_finite, numeric_columns
-from ordersift.operators.histograms import extent, with_bin
+from ordersift.operators.histograms import Axis
 
 _SAMPLING_STEPS = 2**32
 
@@ -42,10 +42,10 @@ def sample_rows(rows: DataFrame, index: str, fraction: float, seed: int = 0) ->
 
 
 def density(points: DataFrame, bins: int = 50) -> DataFrame:
-    """Count each `column_name`'s points `x`, `y` in a grid that spans them. Empty cells give no row."""
-    axes = points.groupBy("column_name").agg(extent("x").alias("x_axis"), extent("y").alias("y_axis"))
+    """Count each `column_name`'s points `x`, `y` in the occupied cells of a grid around them."""
+    x_axis, y_axis = Axis("x", bins), Axis("y", bins)
+    axes = points.groupBy("column_name").agg(*x_axis.around_values(), *y_axis.around_values())
     # There is one pair of axes per column, however many rows there are.
     placed = points.join(F.broadcast(axes), "column_name")
-    for axis in "xy":
-        placed = with_bin(placed, axis, f"{axis}_axis", bins, f"{axis}_bin")
+    placed = y_axis.with_bin(x_axis.with_bin(placed, "x_bin"), "y_bin")
     return placed.groupBy("column_name", "x_bin", "y_bin").agg(F.count("*").alias("n_points"))

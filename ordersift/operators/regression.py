@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,20 +30,17 @@ class GroupedRegression:
         """`coefficients` for each group with enough rows; `depth` is the number of keys it uses."""
         terms = F.array(*self.features, F.col(target)).alias("terms")
         size = len(self.features)
-        products = (f"terms[{i}] * terms[{j}]" for i in range(size) for j in range(size + 1))
+        cells = product(range(size), range(size + 1))
+        totals = (F.expr(f"sum(weight * terms[{i}] * terms[{j}])") for i, j in cells)
         depth = len(self.keys) - F.bit_count(F.grouping_id())
         sums = (
             rows.select(*self.keys, terms, self.weight.alias("weight"))
             .rollup(*self.keys)
-            .agg(
-                depth.alias("depth"),
-                F.count("*").alias("n_rows"),
-                F.array(*(F.expr(f"sum(weight * {product})") for product in products)).alias("sums"),
-            )
+            .agg(depth.alias("depth"), F.count("*").alias("n_rows"), F.array(*totals).alias("sums"))
         )
-        solve = F.udf(_solve, "array<double>", useArrow=True)
+        solved = F.udf(_solve, "array<double>", useArrow=True)("sums", F.lit(size))
         supported = sums.where((F.col("n_rows") >= self.fewest_rows) | (F.col("depth") == 0))
-        return supported.select(*self.keys, "depth", solve("sums", F.lit(size)).alias("coefficients"))
+        return supported.select(*self.keys, "depth", solved.alias("coefficients"))
 
     def predict(self, model: DataFrame, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`, from the narrowest group that has a model. It is 0 if none has."""
@@ -53,8 +51,11 @@ class GroupedRegression:
         for depth in range(1, len(self.keys) + 1):
             keys = self.keys[:depth]
             level = model.where(F.col("depth") == depth).select(*keys, "coefficients")
-            rows = join_lookup(rows, level, keys, "left")
-            rows = rows.withColumn("_best", F.coalesce("coefficients", "_best")).drop("coefficients")
+            rows = (
+                join_lookup(rows, level, keys, "left")
+                .withColumn("_best", F.coalesce("coefficients", "_best"))
+                .drop("coefficients")
+            )
         estimate = sum(F.col("_best")[i] * feature for i, feature in enumerate(self.features))
         return rows.withColumn(name, F.zeroifnull(finite(estimate))).drop("_best")
 

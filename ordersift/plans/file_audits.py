@@ -42,7 +42,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def record_shapes(files: DataFrame) -> DataFrame:
     """For each loadable file, the records that are padded, cut or spread over several lines."""
-    records = split_records(files.where(header_width() == _WIDTH), ["file_id"])
+    records = _with_values(split_records(files.where(header_width() == _WIDTH), ["file_id"]))
     is_data, width = F.col("record_no") > 0, F.size("values")
     surplus = F.array_remove(F.slice("values", _WIDTH + 1, width), "")
     return records.groupBy("file_id").agg(
@@ -64,6 +64,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     seen = (
         split_records(files.withColumn("width", header_width()), ["file_id", "width"])
         .where("record_no > 0")
+        .transform(_with_values)
         .select("file_id", F.posexplode(padded).alias("position", "value"))
         .withColumn("kind", kind_of(F.col("value"), MISSING_WORDS))
         .groupBy("file_id", "position")
@@ -105,18 +106,21 @@ def salvage_orders(suspects: DataFrame) -> DataFrame:
     loadable = decoded.where(F.size(csv_text.header_fields(F.col("text"))) == _WIDTH)
     lenient = damage.LenientRecords(_WIDTH, free_text_at=FIELDS.index("product_name"))
     numbered = F.posexplode(lenient.split(F.col("text"))).alias("record_no", "record")
-    records = loadable.select("suspect_id", "encoding", numbered)
+    records = loadable.select("suspect_id", "encoding", numbered).where("record_no > 0")
 
     record, width = F.col("record"), F.size("values")
-    values = csv_text.fields(F.col("mended"))
+    mending = {"was_sound": lenient.is_well_quoted(record), "record": lenient.mended(record)}
     condition = (
         F.when(width < _WIDTH, "short")
         .when(width > _WIDTH, "long")
-        .when(lenient.is_well_quoted(record), "sound")
+        .when(F.col("was_sound"), "sound")
         .otherwise("requoted")
     )
+    mended = _with_values(records.withColumns(mending)).withColumn("condition", condition)
     described = ["suspect_id", "record_no", "encoding", "condition"]
-    mended = records.where("record_no > 0").withColumn("mended", lenient.mended(record))
-    split = mended.withColumn("values", values)
-    texts = split.withColumn("condition", condition).select(*described, *name_by_position(FIELDS))
-    return judge_orders(texts).select(*described, "verdict", *FIELDS)
+    judged = judge_orders(name_by_position(mended, FIELDS, described))
+    return judged.select(*described, "verdict", *FIELDS)
+
+
+def _with_values(records: DataFrame) -> DataFrame:
+    return records.withColumn("values", csv_text.fields(F.col("record")))

@@ -30,6 +30,11 @@ from ordersift.sources.tables import constant_table, read_or_empty
 from ordersift.workspace import checkpointed, materialized
 
 ALL_VERDICTS = "all"
+MOST_GATHERED_ROWS = 100_000
+
+_CUSTOMER = ["customer_id"]
+_WITH_MEDIAN = ("sales", "profit")
+_WITH_MODE = ("quantity", "sub_category")
 
 
 def by_verdict(records: DataFrame) -> DataFrame:
@@ -72,27 +77,53 @@ def by_upload(records: DataFrame) -> DataFrame:
     return counts.join(shape, keys, "left")
 
 
-def by_customer(records: DataFrame) -> DataFrame:
-    """Each customer's accepted records, with exact medians and modes however many they are."""
-    key = ["customer_id"]
-    used = ["order_id", "sales", "profit", "quantity", "sub_category"]
-    orders = materialized(trusted_orders(records).select(*key, *used))
+def by_customer(records: DataFrame, most_gathered: int = MOST_GATHERED_ROWS) -> DataFrame:
+    """Each customer's accepted records, with exact medians and modes however many they are.
+
+    A customer with up to `most_gathered` records is profiled in one task, after one shuffle. The
+    records of a larger one, such as a walk-in account, are counted and never brought together.
+    """
+    used = ["order_id", *_WITH_MEDIAN, *_WITH_MODE]
+    orders = materialized(trusted_orders(records).select(*_CUSTOMER, *used))
+    sizes = orders.groupBy(_CUSTOMER).count()
+    large = checkpointed(sizes.where(F.col("count") > most_gathered).select(_CUSTOMER))
+    if large.isEmpty():
+        return _profile_gathered(orders)
+    ordinary = _profile_gathered(join_lookup(orders, large, _CUSTOMER, "left_anti"))
+    return ordinary.union(_profile_counted(join_lookup(orders, large, _CUSTOMER, "left_semi")))
+
+
+def _profile_gathered(orders: DataFrame) -> DataFrame:
+    # Partial results would be larger than the rows they stand for, so the rows are shuffled.
+    per_customer = orders.repartition(*_CUSTOMER).groupBy(_CUSTOMER)
+    return per_customer.agg(
+        *_customer_totals(n_orders=F.size(F.collect_set("order_id")).cast("bigint")),
+        *(F.median(name).alias(f"{name}_median") for name in _WITH_MEDIAN),
+        *(F.mode(name, deterministic=True).alias(f"{name}_mode") for name in _WITH_MODE),
+    )
+
+
+def _profile_counted(orders: DataFrame) -> DataFrame:
+    profile = orders.groupBy(_CUSTOMER).agg(*_customer_totals(F.count_distinct("order_id")))
+    amounts = {f"{name}_median": F.col(name) for name in _WITH_MEDIAN}
+    entries = melt(orders, amounts, "double", _CUSTOMER).withColumn("n_rows", F.lit(1))
+    middles = medians(entries, [*_CUSTOMER, "column_name"]).groupBy(_CUSTOMER)
+    profile = profile.join(middles.pivot("column_name", list(amounts)).max("median"), _CUSTOMER)
+    for name in _WITH_MODE:
+        counts = count_values(orders.withColumnRenamed(name, "value"), _CUSTOMER)
+        modes = counts.groupBy(_CUSTOMER).agg(mode().alias(f"{name}_mode"))
+        profile = profile.join(modes, _CUSTOMER)
+    return profile
+
 
+def _customer_totals(n_orders: Column) -> list[Column]:
     is_constant = (F.count("*") > 1) & (F.min("sales") == F.max("sales"))
-    profile = orders.groupBy(*key).agg(
+    return [
         F.count("*").alias("n_rows"),
-        F.count_distinct("order_id").alias("n_orders"),
+        n_orders.alias("n_orders"),
         F.avg("sales").alias("sales_mean"),
         F.when(is_constant, 0.0).otherwise(F.stddev_samp("sales")).alias("sales_std_dev"),
-    )
-    amounts = {f"{name}_median": F.col(name) for name in ("sales", "profit")}
-    entries = melt(orders, amounts, "double", key).withColumn("n_rows", F.lit(1))
-    middles = medians(entries, [*key, "column_name"]).groupBy(*key)
-    profile = profile.join(middles.pivot("column_name", list(amounts)).max("median"), key)
-    for name in ("quantity", "sub_category"):
-        counts = count_values(orders.withColumnRenamed(name, "value"), key)
-        profile = profile.join(counts.groupBy(*key).agg(mode().alias(f"{name}_mode")), key)
-    return profile
+    ]
 
 
 class YearlyProfile:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import fingerprint, finite, is_finite
-from ordersift.operators.columns import melt, melt_text
+from ordersift.operators.columns import melt, melt_numbers, melt_text
 from ordersift.operators.frequencies import most_frequent
-from ordersift.operators.histograms import with_bin
+from ordersift.operators.histograms import Axis
 from ordersift.operators.joins import join_lookup
 from ordersift.operators.ranking import top_k, with_previous
 from ordersift.operators.rules import (
@@ -100,9 +100,8 @@ def unclassified_records(records: DataFrame) -> DataFrame:
     # No rule fails in these records, so each null in a checked field is an unknown rule.
     checked = [rule.column for rule in ORDER_RULES]
     any_absent = F.greatest(*(F.isnull(original(field)) for field in checked))
-    any_unreadable = F.greatest(
-        *(F.isnull(field) & F.isnotnull(original(field)) for field in checked if field in CAST_FIELDS)
-    )
+    cast = [field for field in checked if field in CAST_FIELDS]
+    any_unreadable = F.greatest(*(F.isnull(field) & F.isnotnull(original(field)) for field in cast))
     cause = F.when(~any_unreadable, "absent").when(~any_absent, "unreadable").otherwise("both")
     unknown_rules = ORDER_RULES.unknown_rules.alias("unknown_rules")
     return lost.select("line_id", unknown_rules, cause.alias("cause"), *FIELDS)
@@ -128,8 +127,8 @@ def rule_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
         rows_where(_objects(outcome) & (F.col("n_objections") == 1)).alias("n_sole_cause"),
     )
     labels = [(position, rule.column, rule.kind) for position, rule in enumerate(rules)]
-    listed = constant_table(rows.sparkSession, labels, "position int, rule_name string, kind string")
-    return listed.join(totals, "position", "left").fillna(0).drop("position")
+    every = constant_table(rows.sparkSession, labels, "position int, rule_name string, kind string")
+    return every.join(totals, "position", "left").fillna(0).drop("position")
 
 
 def failure_combinations(records: DataFrame) -> DataFrame:
@@ -172,7 +171,7 @@ def hotspots(records: DataFrame, columns: Sequence[str], k: int = 10) -> DataFra
 
 
 def reconcile_uploads(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """Each upload's records and finite sales by verdict, also if only one of the tables knows it."""
+    """Each upload's records and finite sales by verdict, even if only one table knows it."""
     sales = [
         F.sum(F.when(F.col("verdict") == verdict, finite(F.col("sales")))).alias(f"sales_{verdict}")
         for verdict in VERDICTS
@@ -185,19 +184,19 @@ def reconcile_uploads(uploads: DataFrame, records: DataFrame) -> DataFrame:
 def range_histograms(records: DataFrame, bins: int = 50) -> DataFrame:
     """Records by verdict in equal bins over each range rule; bins -1 and `bins` lie outside it."""
     ranges = [rule for rule in ORDER_RULES if isinstance(rule, Range)]
-    axes = constant_table(
+    limits = constant_table(
         records.sparkSession,
-        [(rule.column, {"low": rule.low, "high": rule.high}) for rule in ranges],
-        "column_name string, axis struct<low double, high double>",
+        [(rule.column, rule.low, rule.high) for rule in ranges],
+        "column_name string, low double, high double",
     )
-    value, measures = F.col("value"), {rule.column: F.col(rule.column) for rule in ranges}
-    values = melt(judge_orders(records), measures, "double", ["verdict"]).dropna(subset="value")
-    placed = with_bin(values.join(F.broadcast(axes), "column_name"), "value", "axis", bins, "inside")
-    outside = F.when(value < F.col("axis.low"), -1).when(value > F.col("axis.high"), bins)
-    bin_no = F.coalesce(outside, "inside").alias("bin_no")
-    counts = placed.groupBy("column_name", bin_no).agg(*verdict_counts())
-
-    all_bins = axes.select("column_name", F.explode(F.sequence(F.lit(-1), F.lit(bins))).alias("bin_no"))
+    axis = Axis("value", bins)
+    axes = F.broadcast(limits.select("*", *axis.between(F.col("low"), F.col("high"))))
+    values = melt_numbers(judge_orders(records), [rule.column for rule in ranges], ["verdict"])
+    placed = axis.with_bin(values.dropna(subset="value").join(axes, "column_name"), "inside")
+    bin_no = F.expr(f"CASE WHEN value < low THEN -1 WHEN value > high THEN {bins} ELSE inside END")
+    counts = placed.groupBy("column_name", bin_no.alias("bin_no")).agg(*verdict_counts())
+
+    all_bins = limits.selectExpr("column_name", f"explode(sequence(-1, {bins})) AS bin_no")
     return all_bins.join(counts, ["column_name", "bin_no"], "left").fillna(0)
 
 

@@ -11,7 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.operators.rules import ACCEPTED, Membership, Pattern, Range, Rule, having_verdict
-from ordersift.orders import FIELD_TYPES, FIELDS, ORDER_RULES, judge_orders, original
+from ordersift.orders import FIELDS, MEASURES, ORDER_RULES, judge_orders, original
+
+MENDABLE_FIELDS = (
+    "order_id",
+    "order_date",
+    "ship_date",
+    "ship_mode",
+    "customer_id",
+    "region",
+    "product_id",
+    "category",
+    *MEASURES,
+)
 
 _BLANKS = " \t\r\n\N{NO-BREAK SPACE}"
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -20,8 +32,9 @@ _DASHES = "\N{HYPHEN}\N{EN DASH}\N{EM DASH}\N{MINUS SIGN}"
 
 def mend_orders(records: DataFrame) -> DataFrame:
     """Text records with each checked field written the way its rule and its type expect."""
-    mended = {rule.column: _mend(rule, F.col(rule.column)) for rule in ORDER_RULES}
-    return records.withColumns(mended)
+    checked = {rule.column: rule for rule in ORDER_RULES if rule.column in MENDABLE_FIELDS}
+    trimmed = records.withColumns({name: F.btrim(name, F.lit(_BLANKS)) for name in checked})
+    return trimmed.withColumns({name: _mend(rule, F.col(name)) for name, rule in checked.items()})
 
 
 def recoverable_records(records: DataFrame) -> DataFrame:
@@ -32,26 +45,25 @@ def recoverable_records(records: DataFrame) -> DataFrame:
     turned_away = judge_orders(records, keep_text=True).where(F.col("verdict") != ACCEPTED)
     texts = turned_away.select("line_id", "verdict", *map(original, FIELDS))
     texts = texts.toDF("line_id", "old_verdict", *FIELDS)
-    mended = mend_orders(texts.withColumns({f"old_{name}": F.col(name) for name in FIELDS}))
-    accepted = having_verdict(judge_orders(mended, keep_text=True), ACCEPTED)
+    texts = texts.withColumns({f"old_{name}": F.col(name) for name in MENDABLE_FIELDS})
+    accepted = having_verdict(judge_orders(mend_orders(texts), keep_text=True), ACCEPTED)
 
     def if_changed(name: str) -> Column:
         return F.when(F.col(original(name)) != F.col(f"old_{name}"), name)
 
-    mended_fields = F.concat_ws(",", *map(if_changed, sorted(FIELDS))).alias("mended_fields")
-    return accepted.select("line_id", "old_verdict", mended_fields, *FIELDS)
+    mended_fields = F.concat_ws(",", *map(if_changed, sorted(MENDABLE_FIELDS)))
+    return accepted.select("line_id", "old_verdict", mended_fields.alias("mended_fields"), *FIELDS)
 
 
 def _mend(rule: Rule, text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(_BLANKS))
     match rule:
         case Pattern():
-            return F.when(rule.test(trimmed), trimmed).otherwise(_plain_id(trimmed))
+            return F.when(rule.test(text), text).otherwise(_plain_id(text))
         case Membership():
-            return _listed_spelling(trimmed, rule.allowed)
+            return _listed_spelling(text, rule.allowed)
         case Range():
-            return _plain_number(trimmed, is_share=rule.column == "discount")
-    return _month_first(trimmed) if FIELD_TYPES[rule.column] == "date" else text
+            return _plain_number(text, is_share=rule.column == "discount")
+    return _month_first(text)
 
 
 def _plain_id(text: Column) -> Column:
@@ -63,7 +75,8 @@ def _plain_id(text: Column) -> Column:
 
 
 def _listed_spelling(text: Column, allowed: Sequence[str]) -> Column:
-    return F.coalesce(*(F.when(F.lower(text) == value.lower(), value) for value in allowed), text)
+    spellings = F.map_from_arrays(F.lit([value.lower() for value in allowed]), F.lit(list(allowed)))
+    return F.coalesce(F.try_element_at(spellings, F.lower(text)), text)
 
 
 def _plain_number(text: Column, is_share: bool) -> Column:

@@ -118,7 +118,7 @@ def restart_drill(records: DataFrame, layers: Layers, retry: RetryPolicy = Retry
 
 
 def quarantine_rejects(records: DataFrame, path: str) -> DataFrame:
-    """Store the rejected records as they came, with the rules they broke. Returns them as stored."""
+    """Store the rejected records as they came, with the rules they broke, and return them."""
     rejected = having_verdict(judge_orders(records, keep_text=True), REJECTED).select(
         *(F.col(original(name)).alias(name) for name in records.columns),
         ORDER_RULES.failed_rules.alias("failed_rules"),

@@ -3,5 +3,5 @@
 A query that runs a job sends its outputs to a new work folder on shared storage and returns what
 it reads back. To keep the outputs, call the job in `plans` or `streaming` with paths of your own.
 
-Beside each module, a `*_sql` module states the same results in DuckDB's SQL. The tests compare them.
+Beside each module, a `*_sql` module states the same results in DuckDB's SQL for the tests.
 """

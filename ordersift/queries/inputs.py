@@ -10,7 +10,7 @@ SHEET_INDEX = "row_no"
 
 
 def raw_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order records as text: `line_id`, `upload_id` and the 21 fields, neither typed nor checked."""
+    """Order records as text: `line_id`, `upload_id` and the 21 fields, untyped and unchecked."""
     return spread(read_table(spark, sf_dir, "raw_orders"))
 
 
@@ -27,7 +27,7 @@ def uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored versions of order files, each with its whole CSV text."""
-    return spread(read_table(spark, sf_dir, "order_files"))
+    return read_table(spark, sf_dir, "order_files")
 
 
 def arrival_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

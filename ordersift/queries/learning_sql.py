@@ -61,7 +61,9 @@ _CLIPPING_PASSES = ", ".join(
             OR abs(v - avg(v) OVER w) <= 4 * stddev_samp(v) OVER w)"""
     for n in range(10)
 )
-_SIZES = " UNION ".join(f"SELECT column_name, count(*) n FROM kept_{n} GROUP BY 1" for n in range(11))
+_SIZES = " UNION ".join(
+    f"SELECT column_name, count(*) AS n FROM kept_{n} GROUP BY 1" for n in range(11)
+)
 
 CLIPPED_RANGE_LIMITS = f"""
 WITH {JUDGED},

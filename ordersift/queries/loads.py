@@ -36,7 +36,7 @@ def missed_files_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reupload_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each folder's first upload, apply the later ones, and list where each record ends up."""
+    """Store each folder's first upload, apply the later ones, and list where each record lies."""
     records, folders = raw_orders(spark, sf_dir), _new_lake(spark)
     versions = file_loads.upload_versions(uploads(spark, sf_dir))
     oldest = top_k(versions, ["output_path"], [F.asc("version_at"), F.asc("version_no")], 1)

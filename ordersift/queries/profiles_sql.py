@@ -70,7 +70,8 @@ PROFILE_PER_UPLOAD = f"WITH {JUDGED} " + " UNION ALL ".join(
 def _mode_per_customer(column: str) -> str:
     return f"""(
         SELECT customer_id, {column} AS {column}_mode FROM accepted GROUP BY 1, 2
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1)"""
 
 
 PROFILE_PER_CUSTOMER = f"""
@@ -87,7 +88,8 @@ JOIN {_mode_per_customer("sub_category")} USING (customer_id)
 
 PROFILE_INCREMENTAL_MERGE = f"""
 WITH {JUDGED},
-    dated AS (SELECT *, year(uploaded_at)::INT AS own_year FROM typed JOIN uploads USING (upload_id))
+    dated AS (
+        SELECT *, year(uploaded_at)::INT AS own_year FROM typed JOIN uploads USING (upload_id))
 SELECT load_year, column_name, {_FINITE_AND_OTHER},
     {figures("mean, minimum, maximum, std_dev, skewness, kurtosis")}
 FROM (SELECT DISTINCT own_year AS load_year FROM dated)
@@ -95,12 +97,13 @@ JOIN {stacked("dated", MEASURES, "own_year, line_id", "DOUBLE")} ON own_year <=
 GROUP BY 1, 2
 """
 
+_VARIABLES = "sales, quantity, discount"
 PROFIT_TRENDS_BY_CATEGORY = f"""
 WITH {ACCEPTED}
 SELECT category, sub_category, column_name, count(*) AS n_rows,
     if(min(v) < max(v) AND min(y) < max(y), {snapped("corr(y, v)")}, NULL) AS r,
     if(min(v) < max(v), {snapped("regr_slope(y, v)")}, NULL) AS slope,
     if(min(v) < max(v), {snapped("regr_intercept(y, v)")}, NULL) AS intercept
-FROM {stacked("accepted", "sales, quantity, discount", "category, sub_category, profit y", "DOUBLE")}
+FROM {stacked("accepted", _VARIABLES, "category, sub_category, profit AS y", "DOUBLE")}
 GROUP BY 1, 2, 3
 """

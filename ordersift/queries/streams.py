@@ -43,7 +43,8 @@ def stream_daily_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_value_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live catalogue of every category value, with its frequency and its first record."""
     folder = work_folder(spark, "value-catalog")
-    records, table = raw_order_stream(spark, sf_dir), monitors.value_catalog_table(f"{folder}/values")
+    records = raw_order_stream(spark, sf_dir)
+    table = monitors.value_catalog_table(f"{folder}/values")
     query = monitors.track_values(records, CATALOGUED_FIELDS, table, f"{folder}/checkpoint")
     query.awaitTermination()
     return table.read(spark)

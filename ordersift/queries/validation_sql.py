@@ -45,7 +45,8 @@ _SPELLINGS = """['Second Class', 'Standard Class', 'First Class', 'Same Day', 'S
 _MENDS = {
     "order_id, product_id": _PLAIN_ID,
     "customer_id": f"if(regexp_full_match(t, '[A-Za-z]{{2}}-[0-9]{{5}}'), t, {_PLAIN_ID})",
-    "ship_mode, region, category": f"coalesce([s FOR s IN {_SPELLINGS} IF lower(s) = lower(t)][1], t)",
+    "ship_mode, region, category": f"""coalesce(
+        [s FOR s IN {_SPELLINGS} IF lower(s) = lower(t)][1], t)""",
     "order_date, ship_date": r"""regexp_replace(
         regexp_replace(t, '[ T]\d\d?:\d\d(:\d\d)?$', ''), '^(\d{4})-(\d\d)-(\d\d)$', '\2/\3/\1')""",
     "sales, quantity, profit": r"""if(
@@ -57,7 +58,9 @@ _MENDED = {
     for fields, mend in _MENDS.items()
     for name in names(fields)
 }
-_CHANGED = ", ".join(f"if({_MENDED[name]} <> raw.{name}, '{name}', NULL)" for name in sorted(_MENDED))
+_CHANGED = ", ".join(
+    f"if({mended} <> raw.{name}, '{name}', NULL)" for name, mended in sorted(_MENDED.items())
+)
 RECOVERABLE_ORDERS = f"""
 WITH mended AS (
         WITH {JUDGED}

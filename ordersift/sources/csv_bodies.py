@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions import csv_text
+from ordersift.sources.tables import spread
 
 
 def header_width() -> Column:
@@ -14,17 +15,18 @@ def header_width() -> Column:
 
 
 def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record with its `record_no`, `record` text and `values`. The header is number 0."""
+    """A row per record with its `record_no` and `record` text. Number 0 is the header."""
     numbered = F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record")
-    return files.select(*keep, numbered).withColumn("values", csv_text.fields(F.col("record")))
+    return spread(files.select(*keep, numbered), *keep, "record_no")
 
 
-def name_by_position(names: Sequence[str]) -> list[Column]:
-    """The array `values` as text columns, padded or cut to the number of names. Empty is null."""
-    return [F.expr(f"nullif(get(values, {at}), '')").alias(name) for at, name in enumerate(names)]
+def name_by_position(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and the values of the text in `record` as columns of these names."""
+    parsed = csv_text.by_position(F.col("record"), names)
+    return records.withColumn("parsed", parsed).select(*keep, "parsed.*")
 
 
 def read_bodies(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The records of the files whose header is as wide as `names`, as text named by position."""
     records = split_records(files.where(header_width() == len(names)), keep)
-    return records.where("record_no > 0").select(*keep, "record_no", *name_by_position(names))
+    return name_by_position(records.where("record_no > 0"), names, [*keep, "record_no"])

@@ -73,7 +73,12 @@ def write_text_table(rows: DataFrame, path: str) -> None:
 
 def file_columns() -> list[Column]:
     """What identifies a file in the `binaryFile` source. Without `content`, no file is opened."""
-    return [F.col("_metadata.file_path").alias("file_uri"), F.col("path"), F.col("length")]
+    return [
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("path"),
+        F.col("length"),
+        F.unix_micros("modificationTime").alias("modified_micros"),
+    ]
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

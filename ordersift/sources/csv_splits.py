@@ -5,7 +5,7 @@ quoted field. A file that holds much of the input would then decide how long the
 splits are read as plain lines instead. Each split works out how it would end in either case, these
 outcomes are chained through the file, and that tells every line which record it belongs to.
 
-It costs two shuffles, so it is worth it only for files far larger than their share.
+That takes a shuffle and several times the work, so it is only for files far above their share.
 """
 
 from collections.abc import Sequence
@@ -17,9 +17,9 @@ from ordersift.functions import csv_text
 from ordersift.sources.csv_bodies import name_by_position
 
 SMALLEST_OVERSIZED_BYTES = 64 * 2**20
+MOST_SHARES_PER_FILE = 4
 
 _SPLIT = ["file_uri", "split_start"]
-_STARTS = ("outside", "inside")
 _HAS_TEXT = r"line NOT IN ('', '\r')"
 
 
@@ -29,7 +29,7 @@ def oversize_limit(files: DataFrame, cores: int | None = None) -> int | None:
     if not total:
         return None
     cores = cores or files.sparkSession.sparkContext.defaultParallelism
-    limit = max(SMALLEST_OVERSIZED_BYTES, 2 * total // cores)
+    limit = max(SMALLEST_OVERSIZED_BYTES, MOST_SHARES_PER_FILE * total // cores)
     return limit if largest > limit else None
 
 
@@ -50,23 +50,20 @@ def read_in_splits(
             "value AS line",
         )
     )
-    in_order = F.array_sort(F.collect_list(F.struct("split_start", "line_no", "line")))
-    record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-    return (
-        _with_record_no(lines)
-        .where("record_no > 0")
-        .groupBy("file_uri", F.expr("record_no - 1 AS record_id"))
-        .agg(record.alias("record"))
-        .withColumn("values", csv_text.fields(F.col("record")))
-        .select("file_uri", "record_id", *name_by_position(names))
-    )
+    record_key = ["file_uri", "record_id"]
+    numbered = _with_record_id(lines).where("record_id >= 0")
+    whole = numbered.where("is_whole").select(*record_key, F.col("line").alias("record"))
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))["line"]
+    rejoined = numbered.where("NOT is_whole").groupBy(record_key).agg(F.array_join(in_order, "\n"))
+    records = whole.union(rejoined).withColumn("record", F.rtrim("record", F.lit("\r")))
+    return name_by_position(records, names, record_key)
 
 
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """Number each line by the records that end before it. Empty lines between records are dropped.
+def _with_record_id(lines: DataFrame) -> DataFrame:
+    """Add each line's `record_id`, which is -1 for the header, and whether it `is_whole` by itself.
 
-    `open_from_outside` and `open_from_inside` say whether a quoted field is open at the end of a
-    line, or of a split, if it begins outside or inside of one.
+    Empty lines between records are dropped. `open_from_outside` and `open_from_inside` say whether
+    a quoted field is open at the end of a line or split, if it begins outside or inside of one.
     """
     line = F.col("line")
     own_outcomes = {
@@ -75,27 +72,29 @@ def _with_record_no(lines: DataFrame) -> DataFrame:
     }
     through_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     lines = _chained(lines.withColumns(own_outcomes), through_split)
-    n_ends = {start: F.expr(f"count_if({_HAS_TEXT} AND NOT open_from_{start})") for start in _STARTS}
 
-    splits = lines.groupBy(*_SPLIT).agg(
+    splits = lines.groupBy(_SPLIT).agg(
         *(F.max_by(outcome, "line_no").alias(outcome) for outcome in own_outcomes),
-        *(n_ends[start].alias(f"n_from_{start}") for start in _STARTS),
+        F.expr(f"count_if({_HAS_TEXT} AND NOT open_from_outside) AS n_ends_from_outside"),
+        F.expr(f"count_if({_HAS_TEXT} AND NOT open_from_inside) AS n_ends_from_inside"),
     )
     through_file = Window.partitionBy("file_uri").orderBy("split_start")
-    n_records = F.expr("if(starts_inside, n_from_inside, n_from_outside)")
+    n_ends = F.expr("sum(if(starts_inside, n_ends_from_inside, n_ends_from_outside))")
     beginnings = (
         _chained(splits, through_file)
         .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(through_file))
-        .withColumn("n_earlier", F.zeroifnull(F.sum(n_records).over(_before(through_file))))
+        .withColumn("n_earlier", F.zeroifnull(n_ends.over(_before(through_file))))
         .select(*_SPLIT, "starts_inside", "n_earlier")
     )
 
-    so_far = {f"n_from_{start}": n_ends[start].over(_before(through_split)) for start in _STARTS}
+    is_open = F.col("is_open")
+    was_open = F.coalesce(F.lag(is_open).over(through_split), "starts_inside")
+    n_before = F.col("n_earlier") + F.count_if(~is_open).over(_before(through_split))
     return (
-        lines.withColumns(so_far)
-        .join(beginnings, _SPLIT)
-        .where(f"{_HAS_TEXT} OR if(starts_inside, open_from_inside, open_from_outside)")
-        .withColumn("record_no", F.col("n_earlier") + n_records)
+        lines.join(beginnings, _SPLIT)
+        .withColumn("is_open", F.expr("if(starts_inside, open_from_inside, open_from_outside)"))
+        .where(f"is_open OR {_HAS_TEXT}")
+        .withColumns({"record_id": n_before - 1, "is_whole": ~is_open & ~was_open})
     )
 
 

@@ -1,50 +1,54 @@
 """The landing folder, in which uploaded objects appear as `<bucket>/<key>`.
 
-A file source never looks at a path twice, so a key that is uploaded again needs a new name.
-`landed_path` puts a version stamp before the file name. Files without a stamp are taken as they
-are named, with their modification time as their version.
+A file's version is its modification time. A stream never looks at a path twice, though, so for it
+a key that is uploaded again needs a new name: `landed_path` puts a version stamp before the name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.sources.csv_files import file_columns
-from ordersift.sources.storage import (
-    path_below,
-    qualified,
-    storable_path,
-    stored_key,
-    without_globs,
-)
+from ordersift.sources import storage
+from ordersift.sources.csv_files import file_columns, list_files
 
 _STAMP = r"(?<=/)v(-?[0-9]{1,19})_(-?[0-9]{1,19})@(?=[^/]*\z)"
 
 
 def landed_path(bucket: str, key: str, uploaded_micros: int, version_no: int) -> str:
     """Where below the landing folder a version of an object belongs."""
-    folder, _, name = storable_path(f"{bucket}/{key}").rpartition("/")
+    folder, _, name = storage.storable_path(f"{bucket}/{key}").rpartition("/")
     return f"{folder}/v{uploaded_micros}_{version_no}@{name}"
 
 
+def list_arrivals(spark: SparkSession, landing: str) -> DataFrame:
+    """A row per file at any depth: where it is, its `bucket` and `object_key`, and its version."""
+    root = storage.qualified(spark, landing)
+    return _as_objects(list_files(spark, storage.without_globs(root)), root)
+
+
 def stream_arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """A stream with a row per new file at any depth: where it is, what it is, and its version."""
-    root = qualified(spark, landing)
+    """Like `list_arrivals`, as a stream of the files that are new."""
+    root = storage.qualified(spark, landing)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         # By default a file is ignored if it is copied in with a time over a week old.
         .option("maxFileAge", "36500d")
-        .load(without_globs(root))
+        .load(storage.without_globs(root))
     )
-    relative = path_below(root, F.col("_metadata.file_path"))
-    stamped = stored_key(F.regexp_replace(relative, _STAMP, ""))
-    location = F.coalesce(F.when(relative.rlike(_STAMP), stamped), relative)
+    return _as_objects(files.select(file_columns()), root)
+
+
+def _as_objects(files: DataFrame, root: str) -> DataFrame:
+    relative = F.col("relative")
+    unstamped = storage.stored_key(F.regexp_replace(relative, _STAMP, ""))
+    location = F.coalesce(F.when(relative.rlike(_STAMP), unstamped), relative)
     stamp_at, stamp_no = (F.regexp_extract(relative, _STAMP, n).try_cast("bigint") for n in (1, 2))
-    return files.select(
-        *file_columns(),
-        F.substring_index(location, "/", 1).alias("bucket"),
-        F.regexp_extract(location, "(?s)/(.*)", 1).alias("object_key"),
-        F.coalesce(stamp_at, F.unix_micros("modificationTime")).alias("version_at"),
-        F.coalesce(stamp_no, F.lit(0)).alias("version_no"),
-    )
+    described = {
+        "bucket": F.substring_index(location, "/", 1),
+        "object_key": F.regexp_extract(location, "(?s)/(.*)", 1),
+        "version_at": F.coalesce(stamp_at, "modified_micros"),
+        "version_no": F.coalesce(stamp_no, F.lit(0)),
+    }
+    below_root = storage.percent_decoded(storage.uri_below(root, F.col("file_uri")))
+    return files.withColumn("relative", below_root).withColumns(described).drop("relative")

@@ -15,6 +15,7 @@ from ordersift.workspace import checkpointed
 log = logging.getLogger(__name__)
 
 MOST_FILES_IN_FILTER = 1000
+MOST_FILES_IN_LOG = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,24 +27,31 @@ class OrderFiles:
 
 
 def read_order_files(spark: SparkSession, path: str, multi_line: bool = True) -> OrderFiles:
-    """Read a file, or all files below a folder. Each file's own header must be 21 fields wide.
-
-    Columns are named by position, so a file of another width would be read into the wrong fields.
-    It is refused and logged, and the others still load.
-    """
-    files = checkpointed(with_header_width(list_files(spark, path)))
-    is_loadable = F.col("header_width") == len(FIELDS)
-    limit = oversize_limit(files.where(is_loadable)) if multi_line else None
+    """Read a file, or all files below a folder. Those that `check_widths` refuses give no rows."""
+    loadable, refused = check_widths(list_files(spark, path))
+    limit = oversize_limit(loadable) if multi_line else None
     records = read_by_position(spark, path, FIELDS, multi_line, limit).drop("record_id")
 
-    refused = files.where(~is_loadable)
-    listed = refused.orderBy("path").take(MOST_FILES_IN_FILTER + 1)
-    for file in listed:
-        log.warning("Refused %s: its header has %d fields", file.path, file.header_width)
-    if len(listed) <= MOST_FILES_IN_FILTER:
+    uris = [file.file_uri for file in refused.orderBy("path").take(MOST_FILES_IN_FILTER + 1)]
+    if len(uris) <= MOST_FILES_IN_FILTER:
         # A filter on the file's name is applied to the listing, so these files are not opened.
-        records = records.where(~F.col("file_uri").isin([file.file_uri for file in listed]))
+        records = records.where(~F.col("file_uri").isin(uris))
     else:
-        log.warning("Refused %d files in all", refused.count())
         records = join_lookup(records, refused.select("file_uri"), ["file_uri"], "left_anti")
     return OrderFiles(records, refused)
+
+
+def check_widths(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files whose own header is 21 fields wide, and the others, which are logged as refused.
+
+    Columns are named by position, so a file of another width would be read into the wrong fields.
+    """
+    measured = checkpointed(with_header_width(files))
+    is_loadable = F.col("header_width") == len(FIELDS)
+    refused = measured.where(~is_loadable)
+    logged = refused.orderBy("path").take(MOST_FILES_IN_LOG)
+    for file in logged:
+        log.warning("Refused %s: its header has %d fields", file.path, file.header_width)
+    if len(logged) == MOST_FILES_IN_LOG:
+        log.warning("Refused %d files in all", refused.count())
+    return measured.where(is_loadable), refused

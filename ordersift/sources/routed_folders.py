@@ -3,7 +3,7 @@
 Spark's writer cannot fill these. Their names come from the data, there are far too many for a job
 each, and one may lie inside another, which an overwrite of the outer one would destroy. So Spark
 groups the records by file and part, and each task writes its parts under fixed names. Writing a
-version again gives the same files, which makes retries and replays harmless.
+part again gives the same file, which makes retries and replays harmless.
 """
 
 import math
@@ -27,11 +27,12 @@ from ordersift.sources import storage
 from ordersift.sources.tables import constant_table, read_or_empty
 from ordersift.workspace import checkpointed
 
-RECORDS_PER_PART = 250_000
+SMALLEST_PART, LARGEST_PART = 20_000, 500_000
 BYTES_PER_RECORD = 200
 
 _LEDGER_SCHEMA = "output_path string, version_at bigint, version_no bigint, source string"
 _ROUTES = {ACCEPTED: "output_path", REJECTED: "reject_path"}
+_TINY_FILE_BYTES = 2**17
 _PART_FILE = re.compile(r"part-.*\.parquet")
 
 
@@ -43,10 +44,10 @@ class RoutedFolders:
     One job at a time may load into a root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, records_per_part: int = RECORDS_PER_PART):
+    def __init__(self, spark: SparkSession, root: str, largest_part: int = LARGEST_PART):
         self.spark = spark
         self.root = storage.qualified(spark, root)
-        self.records_per_part = records_per_part
+        self.largest_part = largest_part
         self._ledger_path = f"{self.root}/_ledger/loads"
 
     def held(self) -> DataFrame:
@@ -55,12 +56,13 @@ class RoutedFolders:
 
     def due(self, versions: DataFrame) -> DataFrame:
         """The newest version of each `output_path`, unless it or a newer one is loaded already."""
-        offered, loaded = newest_versions(versions), self._ledger()
-        is_superseded = (offered.output_path == loaded.output_path) & (
-            F.struct(loaded.version_at, loaded.version_no)
-            >= F.struct(offered.version_at, offered.version_no)
-        )
-        return offered.join(loaded, is_superseded, "left_anti")
+        return self.not_superseded(newest_versions(versions))
+
+    def not_superseded(self, versions: DataFrame) -> DataFrame:
+        """The versions that are newer than the one their folders hold."""
+        held = self.held().selectExpr("output_path", "struct(version_at, version_no) AS held")
+        compared = versions.join(held, "output_path", "left")
+        return compared.where("held IS NULL OR struct(version_at, version_no) > held").drop("held")
 
     def load(
         self,
@@ -77,26 +79,24 @@ class RoutedFolders:
         versions are typed and judged, and their `columns` are stored. Returns the versions
         with `n_accepted` and `n_rejected`. They enter the ledger only when all is written.
         """
-        n_parts = F.greatest(F.ceil(F.col("n_records") / self.records_per_part), F.lit(1))
-        versions = checkpointed(versions.withColumn("n_parts", n_parts))
-        targets = versions.selectExpr(
-            source, "explode(sequence(0, n_parts - 1)) AS part", "n_parts", *_ROUTES.values()
-        )
+        versions = checkpointed(versions)
+        part_size, n_tasks = self._divide_work(versions)
+        n_parts = F.greatest(F.ceil(F.col("n_records") / part_size), F.lit(1)).alias("n_parts")
+        part_key = [source, "part"]
+
         wanted = (
-            join_lookup(records, versions.select(source, "n_parts"), [source])
+            join_lookup(records, versions.select(source, n_parts), [source])
             .withColumn("part", F.pmod(F.xxhash64(record_id), "n_parts"))
             .drop("n_parts")
+            .repartition(n_tasks, *part_key)
         )
-
-        # Small parts cost by their number, not their bytes, so the tasks are not left to be merged.
-        n_records = versions.agg(F.sum("n_records")).first()[0] or 0
-        cores = self.spark.sparkContext.defaultParallelism
-        n_tasks = max(cores, math.ceil(n_records / self.records_per_part))
-        part_key = [source, "part"]
-        judged = judge_orders(wanted.repartition(n_tasks, *part_key))
-        # The records may stem from the same table as the versions, so one side gets new columns.
-        targets = targets.toDF(*targets.columns).repartition(n_tasks, *part_key)
-        grouped = judged.groupBy(*part_key).cogroup(targets.groupBy(*part_key))
+        # The alias makes a new column, as the records may stem from the same table as the versions.
+        targets = (
+            versions.select(F.col(source).alias(source), n_parts, *_ROUTES.values())
+            .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+            .repartition(n_tasks, *part_key)
+        )
+        grouped = judge_orders(wanted).groupBy(part_key).cogroup(targets.groupBy(part_key))
         receipts = grouped.applyInArrow(
             partial(_write_part, self.root, list(columns)),
             "output_path string, n_accepted bigint, n_rejected bigint",
@@ -104,7 +104,7 @@ class RoutedFolders:
         totals = receipts.groupBy("output_path").agg(
             F.sum("n_accepted").alias("n_accepted"), F.sum("n_rejected").alias("n_rejected")
         )
-        loaded = versions.drop("n_parts").join(checkpointed(totals), "output_path")
+        loaded = versions.join(checkpointed(totals), "output_path")
 
         entries = versions.withColumn("source", F.col(source).cast("string"))
         entries = entries.select("output_path", "version_at", "version_no", "source")
@@ -112,14 +112,32 @@ class RoutedFolders:
         return loaded
 
     def read(self, schema: str, *layers: str) -> DataFrame:
-        """All rows of these layers, at any depth, with the `folder` they lie in as an 's3://' path."""
+        """All rows of these layers, at any depth, with their `folder` as an 's3://' path."""
         pattern = f"{storage.without_globs(self.root)}/*/{{{','.join(layers)}}}"
         if not storage.exists(self.spark, pattern):
             return constant_table(self.spark, [], f"folder string, {schema}")
-        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
-        file = storage.stored_key(storage.path_below(self.root, F.col("_metadata.file_path")))
-        folder = F.concat(F.lit(SCHEME), F.regexp_extract(file, "(?s)^.*/", 0))
-        return rows.select(folder.alias("folder"), "*")
+        scan = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
+        columns = [storage.uri_below(self.root, F.col("_metadata.file_path")).alias("folder"), "*"]
+        # In one scan with thousands of tiny files, the few others would all share a task.
+        is_tiny = F.col("_metadata.file_size") <= _TINY_FILE_BYTES
+        rows = scan.where(~is_tiny).select(columns).union(scan.where(is_tiny).select(columns))
+
+        folder = F.col("folder")
+        parent = F.left(folder, F.length(folder) - F.length(F.substring_index(folder, "/", -1)))
+        # This runs for every row, and few folders have anything to decode.
+        key = F.when(folder.contains("%"), storage.stored_key(storage.percent_decoded(folder)))
+        path = F.concat(F.lit(SCHEME), key.otherwise(folder))
+        return rows.withColumn("folder", parent).withColumn("folder", path)
+
+    def _divide_work(self, versions: DataFrame) -> tuple[float, int]:
+        """The records per part and the number of tasks, such that each core gets a few of them.
+
+        Left to itself, Spark would size the tasks by their bytes. Small parts cost by their number.
+        """
+        n_records = versions.agg(F.sum("n_records")).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        part_size = min(max(n_records / (4 * cores), SMALLEST_PART), self.largest_part)
+        return part_size, max(cores, math.ceil(n_records / part_size))
 
     def _ledger(self) -> DataFrame:
         return read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA)
@@ -149,11 +167,9 @@ def _write_part(root: str, columns: list[str], rows: pa.Table, targets: pa.Table
 def _surplus_parts(filesystem: fs.FileSystem, folder: str, n_parts: int) -> list[str]:
     """Part files of an earlier, larger version. They are overwritten with no rows."""
     current = {_part_name(part) for part in range(n_parts)}
-    return [
-        entry.path
-        for entry in filesystem.get_file_info(fs.FileSelector(folder))
-        if entry.is_file and _PART_FILE.fullmatch(entry.base_name) and entry.base_name not in current
-    ]
+    files = (entry for entry in filesystem.get_file_info(fs.FileSelector(folder)) if entry.is_file)
+    parts = (file for file in files if _PART_FILE.fullmatch(file.base_name))
+    return [file.path for file in parts if file.base_name not in current]
 
 
 def _part_name(part: int) -> str:

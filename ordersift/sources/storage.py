@@ -63,13 +63,18 @@ def storable_path(key: str) -> str:
 
 def stored_key(path: Column) -> Column:
     """The object key that `storable_path` turned into this relative path."""
-    return _unquote(F.regexp_replace(path, f"{_CONTINUED}|{_PADDING}", ""))
+    return percent_decoded(F.regexp_replace(path, f"{_CONTINUED}|{_PADDING}", ""))
 
 
-def path_below(root: str, file_uri: Column) -> Column:
-    """The plain relative path of a file's URI, such as `_metadata.file_path`, below `root`."""
-    depth = _LOCATION.fullmatch(root).group(3).count("/")
-    return _unquote(F.regexp_replace(file_uri, rf"^\w+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+def uri_below(root: str, file_uri: Column) -> Column:
+    """The part of a URI such as `_metadata.file_path` below a qualified `root`, still encoded."""
+    top = F.substring_index(file_uri, "/", root.count("/") + 1)
+    return F.substr(file_uri, F.length(top) + 2)
+
+
+def percent_decoded(path: Column) -> Column:
+    """Undo percent-encoding. A '+' in a path is no blank, though the decoder would make it one."""
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -83,24 +88,23 @@ def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
 @contextmanager
 def open_for_replace(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a whole file such that a lost or repeated task cannot leave a mix of two attempts."""
-    folder = path.rpartition("/")[0]
+    folder, _, name = path.rpartition("/")
     if isinstance(filesystem, fs.LocalFileSystem):
         filesystem.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(draft, compression=None) as stream:
             yield stream
         filesystem.move(draft, path)
+        # Spark would refuse the file for the checksum of its predecessor. An empty one is ignored.
+        checksum = f"{folder}/.{name}.crc"
+        if filesystem.get_file_info(checksum).is_file:
+            filesystem.open_output_stream(checksum).close()
     else:
         # Object stores publish on close, and HDFS allows one writer at a time.
         with filesystem.open_output_stream(path, compression=None) as stream:
             yield stream
 
 
-def _unquote(text: Column) -> Column:
-    """Undo percent-encoding. A '+' in a path is no blank, though the decoder would make it one."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -78,12 +78,12 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table that is too small to have a split for most cores out by its first column.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows from too few splits to keep the cores busy out among them, by a unique key.
 
-    A larger table is returned as it is, without a shuffle.
+    The key defaults to the first column. A larger input is returned as it is, without a shuffle.
     """
-    if bytes_per_core(table) >= _HALF_OF_SMALLEST_SPLIT:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, named(table.columns[0]))
+    if bytes_per_core(rows) >= _HALF_OF_SMALLEST_SPLIT:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *map(named, by or rows.columns[:1]))

@@ -13,7 +13,7 @@ from ordersift.workspace import cached
 
 @dataclass(frozen=True)
 class LiveTable:
-    """One row per `keys`, divided by their hash into shards of which only changed ones are rewritten.
+    """One row per `keys`, divided by their hash into shards. Only changed shards are rewritten.
 
     Choose `n_shards` for the size that the table will reach. It cannot change later.
     """
@@ -45,7 +45,8 @@ class LiveTable:
                 stored = read_or_empty(spark, self.path, self._sharded_schema)
                 stored = stored.where(F.col("shard").isin(touched))
                 merged = stored.join(changed, list(self.keys), "left_anti").unionByName(changed)
-                _overwrite(merged.withColumn("batch_id", F.lit(batch_id)), staging, "batch_id", "static")
+                merged = merged.withColumn("batch_id", F.lit(batch_id))
+                _overwrite(merged, staging, "batch_id", "static")
         shards = read_dataset(spark, staged, self._sharded_schema).repartition("shard")
         _overwrite(shards, self.path, "shard", "dynamic")
 

@@ -46,7 +46,8 @@ def queue_run_requests(
             unreadable = decoded.where(~is_readable).select(*batch.columns).distinct()
             unreadable.write.parquet(f"{unreadable_path}/batch_id={batch_id}", mode="overwrite")
             created = decoded.where(is_readable & is_creation(F.col("event_name")))
-            requests = checkpointed(watched_objects(created, prefix).select(_QUEUE_COLUMNS).distinct())
+            routed = watched_objects(created, prefix)
+            requests = checkpointed(routed.select(_QUEUE_COLUMNS).distinct())
 
         earliest, latest = requests.agg(F.min("event_time"), F.max("event_time")).first()
         queued = read_queue(batch.sparkSession, queue_path)

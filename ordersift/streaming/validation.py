@@ -1,25 +1,17 @@
 """Validation as a stream: of files that land in a folder, and of records that arrive in a table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersift.functions.routing import WATCHED_PREFIX
-from ordersift.orders import FIELDS, judge_orders
+from ordersift.orders import judge_orders
 from ordersift.plans.file_loads import watched_objects
-from ordersift.sources.csv_files import read_by_position, with_header_width
-from ordersift.sources.csv_splits import oversize_limit
+from ordersift.plans.landed_files import FILES_PER_LOAD, load_arrivals
 from ordersift.sources.landing import stream_arrivals
 from ordersift.sources.layers import Layers
-from ordersift.sources.routed_folders import BYTES_PER_RECORD, RoutedFolders
-from ordersift.sources.storage import without_globs
+from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.sources.tables import spread
 from ordersift.streaming.runner import start_batches
-from ordersift.workspace import checkpointed
-
-log = logging.getLogger(__name__)
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -30,7 +22,7 @@ def validate_arriving_files(
     root: str,
     checkpoint: str,
     prefix: str = WATCHED_PREFIX,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_LOAD,
     every: str | None = None,
 ) -> StreamingQuery:
     """Validate each watched file that lands into its own two folders below `root`.
@@ -40,22 +32,10 @@ def validate_arriving_files(
     """
 
     def load_batch(arrivals: DataFrame, batch_id: int) -> None:
-        # The stream has a session of its own. By default it would look each file up in a task.
+        # Spark would start a task per file just to look it up. This session is the stream's own.
         session = arrivals.sparkSession
         session.conf.set(_LISTING_TASKS_SETTING, session.sparkContext.defaultParallelism)
-        folders = RoutedFolders(session, root)
-
-        # The two lists fetched here name files of one batch, which has at most `files_per_batch`.
-        files = checkpointed(with_header_width(arrivals))
-        is_loadable = F.col("header_width") == len(FIELDS)
-        for file in files.where(~is_loadable).collect():
-            log.warning("Refused %s: its header has %d fields", file.input_path, file.header_width)
-
-        due = checkpointed(folders.due(files.where(is_loadable)))
-        if paths := [without_globs(file.path) for file in due.select("path").collect()]:
-            versions = due.withColumn("n_records", F.col("length") / BYTES_PER_RECORD)
-            records = read_by_position(session, paths, FIELDS, split_above=oversize_limit(due))
-            folders.load(versions, records, "file_uri", "record_id", FIELDS)
+        load_arrivals(arrivals, RoutedFolders(session, root), files_per_batch)
 
     watched = watched_objects(stream_arrivals(spark, landing, files_per_batch), prefix)
     return start_batches(watched, load_batch, checkpoint, every)

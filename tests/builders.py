@@ -113,7 +113,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def text_records(spark: SparkSession, *orders: Sequence) -> DataFrame:
     """The orders as the records of one upload, with `line_id` counted from 0."""
-    return frame(spark, [(number, 1, *values) for number, values in enumerate(orders)], "raw_orders")
+    records = [(number, 1, *values) for number, values in enumerate(orders)]
+    return frame(spark, records, "raw_orders")
 
 
 def write_files(folder: Path, bodies: Mapping[str, str]) -> str:

@@ -1,9 +1,12 @@
 """Comparing a Spark result with the rows that DuckDB gives for the same tables."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -57,6 +60,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """For a fixture: start `check` with the parameters of each selected test that uses it.
+
+    One small query keeps only one core busy, so several at a time finish much sooner.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 def snapshot(folder: Path) -> dict[Path, tuple[int, bytes]]:
     """The time and content of every file below a folder, to show that none was touched."""
     files = [path for path in folder.rglob("*") if path.is_file()]

@@ -55,6 +55,7 @@ def test_commands_that_store_a_dataset(spark, run, tmp_path, line):
         ("explore --input-path ~/in --output-path ~/out", "52.5"),
         ("categories --input-path ~/in --columns region", "least"),
         ("correlate --input-path ~/in --threshold 0.5", "-0.84"),
+        ("sync --landing ~/in --root ~/lake", "Loaded 1 files"),
         ("load-notices --tables TABLES --root ~/lake", "bad_header"),
         ("load-uploads --tables TABLES --root ~/lake", "uploads"),
         ("backfill --tables TABLES --root ~/lake --prefix nothing/", "Loaded 0 files"),

@@ -92,7 +92,7 @@ def test_header_width_is_that_of_the_whole_first_record(spark, tmp_path):
 
 @pytest.mark.parametrize("most_in_filter", [1000, 1])
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_files_of_another_width_are_refused(spark, tmp_path, monkeypatch, most_in_filter, multi_line):
+def test_other_widths_are_refused(spark, tmp_path, monkeypatch, most_in_filter, multi_line):
     monkeypatch.setattr(order_files, "MOST_FILES_IN_FILTER", most_in_filter)
     headers = {"good.csv": HEADER, "wide 1%.csv": HEADER + ",x", "deep/narrow.csv": "a;b"}
     bodies = {name: csv_body(order(city=name), header=header) for name, header in headers.items()}
@@ -106,5 +106,5 @@ def test_written_text_reads_back_exactly(spark, tmp_path):
     rows = [(text, text, text) for text in TEXTS + VALUES]
     write_text_table(frame(spark, rows, "a string, b string, c string"), str(tmp_path))
     expected = [tuple(text or None for text in row) for row in rows]
-    assert_same_rows(read_by_position(spark, str(tmp_path), NAMES).select(NAMES).collect(), expected)
+    assert_same_rows(rows_of(read_by_position(spark, str(tmp_path), NAMES), *NAMES), expected)
     assert_same_rows(read_text_table(spark, str(tmp_path)).collect(), expected)

@@ -64,7 +64,7 @@ def test_sketches_of_far_more_values_than_they_can_hold(spark):
     estimates = sketches.estimate_distinct(rows, rows.columns)
     check_distinct(estimates, values)
     repeated = sketches.estimate_distinct(rows.union(rows), rows.columns)
-    assert rows_of(repeated) == [(name, 2 * n, distinct) for name, n, distinct in rows_of(estimates)]
+    assert rows_of(repeated) == [(name, 2 * n, found) for name, n, found in rows_of(estimates)]
     check_frequent(sketches.dominant_values(rows, ["text"]), values[["text"]])
     levels = profiles.APPROXIMATE_LEVELS
     check_quantiles(sketches.estimate_quantiles(rows, ["number"], levels), values[["number"]])

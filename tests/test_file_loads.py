@@ -6,11 +6,12 @@ import pytest
 
 from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
+from ordersift.plans.landed_files import sync_landing
 from ordersift.queries import inputs
 from ordersift.queries.loads_sql import NEWEST_FILES_BY_FOLDER
 from ordersift.sources.routed_folders import RoutedFolders
 from tests.awkward_tables import KEYS
-from tests.builders import REJECTING, csv_body, entry, frame, hour, order, payload
+from tests.builders import REJECTING, csv_body, entry, frame, hour, order, payload, write_files
 from tests.comparison import assert_matches_sql, rows_of, snapshot
 
 GOOD, BAD = order(), order(**REJECTING)
@@ -18,7 +19,7 @@ GOOD, BAD = order(), order(**REJECTING)
 
 @pytest.fixture
 def lake(spark, tmp_path) -> RoutedFolders:
-    return RoutedFolders(spark, f"{tmp_path}/root [1]", records_per_part=10)
+    return RoutedFolders(spark, f"{tmp_path}/root [1]", largest_part=10)
 
 
 def upload(lake: RoutedFolders, number: int, orders_by_name: dict[str, list[tuple]]) -> None:
@@ -76,6 +77,23 @@ def test_a_load_that_failed_halfway_is_done_again(lake):
     assert [n_rows for _, _, n_rows in contents(lake)] == [1, 1]
 
 
+def test_a_folder_that_the_batch_job_filled_is_taken_over(spark, lake):
+    earlier = spark.range(5).toDF("upload_id")
+    earlier.write.parquet(str(local(lake, "lake/silver/retail/a")))
+    upload(lake, 1, {"a.csv": [GOOD]})
+    assert contents(lake) == [("s3://lake/silver/retail/a/", 100, 1)]
+
+
+def test_a_sync_loads_what_is_new_or_overwritten_in_place(lake):
+    bronze = local(lake, "lake/bronce/retail")
+    write_files(bronze, {f"{name}.csv": csv_body(order(city=name)) for name in "abc"})
+    assert sync_landing(lake.root, lake, files_per_load=2) == 3
+
+    write_files(bronze, {"a.csv": csv_body(order(city="corrected")), "b.csv": "too,narrow"})
+    assert sync_landing(lake.root, lake) == 1
+    assert rows_of(lake.read("city string", "silver"), "city") == [("b",), ("c",), ("corrected",)]
+
+
 def test_hostile_keys_stay_below_the_root(lake, tmp_path):
     upload(lake, 1, {key.removeprefix("bronce/retail/"): [GOOD] for key in KEYS})
     layers = {path.relative_to(local(lake)).parts[:2] for path in tmp_path.rglob("*.parquet")}
@@ -94,7 +112,7 @@ def test_a_failed_run_leaves_earlier_output_alone(spark, lake):
 
 
 @pytest.mark.parametrize("by_ledger", [True, False])
-def test_after_notices_and_backfill_every_folder_is_up_to_date(spark, awkward_tables, lake, by_ledger):
+def test_notices_and_backfill_leave_no_folder_behind(spark, awkward_tables, lake, by_ledger):
     files = inputs.order_files(spark, awkward_tables)
     notices = inputs.arrival_notices(spark, awkward_tables)
     file_loads.load_announced_files(notices, files, lake)

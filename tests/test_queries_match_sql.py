@@ -1,24 +1,46 @@
 """Every query whose result SQL can state, against DuckDB on ordinary, awkward and empty tables."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-import ordersift.queries
-from tests.comparison import assert_matches_sql
+from ordersift.cli import named_queries
+from tests.comparison import assert_matches_sql, side_by_side
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+# These are compared with brute force, exact answers or held-out rows in the other test modules.
+WITHOUT_SQL = {
+    "approx_distinct_counts",
+    "approx_frequent_values",
+    "approx_quantiles",
+    "csv_damage_check",
+    "csv_damaged_load",
+    "profit_model",
+    "sampled_target_points",
+    "unusual_orders",
+}
 
-def stated_queries():
-    for module in pkgutil.iter_modules(ordersift.queries.__path__, "ordersift.queries."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            statements = vars(importlib.import_module(module.name))
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, query in queries.items():
-                if callable(query) and name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables, empty_tables):
+    folders = {"sample": sample_tables, "awkward": awkward_tables, "empty": empty_tables}
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), sql, tables)
+    def compare(name: str, kind: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[kind]), STATEMENTS[name], folders[kind])
+
+    yield from side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, name, kind):
+    comparisons[request.node].result()
+
+
+def test_no_query_is_left_unchecked():
+    assert QUERIES.keys() - STATEMENTS.keys() == WITHOUT_SQL

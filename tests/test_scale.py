@@ -15,11 +15,13 @@ from ordersift.operators import joins
 from ordersift.operators.frequencies import top_values
 from ordersift.operators.ranking import top_k, with_previous
 from ordersift.orders import judge_orders, trusted_orders
+from ordersift.plans.order_profiles import by_customer
 from ordersift.plans.quality import cast_failures
+from ordersift.queries.profiles_sql import PROFILE_PER_CUSTOMER
 from ordersift.sources.storage import qualified
 from ordersift.sources.tables import read_table, spread
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -78,6 +80,11 @@ def test_the_top_of_a_hot_group(skewed, k):
     assert sorted(rows_of(found, "place", "id")) == [(n, 8000 - 2 * n) for n in range(1, k + 1)]
 
 
+def test_large_and_ordinary_customers_get_the_same_profile(spark, awkward_tables):
+    profile = by_customer(read_table(spark, awkward_tables, "raw_orders"), most_gathered=3)
+    assert_matches_sql(profile, PROFILE_PER_CUSTOMER, awkward_tables)
+
+
 def test_tasks_pass_on_only_their_own_top_values(spark, sample_tables):
     plan = plan_of(top_values(read_table(spark, sample_tables, "order_sheet"), ["city"]))
     assert "partial_count" in plan and "row_number(), 10, Partial" in plan

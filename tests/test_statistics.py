@@ -65,7 +65,8 @@ def test_modes_are_found_in_the_type_of_their_column(spark):
         (7, None, None, None, None, None),
     ]
     schema = "id bigint, price decimal(6, 3), flag boolean, day date, at timestamp, ids array<int>"
-    profile = {row[0]: row for row in profile_columns(spark.createDataFrame(rows, schema)).collect()}
+    found = profile_columns(spark.createDataFrame(rows, schema)).collect()
+    profile = {row.column_name: row for row in found}
     assert profile["id"].mode_number == 7
     assert (profile["price"].mode_number, profile["price"].mean) == (0.125, 0.12)
     modes = [profile[name].mode_text for name in ("flag", "day", "at", "ids")]
@@ -141,7 +142,8 @@ def test_a_table_without_suitable_columns_gives_empty_reports(spark):
 
 
 def test_exploration_infers_types_and_stores_every_part(spark, tmp_path):
-    body = 'Row ID,Unit.Price,Sub-Category,Paid,Blank\n1,2.5,"a\nb",true,\n2,NA,NA,FALSE,\n3,-inf,7,,\n'
+    body = "Row ID,Unit.Price,Sub-Category,Paid,Blank\n"
+    body += '1,2.5,"a\nb",true,\n2,NA,NA,FALSE,\n3,-inf,7,,\n'
     folder = write_files(tmp_path / "in", {"any.csv": body})
     found = explore_csv(spark, folder, f"{tmp_path}/out", bins=4, missing_words=["NA"])
     assert rows_of(found.profile, "column_name", "data_type", "n_missing") == [

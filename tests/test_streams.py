@@ -56,7 +56,8 @@ def test_records_are_appended_exactly_once(spark, feed, awkward_tables, tmp_path
         return validate_records(inputs.raw_order_stream(spark, str(tmp_path)), layers, checkpoint)
 
     feed("raw_orders", start)
-    stored = layers.read(spark, f"line_id bigint, {TYPED_SCHEMA}").select("line_id", "layer", *FIELDS)
+    stored = layers.read(spark, f"line_id bigint, {TYPED_SCHEMA}")
+    stored = stored.select("line_id", "layer", *FIELDS)
     assert_matches_sql(stored, streams_sql.STREAM_VALIDATE_ORDERS, awkward_tables)
 
 
@@ -126,14 +127,15 @@ def test_files_may_arrive_in_any_order(spark, feed, awkward_tables, tmp_path):
 @pytest.mark.parametrize("limit", [None, 0], ids=["whole", "in splits"])
 def test_plainly_named_files_are_routed_by_their_path(spark, tmp_path, caplog, monkeypatch, limit):
     monkeypatch.setattr("ordersift.streaming.validation.oversize_limit", lambda files: limit)
-    bodies = dict.fromkeys(["retail/web/x 1+%.csv", "retail/x.CSV", "other/x.csv"], csv_body(order()))
+    names = ["retail/web/x 1+%.csv", "retail/x.CSV", "other/x.csv"]
+    bodies = dict.fromkeys(names, csv_body(order()))
     write_files(tmp_path / "in/lake/bronce", bodies | {"retail/narrow.csv": "a,b\n"})
     paths = [f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint")]
     with caplog.at_level(logging.WARNING, "ordersift"):
         validate_arriving_files(spark, *paths).awaitTermination()
     stored = RoutedFolders(spark, paths[1]).read("quantity int", "silver", "reject")
     assert rows_of(stored) == [("s3://lake/silver/retail/web/x 1+%/", 2)]
-    assert "Refused s3://lake/bronce/retail/narrow.csv" in caplog.text
+    assert "retail/narrow.csv: its header has 2 fields" in caplog.text
 
 
 def test_a_live_table_rewrites_only_changed_shards_and_survives_a_torn_write(spark, tmp_path):

@@ -59,7 +59,9 @@ def test_empty_datasets_still_have_the_typed_fields(spark, tmp_path, bodies):
         assert stored.dtypes == list(FIELD_TYPES.items()) and stored.isEmpty()
 
 
-@pytest.mark.parametrize(("silver", "reject"), [("in", "r"), ("s", "s/r"), (".", "../r"), ("s", "s")])
+@pytest.mark.parametrize(
+    ("silver", "reject"), [("in", "r"), ("s", "s/r"), (".", "../r"), ("s", "s")]
+)
 def test_paths_that_would_destroy_one_another_are_refused(spark, tmp_path, silver, reject):
     folder = write_files(tmp_path / "in", {"a.csv": HEADER})
     with pytest.raises(ValueError, match="overlap"):
