@@ -36,7 +36,7 @@ _FINDINGS_SCHEMA = (
 
 
 def profile_columns(rows: DataFrame, decimals: int = 2) -> DataFrame:
-    """Profile every column. Null and NaN are missing; the figures are of the finite numbers.
+    """Profile every column, in order. Null and NaN are missing; figures are of the finite numbers.
 
     The mode is the smallest of the most frequent values, in `mode_number` or `mode_text` by the
     column's type. Each column is read once, to count its values, and all figures are worked out
@@ -58,6 +58,7 @@ def profile_columns(rows: DataFrame, decimals: int = 2) -> DataFrame:
         .withColumn("missing_pct", F.expr("n_missing / (n_missing + n_present) * 100"))
         .withColumns({name: round_half_even(F.col(name), decimals) for name in ROUNDED_FIGURES})
         .fillna(0, ["n_present", "n_missing"])
+        .orderBy(F.array_position(F.lit(rows.columns), F.col("column_name")))
     )
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULTS = {
     # A long-running stream checkpoints a few small tables in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -17,4 +19,12 @@ DEFAULTS = {
 def build_session(job_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session named after the job. `settings` win over the defaults."""
     builder = SparkSession.builder.appName(job_name)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    limit_listing_tasks(spark)
+    return spark
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Look a list of files up with a task per core, not per file, unless the user has chosen."""
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)

@@ -7,14 +7,13 @@ from ordersift.functions.routing import WATCHED_PREFIX
 from ordersift.orders import judge_orders
 from ordersift.plans.file_loads import watched_objects
 from ordersift.plans.landed_files import FILES_PER_LOAD, load_arrivals
+from ordersift.session import limit_listing_tasks
 from ordersift.sources.landing import stream_arrivals
 from ordersift.sources.layers import Layers
 from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.sources.tables import spread
 from ordersift.streaming.runner import start_batches
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def validate_arriving_files(
     spark: SparkSession,
@@ -32,10 +31,9 @@ def validate_arriving_files(
     """
 
     def load_batch(arrivals: DataFrame, batch_id: int) -> None:
-        # Spark would start a task per file just to look it up. This session is the stream's own.
-        session = arrivals.sparkSession
-        session.conf.set(_LISTING_TASKS_SETTING, session.sparkContext.defaultParallelism)
-        load_arrivals(arrivals, RoutedFolders(session, root), files_per_batch)
+        own_session = arrivals.sparkSession
+        limit_listing_tasks(own_session)
+        load_arrivals(arrivals, RoutedFolders(own_session, root), files_per_batch)
 
     watched = watched_objects(stream_arrivals(spark, landing, files_per_batch), prefix)
     return start_batches(watched, load_batch, checkpoint, every)

@@ -126,7 +126,7 @@ def test_files_may_arrive_in_any_order(spark, feed, awkward_tables, tmp_path):
 
 @pytest.mark.parametrize("limit", [None, 0], ids=["whole", "in splits"])
 def test_plainly_named_files_are_routed_by_their_path(spark, tmp_path, caplog, monkeypatch, limit):
-    monkeypatch.setattr("ordersift.streaming.validation.oversize_limit", lambda files: limit)
+    monkeypatch.setattr("ordersift.plans.landed_files.oversize_limit", lambda files: limit)
     names = ["retail/web/x 1+%.csv", "retail/x.CSV", "other/x.csv"]
     bodies = dict.fromkeys(names, csv_body(order()))
     write_files(tmp_path / "in/lake/bronce", bodies | {"retail/narrow.csv": "a,b\n"})
