@@ -55,6 +55,11 @@ def epoch_micros(moment: Column) -> Column:
     return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("bigint")
 
 
+def month_of(day: Column) -> Column:
+    """A date's month as text, such as '2022-03'."""
+    return F.substring(day.cast("string"), 1, 7)
+
+
 def shape(text: Column) -> Column:
     """The format of a text: ASCII capitals become 'A', small letters 'a' and digits '9'."""
     return F.translate(

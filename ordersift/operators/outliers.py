@@ -1,22 +1,39 @@
 """Values that lie far from the rest, one column at a time or in several columns together."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import is_finite, named
 from ordersift.operators.frequencies import number_counts
 from ordersift.operators.joins import join_lookup
-from ordersift.operators.quantiles import medians
 from ordersift.sources.tables import constant_table
 from ordersift.workspace import checkpointed
 
 # A correlation matrix with an eigenvalue below this is singular but for rounding.
 _SMALLEST_EIGENVALUE = 1e-11
+_LIMITS_SCHEMA = (
+    "column_name string, n_rounds int, n_kept bigint, n_dropped bigint, low double, high double"
+)
+
+
+class _Span(NamedTuple):
+    low: float
+    high: float
+    centre: float
+
+
+class _Summary(NamedTuple):
+    n: int
+    low: float
+    high: float
+    mean: float
+    std_dev: float
 
 
 def clipped_limits(
@@ -29,56 +46,57 @@ def clipped_limits(
     The passes read only its value counts, all columns together, and yield a row per column.
     """
     counts = number_counts(rows, columns)
-    centres = dict(medians(counts, ["column_name"]).collect())
-    limits = {name: (-math.inf, math.inf) for name in centres}
-    n_passes = dict.fromkeys(centres, 0)
-    at_start = kept = _summarise_kept(counts, centres, limits)
+    at_start = kept = _summarise(counts, dict.fromkeys(columns, _Span(-math.inf, math.inf, 0.0)))
+    n_passes = dict.fromkeys(kept, 0)
 
     for _ in range(most_passes):
         narrower = {}
-        for name, summary in kept.items():
-            if summary.low < summary.high:
-                reach = deviations * summary.std_dev
-                low, high = summary.mean - reach, summary.mean + reach
-                if low > summary.low or high < summary.high:
-                    narrower[name] = (max(low, summary.low), min(high, summary.high))
-                    n_passes[name] += 1
+        for name, (_, low, high, mean, std_dev) in kept.items():
+            reach = deviations * std_dev
+            span = _Span(max(low, mean - reach), min(high, mean + reach), mean)
+            if low < high and (span.low, span.high) != (low, high):
+                narrower[name] = span
+                n_passes[name] += 1
         if not narrower:
             break
-        kept = kept | _summarise_kept(counts, centres, narrower)
+        kept = kept | _summarise(counts, narrower)
 
-    return constant_table(
-        rows.sparkSession,
-        [(c, n_passes[c], k.n, at_start[c].n - k.n, k.low, k.high) for c, k in kept.items()],
-        "column_name string, n_rounds int, n_kept long, n_dropped long, low double, high double",
-    )
+    limits = [
+        (name, n_passes[name], end.n, at_start[name].n - end.n, end.low, end.high)
+        for name, end in kept.items()
+    ]
+    return constant_table(rows.sparkSession, limits, _LIMITS_SCHEMA)
 
 
-def _summarise_kept(
-    counts: DataFrame, centres: dict[str, float], limits: dict[str, tuple[float, float]]
-) -> dict[str, Row]:
-    """Count, range, mean and deviation of each column within its limits.
+def _summarise(
+    counts: DataFrame, spans: Mapping[str, _Span], may_repeat: bool = True
+) -> dict[str, _Summary]:
+    """The summary of each column that has values within its span.
 
-    Squares are summed around the column's median. That stays within a few deviations of the mean
-    whatever is clipped, so a single weighted pass is accurate.
+    Squares are summed around the span's centre. If that proves to be so far from the mean that
+    they have lost their precision, they are summed once more around the mean.
     """
-    settings = constant_table(
-        counts.sparkSession,
-        [(name, centres[name], *limit) for name, limit in limits.items()],
-        "column_name string, centre double, low double, high double",
-    )
-    kept = counts.join(F.broadcast(settings), "column_name").where("value BETWEEN low AND high")
-    sums = kept.groupBy("column_name", "centre").agg(
-        F.expr("sum(n_rows) AS n"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("sum(n_rows * (value - centre)) AS s1"),
-        F.expr("sum(n_rows * (value - centre) * (value - centre)) AS s2"),
-    )
-    summaries = sums.selectExpr(
-        "*", "centre + s1 / n AS mean", "sqrt(try_divide(s2 - s1 * s1 / n, n - 1)) AS std_dev"
+    span_of = F.map_from_arrays(F.lit(list(spans)), F.lit([list(span) for span in spans.values()]))
+    sums = (
+        counts.withColumn("span", F.try_element_at(span_of, "column_name"))
+        .where("value BETWEEN span[0] AND span[1]")
+        .withColumn("d", F.expr("value - span[2]"))
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(n_rows) AS n"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("sum(n_rows * value) / sum(n_rows) AS mean"),
+            F.expr("sum(n_rows * d * d) - pow(sum(n_rows * d), 2) / sum(n_rows) AS squares"),
+        )
     )
-    return {summary.column_name: summary for summary in summaries.collect()}
+    summaries, imprecise = {}, {}
+    for name, n, low, high, mean, squares in sums.collect():
+        std_dev = math.sqrt(max(squares, 0) / (n - 1)) if low < high else 0.0
+        summaries[name] = _Summary(n, low, high, mean, std_dev)
+        if may_repeat and low < high and not abs(mean - spans[name].centre) <= 100 * std_dev:
+            imprecise[name] = _Span(low, high, mean)
+    return summaries | (_summarise(counts, imprecise, may_repeat=False) if imprecise else {})
 
 
 def mahalanobis_scores(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

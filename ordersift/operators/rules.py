@@ -168,6 +168,11 @@ def fails(outcome: Column) -> Column:
     return outcome.eqNullSafe(False)
 
 
+def keeps_out(outcome: Column) -> Column:
+    """True where a rule fails or is unknown, false where it passes."""
+    return ~outcome.eqNullSafe(True)
+
+
 def verdict_counts(verdicts: Sequence[str] = VERDICTS) -> list[Column]:
     """Aggregates `n_accepted`, `n_rejected` and `n_unclassified` over the column `verdict`."""
     return [F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in verdicts]

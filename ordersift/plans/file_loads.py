@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.routing import SILVER, WATCHED_PREFIX, is_watched, routes
-from ordersift.functions.values import computed_once, epoch_micros
+from ordersift.functions.values import computed_once, epoch_micros, month_of
 from ordersift.operators.joins import join_lookup
 from ordersift.operators.ranking import with_previous
 from ordersift.operators.rules import ACCEPTED, REJECTED, verdict_counts
@@ -180,8 +180,7 @@ def consolidate_silver(folders: RoutedFolders, schema: str, path: str) -> DataFr
     a large month over many tasks.
     """
     require_apart(folders.spark, folders.root, path)
-    month = F.substring(F.col("order_date").cast("string"), 1, 7)
-    rows = folders.read(schema, SILVER).withColumn("order_month", month)
+    rows = folders.read(schema, SILVER).withColumn("order_month", month_of(F.col("order_date")))
     writer = rows.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="order_month")
     return read_dataset(folders.spark, path, rows.schema)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersift.functions.values import month_of
 from ordersift.orders import MEASURES
 from ordersift.sources.tables import store_all
 
@@ -63,7 +64,7 @@ def build_gold(orders: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 def _order_month() -> Column:
-    return F.substring(F.col("order_date").cast("string"), 1, 7).alias("order_month")
+    return month_of(F.col("order_date")).alias("order_month")
 
 
 def _takings() -> list[Column]:

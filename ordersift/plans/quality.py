@@ -8,23 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.values import fingerprint, finite, is_finite
+from ordersift.functions.values import fingerprint, is_finite
 from ordersift.operators.columns import melt, melt_numbers, melt_text
 from ordersift.operators.frequencies import most_frequent
 from ordersift.operators.histograms import Axis
-from ordersift.operators.joins import join_lookup
-from ordersift.operators.ranking import top_k, with_previous
+from ordersift.operators.ranking import top_k
 from ordersift.operators.rules import (
     ACCEPTED,
     REJECTED,
     UNCLASSIFIED,
-    VERDICTS,
     Membership,
     Pattern,
     Range,
     RuleSet,
     fails,
     having_verdict,
+    keeps_out,
     verdict_counts,
 )
 from ordersift.orders import (
@@ -38,7 +37,6 @@ from ordersift.orders import (
     type_orders,
 )
 from ordersift.sources.tables import constant_table
-from ordersift.workspace import checkpointed
 
 # The values that these fields are expected to have, although no rule turns others away.
 SEGMENTS = ("Consumer", "Corporate", "Home Office")
@@ -124,7 +122,7 @@ def rule_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
         rows_where(outcome).alias("n_passed"),
         rows_where(fails(outcome)).alias("n_failed"),
         rows_where(outcome.isNull()).alias("n_unknown"),
-        rows_where(_objects(outcome) & (F.col("n_objections") == 1)).alias("n_sole_cause"),
+        rows_where(keeps_out(outcome) & (F.col("n_objections") == 1)).alias("n_sole_cause"),
     )
     labels = [(position, rule.column, rule.kind) for position, rule in enumerate(rules)]
     every = constant_table(rows.sparkSession, labels, "position int, rule_name string, kind string")
@@ -170,17 +168,6 @@ def hotspots(records: DataFrame, columns: Sequence[str], k: int = 10) -> DataFra
     return ranked.select("column_name", "place", "field_value", "n_rows", "n_not_accepted", share)
 
 
-def reconcile_uploads(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """Each upload's records and finite sales by verdict, even if only one table knows it."""
-    sales = [
-        F.sum(F.when(F.col("verdict") == verdict, finite(F.col("sales")))).alias(f"sales_{verdict}")
-        for verdict in VERDICTS
-    ]
-    per_upload = judge_orders(records).groupBy("upload_id")
-    totals = per_upload.agg(F.count("*").alias("n_records"), *verdict_counts(), *sales)
-    return uploads.select("upload_id", "object_key").join(totals, "upload_id", "full").fillna(0)
-
-
 def range_histograms(records: DataFrame, bins: int = 50) -> DataFrame:
     """Records by verdict in equal bins over each range rule; bins -1 and `bins` lie outside it."""
     ranges = [rule for rule in ORDER_RULES if isinstance(rule, Range)]
@@ -219,52 +206,10 @@ def repeated_records(records: DataFrame) -> DataFrame:
     )
 
 
-def version_changes(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """Compare each upload with the one it replaces: records kept, added, removed and accepted.
-
-    Only records of such uploads are judged, and only their fingerprints are shuffled.
-    """
-    history = with_previous(
-        uploads, ["bucket", "object_key"], ["uploaded_at", "upload_id"], "upload_id", "previous"
-    )
-    pairs = history.where("previous IS NOT NULL").selectExpr("upload_id AS pair", "previous")
-    pairs = checkpointed(pairs)
-    # An upload is the new side of at most one pair and the old side of at most one other.
-    sides = pairs.selectExpr("pair", "stack(2, pair, true, previous, false) AS (upload_id, is_new)")
-
-    is_new, is_accepted = F.col("is_new"), F.col("verdict") == ACCEPTED
-    compared = join_lookup(records, sides, ["upload_id"])
-    per_content = (
-        judge_orders(compared.withColumn("content", fingerprint(*map(F.col, FIELDS))))
-        .groupBy("pair", "content")
-        .agg(
-            F.count_if(~is_new).alias("before"),
-            F.count_if(is_new).alias("after"),
-            F.count_if(~is_new & is_accepted).alias("accepted_before"),
-            F.count_if(is_new & is_accepted).alias("accepted_after"),
-        )
-    )
-    n_kept = F.sum(F.least("before", "after"))
-    changes = per_content.groupBy("pair").agg(
-        n_kept.alias("n_kept"),
-        (F.sum("after") - n_kept).alias("n_added"),
-        (F.sum("before") - n_kept).alias("n_removed"),
-        F.sum("accepted_before").alias("accepted_before"),
-        F.sum("accepted_after").alias("accepted_after"),
-    )
-    report = pairs.join(changes, "pair", "left").fillna(0)
-    return report.withColumnsRenamed({"pair": "upload_id", "previous": "previous_upload_id"})
-
-
-def _objects(outcome: Column) -> Column:
-    """True where a rule fails or is unknown."""
-    return ~outcome.eqNullSafe(True)
-
-
 def _objections(typed: DataFrame, rules: RuleSet, keep: Sequence[str] = ()) -> DataFrame:
     """A row with the `column_name` and original `value` for each rule that a row does not pass."""
     checks = {
-        rule.column: F.struct(_objects(outcome), original(rule.column))
+        rule.column: F.struct(keeps_out(outcome), original(rule.column))
         for rule, outcome in zip(rules, rules.outcomes)
     }
     checked = melt(typed, checks, "struct<objects boolean, text string>", keep)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersift.operators.dependencies import contradictions
 from ordersift.operators.drift import frequency_drift
 from ordersift.orders import ORDER_RULES, trusted_orders, type_orders
-from ordersift.plans import quality
+from ordersift.plans import quality, upload_audits
 from ordersift.queries.inputs import raw_orders, uploads
 
 HOTSPOT_FIELDS = ("customer_id", "product_id", "state")
@@ -41,7 +41,7 @@ def top_offending_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each upload, the records and sales that were accepted, rejected and silently lost."""
-    return quality.reconcile_uploads(uploads(spark, sf_dir), raw_orders(spark, sf_dir))
+    return upload_audits.reconcile_uploads(uploads(spark, sf_dir), raw_orders(spark, sf_dir))
 
 
 def reject_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,9 +71,24 @@ def contradicting_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reupload_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each file that was uploaded again changed against its previous version."""
-    return quality.version_changes(uploads(spark, sf_dir), raw_orders(spark, sf_dir))
+    return upload_audits.version_changes(uploads(spark, sf_dir), raw_orders(spark, sf_dir))
 
 
 def upload_category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unlike the whole feed each upload is. A wrong export can pass every row rule."""
     return frequency_drift(raw_orders(spark, sf_dir), "upload_id", DRIFT_FIELDS)
+
+
+def upload_rule_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uploads in which a rule keeps ten times its usual share out, which points to the export."""
+    return upload_audits.rule_spikes(raw_orders(spark, sf_dir))
+
+
+def day_first_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uploads with day-first dates, and how many of their records were accepted for a wrong day."""
+    return upload_audits.day_first_exports(raw_orders(spark, sf_dir))
+
+
+def late_arriving_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each order month, the accepted records that came in that month and in each later one."""
+    return upload_audits.arrival_delays(uploads(spark, sf_dir), raw_orders(spark, sf_dir))

@@ -157,3 +157,36 @@ FROM sizes s JOIN whole w USING (column_name) LEFT JOIN counts c
     ON c.upload_id = s.upload_id AND c.column_name = s.column_name AND c.v IS NOT DISTINCT FROM w.v
 GROUP BY 1, 2, 3
 """
+
+UPLOAD_RULE_SPIKES = f"""
+WITH {JUDGED},
+    counts AS (
+        SELECT upload_id, c.rule AS rule_name, count(*) AS n_records,
+            count(*) FILTER (c.ok IS NOT TRUE) AS n_kept_out
+        FROM (SELECT upload_id, unnest(checks) AS c FROM judged) GROUP BY ALL)
+SELECT u.*, u.n_kept_out / u.n_records AS share, sum(o.n_kept_out) / sum(o.n_records) AS usual_share
+FROM counts u JOIN counts o ON o.rule_name = u.rule_name AND o.upload_id <> u.upload_id
+GROUP BY 1, 2, 3, 4 HAVING u.n_kept_out >= 10 AND share >= 10 * usual_share
+"""
+
+DAY_FIRST_UPLOADS = rf"""
+WITH {JUDGED}
+SELECT upload_id, count(*) AS n_records, count(swapped) FILTER (order_date IS NULL) AS n_day_first,
+    count(order_date) FILTER (swapped IS NULL) AS n_month_first,
+    count(*) FILTER (verdict = 'accepted' AND swapped <> order_date) AS n_misdated
+FROM (
+    SELECT *, CASE
+        WHEN regexp_full_match(raw.order_date, '\d\d?/\d\d?/\d{{4}}')
+            AND raw.order_date NOT LIKE '%/0000'
+        THEN try_strptime(raw.order_date, '%d/%m/%Y')::DATE END AS swapped
+    FROM judged)
+GROUP BY 1 HAVING n_day_first > n_month_first
+"""
+
+LATE_ARRIVING_ORDERS = f"""
+WITH {ACCEPTED}
+SELECT strftime(order_date, '%Y-%m') AS order_month,
+    date_diff('month', order_date, uploaded_at::DATE)::INT AS months_late,
+    count(*) AS n_rows, sum(sales) AS sales_total
+FROM accepted JOIN uploads USING (upload_id) GROUP BY ALL
+"""

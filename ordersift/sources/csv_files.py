@@ -113,8 +113,8 @@ def _with_oversized_files_split(
 
 
 def _without_final_cr(name: str) -> Column:
-    trimmed = rf"nullif(trim(TRAILING '\r' FROM {name}), '')"
-    return F.expr(rf"if(endswith({name}, '\r'), {trimmed}, {name})")
+    trimmed = f"nullif(trim(TRAILING char(13) FROM {name}), '')"
+    return F.expr(f"if(endswith({name}, char(13)), {trimmed}, {name})")
 
 
 def _with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

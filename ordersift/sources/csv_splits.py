@@ -20,7 +20,7 @@ SMALLEST_OVERSIZED_BYTES = 64 * 2**20
 MOST_SHARES_PER_FILE = 4
 
 _SPLIT = ["file_uri", "split_start"]
-_HAS_TEXT = r"line NOT IN ('', '\r')"
+_HAS_TEXT = "line NOT IN ('', char(13))"
 
 
 def oversize_limit(files: DataFrame, cores: int | None = None) -> int | None:

@@ -102,6 +102,13 @@ def test_other_widths_are_refused(spark, tmp_path, monkeypatch, most_in_filter,
     assert refused == {"wide 1%.csv": 22, "narrow.csv": 1}
 
 
+def test_a_refused_file_is_not_parsed(spark, tmp_path):
+    # With CR alone as its line end, this is one record of more fields than Spark's parser takes.
+    bodies = {"good.csv": csv_body(order()), "old.csv": csv_body(*[order()] * 1100, line_end="\r")}
+    files = order_files.read_order_files(spark, write_files(tmp_path, bodies))
+    assert rows_of(files.records, "city") == [("Sampleton",)]
+
+
 def test_written_text_reads_back_exactly(spark, tmp_path):
     rows = [(text, text, text) for text in TEXTS + VALUES]
     write_text_table(frame(spark, rows, "a string, b string, c string"), str(tmp_path))

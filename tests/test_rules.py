@@ -1,4 +1,4 @@
-"""Rules, verdicts, rule tables and repairs. All orders are made up."""
+"""Rules, verdicts, rule tables, repairs and broken exports. All orders are made up."""
 
 import logging
 from datetime import date
@@ -9,6 +9,7 @@ import pytest
 
 from ordersift.operators.rules import Membership, NotNull, Pattern, Range, RuleSet, Shape
 from ordersift.orders import FIELD_TYPES, ORDER_RULES, judge_orders, type_orders
+from ordersift.plans import upload_audits
 from ordersift.plans.repairs import recoverable_records
 from ordersift.queries.inputs import raw_orders
 from ordersift.sources import rule_table
@@ -110,3 +111,11 @@ def test_only_faults_with_one_reading_are_mended(spark):
         (1, "unclassified", "discount,sales", date(2022, 3, 9), 1234.5, 0.15),
         (2, "rejected", "order_date", date(2022, 1, 2), 100.5, 0.1),
     ]
+
+
+def test_a_day_first_export_stands_out_even_if_it_is_the_largest(spark):
+    sound = [(n, 1, *order(order_date=f"3/{n}/2022")) for n in range(1, 21)]
+    day_first = [(100 + n, 2, *order(order_date=f"{n}/3/2022")) for n in range(1, 31)]
+    records = frame(spark, sound + day_first, "raw_orders")
+    assert rows_of(upload_audits.rule_spikes(records)) == [(2, "order_date", 30, 18, 0.6, 0.0)]
+    assert rows_of(upload_audits.day_first_exports(records)) == [(2, 30, 18, 0, 11)]

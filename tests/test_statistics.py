@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordersift.operators.correlation import correlations
 from ordersift.operators.frequencies import count_values, top_values
 from ordersift.operators.histograms import histograms
+from ordersift.operators.outliers import clipped_limits
 from ordersift.operators.points import against_index, against_target
 from ordersift.operators.profile import profile_columns
 from ordersift.operators.quantiles import quantiles, values_at_ranks
@@ -127,6 +128,24 @@ def test_ranks_are_exact_when_cells_must_be_divided_again_and_again(group_counts
         assert (name, n, {n // 3: in_order[n // 3], n - 1: in_order[-1]}) in found
 
 
+def test_clipping_equals_a_plain_loop(spark):
+    dice = np.random.default_rng(8)
+    columns = {
+        "never settles": 3.0 ** np.arange(300),
+        "far from zero": 1e12 + dice.standard_t(2, 300),
+        "one giant": np.append(dice.normal(size=299), 1e100),
+        "constant but for one": np.append(np.full(299, 0.1), 7),
+    }
+    expected = []
+    for name, kept in columns.items():
+        n_passes = 0
+        while n_passes < 10 and (far := abs(kept - kept.mean()) > 4 * kept.std(ddof=1)).any():
+            kept, n_passes = kept[~far], n_passes + 1
+        expected.append((name, n_passes, len(kept), 300 - len(kept), kept.min(), kept.max()))
+    table = spark.createDataFrame(pd.DataFrame(columns))
+    assert rows_of(clipped_limits(table, table.columns)) == sorted(expected)
+
+
 def test_points_take_a_target_and_a_choice_of_variables(spark):
     rows = [(1, 2.0, 3.0, 4.0), (2, nan, 5.0, 6.0), (3, 7.0, inf, 8.0)]
     table = frame(spark, rows, "n int, x double, y double, z double")
