@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordersift.functions.values import snap_to_zero
 from ordersift.operators.columns import melt_text
 from ordersift.operators.joins import join_lookup
-from ordersift.workspace import checkpointed
+from ordersift.workspace import materialized
 
 
 def frequency_drift(rows: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
@@ -19,7 +19,7 @@ def frequency_drift(rows: DataFrame, part: str, columns: Sequence[str]) -> DataF
     so needs no pairing with the values that it lacks.
     """
     value_key = ["column_name", "value"]
-    counts = checkpointed(melt_text(rows, columns, [part]).groupBy(part, *value_key).count())
+    counts = materialized(melt_text(rows, columns, [part]).groupBy(part, *value_key).count())
     per_value = counts.groupBy(*value_key).agg(
         F.sum("count").alias("n_overall"), F.count("*").alias("n_parts")
     )

@@ -24,6 +24,8 @@ def against_target(
     """Each variable as `x` against the target as `y`; by default all other numeric columns."""
     if variables is None:
         variables = numeric_columns(rows, exclude=[index])
+    if unsuited := {target, *variables}.difference(numeric_columns(rows)):
+        raise ValueError(f"These are not numeric columns: {', '.join(sorted(unsuited))}")
     y = named(target).cast("double")
     others = [name for name in variables if name != target]
     targeted = rows.where(is_finite(y)).withColumn("_target", y)

@@ -60,7 +60,13 @@ class RoutedFolders:
 
     def not_superseded(self, versions: DataFrame) -> DataFrame:
         """The versions that are newer than the one their folders hold."""
-        held = self.held().selectExpr("output_path", "struct(version_at, version_no) AS held")
+        if not storage.exists(self.spark, storage.without_globs(self._ledger_path)):
+            return versions
+        # The ledger grows with every load, so only its entries for these folders are shuffled.
+        paths = versions.select("output_path").distinct()
+        entries = join_lookup(self._ledger(), paths, ["output_path"], "left_semi")
+        newest = F.max(F.struct("version_at", "version_no")).alias("held")
+        held = entries.groupBy("output_path").agg(newest)
         compared = versions.join(held, "output_path", "left")
         return compared.where("held IS NULL OR struct(version_at, version_no) > held").drop("held")
 

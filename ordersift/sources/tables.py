@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from ordersift.functions.values import named
 from ordersift.sources.storage import exists, without_globs
-from ordersift.workspace import bytes_per_core
+from ordersift.workspace import estimated_bytes
 
-_HALF_OF_SMALLEST_SPLIT = 2 * 2**20
+LARGEST_SPREAD_BYTES = 16 * 2**20
+_SPREAD_BYTES_PER_TASK = 2**18
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,11 +80,13 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows from too few splits to keep the cores busy out among them, by a unique key.
+    """Deal a few MB of input, which Spark would leave to a task or two, out among the cores.
 
-    The key defaults to the first column. A larger input is returned as it is, without a shuffle.
+    `by` should be nearly unique and defaults to the first column. An input large enough to have
+    several splits is returned as it is, so this never shuffles more than `LARGEST_SPREAD_BYTES`.
     """
-    if bytes_per_core(rows) >= _HALF_OF_SMALLEST_SPLIT:
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
+    if size > LARGEST_SPREAD_BYTES or n_tasks < 2:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *map(named, by or rows.columns[:1]))
+    return rows.repartition(n_tasks, *map(named, by or rows.columns[:1]))

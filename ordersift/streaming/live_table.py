@@ -15,7 +15,8 @@ from ordersift.workspace import cached
 class LiveTable:
     """One row per `keys`, divided by their hash into shards. Only changed shards are rewritten.
 
-    Choose `n_shards` for the size that the table will reach. It cannot change later.
+    Choose `n_shards` for the size that the table will reach. It cannot change later. A table
+    belongs to one stream and its checkpoint.
     """
 
     path: str

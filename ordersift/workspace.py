@@ -61,10 +61,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def cached_if_small(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Like `cached`, but an input that would flood the executors' disks is read again instead."""
-    return cached(rows) if bytes_per_core(rows) <= CACHED_BYTES_PER_CORE else nullcontext(rows)
+    room = CACHED_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return cached(rows) if estimated_bytes(rows) <= room else nullcontext(rows)
 
 
-def bytes_per_core(rows: DataFrame) -> float:
-    """Each core's share of the rows, by Spark's estimate from the size of their files."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size / rows.sparkSession.sparkContext.defaultParallelism
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which starts from the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -107,7 +107,7 @@ def test_reports_read_only_the_columns_they_need(spark, sample_tables):
 
 
 def test_only_small_inputs_are_dealt_out_or_cached(spark):
-    small, huge = spark.range(10), spark.range(10**13)
+    small, huge = spark.range(10**6), spark.range(10**13)
     assert "Exchange" in plan_of(spread(small)) and "Exchange" not in plan_of(spread(huge))
     with workspace.cached_if_small(small), workspace.cached_if_small(huge):
         assert small.is_cached and not huge.is_cached

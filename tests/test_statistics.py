@@ -151,6 +151,8 @@ def test_points_take_a_target_and_a_choice_of_variables(spark):
     table = frame(spark, rows, "n int, x double, y double, z double")
     assert rows_of(against_target(table, "n", "y", ["x", "y"])) == [(1, "x", 2.0, 3.0)]
     assert against_target(table, "n", "z").count() == 4
+    with pytest.raises(ValueError, match="not numeric columns: name"):
+        against_target(table.withColumn("name", F.lit("7")), "n", "name")
 
 
 def test_a_table_without_suitable_columns_gives_empty_reports(spark):
