@@ -17,6 +17,7 @@ RECORD = rf'(?:\A\uFEFF)?+((?:[^"\r\n]++|{_AT_FIELD_START}"{QUOTED_TEXT}"?|"|\r(
 
 _FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
 _LEFT_OPEN = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_SAFE_RECORD_BYTES = 20_000
 
 
 def records(body: Column) -> Column:
@@ -25,8 +26,16 @@ def records(body: Column) -> Column:
 
 
 def by_position(record: Column, names: Sequence[str]) -> Column:
-    """A struct of the record's values as text, padded or cut to the names. Empty ones are null."""
-    return F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    """A struct with the record's values as text under these names. Empty and lacking ones are null.
+
+    Spark's parser may drop a U+FEFF at the start and fails on tens of thousands of fields. So it is
+    given an empty field first, and of a very long record only the fields that have a name.
+    """
+    led = F.concat(F.lit(","), record)
+    named_part = F.regexp_extract(led, f"(?:{_FIELD_AFTER_COMMA}){{1,{len(names)}}}", 0)
+    text = F.when(F.octet_length(record) < _SAFE_RECORD_BYTES, led).otherwise(named_part)
+    schema = ", ".join(f"{name} string" for name in ["_lead", *names])
+    return F.from_csv(text, schema, {"escape": '"'})
 
 
 def fields(record: Column) -> Column:

@@ -22,8 +22,8 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def name_by_position(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, and the values of the text in `record` as columns of these names."""
-    parsed = csv_text.by_position(F.col("record"), names)
-    return records.withColumn("parsed", parsed).select(*keep, "parsed.*")
+    parsed = records.withColumn("parsed", csv_text.by_position(F.col("record"), names))
+    return parsed.select(*keep, *(f"parsed.{name}" for name in names))
 
 
 def read_bodies(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from ordersift.sources.csv_splits import oversize_limit, read_in_splits
 from ordersift.sources.storage import arrow_location
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Spark's parser fails the job on a record with more fields, and sets this much aside for each file.
+MOST_FIELDS = 250_000
 
 # Spark would guess the line ending from a file's first line and then run the others together.
 # Instead LF ends every record, and the CR before it is taken off afterwards. An empty CRLF line
@@ -58,7 +60,8 @@ def read_by_position(
     at no cost.
     """
     schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(**DIALECT, recursiveFileLookup=True)
+    reader = spark.read.schema(schema)
+    reader = reader.options(**DIALECT, maxColumns=MOST_FIELDS, recursiveFileLookup=True)
     if multi_line:
         reader = reader.options(multiLine=True, **_EITHER_LINE_END)
     values = {name: _without_final_cr(name) if multi_line else F.col(name) for name in names}
@@ -94,6 +97,8 @@ def with_header_width(files: DataFrame) -> DataFrame:
     """
     schema = StructType([*files.schema, StructField("head", StringType())])
     width = F.size(csv_text.header_fields(F.col("head")))
+    # Spark has sized the tasks for reading the files whole.
+    files = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     return files.mapInArrow(_with_heads, schema).withColumn("header_width", width).drop("head")
 
 

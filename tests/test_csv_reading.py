@@ -56,6 +56,14 @@ def test_files_whole_or_in_splits_that_cut_through_values(spark, set_conf, tmp_p
     assert records.select("file_uri", "record_id").distinct().count() == len(EXPECTED)
 
 
+def test_a_huge_record_is_cut_and_a_later_byte_order_mark_is_kept(spark, tmp_path):
+    body = f'a,b,c\n{BOM}1,2\n3,"4,""",5{",x" * 30_000}\n'
+    folder, bodies = write_files(tmp_path, {"a.csv": body}), frame(spark, [[body]], "body string")
+    files = [read_by_position(spark, folder, NAMES, split_above=size) for size in (None, 0)]
+    for records in [*files, read_bodies(bodies, NAMES, [])]:
+        assert_same_rows(rows_of(records, *NAMES), [(f"{BOM}1", "2", None), ("3", '4,"', "5")])
+
+
 def test_a_value_may_span_many_splits(spark, set_conf, tmp_path):
     set_conf("spark.sql.files.maxPartitionBytes", 64)
     expected = [("1", "looks,like,records\n" * 30, "x" * 300), ("2", None, "end")]
