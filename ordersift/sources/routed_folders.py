@@ -27,7 +27,9 @@ from ordersift.sources import storage
 from ordersift.sources.tables import constant_table, read_or_empty
 from ordersift.workspace import checkpointed
 
+# The records in one part of a large source. A task holds a part in memory while it writes it.
 SMALLEST_PART, LARGEST_PART = 20_000, 500_000
+# For guessing a CSV file's records from its size.
 BYTES_PER_RECORD = 200
 
 _LEDGER_SCHEMA = "output_path string, version_at bigint, version_no bigint, source string"
@@ -138,12 +140,13 @@ class RoutedFolders:
     def _divide_work(self, versions: DataFrame) -> tuple[float, int]:
         """The records per part and the number of tasks, such that each core gets a few of them.
 
-        Left to itself, Spark would size the tasks by their bytes. Small parts cost by their number.
+        Spark would size the tasks by their bytes, and so leave thousands of tiny files to one task.
         """
         n_records = versions.agg(F.sum("n_records")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
         part_size = min(max(n_records / (4 * cores), SMALLEST_PART), self.largest_part)
-        return part_size, max(cores, math.ceil(n_records / part_size))
+        n_waves = max(math.ceil(n_records / part_size / cores), 1)
+        return part_size, n_waves * cores
 
     def _ledger(self) -> DataFrame:
         return read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA)
