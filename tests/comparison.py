@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows that DuckDB gives for the same tables."""
+"""Comparing results with expected rows and with DuckDB, and looking at plans and folders."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -71,6 +71,12 @@ def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[di
         pool.shutdown(cancel_futures=True)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def snapshot(folder: Path) -> dict[Path, tuple[int, bytes]]:
     """The time and content of every file below a folder, to show that none was touched."""
     files = [path for path in folder.rglob("*") if path.is_file()]

@@ -1,7 +1,5 @@
 """What keeps the jobs sound on a large cluster: hot keys, plan shapes and shared storage."""
 
-import contextlib
-import io
 import random
 import re
 from types import SimpleNamespace
@@ -21,13 +19,7 @@ from ordersift.queries.profiles_sql import PROFILE_PER_CUSTOMER
 from ordersift.sources.storage import qualified
 from ordersift.sources.tables import read_table, spread
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, rows_of
-
-
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 
 @pytest.fixture
