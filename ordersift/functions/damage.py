@@ -1,7 +1,5 @@
 """Find and mend what goes wrong with hand-made CSV files: encodings, quotes and cut-off ends."""
 
-import codecs
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ _UTF8_SEQUENCES = (
     r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
 )
 _UTF8_PREFIX = rf"\A(?:{'|'.join(_UTF8_SEQUENCES)})*+"
+_UTF8_CUT_OFF = r"(?:[\xC2-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF4][\x80-\xBF]{0,2})\z"
+# The bytes at which Windows-1252 differs from ISO-8859-1.
+_WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 _SOUND_BYTES_FIELD = rf'(?:"{QUOTED_TEXT}"(?![^,\r\n])|(?!"))[^,\n]*+'
 _FIRST_FAULT = rf'\A(?:\xEF\xBB\xBF)?+(?:{_SOUND_BYTES_FIELD}[,\n])*+"{QUOTED_TEXT}'
@@ -43,8 +44,29 @@ def quote_fault(raw: Column) -> Column:
 
 
 def decode_leniently(raw: Column) -> Column:
-    """A struct of the likeliest `encoding` of the bytes and their `text` in it."""
-    return F.udf(_decode, "encoding string, text string", useArrow=True)(raw)
+    """A struct of the likeliest `encoding` of the bytes and their `text` in it.
+
+    A character that the end of the file cuts in two is dropped, and other faults become U+FFFD.
+    """
+    chars = _byte_per_char(raw)
+    is_marked = chars.rlike(r"\A(?:\xFF\xFE|\xFE\xFF)")
+    is_utf16 = is_marked | (4 * F.regexp_count(chars, F.lit(r"\x00")) > F.length(raw))
+    is_big_endian = chars.rlike(r"\A(?:\xFE\xFF|\x00)")
+    utf16 = F.when(is_big_endian, _utf16(raw, "BE")).otherwise(_utf16(raw, "LE"))
+
+    utf8 = F.encode(F.regexp_replace(chars, _UTF8_CUT_OFF, ""), "ISO-8859-1").cast("string")
+    is_utf8 = F.is_valid_utf8(utf8) | chars.rlike("|".join(_UTF8_SEQUENCES[1:]))
+    controls, signs = _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")
+
+    def decoded(encoding: str, text: Column) -> Column:
+        unmarked = F.regexp_replace(text, r"\A\uFEFF", "")
+        return F.struct(F.lit(encoding).alias("encoding"), unmarked.alias("text"))
+
+    return (
+        F.when(is_utf16, decoded("utf-16", utf16))
+        .when(is_utf8, decoded("utf-8", F.make_valid_utf8(utf8)))
+        .otherwise(decoded("windows-1252", F.translate(chars, controls, signs)))
+    )
 
 
 class LenientRecords:
@@ -84,18 +106,15 @@ def _byte_per_char(raw: Column) -> Column:
     return F.decode(raw, "ISO-8859-1")
 
 
-def _decode(raw: bytes) -> tuple[str, str]:
-    """A character that the end of the file cuts in two is dropped."""
+def _utf16(raw: Column, byte_order: str) -> Column:
+    """Spark's decoder fails on half a unit or half a surrogate pair, so those are mended first."""
 
-    def read(encoding: str, errors: str = "replace") -> str:
-        return codecs.getincrementaldecoder(encoding)(errors).decode(raw)
+    def unit(high_byte: str, low_byte: str = ".") -> str:
+        return high_byte + low_byte if byte_order == "BE" else low_byte + high_byte
 
-    if raw.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-        return "utf-16", read("utf-16")
-    if 4 * raw.count(0) > len(raw):
-        return "utf-16", read("utf-16-be" if raw[0] == 0 else "utf-16-le")
-    try:
-        return "utf-8", read("utf-8-sig", "strict")
-    except UnicodeDecodeError:
-        has_utf8_letters = not read("utf-8", "ignore").isascii()
-    return ("utf-8", read("utf-8-sig")) if has_utf8_letters else ("windows-1252", read("cp1252"))
+    leading, trailing = unit(r"[\xD8-\xDB]"), unit(r"[\xDC-\xDF]")
+    sound = unit(r"[^\xD8-\xDF]") + f"|{leading}{trailing}"
+    units = F.left(_byte_per_char(raw), F.length(raw) - F.length(raw) % 2)
+    uncut = F.regexp_replace(units, rf"(?s){leading}\z", "")
+    mended = F.regexp_replace(uncut, rf"(?s)\G((?:{sound})*+)..", "$1" + unit("\xff", "\xfd"))
+    return F.decode(F.encode(mended, "ISO-8859-1"), f"UTF-16{byte_order}")

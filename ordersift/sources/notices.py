@@ -5,29 +5,37 @@ from pyspark.sql import functions as F
 
 NOTICE_SCHEMA = "notice_id bigint, sent_at timestamp_ntz, payload string"
 
-_ENTRY_PATHS = {
-    "event_name": "$.eventName",
-    "event_time": "$.eventTime",
-    "bucket": "$.s3.bucket.name",
-    "object_key": "$.s3.object.key",
-}
+_ENTRY_SCHEMA = (
+    "eventName string, eventTime string,"
+    " s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
+)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def entries(payload: Column) -> Column:
-    """The list `Records` as an array of variants. Null unless the whole payload is valid JSON.
+    """The JSON text of each entry of `Records`. Null unless the whole payload is valid JSON.
 
-    Variants keep one malformed entry from spoiling its neighbours, and unlike `from_json` they
-    give nothing for a payload that is cut off.
+    As text, one malformed entry cannot spoil its neighbours. Of repeated keys the last counts.
     """
-    # The parser stops after the first value. The mark behind it shows that nothing else follows.
-    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
-    return F.when(is_whole, F.try_variant_get(parsed, "$[0].Records", "array<variant>"))
+    # The parser stops after the first value. A mark that no payload can hold shows where that is.
+    mark = F.sha2(payload, 256)
+    marked = F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]'))
+    is_whole = F.get(F.from_json(marked, "array<string>", _STRICT_JSON), 1) == mark
+    # Variants tell an entry from a string that holds one, but do not take repeated keys.
+    listed = F.try_variant_get(F.try_parse_json(payload), "$.Records", "array<variant>")
+    with_repeats = F.from_json(payload, "Records array<string>", _STRICT_JSON)["Records"]
+    return F.when(is_whole, F.coalesce(F.transform(listed, lambda e: F.to_json(e)), with_repeats))
 
 
 def entry_columns(entry: Column) -> dict[str, Column]:
     """An entry's `event_name`, `event_time`, `bucket` and still encoded `object_key`, or nulls."""
-    return {name: F.try_variant_get(entry, path, "string") for name, path in _ENTRY_PATHS.items()}
+    parsed = F.from_json(entry, _ENTRY_SCHEMA, _STRICT_JSON)
+    return {
+        "event_name": parsed["eventName"],
+        "event_time": parsed["eventTime"],
+        "bucket": parsed["s3"]["bucket"]["name"],
+        "object_key": parsed["s3"]["object"]["key"],
+    }
 
 
 def is_creation(event_name: Column) -> Column:

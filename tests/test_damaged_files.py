@@ -8,7 +8,7 @@ from ordersift.plans.file_audits import check_damage, salvage_orders
 from ordersift.queries import files
 from ordersift.queries.inputs import suspect_files
 from tests.builders import csv_body, frame, order
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 
 def first_bad_byte(raw: bytes) -> int | None:
@@ -96,6 +96,14 @@ def test_a_cut_off_file_keeps_its_whole_records(spark):
     ]
 
 
+@pytest.mark.parametrize("codec", ["utf-16-le", "utf-16-be"])
+def test_halves_of_utf16_characters_do_not_stop_the_load(spark, codec):
+    body = csv_body(order(city="a\udc00b😀\ud83dc")) + "😀"
+    saved = salvage_orders(suspects(spark, body.encode(codec, "surrogatepass")[:-1]))
+    assert rows_of(saved, "city") == [("a\ufffdb😀\ufffdc",)]
+    assert "Python" not in plan_of(saved)
+
+
 def test_no_damage_in_the_tables_stops_the_load(spark, tables):
     saved = rows_of(files.csv_damaged_load(spark, tables), "suspect_id", "record_no", "verdict")
     assert len({record[:2] for record in saved}) == len(saved)
