@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.operators.columns import melt_finite, numeric_columns
+from ordersift.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def histograms(rows: DataFrame, columns: Sequence[str] | None = None, bins: int
     """
     values = melt_finite(rows, numeric_columns(rows) if columns is None else columns)
     axis = Axis("value", bins)
-    axes = values.groupBy("column_name").agg(*axis.around_values())
+    axes = checkpointed(values.groupBy("column_name").agg(*axis.around_values()))
     # There is one axis per column, however many rows there are.
     placed = axis.with_bin(values.join(F.broadcast(axes), "column_name"), "bin_no")
     counts = placed.groupBy("column_name", "bin_no").count()

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordersift.functions.values import named
 from ordersift.operators.columns import for_every_column, melt, melt_finite, melt_text
 
-MOST_SUMMARIES = 10_000
+MERGE_GROUPS = 1000
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str], lg_entries: int = 14) -> DataFrame:
@@ -19,9 +19,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], lg_entries: int =
     """
     # Hashing first lets the sketch take any type, and the empty string, which it would pass over.
     hashes = {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in columns}
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_entries))
-    estimates = _per_column(melt(rows, hashes, "bigint")).agg(
-        F.count("value").alias("n_present"), estimate.alias("approx_distinct")
+    sketch = F.theta_sketch_agg("value", lg_entries).alias("sketch")
+    summaries = _per_merge_group(melt(rows, hashes, "bigint")).agg(_n_values(), sketch)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_entries))
+    estimates = summaries.groupBy("column_name").agg(
+        F.sum("n_values").alias("n_present"), estimate.alias("approx_distinct")
     )
     return for_every_column(estimates, columns)
 
@@ -32,7 +34,9 @@ def estimate_quantiles(
     """For each column and `per_mille`, a value whose rank is off by at most n_values / accuracy."""
     levels = sorted(per_mille)
     found = F.percentile_approx("value", [level / 1000 for level in levels], accuracy)
-    summary = _per_column(melt_finite(rows, columns)).agg(
+    # Spark does not hand this sketch out, so one task merges a column's, a few at a time.
+    values = melt_finite(rows, columns)
+    summary = values.groupBy("column_name").agg(
         F.map_from_arrays(F.lit(levels), found).alias("found"), F.count("*").alias("n_values")
     )
     by_level = F.explode("found").alias("per_mille", "approx_quantile")
@@ -45,16 +49,25 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100)
     A frequent-items sketch gives `approx_rows` to within a tenth of that share. Values are
     reported from three quarters of the share on, so none is missed and none far below gets in.
     """
-    leaders = F.expr(f"approx_top_k(value, {2 * one_in}, {40 * one_in}) AS leaders")
+    tracked = 40 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})"
     present = melt_text(rows, columns).where("value IS NOT NULL")
     return (
-        _per_column(present)
-        .agg(leaders, F.count("*").alias("n_present"))
+        _per_merge_group(present)
+        .agg(sketch, _n_values())
+        .groupBy("column_name")
+        .agg(F.expr(leaders).alias("leaders"), F.sum("n_values").alias("n_present"))
         .select("column_name", F.inline("leaders").alias("field_value", "approx_rows"), "n_present")
         .where(F.col("approx_rows") * one_in >= 0.75 * F.col("n_present"))
     )
 
 
-def _per_column(values: DataFrame) -> GroupedData:
-    """One task merges a column's summaries, so beyond `MOST_SUMMARIES` several splits share one."""
-    return values.coalesce(MOST_SUMMARIES).groupBy("column_name")
+def _per_merge_group(values: DataFrame) -> GroupedData:
+    """The tasks' summaries are merged in two levels, so that no task gets all of a column's."""
+    group = F.spark_partition_id() % MERGE_GROUPS
+    return values.withColumn("merge_group", group).groupBy("column_name", "merge_group")
+
+
+def _n_values() -> Column:
+    return F.count("value").alias("n_values")

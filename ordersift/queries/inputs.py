@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.orders import TEXT_SCHEMA
 from ordersift.sources.notices import NOTICE_SCHEMA
-from ordersift.sources.tables import read_table, spread, stream_table
+from ordersift.sources.tables import read_table, stream_table
 
 SHEET_INDEX = "row_no"
 
 
 def raw_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order records as text: `line_id`, `upload_id` and the 21 fields, untyped and unchecked."""
-    return spread(read_table(spark, sf_dir, "raw_orders"))
+    return read_table(spark, sf_dir, "raw_orders")
 
 
 def raw_order_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ from ordersift.operators.rules import Membership, NotNull, Pattern, Range, Rule,
 
 log = logging.getLogger(__name__)
 
-MOST_RULES = 10_000
-
 _NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 
@@ -30,15 +28,18 @@ class RuleBook:
     skipped: dict[int, str]
 
 
-def load_rule_sets(table: DataFrame, column_types: Mapping[str, str]) -> RuleBook:
+def load_rule_sets(
+    table: DataFrame, column_types: Mapping[str, str], most_rules: int = 10_000
+) -> RuleBook:
     """Compile a rule table for data with these columns. Unusable rules are skipped and logged.
 
     The table has `rule_id`, `rule_set`, `column_name`, `kind`, and the arguments `regex`,
     `allowed`, `low` and `high`. Rules become expressions, so the data is never joined with them.
+    They are gathered in one place for that, so a table of more than `most_rules` is an error.
     """
-    rows = table.take(MOST_RULES + 1)
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"A rule table may hold at most {MOST_RULES} rules")
+    rows = table.take(most_rules + 1)
+    if len(rows) > most_rules:
+        raise ValueError(f"A rule table may hold at most {most_rules} rules")
     rules, skipped = defaultdict(list), {}
     for row in sorted(rows, key=lambda row: row.rule_id):
         try:

@@ -81,11 +81,10 @@ def test_unusable_rules_are_skipped_and_reported(spark, caplog):
     assert "there is no column 'City'" in caplog.text
 
 
-def test_a_rule_table_that_is_too_large_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rule_table, "MOST_RULES", 2)
+def test_a_rule_table_that_is_too_large_is_refused(spark):
     table = frame(spark, [(number, *rule) for number, rule in enumerate(RULES)], "rule_sets")
     with pytest.raises(ValueError, match="at most 2"):
-        rule_table.load_rule_sets(table, FIELD_TYPES)
+        rule_table.load_rule_sets(table, FIELD_TYPES, most_rules=2)
 
 
 def test_the_stored_current_set_judges_like_the_order_rules(spark, sample_tables):
