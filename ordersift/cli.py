@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,7 @@ from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
 from ordersift.plans.exploration import explore_csv, load_csv
 from ordersift.plans.gold import build_gold
-from ordersift.plans.landed_files import sync_landing
-from ordersift.plans.retries import RetryPolicy
+from ordersift.plans.landed_files import sync_landing, work_off_queue
 from ordersift.plans.validation import PREVIEW_ROWS, validate_files
 from ordersift.queries import (
     exploration,
@@ -31,8 +31,10 @@ from ordersift.queries import (
     streams,
     validation,
 )
+from ordersift.retries import RetryPolicy
 from ordersift.session import build_session
 from ordersift.sources.layers import Layers
+from ordersift.sources.order_files import FAILED
 from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.sources.tables import read_dataset
 from ordersift.streaming import monitors
@@ -57,6 +59,11 @@ _STREAM = {
     "checkpoint": {"required": True, "help": "where progress is kept between runs"},
     "every": {"help": "such as '1 minute'; without it, catch up and stop"},
 }
+_RETRY = {
+    "retries": {"type": int, "default": RetryPolicy.retries},
+    "retry_wait": {"type": float, "default": RetryPolicy.first_wait_seconds},
+}
+_PER_FILE = {"root": _ROOT, "prefix": _PREFIX, **_RETRY}
 _ANY_CSV = {
     "input_path": _PATH,
     "index": {"help": "a column that numbers the rows"},
@@ -90,15 +97,13 @@ def command(**options: dict) -> Callable[[Command], Command]:
     reject_path=_PATH,
     keep_unclassified={"action": "store_true", "help": "store them as rejects"},
     single_line=_SINGLE_LINE,
-    retries={"type": int, "default": RetryPolicy.retries},
-    retry_wait={"type": float, "default": RetryPolicy.first_wait_seconds},
+    **_RETRY,
 )
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate order CSV files into a silver and a reject dataset."""
     paths = args.input_path, args.output_path, args.reject_path
     options = {"keep_unclassified": args.keep_unclassified, "multi_line": not args.single_line}
-    retry = RetryPolicy(args.retries, args.retry_wait)
-    retry.run(lambda: validate_files(spark, args.job_name, *paths, **options))
+    _retry(args).run(lambda: validate_files(spark, args.job_name, *paths, **options))
 
 
 @command(
@@ -114,42 +119,60 @@ def trial_run(spark: SparkSession, args: argparse.Namespace) -> None:
         layers.read_layer(spark, layer, TYPED_SCHEMA).show(n_rows)
 
 
-@command(landing=_PATH, root=_ROOT, prefix=_PREFIX, **_STREAM)
+@command(landing=_PATH, **_PER_FILE, **_STREAM)
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate each file that lands as <bucket>/<key> into its own silver and reject folders."""
     paths = args.landing, args.root, args.checkpoint
-    validate_arriving_files(spark, *paths, args.prefix, every=args.every).awaitTermination()
+    options = {"every": args.every, "retry": _retry(args)}
+    validate_arriving_files(spark, *paths, args.prefix, **options).awaitTermination()
 
 
-@command(landing=_PATH, root=_ROOT, prefix=_PREFIX)
+@command(landing=_PATH, **_PER_FILE)
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Like watch, but as one batch that also takes files that were overwritten in place."""
-    n_files = sync_landing(args.landing, RoutedFolders(spark, args.root), args.prefix)
-    print(f"Loaded {n_files} files")
+    """Like watch, but as one batch."""
+    _load_per_file(spark, args, lambda folders: sync_landing(args.landing, folders, args.prefix))
+
+
+@command(
+    queue={"required": True, "help": "the output of queue-requests"},
+    landing=_PATH,
+    root=_ROOT,
+    since={"default": "", "help": "the first event day to look at, such as 2024-01-31"},
+    **_RETRY,
+)
+def load_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate the landed files that the open requests of a queue name."""
+    _load_per_file(spark, args, partial(work_off_queue, args.queue, args.landing, since=args.since))
 
 
-@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
+@command(tables=_TABLES, **_PER_FILE)
 def load_notices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the archived files that storage notices announce."""
-    notices = inputs.arrival_notices(spark, args.tables)
-    archive, folders = inputs.order_files(spark, args.tables), RoutedFolders(spark, args.root)
-    runs = file_loads.load_announced_files(notices, archive, folders, args.prefix)
-    runs.groupBy("status").count().show()
+    tables = inputs.arrival_notices(spark, args.tables), inputs.order_files(spark, args.tables)
+    job = partial(file_loads.load_announced_files, *tables, prefix=args.prefix)
+    _load_per_file(spark, args, job)
 
 
-@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
+@command(tables=_TABLES, **_PER_FILE)
 def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store each upload that is newer than what its silver and reject folders hold."""
     versions = file_loads.upload_versions(inputs.uploads(spark, args.tables), args.prefix)
-    records, folders = inputs.raw_orders(spark, args.tables), RoutedFolders(spark, args.root)
-    print(f"Loaded {file_loads.load_uploads(versions, records, folders).count()} uploads")
+    records = inputs.raw_orders(spark, args.tables)
+    _load_per_file(spark, args, partial(file_loads.load_uploads, versions, records))
 
 
-@command(tables=_TABLES, root=_ROOT, prefix=_PREFIX)
+@command(tables=_TABLES, **_PER_FILE)
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archived files that their folders should hold but do not."""
-    archive, folders = inputs.order_files(spark, args.tables), RoutedFolders(spark, args.root)
-    print(f"Loaded {file_loads.backfill(archive, folders, prefix=args.prefix).count()} files")
+    archive = inputs.order_files(spark, args.tables)
+    _load_per_file(spark, args, partial(file_loads.backfill, archive, prefix=args.prefix))
+
+
+@command(root=_ROOT, output_path=_RESULT)
+def problems(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files that per-file loads have refused or failed on, and why."""
+    found = RoutedFolders(spark, args.root).problems().select("source", "status", "reason")
+    _deliver(found, args, "source", width=0)
 
 
 @command(root=_ROOT, output_path=_PATH)
@@ -268,12 +291,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(args.job_name), args)
 
 
+def _retry(args: argparse.Namespace) -> RetryPolicy:
+    return RetryPolicy(args.retries, args.retry_wait)
+
+
+def _load_per_file(
+    spark: SparkSession, args: argparse.Namespace, job: Callable[[RoutedFolders], DataFrame]
+) -> None:
+    """Run a job with retries, print how its files ended, and fail at the end if one of them did."""
+    folders = RoutedFolders(spark, args.root, _retry(args))
+    counts = dict(folders.retry.run(lambda: job(folders)).groupBy("status").count().collect())
+    print(", ".join(f"{n} {status}" for status, n in sorted(counts.items())) or "Nothing to load")
+    if FAILED in counts:
+        raise SystemExit(f"{counts[FAILED]} failed; the command `problems` lists the reasons")
+
+
 def _load_any_csv(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, str]:
     return load_csv(spark, args.input_path, args.index, MISSING_WORDS, not args.single_line)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace, *shown_order: str) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, *order: str, width: int = 40) -> None:
     if args.output_path:
         result.write.parquet(args.output_path)
     else:
-        (result.orderBy(*shown_order) if shown_order else result).show(SHOWN_ROWS, truncate=40)
+        (result.orderBy(*order) if order else result).show(SHOWN_ROWS, truncate=width)

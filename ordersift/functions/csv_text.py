@@ -15,8 +15,7 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _AT_FIELD_START = r"(?:(?<![^,\n])|(?<=\A\uFEFF))"
 RECORD = rf'(?:\A\uFEFF)?+((?:[^"\r\n]++|{_AT_FIELD_START}"{QUOTED_TEXT}"?|"|\r(?!\n))++)'
 
-_FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
-_LEFT_OPEN = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
 _SAFE_RECORD_BYTES = 20_000
 
 
@@ -32,7 +31,7 @@ def by_position(record: Column, names: Sequence[str]) -> Column:
     given an empty field first, and of a very long record only the fields that have a name.
     """
     led = F.concat(F.lit(","), record)
-    named_part = F.regexp_extract(led, f"(?:{_FIELD_AFTER_COMMA}){{1,{len(names)}}}", 0)
+    named_part = F.regexp_extract(led, f"(?:{FIELD_AFTER_COMMA}){{1,{len(names)}}}", 0)
     text = F.when(F.octet_length(record) < _SAFE_RECORD_BYTES, led).otherwise(named_part)
     schema = ", ".join(f"{name} string" for name in ["_lead", *names])
     return F.from_csv(text, schema, {"escape": '"'})
@@ -40,7 +39,7 @@ def by_position(record: Column, names: Sequence[str]) -> Column:
 
 def fields(record: Column) -> Column:
     """All values of a record, for when their number matters. Empty ones are empty text."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA), 1)
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(
         F.split(record, ",")
     )
@@ -52,11 +51,6 @@ def header_fields(body: Column) -> Column:
     return F.coalesce(F.transform(F.array(header), fields)[0], F.array())
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field, so the record goes on."""
-    return line.contains('"') & line.rlike(_LEFT_OPEN)
-
-
 def unquote(field: Column) -> Column:
     """A field's value: without the quotes around it, and with each doubled quote as one."""
     inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))

@@ -13,6 +13,7 @@ from ordersift.operators.inference import with_inferred_types
 from ordersift.operators.points import against_index
 from ordersift.operators.profile import ROUNDED_FIGURES, profile_columns
 from ordersift.sources.csv_files import read_text_table
+from ordersift.sources.csv_intake import headers_first
 from ordersift.sources.layers import require_apart
 from ordersift.sources.tables import store_all
 from ordersift.workspace import materialized
@@ -64,10 +65,14 @@ def load_csv(
     """CSV files as a table with inferred types, and the name of its index.
 
     `index` names a column that numbers the rows. Without one, a number that rises in file order is
-    added. The table is stored by column, so that each report reads only what it needs.
+    added. The files are parsed once and stored by column, so each report reads only what it needs.
     """
-    texts = read_text_table(spark, path, multi_line, position=None if index else POSITION)
-    return materialized(with_inferred_types(texts, missing_words)), index or POSITION
+
+    def parse(whole: bool) -> DataFrame:
+        position = None if index else POSITION
+        return materialized(read_text_table(spark, path, multi_line, position, whole))
+
+    return with_inferred_types(headers_first(parse), missing_words), index or POSITION
 
 
 def explore_csv(

@@ -5,8 +5,6 @@ They work from two kinds of archive. `files` has a row per stored version with `
 text; its records lie in a table of their own, already split into fields.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,13 @@ from ordersift.orders import FIELDS, judge_orders
 from ordersift.sources import notices as notice_format
 from ordersift.sources.csv_bodies import header_width, read_bodies
 from ordersift.sources.layers import require_apart
-from ordersift.sources.routed_folders import BYTES_PER_RECORD, RoutedFolders, newest_versions
+from ordersift.sources.order_files import BAD_HEADER, FAILED, LOADED, MISSING
+from ordersift.sources.routed_folders import RoutedFolders, newest_versions
 from ordersift.sources.tables import read_dataset
 from ordersift.workspace import checkpointed
 
-log = logging.getLogger(__name__)
+MOST_IDS_IN_FILTER = 1000
 
-LOADED, MISSING, BAD_HEADER = "loaded", "missing", "bad_header"
 _COUNTS = ["n_accepted", "n_rejected"]
 
 
@@ -56,12 +54,11 @@ def upload_versions(uploads: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFra
 def load_uploads(versions: DataFrame, records: DataFrame, folders: RoutedFolders) -> DataFrame:
     """Upsert by file: each of the `upload_versions` that is newer than its folders replaces them.
 
-    A repeated or late older upload changes nothing. Returns the uploads that were loaded.
+    A repeated or late older upload changes nothing. Returns the outcome of the others.
     """
-    sizes = records.groupBy("upload_id").agg(F.count("*").alias("n_records"))
-    due = folders.due(versions).join(sizes, "upload_id", "left")
+    due = checkpointed(folders.due(versions))
     stored = ["line_id", "upload_id", *FIELDS]
-    return folders.load(due, records, "upload_id", "line_id", stored)
+    return folders.load(due, _narrowed(records, due, "upload_id"), "upload_id", stored)
 
 
 def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
@@ -74,7 +71,7 @@ def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PR
     object_key = ["bucket", "object_key"]
     sent = epoch_micros(F.col("sent_at")).alias("version_at")
     asked = triggered_runs(notices, prefix).select(*object_key, sent, "notice_id").distinct()
-    file = F.struct("file_id", "is_loadable", "n_records").alias("file")
+    file = F.struct("file_id", "is_loadable").alias("file")
     stored = catalogue.select(*object_key, "version_at", "version_no", file)
 
     # At the same instant a version, which has no notice_id, sorts before a notice.
@@ -86,19 +83,15 @@ def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PR
     return checkpointed(
         matched.where("notice_id IS NOT NULL")
         .withColumn("status", status)
-        .select("notice_id", *object_key, "version_at", "read.file_id", "read.n_records", "status")
+        .select("notice_id", *object_key, "version_at", "read.file_id", "status")
         .withColumns({"version_no": F.col("notice_id"), **routes(*map(F.col, object_key))})
     )
 
 
 def file_catalogue(files: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """The watched files as versions, with `is_loadable` and a rough `n_records` but no text."""
-    described = watched_objects(files, prefix).withColumns(
-        {
-            "is_loadable": header_width() == len(FIELDS),
-            "n_records": F.octet_length("body") / BYTES_PER_RECORD,
-        }
-    )
+    """The watched files as versions, with `is_loadable` but no text."""
+    is_loadable = header_width() == len(FIELDS)
+    described = watched_objects(files, prefix).withColumn("is_loadable", is_loadable)
     return checkpointed(_as_versions(described.drop("body"), "uploaded_at", "file_id"))
 
 
@@ -108,23 +101,28 @@ def load_announced_files(
     """Carry out the runs that the notices trigger, and return each run's outcome.
 
     All runs are done as one job. A run whose folders a later one replaces is counted but not
-    written, and a run that fails leaves its folders as they were.
+    written. If folders cannot be replaced they stay as they were, and their runs have 'failed'.
     """
     runs = plan_runs(notices, file_catalogue(files, prefix), prefix)
     loaded = runs.where(F.col("status") == LOADED)
     written = _load_files(folders.due(loaded), files, folders)
 
+    failed = written.where(F.col("status") == FAILED).select("output_path", "reason")
+    is_failed = (F.col("status") == LOADED) & F.isnotnull("reason")
+    ended = runs.join(failed, "output_path", "left")
+    ended = ended.withColumn("status", F.when(is_failed, FAILED).otherwise(F.col("status")))
+
     only_counted = checkpointed(loaded.select("file_id").subtract(written.select("file_id")))
     judged = judge_orders(_records_of(only_counted, files))
     counted = judged.groupBy("file_id").agg(*verdict_counts([ACCEPTED, REJECTED]))
     counts = checkpointed(written.select("file_id", *_COUNTS).union(counted))
 
     if_loaded = [F.when(F.col("status") == LOADED, F.zeroifnull(n)).alias(n) for n in _COUNTS]
-    current = newest_versions(loaded).select("notice_id", F.lit(True).alias("is_current"))
+    current = newest_versions(ended.where(F.col("status") == LOADED))
     return (
-        join_lookup(runs, counts, ["file_id"], "left")
+        join_lookup(ended, counts, ["file_id"], "left")
         .select("notice_id", "file_id", "status", *if_loaded)
-        .join(current, "notice_id", "left")
+        .join(current.select("notice_id", F.lit(True).alias("is_current")), "notice_id", "left")
         .fillna(False, "is_current")
     )
 
@@ -152,7 +150,7 @@ def backfill(
     # Dated after what it replaces, a backfill is not undone when an old notice is replayed.
     missed = missed.withColumn("version_at", F.greatest("version_at", F.col("held_at") + 1))
     loads = _load_files(missed, files, folders)
-    return loads.select("output_path", "file_id", "held_file_id", *_COUNTS)
+    return loads.select("output_path", "file_id", "held_file_id", *_COUNTS, "status", "reason")
 
 
 def folder_conflicts(objects: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
@@ -188,15 +186,27 @@ def consolidate_silver(folders: RoutedFolders, schema: str, path: str) -> DataFr
 
 def _as_versions(objects: DataFrame, moment: str, number: str) -> DataFrame:
     version = {"version_at": epoch_micros(F.col(moment)), "version_no": F.col(number)}
-    return objects.withColumns(version)
+    return objects.withColumns({**version, "source": F.col(number).cast("string")})
+
+
+def _narrowed(archive: DataFrame, chosen: DataFrame, number: str) -> DataFrame:
+    """At least the archive's rows with a chosen `number`, by a filter that reaches the scan.
+
+    Parquet then skips the row groups of other uploads, and a small load costs little.
+    """
+    numbers = [str(row[0]) for row in chosen.select(number).take(MOST_IDS_IN_FILTER + 1)]
+    if len(numbers) > MOST_IDS_IN_FILTER:
+        least, greatest = chosen.agg(F.min(number), F.max(number)).first()
+        return archive.where(F.col(number).between(least, greatest))
+    return archive.where(f"{number} IN ({', '.join(numbers) or 'NULL'})")
 
 
 def _records_of(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    files = _narrowed(files, chosen, "file_id")
     bodies = join_lookup(files, chosen.select("file_id"), ["file_id"], "left_semi")
     return read_bodies(bodies, FIELDS, ["file_id"])
 
 
 def _load_files(versions: DataFrame, files: DataFrame, folders: RoutedFolders) -> DataFrame:
-    versions = checkpointed(versions)
-    records = _records_of(versions, files)
-    return folders.load(versions, records, "file_id", "record_no", FIELDS)
+    versions = checkpointed(versions.withColumn("source", F.col("file_id").cast("string")))
+    return folders.load(versions, _records_of(versions, files), "file_id", FIELDS)

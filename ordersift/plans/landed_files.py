@@ -1,20 +1,39 @@
 """Loading the CSV files of a landing folder, each into its own silver and reject folder."""
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersift.functions.routing import WATCHED_PREFIX
 from ordersift.orders import FIELDS
 from ordersift.plans.file_loads import watched_objects
-from ordersift.sources.csv_files import read_by_position
-from ordersift.sources.csv_splits import oversize_limit
-from ordersift.sources.landing import list_arrivals
-from ordersift.sources.order_files import check_widths
-from ordersift.sources.routed_folders import BYTES_PER_RECORD, RoutedFolders, newest_versions
-from ordersift.sources.storage import without_globs
-from ordersift.workspace import checkpointed
+from ordersift.sources.csv_files import read_by_position, read_paths
+from ordersift.sources.csv_intake import headers_first, inspect_files
+from ordersift.sources.landing import find_objects, list_arrivals
+from ordersift.sources.order_files import (
+    BAD_HEADER,
+    FAILED,
+    MISSING,
+    UNCHANGED,
+    log_refusals,
+    with_refusals,
+)
+from ordersift.sources.request_queue import REQUEST_KEY, request_queue, request_results
+from ordersift.sources.routed_folders import (
+    RoutedFolders,
+    is_newer_than_held,
+    newest_versions,
+    with_held,
+)
+from ordersift.sources.storage import staging_folder
+from ordersift.workspace import checkpointed, shared_folder
+
+FILES_PER_LOAD = 100_000
 
-FILES_PER_LOAD = 10_000
+_OUTCOME_SCHEMA = "path string, status string, reason string, n_accepted bigint, n_rejected bigint"
 
 
 def sync_landing(
@@ -22,29 +41,83 @@ def sync_landing(
     folders: RoutedFolders,
     prefix: str = WATCHED_PREFIX,
     files_per_load: int = FILES_PER_LOAD,
-) -> int:
-    """Load every watched file that is new or was overwritten since. Returns how many there were."""
-    arrivals = watched_objects(list_arrivals(folders.spark, landing), prefix)
-    return load_arrivals(arrivals, folders, files_per_load)
+) -> DataFrame:
+    """Load every watched file that is new or was overwritten. Returns as `load_arrivals` does."""
+    arrivals = watched_objects(list_arrivals(folders.spark, landing, prefix), prefix)
+    return load_arrivals(checkpointed(arrivals), folders, files_per_load)
+
+
+def work_off_queue(
+    queue_path: str, landing: str, folders: RoutedFolders, since: str = ""
+) -> DataFrame:
+    """Load the files that open requests name, and store and return each request's outcome.
+
+    A request is open until it has ended in any status but 'failed'. It stands for the file that its
+    key has now. Nothing is listed, and with `since` only event days from that one on are read. No
+    file that is missing, refused or failing stops the others.
+    """
+    queue, results = request_queue(folders.spark, queue_path), request_results(folders)
+    days = [day for day in queue.partitions() if day >= since]
+    settled = results.read(days).where(F.col("status") != FAILED)
+    requests = checkpointed(queue.read(days).join(settled, REQUEST_KEY, "left_anti"))
+
+    objects = requests.drop("event_time").distinct()
+    found = folders.retry.run_rows(partial(find_objects, landing=landing), objects)
+    outcomes = load_arrivals(found.where("length IS NOT NULL").drop("error"), folders)
+    untried = F.when(F.isnotnull("error"), FAILED).when(F.isnull("length"), MISSING)
+    per_object = found.join(outcomes, "path", "left").select(
+        "input_path",
+        F.coalesce("status", untried, F.lit(UNCHANGED)).alias("status"),
+        F.coalesce("reason", "error").alias("reason"),
+        "n_accepted",
+        "n_rejected",
+    )
+    ended = checkpointed(requests.select(REQUEST_KEY).join(per_object, "input_path"))
+    results.append(ended)
+    return ended
 
 
-def load_arrivals(arrivals: DataFrame, folders: RoutedFolders, files_per_load: int) -> int:
-    """Load the routed files that are newer than their folders. Returns how many there were.
+def load_arrivals(
+    arrivals: DataFrame, folders: RoutedFolders, files_per_load: int = FILES_PER_LOAD
+) -> DataFrame:
+    """Load the routed files that are newer than their folders, or that replace the file they hold.
 
-    A file of the wrong width is logged and changes nothing, and no file that is out of date is
-    opened. Spark's reader takes paths as a list, so at most `files_per_load` are loaded at a time.
+    Returns `path`, `status`, `reason`, `n_accepted` and `n_rejected` of each file that was loaded,
+    is refused or has failed; the ledger keeps all three. A file that is out of date or was refused
+    before is not opened. Spark's reader holds a list of its files, so about `files_per_load` are
+    loaded at a time.
     """
-    loadable, _ = check_widths(folders.not_superseded(arrivals))
-    due = checkpointed(newest_versions(loadable))
-    waiting, n_loaded = due, 0
-    while paths := [file.path for file in waiting.orderBy("path").take(files_per_load)]:
-        _load(due.where(F.col("path").between(paths[0], paths[-1])), paths, folders)
-        waiting, n_loaded = due.where(F.col("path") > paths[-1]), n_loaded + len(paths)
-    return n_loaded
-
-
-def _load(files: DataFrame, paths: list[str], folders: RoutedFolders) -> None:
-    patterns = [without_globs(path) for path in paths]
-    records = read_by_position(folders.spark, patterns, FIELDS, split_above=oversize_limit(files))
-    versions = files.withColumn("n_records", F.col("length") / BYTES_PER_RECORD)
-    folders.load(versions, records, "file_uri", "record_id", FIELDS)
+    # A file that was overwritten counts as newer even if it came with an older time.
+    held_source = F.col("held.source")
+    is_same_path = held_source.endswith(F.concat(F.lit(" "), "path"))
+    was_overwritten = is_same_path & (held_source != F.col("source"))
+    version_at = F.greatest("version_at", F.when(was_overwritten, F.col("held.version_at") + 1))
+    history = folders.history_of(arrivals)
+    known = with_held(arrivals, history).withColumn("version_at", version_at)
+    refusals = history.where(F.col("status") == BAD_HEADER).groupBy("source")
+    known = known.join(refusals.agg(F.min("reason").alias("refusal")), "source", "left")
+    fresh = checkpointed(known.where(is_newer_than_held()).drop("held"))
+
+    refused = fresh.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
+    outcomes = [refused.withColumn("status", F.lit(BAD_HEADER))]
+    waiting = fresh.where("refusal IS NULL").drop("refusal")
+    n_loads = math.ceil(waiting.count() / files_per_load)
+    for number in range(n_loads):
+        files = waiting.where(F.pmod(F.xxhash64("output_path"), F.lit(n_loads)) == number)
+        outcomes += headers_first(partial(_load, files, folders))
+    schema = StructType.fromDDL(_OUTCOME_SCHEMA)
+    return reduce(DataFrame.union, (some.to(schema) for some in outcomes))
+
+
+def _load(files: DataFrame, folders: RoutedFolders, whole: bool) -> list[DataFrame]:
+    spark = folders.spark
+    with staging_folder(spark, shared_folder(spark)) as copies:
+        inspect = partial(inspect_files, copies=copies, whole=whole)
+        inspected = with_refusals(folders.retry.run_rows(inspect, files))
+        due = newest_versions(inspected.where("status IS NULL"))
+        records = read_by_position(spark, read_paths(due), FIELDS)
+        loaded = folders.load(due, records, "read_path", FIELDS, scattered=False)
+    refused = inspected.where("status IS NOT NULL")
+    if log_refusals(refused):
+        folders.ledger.append(refused)
+    return [refused, loaded]

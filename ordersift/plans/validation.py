@@ -31,8 +31,9 @@ from ordersift.orders import (
     original,
     type_orders,
 )
-from ordersift.plans.retries import RetryPolicy
+from ordersift.retries import RetryPolicy
 from ordersift.sources.csv_files import write_text_table
+from ordersift.sources.csv_intake import headers_first
 from ordersift.sources.layers import Layers, require_apart
 from ordersift.sources.order_files import read_order_files
 from ordersift.sources.tables import store
@@ -41,6 +42,7 @@ from ordersift.workspace import work_folder
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = {SILVER: 10, REJECT: 50}
+REFUSED_FILES = "_refused/files"
 
 
 class ReconciliationError(RuntimeError):
@@ -49,7 +51,7 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class RunReport:
-    """The records of a run by verdict, and the files that it `refused` for their header's width."""
+    """The records of a run by verdict, and the files that it `refused`, with the reasons."""
 
     n_accepted: int
     n_rejected: int
@@ -69,14 +71,21 @@ def validate_files(
     """Validate the order CSV files at `input_path` into two Parquet datasets of 21 typed fields.
 
     Unclassified records are counted but stored in neither, unless `keep_unclassified` is set.
+    Refused files are listed as JSON in the folder `REFUSED_FILES` of the reject dataset, whose
+    readers pass over it. A run that cannot read its input leaves both datasets as they were.
     """
     log.info("%s: validating %s into %s and %s", job_name, input_path, output_path, reject_path)
     require_apart(spark, input_path, output_path, reject_path)
-    files = read_order_files(spark, input_path, multi_line)
-    judged = judge_orders(files.records.select(*FIELDS))
-    counts = Layers(output_path, reject_path).overwrite(judged, keep_unclassified)
-    log.info("%s: done with %s", job_name, counts)
-    return RunReport(**counts, refused=files.refused)
+
+    def run(whole: bool) -> RunReport:
+        files = read_order_files(spark, input_path, multi_line, whole)
+        judged = judge_orders(files.records.select(*FIELDS))
+        counts = Layers(output_path, reject_path).overwrite(judged, keep_unclassified)
+        files.refused.hint("rebalance").write.json(f"{reject_path}/{REFUSED_FILES}")
+        log.info("%s: done with %s", job_name, counts)
+        return RunReport(**counts, refused=files.refused)
+
+    return headers_first(run)
 
 
 def split_without_loss(records: DataFrame, layers: Layers) -> DataFrame:

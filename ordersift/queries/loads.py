@@ -32,7 +32,7 @@ def notice_triggered_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def missed_files_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the files that lost, bundled or encoded notices kept from their folders."""
     notices, files = arrival_notices(spark, sf_dir), order_files(spark, sf_dir)
-    return file_loads.backfill(files, _new_lake(spark), notices)
+    return file_loads.backfill(files, _new_lake(spark), notices).drop("status", "reason")
 
 
 def reupload_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:

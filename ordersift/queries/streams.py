@@ -6,7 +6,8 @@ from ordersift.operators.columns import numeric_columns
 from ordersift.orders import FIELDS, TYPED_SCHEMA
 from ordersift.queries.inputs import SHEET_INDEX, notice_stream, raw_order_stream
 from ordersift.sources.layers import Layers
-from ordersift.sources.tables import read_or_empty, read_table, stream_table
+from ordersift.sources.request_queue import request_queue
+from ordersift.sources.tables import read_table, stream_table
 from ordersift.streaming import monitors, run_requests
 from ordersift.streaming.validation import validate_records
 from ordersift.workspace import work_folder
@@ -57,7 +58,7 @@ def stream_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = stream_table(spark, sf_dir, "order_sheet", schema)
     columns, path = numeric_columns(rows, exclude=[SHEET_INDEX]), f"{folder}/profile"
     monitors.track_profile(rows, columns, path, f"{folder}/checkpoint").awaitTermination()
-    return read_or_empty(spark, path, monitors.RUNNING_PROFILE_SCHEMA)
+    return monitors.read_profile(spark, path)
 
 
 def stream_notice_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,4 +68,4 @@ def stream_notice_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     queue, unreadable = f"{folder}/queue", f"{folder}/unreadable"
     query = run_requests.queue_run_requests(notices, queue, unreadable, f"{folder}/checkpoint")
     query.awaitTermination()
-    return run_requests.read_queue(spark, queue)
+    return request_queue(spark, queue).read()

@@ -21,8 +21,8 @@ from ordersift.orders import (
 )
 from ordersift.plans import quality, validation
 from ordersift.plans.repairs import recoverable_records
-from ordersift.plans.retries import RetryPolicy
 from ordersift.queries.inputs import raw_orders
+from ordersift.retries import RetryPolicy
 from ordersift.sources.csv_files import read_by_position
 from ordersift.sources.layers import Layers
 from ordersift.sources.rule_table import RuleBook, load_rule_sets
@@ -105,7 +105,7 @@ def reject_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that are not accepted, as read back from the CSV files for their senders."""
     folder = work_folder(spark, "corrections")
     validation.export_for_correction(raw_orders(spark, sf_dir), folder)
-    return read_by_position(spark, folder, FIELDS).select(*FIELDS)
+    return read_by_position(spark, [folder], FIELDS).select(*FIELDS)
 
 
 def rule_set_validation(spark: SparkSession, sf_dir: str) -> DataFrame:

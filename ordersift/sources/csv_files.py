@@ -1,71 +1,80 @@
-"""CSV files on storage, read and written with Spark's own reader and writer."""
+"""CSV files on storage, read and written with Spark's own reader and writer, in one dialect."""
 
-import codecs
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cache
+from collections import Counter
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ordersift.functions import csv_text
-from ordersift.functions.values import named
-from ordersift.sources.csv_splits import oversize_limit, read_in_splits
-from ordersift.sources.storage import arrow_location
+from ordersift.sources import storage
+from ordersift.sources.csv_intake import PARSER_FIELDS, inspect_files
+from ordersift.sources.listing import list_files
+from ordersift.workspace import checkpointed, work_folder
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-# Spark's parser fails the job on a record with more fields, and sets this much aside for each file.
-MOST_FIELDS = 250_000
 
-# Spark would guess the line ending from a file's first line and then run the others together.
-# Instead LF ends every record, and the CR before it is taken off afterwards. An empty CRLF line
-# then consists of a CR, which is skipped as a comment.
-_EITHER_LINE_END = {"lineSep": "\n", "comment": "\r"}
 
-_FIRST_READ_BYTES = 4096
+def inspect_input(spark: SparkSession, path: str, whole: bool) -> DataFrame:
+    """`inspect_files` for a file or everything below a folder. The path is taken literally."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    files = list_files(spark, [storage.qualified(spark, path)])
+    return checkpointed(inspect_files(files, work_folder(spark, "copies"), whole))
+
+
+def read_paths(files: DataFrame) -> list[str]:
+    """The `read_path` of inspected files, as the list that any Spark file scan holds."""
+    return sorted(file.read_path for file in files.select("read_path").collect())
 
 
 def read_text_table(
-    spark: SparkSession, path: str, multi_line: bool = True, position: str | None = None
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    position: str | None = None,
+    whole: bool = True,
 ) -> DataFrame:
     """Files that share a header, with its names as the columns and every value as text.
 
-    `position` names one more column to add, with a number that rises through each file.
+    An empty or repeated name gets its position appended. `position` names one more column to add,
+    with a number that rises through each file. `whole` is as in `inspect_files`.
     """
-    table = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True).csv(path)
-    limit = oversize_limit(list_files(spark, path)) if multi_line else None
+    files = inspect_input(spark, path, whole).where("size(header) > 0 OR error IS NOT NULL")
+    first = files.orderBy(F.isnull("error"), "path").first()
+    if first and first.error:
+        raise OSError(first.error)
+    header = first.header if first else []
+    uses = Counter(name.lower() for name in header)
+    names = [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{number}"
+        for number, name in enumerate(header)
+    ]
     # The header's own names could be any, those of the reader's other columns among them.
-    numbered = [f"c{number}" for number in range(len(table.columns))]
-    values = {name: named(header) for name, header in zip(numbered, table.columns)}
-    records = _with_oversized_files_split(table, values, path, limit)
+    numbered = [f"c{number}" for number in range(len(names))]
+    records = read_by_position(spark, read_paths(files), numbered or ["none"], multi_line)
     if position is None:
-        return records.select(*numbered).toDF(*table.columns)
-    return records.select(*numbered, "record_id").toDF(*table.columns, position)
+        return records.select(*numbered).toDF(*names)
+    return records.select(*numbered, F.monotonically_increasing_id()).toDF(*names, position)
 
 
 def read_by_position(
-    spark: SparkSession,
-    paths: str | list[str],
-    names: Sequence[str],
-    multi_line: bool = True,
-    split_above: int | None = None,
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], multi_line: bool = True
 ) -> DataFrame:
-    """Each record after the header as text named by position, with `file_uri` and `record_id`.
+    """Each record after the header as text named by position, with the file's `read_path`.
 
-    Short records are padded with nulls, long ones are cut, and empty fields are null. A file is
-    streamed, never held whole. With `multi_line`, one task reads it unless it has more than
-    `split_above` bytes. Turn that off for feeds without quoted line breaks, and Spark splits files
-    at no cost.
+    `paths` are those that `inspect_files` gave, or folders that `write_text_table` filled. Short
+    records are padded with nulls, long ones are cut, and empty fields are null. A file is streamed,
+    never held whole. With `multi_line` one task reads it; turn that off for feeds without quoted
+    line breaks, and Spark splits large files.
     """
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema)
-    reader = reader.options(**DIALECT, maxColumns=MOST_FIELDS, recursiveFileLookup=True)
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    reader = reader.options(**DIALECT, maxColumns=PARSER_FIELDS, recursiveFileLookup=True)
     if multi_line:
-        reader = reader.options(multiLine=True, **_EITHER_LINE_END)
-    values = {name: _without_final_cr(name) if multi_line else F.col(name) for name in names}
-    return _with_oversized_files_split(reader.csv(paths), values, paths, split_above)
+        # Spark would guess the line end from a file's first line, and run other lines together.
+        reader = reader.options(multiLine=True, lineSep="\n")
+    source = storage.percent_decoded(F.col("_metadata.file_path")).alias("read_path")
+    records = reader.csv([storage.without_globs(path) for path in paths]).select(source, *names)
+    return _without_line_ends(records, names) if multi_line else records
 
 
 def write_text_table(rows: DataFrame, path: str) -> None:
@@ -74,72 +83,15 @@ def write_text_table(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT, **keep_blanks).csv(path)
 
 
-def file_columns() -> list[Column]:
-    """What identifies a file in the `binaryFile` source. Without `content`, no file is opened."""
-    return [
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("path"),
-        F.col("length"),
-        F.unix_micros("modificationTime").alias("modified_micros"),
-    ]
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or below a path. Like every Spark source, it passes over files of no bytes."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(*file_columns())
-
-
-def with_header_width(files: DataFrame) -> DataFrame:
-    """Add `header_width` to rows that have a qualified `path`, reading only each file's header.
-
-    A reader with a schema pads and cuts whatever it gets, so it cannot tell a file's own width.
-    """
-    schema = StructType([*files.schema, StructField("head", StringType())])
-    width = F.size(csv_text.header_fields(F.col("head")))
-    # Spark has sized the tasks for reading the files whole.
-    files = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
-    return files.mapInArrow(_with_heads, schema).withColumn("header_width", width).drop("head")
+def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Take the CR of a CRLF off each record's last value. A line of nothing else is no record."""
+    cases = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(names))
 
+    def trimmed(name: str) -> Column:
+        ends_line = f"endswith({name}, char(13)) AND _last = '{name}'"
+        shorter = f"nullif(left({name}, length({name}) - 1), '')"
+        return F.expr(f"if({ends_line}, {shorter}, {name}) AS {name}")
 
-def _with_oversized_files_split(
-    scan: DataFrame, values: Mapping[str, Column], paths: str | list[str], limit: int | None
-) -> DataFrame:
-    """The `values` of a CSV scan. Files of more than `limit` bytes are read in splits instead."""
-    columns = [
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.monotonically_increasing_id().alias("record_id"),
-        *(value.alias(name) for name, value in values.items()),
-    ]
-    if limit is None:
-        return scan.select(columns)
-    ordinary = scan.where(F.col("_metadata.file_size") <= limit).select(columns)
-    return ordinary.union(read_in_splits(scan.sparkSession, paths, list(values), limit))
-
-
-def _without_final_cr(name: str) -> Column:
-    trimmed = f"nullif(trim(TRAILING char(13) FROM {name}), '')"
-    return F.expr(f"if(endswith({name}, char(13)), {trimmed}, {name})")
-
-
-def _with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    locate = cache(arrow_location)
-    for batch in batches:
-        heads = []
-        for location in batch["path"].to_pylist():
-            folder, _, name = location.rpartition("/")
-            filesystem, path = locate(f"{folder}/")
-            with filesystem.open_input_stream(path + name) as stream:
-                heads.append(_read_past_header(stream))
-        yield batch.append_column("head", pa.array(heads, pa.string()))
-
-
-def _read_past_header(stream: pa.NativeFile) -> str:
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    head = ""
-    while chunk := stream.read(max(_FIRST_READ_BYTES, len(head))):
-        head += decoder.decode(chunk)
-        header = re.search(csv_text.RECORD, head)
-        if header and header.end() < len(head):
-            break
-    return head
+    lines = records.withColumn("_last", F.expr(f"CASE {cases} END"))
+    lines = lines.where(f"NOT ({names[0]} <=> char(13) AND _last = '{names[0]}')")
+    return lines.select("read_path", *map(trimmed, names))

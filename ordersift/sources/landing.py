@@ -1,16 +1,18 @@
 """The landing folder, in which uploaded objects appear as `<bucket>/<key>`.
 
-A file's version is its modification time. A stream never looks at a path twice, though, so for it
-a key that is uploaded again needs a new name: `landed_path` puts a version stamp before the name.
+A file's version is its modification time, and a corrected file simply overwrites it. To land
+several versions of a key side by side, as when an archive is replayed, name each by `landed_path`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersift.functions.routing import SCHEME
 from ordersift.sources import storage
-from ordersift.sources.csv_files import file_columns, list_files
+from ordersift.sources.listing import list_files, with_file_status
 
 _STAMP = r"(?<=/)v(-?[0-9]{1,19})_(-?[0-9]{1,19})@(?=[^/]*\z)"
+_NOT_A_PLAIN_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
 
 
 def landed_path(bucket: str, key: str, uploaded_micros: int, version_no: int) -> str:
@@ -19,36 +21,40 @@ def landed_path(bucket: str, key: str, uploaded_micros: int, version_no: int) ->
     return f"{folder}/v{uploaded_micros}_{version_no}@{name}"
 
 
-def list_arrivals(spark: SparkSession, landing: str) -> DataFrame:
-    """A row per file at any depth: where it is, its `bucket` and `object_key`, and its version."""
-    root = storage.qualified(spark, landing)
-    return _as_objects(list_files(spark, storage.without_globs(root)), root)
+def list_arrivals(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
+    """A row per file in each bucket's folder for `prefix`: its `bucket`, `object_key` and version.
 
-
-def stream_arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """Like `list_arrivals`, as a stream of the files that are new."""
-    root = storage.qualified(spark, landing)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # By default a file is ignored if it is copied in with a time over a week old.
-        .option("maxFileAge", "36500d")
-        .load(storage.without_globs(root))
-    )
-    return _as_objects(files.select(file_columns()), root)
-
-
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
-    relative = F.col("relative")
+    No other folder is listed, so the outputs may lie in the same buckets.
+    """
+    root, folder = storage.qualified(spark, landing), prefix.rpartition("/")[0]
+    tops = [f"{root}/{bucket}/{folder}".rstrip("/") for bucket in storage.names_in(spark, root)]
+    relative = F.substr("path", F.lit(len(root) + 2))
     unstamped = storage.stored_key(F.regexp_replace(relative, _STAMP, ""))
     location = F.coalesce(F.when(relative.rlike(_STAMP), unstamped), relative)
-    stamp_at, stamp_no = (F.regexp_extract(relative, _STAMP, n).try_cast("bigint") for n in (1, 2))
-    described = {
+    named = {
         "bucket": F.substring_index(location, "/", 1),
         "object_key": F.regexp_extract(location, "(?s)/(.*)", 1),
+    }
+    return _as_versions(list_files(spark, tops).withColumns(named))
+
+
+def find_objects(objects: DataFrame, landing: str) -> DataFrame:
+    """Look each `input_path` up, as `with_file_status` does, and give the file's version.
+
+    Keys come from senders. One with an empty part, '.' or '..' names no file of the landing folder.
+    """
+    root = storage.qualified(objects.sparkSession, landing)
+    relative = F.substr("input_path", F.lit(len(SCHEME) + 1))
+    path = F.when(~relative.rlike(_NOT_A_PLAIN_PATH), F.concat(F.lit(f"{root}/"), relative))
+    return _as_versions(with_file_status(objects.withColumn("path", path)))
+
+
+def _as_versions(files: DataFrame) -> DataFrame:
+    """Add the version, and a `source` that changes whenever the file at the path does."""
+    stamp_at, stamp_no = (F.regexp_extract("path", _STAMP, n).try_cast("bigint") for n in (1, 2))
+    version = {
         "version_at": F.coalesce(stamp_at, "modified_micros"),
-        "version_no": F.coalesce(stamp_no, F.lit(0)),
+        "version_no": F.coalesce(stamp_no, F.xxhash64("path")),
+        "source": F.concat_ws(" ", "modified_micros", "length", "path"),
     }
-    below_root = storage.percent_decoded(storage.uri_below(root, F.col("file_uri")))
-    return files.withColumn("relative", below_root).withColumns(described).drop("relative")
+    return files.withColumns(version)

@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersift.functions.routing import REJECT, SILVER
-from ordersift.operators.rules import (
-    ACCEPTED,
-    REJECTED,
-    UNCLASSIFIED,
-    having_verdict,
-    verdict_counts,
-)
-from ordersift.sources.storage import qualified, without_globs
-from ordersift.workspace import cached_if_small
+from ordersift.operators.rules import ACCEPTED, REJECTED, UNCLASSIFIED, verdict_counts
+from ordersift.sources.storage import qualified, staging_folder, without_globs
+from ordersift.sources.tables import read_or_empty, store
+from ordersift.workspace import shared_folder
 
 
 @dataclass(frozen=True)
@@ -36,17 +31,23 @@ class Layers:
     ) -> dict[str, int]:
         """Replace both datasets with the rows of `judged`, and return their `verdict_counts`.
 
-        Unclassified rows go to neither, or with `keep_unclassified` to the reject dataset.
-        `between_writes` is called when silver is complete, to report progress or to stop a drill.
+        Unclassified rows go to neither, or with `keep_unclassified` to the reject dataset. The rows
+        are read and judged once, into a staging folder, and the datasets are touched only when that
+        has succeeded. `between_writes` is called when silver is complete, to report progress or to
+        stop a drill.
         """
-        require_apart(judged.sparkSession, self.output_path, self.reject_path)
+        spark, verdict, counts = judged.sparkSession, F.col("verdict"), Observation()
+        require_apart(spark, self.output_path, self.reject_path)
         not_trusted = (REJECTED, UNCLASSIFIED) if keep_unclassified else (REJECTED,)
-        counts = Observation()
-        with cached_if_small(judged):
-            counted = judged.observe(counts, *verdict_counts())
-            having_verdict(counted, ACCEPTED).write.parquet(self.output_path, mode="overwrite")
+        layer = F.when(verdict == ACCEPTED, SILVER).when(verdict.isin(*not_trusted), REJECT)
+        rows = judged.observe(counts, *verdict_counts()).withColumn("verdict", layer)
+        schema = rows.drop("verdict").schema.toNullable().toDDL()
+
+        with staging_folder(spark, shared_folder(spark)) as staging:
+            rows.dropna(subset="verdict").write.parquet(staging, "append", partitionBy="verdict")
+            store(read_or_empty(spark, f"{staging}/verdict={SILVER}", schema), self.output_path)
             between_writes()
-            having_verdict(judged, *not_trusted).write.parquet(self.reject_path, mode="overwrite")
+            store(read_or_empty(spark, f"{staging}/verdict={REJECT}", schema), self.reject_path)
         return counts.get
 
     def read_layer(self, spark: SparkSession, layer: str, schema: StructType | str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of order CSV files as one table of text records, less the files of the wrong width."""
+"""A folder of order CSV files as one table of text records, less the files that are refused."""
 
 import logging
 from dataclasses import dataclass
@@ -6,52 +6,57 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.operators.joins import join_lookup
 from ordersift.orders import FIELDS
-from ordersift.sources.csv_files import list_files, read_by_position, with_header_width
-from ordersift.sources.csv_splits import oversize_limit
-from ordersift.workspace import checkpointed
+from ordersift.sources.csv_files import inspect_input, read_by_position, read_paths
 
 log = logging.getLogger(__name__)
 
-MOST_FILES_IN_FILTER = 1000
-MOST_FILES_IN_LOG = 10_000
+# How the run for a file can end. It is unchanged if its folders hold it, or a newer file, already.
+LOADED, UNCHANGED, MISSING = "loaded", "unchanged", "missing"
+BAD_HEADER, FAILED = "bad_header", "failed"
 
 
 @dataclass(frozen=True)
 class OrderFiles:
-    """`records` has `file_uri` and the 21 text fields; `refused` has a row per refused file."""
+    """`records`: `read_path` and the 21 text fields. `refused`: `path`, `status` and `reason`."""
 
     records: DataFrame
     refused: DataFrame
 
 
-def read_order_files(spark: SparkSession, path: str, multi_line: bool = True) -> OrderFiles:
-    """Read a file, or all files below a folder. Those that `check_widths` refuses give no rows."""
-    loadable, refused = check_widths(list_files(spark, path))
-    limit = oversize_limit(loadable) if multi_line else None
-    records = read_by_position(spark, path, FIELDS, multi_line, limit).drop("record_id")
+def read_order_files(
+    spark: SparkSession, path: str, multi_line: bool = True, whole: bool = True
+) -> OrderFiles:
+    """Read a file, or all files below a folder, whatever their names.
 
-    uris = [file.file_uri for file in refused.orderBy("path").take(MOST_FILES_IN_FILTER + 1)]
-    if len(uris) <= MOST_FILES_IN_FILTER:
-        # A filter on the file's name is applied to the listing, so these files are not opened.
-        records = records.where(~F.col("file_uri").isin(uris))
-    else:
-        records = join_lookup(records, refused.select("file_uri"), ["file_uri"], "left_anti")
-    return OrderFiles(records, refused)
+    Files that `with_refusals` refuses give no rows. `whole` is as in `inspect_files`.
+    """
+    files = with_refusals(inspect_input(spark, path, whole))
+    refused = files.where("status IS NOT NULL").select("path", "status", "reason")
+    log_refusals(refused)
+    loadable = read_paths(files.where("status IS NULL"))
+    return OrderFiles(read_by_position(spark, loadable, FIELDS, multi_line), refused)
 
 
-def check_widths(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files whose own header is 21 fields wide, and the others, which are logged as refused.
+def with_refusals(inspected: DataFrame) -> DataFrame:
+    """Give a `status` and a `reason` to files that cannot be opened or are not 21 fields wide.
 
     Columns are named by position, so a file of another width would be read into the wrong fields.
+    An empty file has a width of 0.
     """
-    measured = checkpointed(with_header_width(files))
-    is_loadable = F.col("header_width") == len(FIELDS)
-    refused = measured.where(~is_loadable)
-    logged = refused.orderBy("path").take(MOST_FILES_IN_LOG)
-    for file in logged:
-        log.warning("Refused %s: its header has %d fields", file.path, file.header_width)
-    if len(logged) == MOST_FILES_IN_LOG:
-        log.warning("Refused %d files in all", refused.count())
-    return measured.where(is_loadable), refused
+    width, error = F.size("header"), F.col("error")
+    status = F.when(error.isNotNull(), FAILED).when(width != len(FIELDS), BAD_HEADER)
+    complaint = F.when(width != len(FIELDS), F.format_string("its header has %d fields", width))
+    judged = inspected.withColumns({"status": status, "reason": F.coalesce(error, complaint)})
+    return judged.drop("header", "error")
+
+
+def log_refusals(refused: DataFrame, n_named: int = 20) -> int:
+    """Warn of the first few refused files, and of how many there are. Returns that number."""
+    named = refused.orderBy("path").take(n_named)
+    for file in named:
+        log.warning("Refused %s: %s", file.path, file.reason)
+    if len(named) < n_named:
+        return len(named)
+    log.warning("Refused %d files in all", n_refused := refused.count())
+    return n_refused

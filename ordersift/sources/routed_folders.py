@@ -1,38 +1,43 @@
 """Per-file outputs: each source file owns a silver and a reject folder below one root.
 
-Spark's writer cannot fill these. Their names come from the data, there are far too many for a job
-each, and one may lie inside another, which an overwrite of the outer one would destroy. So Spark
-groups the records by file and part, and each task writes its parts under fixed names. Writing a
-part again gives the same file, which makes retries and replays harmless.
+Spark's writer cannot overwrite these. Their names come from the data, there are far too many for a
+job each, and one may lie inside another. So it writes all new versions into a staging folder, in
+one job with one commit. Only then do tasks move each version's files into place.
+
+Nothing that an earlier run stored is deleted. The files that a version replaces are kept below
+`<root>/_superseded/<run>/`, so that a load can be undone.
 """
 
-import math
 import re
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordersift.functions.routing import SCHEME
 from ordersift.operators.joins import join_lookup
 from ordersift.operators.ranking import top_k
 from ordersift.operators.rules import ACCEPTED, REJECTED
 from ordersift.orders import judge_orders
+from ordersift.retries import RetryPolicy
 from ordersift.sources import storage
-from ordersift.sources.tables import constant_table, read_or_empty
+from ordersift.sources.journal import Journal
+from ordersift.sources.listing import dealt, for_each
+from ordersift.sources.order_files import BAD_HEADER, FAILED, LOADED
+from ordersift.sources.tables import constant_table
 from ordersift.workspace import checkpointed
 
-# The records in one part of a large source. A task holds a part in memory while it writes it.
-SMALLEST_PART, LARGEST_PART = 20_000, 500_000
-# For guessing a CSV file's records from its size.
-BYTES_PER_RECORD = 200
-
-_LEDGER_SCHEMA = "output_path string, version_at bigint, version_no bigint, source string"
+_LEDGER_SCHEMA = (
+    "output_path string, version_at bigint, version_no bigint, source string, status string,"
+    " reason string"
+)
 _ROUTES = {ACCEPTED: "output_path", REJECTED: "reject_path"}
 _TINY_FILE_BYTES = 2**17
 _PART_FILE = re.compile(r"part-.*\.parquet")
@@ -41,88 +46,86 @@ _PART_FILE = re.compile(r"part-.*\.parquet")
 class RoutedFolders:
     """The folders below `root`, which stands for 's3://', and a ledger of what each pair holds.
 
-    Loads are described by a table of versions: `output_path`, `reject_path`, a column that
-    identifies the source, and `version_at` and `version_no`, which say which version is newer.
-    One job at a time may load into a root.
+    Loads are described by a table of versions: `output_path`, `reject_path`, the `source` as text,
+    and `version_at` and `version_no`, which say which version is newer. One job at a time may load
+    into a root. A load reads only the shards of the ledger that its folders fall into; their number
+    cannot change later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, largest_part: int = LARGEST_PART):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        retry: RetryPolicy = RetryPolicy(),
+        ledger_shards: int = 16,
+    ):
         self.spark = spark
         self.root = storage.qualified(spark, root)
-        self.largest_part = largest_part
-        self._ledger_path = f"{self.root}/_ledger/loads"
+        self.retry = retry
+        shard = F.pmod(F.xxhash64("output_path"), F.lit(ledger_shards)).cast("string")
+        path = f"{self.root}/_ledger/loads"
+        self.ledger = Journal(spark, path, _LEDGER_SCHEMA, "shard", shard, _without_outdated)
 
     def held(self) -> DataFrame:
-        """The version that each `output_path` holds, and its `source` as text."""
-        return newest_versions(self._ledger())
+        """The version that each `output_path` holds."""
+        return newest_versions(self.ledger.read().where(_was_loaded()))
+
+    def problems(self) -> DataFrame:
+        """Every version that was ever refused or that failed, with its `status` and `reason`."""
+        return self.ledger.read().where(~_was_loaded()).distinct()
+
+    def history_of(self, versions: DataFrame) -> DataFrame:
+        """The ledger's entries for these folders. No other entry is shuffled."""
+        if not self.ledger.partitions():
+            return self.ledger.read()
+        paths = checkpointed(versions.select("output_path"))
+        return join_lookup(self.ledger.read_beside(paths), paths, ["output_path"], "left_semi")
 
     def due(self, versions: DataFrame) -> DataFrame:
         """The newest version of each `output_path`, unless it or a newer one is loaded already."""
-        return self.not_superseded(newest_versions(versions))
-
-    def not_superseded(self, versions: DataFrame) -> DataFrame:
-        """The versions that are newer than the one their folders hold."""
-        if not storage.exists(self.spark, storage.without_globs(self._ledger_path)):
-            return versions
-        # The ledger grows with every load, so only its entries for these folders are shuffled.
-        paths = versions.select("output_path").distinct()
-        entries = join_lookup(self._ledger(), paths, ["output_path"], "left_semi")
-        newest = F.max(F.struct("version_at", "version_no")).alias("held")
-        held = entries.groupBy("output_path").agg(newest)
-        compared = versions.join(held, "output_path", "left")
-        return compared.where("held IS NULL OR struct(version_at, version_no) > held").drop("held")
+        known = with_held(newest_versions(versions), self.history_of(versions))
+        return known.where(is_newer_than_held()).drop("held")
 
     def load(
         self,
         versions: DataFrame,
         records: DataFrame,
-        source: str,
-        record_id: str,
+        key: str,
         columns: Sequence[str],
+        scattered: bool = True,
     ) -> DataFrame:
         """Replace the rows in the folders of `versions`, and touch no other folder.
 
-        `versions` has one row per output path, with a rough `n_records`. A large source is split
-        into parts by `record_id`, so that no task gets all of it. Only the text records of these
-        versions are typed and judged, and their `columns` are stored. Returns the versions
-        with `n_accepted` and `n_rejected`. They enter the ledger only when all is written.
-        """
-        versions = checkpointed(versions)
-        part_size, n_tasks = self._divide_work(versions)
-        n_parts = F.greatest(F.ceil(F.col("n_records") / part_size), F.lit(1)).alias("n_parts")
-        part_key = [source, "part"]
-
-        wanted = (
-            join_lookup(records, versions.select(source, n_parts), [source])
-            .withColumn("part", F.pmod(F.xxhash64(record_id), "n_parts"))
-            .drop("n_parts")
-            .repartition(n_tasks, *part_key)
-        )
-        # The alias makes a new column, as the records may stem from the same table as the versions.
-        targets = (
-            versions.select(F.col(source).alias(source), n_parts, *_ROUTES.values())
-            .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-            .repartition(n_tasks, *part_key)
-        )
-        grouped = judge_orders(wanted).groupBy(part_key).cogroup(targets.groupBy(part_key))
-        receipts = grouped.applyInArrow(
-            partial(_write_part, self.root, list(columns)),
-            "output_path string, n_accepted bigint, n_rejected bigint",
-        )
-        totals = receipts.groupBy("output_path").agg(
-            F.sum("n_accepted").alias("n_accepted"), F.sum("n_rejected").alias("n_rejected")
-        )
-        loaded = versions.join(checkpointed(totals), "output_path")
+        `versions` has one row per output path and shares `key` with the text `records`. Only its
+        records are typed and judged, and their `columns` are stored. Records that are `scattered`
+        over the tasks are first gathered by source, a large source into many parts.
 
-        entries = versions.withColumn("source", F.col(source).cast("string"))
-        entries = entries.select("output_path", "version_at", "version_no", "source")
-        entries.write.parquet(self._ledger_path, mode="append")
-        return loaded
+        Returns the versions with `status`, `reason`, `n_accepted` and `n_rejected`, and enters them
+        in the ledger. A version that cannot be put in place is taken back and tried again. If it
+        still fails, its folders hold what they held, and the others are loaded all the same.
+        """
+        versions = checkpointed(versions.withColumn("slot", F.monotonically_increasing_id()))
+        wanted = join_lookup(records, versions.select(key, "slot"), [key])
+        judged = judge_orders(wanted.hint("rebalance", "slot") if scattered else wanted)
+        rows = judged.where(F.col("verdict").isin(*_ROUTES)).select(*columns, "slot", "verdict")
+        no_rows = to_arrow_schema(rows.select(*columns).schema).empty_table()
+
+        with storage.staging_folder(self.spark, f"{self.root}/_staging") as staging:
+            rows.write.parquet(staging, mode="append", partitionBy=["slot", "verdict"])
+            publish = partial(_publish, self.root, staging, no_rows)
+            receipt = "n_accepted bigint, n_rejected bigint, error string"
+            outcomes = self.retry.run_rows(
+                lambda some: for_each(dealt(some, "slot"), publish, receipt), versions
+            )
+        status = F.when(F.isnull("error"), LOADED).otherwise(FAILED)
+        outcomes = outcomes.withColumns({"status": status, "reason": F.col("error")})
+        self.ledger.append(outcomes)
+        return outcomes.drop("slot", "error")
 
     def read(self, schema: str, *layers: str) -> DataFrame:
         """All rows of these layers, at any depth, with their `folder` as an 's3://' path."""
         pattern = f"{storage.without_globs(self.root)}/*/{{{','.join(layers)}}}"
-        if not storage.exists(self.spark, pattern):
+        if not storage.any_match(self.spark, pattern):
             return constant_table(self.spark, [], f"folder string, {schema}")
         scan = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
         columns = [storage.uri_below(self.root, F.col("_metadata.file_path")).alias("folder"), "*"]
@@ -137,20 +140,6 @@ class RoutedFolders:
         path = F.concat(F.lit(SCHEME), key.otherwise(folder))
         return rows.withColumn("folder", parent).withColumn("folder", path)
 
-    def _divide_work(self, versions: DataFrame) -> tuple[float, int]:
-        """The records per part and the number of tasks, such that each core gets a few of them.
-
-        Spark would size the tasks by their bytes, and so leave thousands of tiny files to one task.
-        """
-        n_records = versions.agg(F.sum("n_records")).first()[0] or 0
-        cores = self.spark.sparkContext.defaultParallelism
-        part_size = min(max(n_records / (4 * cores), SMALLEST_PART), self.largest_part)
-        n_waves = max(math.ceil(n_records / part_size / cores), 1)
-        return part_size, n_waves * cores
-
-    def _ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA)
-
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The last version of each `output_path`, by `version_at` and then `version_no`."""
@@ -158,33 +147,88 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return top_k(versions, ["output_path"], newest_first, 1).drop("place")
 
 
-def _write_part(root: str, columns: list[str], rows: pa.Table, targets: pa.Table) -> pa.Table:
-    (target,) = targets.to_pylist()
-    filesystem, top = storage.arrow_location(root)
-    receipt = {"output_path": target["output_path"]}
-    for verdict, route in _ROUTES.items():
-        chosen = rows.filter(pc.equal(rows["verdict"], verdict)).select(columns)
-        folder = f"{top}/{storage.storable_path(target[route].removeprefix(SCHEME)[:-1])}"
-        _write_file(filesystem, f"{folder}/{_part_name(target['part'])}", chosen)
-        if target["part"] == 0:
-            for path in _surplus_parts(filesystem, folder, target["n_parts"]):
-                _write_file(filesystem, path, chosen.slice(0, 0))
-        receipt[f"n_{verdict}"] = chosen.num_rows
-    return pa.Table.from_pylist([receipt])
+def with_held(versions: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the struct `held`: the version and `source` that the folders hold by these entries."""
+    newest = F.max(F.struct("version_at", "version_no", "source")).alias("held")
+    held = history.where(_was_loaded()).groupBy("output_path").agg(newest)
+    return versions.join(held, "output_path", "left")
+
 
+def is_newer_than_held() -> Column:
+    """Whether a version from `with_held` is newer than the one that its folders hold."""
+    own, held = "struct(version_at, version_no)", "struct(held.version_at, held.version_no)"
+    return F.expr(f"held IS NULL OR {own} > {held}")
 
-def _surplus_parts(filesystem: fs.FileSystem, folder: str, n_parts: int) -> list[str]:
-    """Part files of an earlier, larger version. They are overwritten with no rows."""
-    current = {_part_name(part) for part in range(n_parts)}
-    files = (entry for entry in filesystem.get_file_info(fs.FileSelector(folder)) if entry.is_file)
-    parts = (file for file in files if _PART_FILE.fullmatch(file.base_name))
-    return [file.path for file in parts if file.base_name not in current]
 
+def _was_loaded() -> Column:
+    """Ledgers from before entries had a status hold nothing but loads."""
+    return F.coalesce("status", F.lit(LOADED)) == LOADED
 
-def _part_name(part: int) -> str:
-    return f"part-{part:05d}.parquet"
 
+def _without_outdated(entries: DataFrame) -> DataFrame:
+    problems = entries.where(~_was_loaded()).distinct()
+    return newest_versions(entries.where(_was_loaded())).unionByName(problems)
+
+
+def _publish(root: str, staging: str, no_rows: pa.Table, version: dict) -> list[dict]:
+    """Put both folders of a version in place, or neither."""
+    filesystem, top = storage.arrow_location(root)
+    staged, run, swaps = storage.arrow_location(staging)[1], staging.rpartition("/")[2], {}
+    for verdict, route in _ROUTES.items():
+        folder = storage.storable_path(version[route].removeprefix(SCHEME)[:-1])
+        swaps[f"n_{verdict}"] = _Swap(
+            filesystem,
+            live=f"{top}/{folder}",
+            staged=f"{staged}/slot={version['slot']}/verdict={verdict}",
+            superseded=f"{top}/_superseded/{run}/{folder}",
+            mark=f"part-{run}-",
+        )
+    try:
+        return [version | {count: swap.forward(no_rows) for count, swap in swaps.items()}]
+    except OSError as error:
+        for swap in swaps.values():
+            with suppress(OSError):
+                swap.back()
+        return [version | {"error": str(error)}]
+
+
+@dataclass(frozen=True)
+class _Swap:
+    """The exchange of one folder's files for staged ones, whose names get the run's `mark`.
+
+    Both directions go by the files that they find, so a task may repeat one that was cut short.
+    """
 
-def _write_file(filesystem: fs.FileSystem, path: str, rows: pa.Table) -> None:
-    with storage.open_for_replace(filesystem, path) as stream:
-        pq.write_table(rows, stream, store_schema=False)
+    filesystem: fs.FileSystem
+    live: str
+    staged: str
+    superseded: str
+    mark: str
+
+    def forward(self, no_rows: pa.Table) -> int:
+        """Returns the number of new rows. A folder that gets none still gets their schema."""
+        self.filesystem.create_dir(self.live)
+        for name in self._parts(self.live):
+            if not name.startswith(self.mark):
+                self.filesystem.create_dir(self.superseded)
+                self.filesystem.move(f"{self.live}/{name}", f"{self.superseded}/{name}")
+        if not self._parts(self.staged) + self._parts(self.live):
+            self.filesystem.create_dir(self.staged)
+            pq.write_table(no_rows, f"{self.staged}/draft", filesystem=self.filesystem)
+            self.filesystem.move(f"{self.staged}/draft", f"{self.staged}/part-empty.parquet")
+        for name in self._parts(self.staged):
+            self.filesystem.move(f"{self.staged}/{name}", f"{self.live}/{self.mark}{name}")
+        paths = (f"{self.live}/{name}" for name in self._parts(self.live))
+        return sum(pq.read_metadata(path, filesystem=self.filesystem).num_rows for path in paths)
+
+    def back(self) -> None:
+        for name in self._parts(self.live):
+            if name.startswith(self.mark):
+                staged_name = name.removeprefix(self.mark)
+                self.filesystem.move(f"{self.live}/{name}", f"{self.staged}/{staged_name}")
+        for name in self._parts(self.superseded):
+            self.filesystem.move(f"{self.superseded}/{name}", f"{self.live}/{name}")
+
+    def _parts(self, folder: str) -> list[str]:
+        entries = self.filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return [e.base_name for e in entries if e.is_file and _PART_FILE.fullmatch(e.base_name)]

@@ -4,9 +4,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ _PADDING = "%-"
 _CONTINUED = "%~/"
 _NEEDS_PADDING = re.compile(r"|[._].*|.*\.parquet")
 _LOCATION = re.compile(r"(?s)(\w+):(?://([^/]*))?(.*)")
+# A task connects to a store once.
+_FILESYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -25,12 +27,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString().rstrip("/")
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, or anything that matches a glob pattern, is there."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, taken literally, is there."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
     filesystem, location = _resolve(spark, pattern)
     return bool(filesystem.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders of a folder that has few, or none if it is not there."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def content_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    filesystem, location = _resolve(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a folder that did not exist before and have it removed when the application ends."""
     filesystem, location = _resolve(spark, f"{parent}/{name}")
@@ -40,6 +62,19 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder, named after the time, that is removed again when the block ends."""
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    folder = make_temporary_folder(spark, parent, name)
+    try:
+        yield folder
+    finally:
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def without_globs(path: str) -> str:
     """The path as a pattern that matches only itself. Spark's readers take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -74,37 +109,20 @@ def uri_below(root: str, file_uri: Column) -> Column:
 
 def percent_decoded(path: Column) -> Column:
     """Undo percent-encoding. A '+' in a path is no blank, though the decoder would make it one."""
-    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
 
 def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified path, and the path within it. For use inside tasks."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups("")
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
-    filesystem, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    if (uri := f"{scheme}://{authority}/") not in _FILESYSTEMS:
+        _FILESYSTEMS[uri] = fs.FileSystem.from_uri(uri)
+    filesystem, top = _FILESYSTEMS[uri]
     return filesystem, top.rstrip("/") + path
 
 
-@contextmanager
-def open_for_replace(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write a whole file such that a lost or repeated task cannot leave a mix of two attempts."""
-    folder, _, name = path.rpartition("/")
-    if isinstance(filesystem, fs.LocalFileSystem):
-        filesystem.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        filesystem.move(draft, path)
-        # Spark would refuse the file for the checksum of its predecessor. An empty one is ignored.
-        checksum = f"{folder}/.{name}.crc"
-        if filesystem.get_file_info(checksum).is_file:
-            filesystem.open_output_stream(checksum).close()
-    else:
-        # Object stores publish on close, and HDFS allows one writer at a time.
-        with filesystem.open_output_stream(path, compression=None) as stream:
-            yield stream
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

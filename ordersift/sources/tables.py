@@ -42,7 +42,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet dataset that no run may have written yet."""
-    if not exists(spark, without_globs(path)):
+    if not exists(spark, path):
         return constant_table(spark, [], schema)
     return read_dataset(spark, path, schema)
 

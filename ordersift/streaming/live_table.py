@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.sources.storage import exists, without_globs
+from ordersift.sources.storage import exists
 from ordersift.sources.tables import read_dataset, read_or_empty
 from ordersift.workspace import cached
 
@@ -42,7 +42,7 @@ class LiveTable:
             touched = [row.shard for row in changed.select("shard").distinct().collect()]
             if not touched:
                 return
-            if not all(exists(spark, without_globs(p)) for p in (staged, f"{staging}/_SUCCESS")):
+            if not all(exists(spark, p) for p in (staged, f"{staging}/_SUCCESS")):
                 stored = read_or_empty(spark, self.path, self._sharded_schema)
                 stored = stored.where(F.col("shard").isin(touched))
                 merged = stored.join(changed, list(self.keys), "left_anti").unionByName(changed)

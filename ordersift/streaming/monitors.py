@@ -6,7 +6,7 @@ days, values or columns that they report on, not with the number of records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,8 @@ from ordersift.operators.columns import melt_numbers, melt_text
 from ordersift.operators.moments import FIGURES, moment_state, reported_figures
 from ordersift.operators.rules import verdict_counts
 from ordersift.orders import judge_orders
+from ordersift.sources.storage import exists
+from ordersift.sources.tables import constant_table, read_dataset
 from ordersift.streaming.live_table import LiveTable
 from ordersift.streaming.runner import start_batches
 
@@ -75,7 +77,10 @@ def track_values(
 def track_profile(
     rows: DataFrame, columns: Sequence[str], path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, overwrite `path` with the profile so far of these numeric columns."""
+    """After each batch, publish the profile so far of these numeric columns for `read_profile`.
+
+    Batches take turns between two folders below `path`, so one of them is always complete.
+    """
     n_present = F.count(nan_to_null(F.col("value")))
     profile = (
         melt_numbers(rows, columns)
@@ -90,6 +95,17 @@ def track_profile(
     )
 
     def publish(so_far: DataFrame, batch_id: int) -> None:
-        so_far.write.parquet(path, mode="overwrite")
+        numbered = so_far.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        numbered.write.parquet(f"{path}/turn={batch_id % 2}", mode="overwrite")
 
     return start_batches(profile, publish, checkpoint, every, "complete")
+
+
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete profile that `track_profile` has published: a row for each column."""
+    turns = [f"{path}/turn={n}" for n in (0, 1) if exists(spark, f"{path}/turn={n}/_SUCCESS")]
+    schema = f"{RUNNING_PROFILE_SCHEMA}, batch_id bigint"
+    rows = [row for turn in turns for row in read_dataset(spark, turn, schema).collect()]
+    newest = max((row.batch_id for row in rows), default=None)
+    profile = [row[:-1] for row in rows if row.batch_id == newest]
+    return constant_table(spark, profile, RUNNING_PROFILE_SCHEMA)

@@ -1,22 +1,16 @@
 """From storage notices, which come repeated, late and bundled, to one run request per new file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersift.functions.routing import WATCHED_PREFIX, decode_key
 from ordersift.plans.file_loads import watched_objects
 from ordersift.sources.notices import entries, entry_columns, is_creation
-from ordersift.sources.tables import read_or_empty
+from ordersift.sources.request_queue import REQUEST_COLUMNS, REQUEST_KEY, request_queue
 from ordersift.streaming.runner import start_batches
 from ordersift.workspace import cached, checkpointed
 
-_QUEUE_COLUMNS = ["input_path", "event_time", "output_path", "reject_path"]
-
-
-def read_queue(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, ", ".join(f"{name} string" for name in _QUEUE_COLUMNS))
-
 
 def queue_run_requests(
     notices: DataFrame,
@@ -32,7 +26,7 @@ def queue_run_requests(
     or with one that is incomplete or cannot be decoded, are kept at `unreadable_path`.
 
     A repeat may come any time later, so no watermark could bound a deduplication state. The queue
-    itself is the memory instead: a batch is compared with the requests in its span of event times.
+    itself is the memory instead: a batch is compared with the requests of its own event days.
     That also makes a replayed batch harmless.
     """
 
@@ -47,12 +41,10 @@ def queue_run_requests(
             unreadable.write.parquet(f"{unreadable_path}/batch_id={batch_id}", mode="overwrite")
             created = decoded.where(is_readable & is_creation(F.col("event_name")))
             routed = watched_objects(created, prefix)
-            requests = checkpointed(routed.select(_QUEUE_COLUMNS).distinct())
+            requests = checkpointed(routed.select(REQUEST_COLUMNS).distinct())
 
-        earliest, latest = requests.agg(F.min("event_time"), F.max("event_time")).first()
-        queued = read_queue(batch.sparkSession, queue_path)
-        queued = queued.where(F.col("event_time").between(earliest, latest))
-        new = requests.join(queued, ["input_path", "event_time"], "left_anti")
-        new.write.parquet(queue_path, mode="append")
+        queue = request_queue(batch.sparkSession, queue_path)
+        new = requests.join(queue.read_beside(requests), REQUEST_KEY, "left_anti")
+        queue.append(checkpointed(new))
 
     return start_batches(notices, append_batch, checkpoint, every)

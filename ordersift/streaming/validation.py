@@ -5,13 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersift.functions.routing import WATCHED_PREFIX
 from ordersift.orders import judge_orders
-from ordersift.plans.file_loads import watched_objects
-from ordersift.plans.landed_files import FILES_PER_LOAD, load_arrivals
-from ordersift.session import limit_listing_tasks
-from ordersift.sources.landing import stream_arrivals
+from ordersift.plans.landed_files import FILES_PER_LOAD, sync_landing
+from ordersift.retries import RetryPolicy
 from ordersift.sources.layers import Layers
 from ordersift.sources.routed_folders import RoutedFolders
-from ordersift.sources.tables import spread
 from ordersift.streaming.runner import start_batches
 
 
@@ -23,20 +20,25 @@ def validate_arriving_files(
     prefix: str = WATCHED_PREFIX,
     files_per_batch: int = FILES_PER_LOAD,
     every: str | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> StreamingQuery:
-    """Validate each watched file that lands into its own two folders below `root`.
+    """Validate each watched file that lands, or is overwritten, into its two folders below `root`.
 
-    A file of the wrong width is logged and changes nothing, and neither does a version older than
-    the one its folders hold. So the outcome does not depend on arrival order or batch size.
+    Spark's file source never looks at a path twice, hides some names and remembers every file for
+    good. So the stream only keeps the time: each of its batches compares the watched folders with
+    the ledger, which also makes a restart take just the unfinished files.
+
+    A file that is refused or fails changes nothing but the ledger, and neither does a version older
+    than the one its folders hold. So the outcome does not depend on arrival order or batch size.
     """
+    folders = RoutedFolders(spark, root, retry)
 
-    def load_batch(arrivals: DataFrame, batch_id: int) -> None:
-        own_session = arrivals.sparkSession
-        limit_listing_tasks(own_session)
-        load_arrivals(arrivals, RoutedFolders(own_session, root), files_per_batch)
+    def load_batch(tick: DataFrame, batch_id: int) -> None:
+        sync_landing(landing, folders, prefix, files_per_batch)
 
-    watched = watched_objects(stream_arrivals(spark, landing, files_per_batch), prefix)
-    return start_batches(watched, load_batch, checkpoint, every)
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1)
+    ticks = clock.option("advanceMillisPerBatch", 0).load()
+    return start_batches(ticks, load_batch, checkpoint, every)
 
 
 def validate_records(
@@ -50,6 +52,6 @@ def validate_records(
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         partition = f"batch_id={batch_id}"
         own = Layers(f"{layers.output_path}/{partition}", f"{layers.reject_path}/{partition}")
-        own.overwrite(judge_orders(spread(batch)))
+        own.overwrite(judge_orders(batch))
 
     return start_batches(records, append_batch, checkpoint, every)

@@ -3,7 +3,16 @@
 import pytest
 
 from ordersift import cli
-from tests.builders import REJECTING, csv_body, order, write_files
+from tests.builders import (
+    REJECTING,
+    add_to_table,
+    csv_body,
+    entry,
+    hour,
+    order,
+    payload,
+    write_files,
+)
 from tests.comparison import rows_of
 
 BODY = csv_body(order(), order(sales="7", profit="1"), order(sales="50", **REJECTING))
@@ -55,10 +64,10 @@ def test_commands_that_store_a_dataset(spark, run, tmp_path, line):
         ("explore --input-path ~/in --output-path ~/out", "52.5"),
         ("categories --input-path ~/in --columns region", "least"),
         ("correlate --input-path ~/in --threshold 0.5", "-0.84"),
-        ("sync --landing ~/in --root ~/lake", "Loaded 1 files"),
+        ("sync --landing ~/in --root ~/lake", "1 loaded"),
         ("load-notices --tables TABLES --root ~/lake", "bad_header"),
-        ("load-uploads --tables TABLES --root ~/lake", "uploads"),
-        ("backfill --tables TABLES --root ~/lake --prefix nothing/", "Loaded 0 files"),
+        ("load-uploads --tables TABLES --root ~/lake", " loaded"),
+        ("backfill --tables TABLES --root ~/lake --prefix nothing/", "Nothing to load"),
     ],
     ids=lambda text: text.split()[0],
 )
@@ -66,6 +75,16 @@ def test_commands_that_show_a_result(run, line, shown):
     assert shown in run(line)
 
 
+def test_from_notices_through_the_queue_to_the_list_of_problems(run, tmp_path):
+    keys = ["bronce/retail/x.csv", "bronce/retail/narrow.csv", "bronce/retail/absent.csv"]
+    add_to_table(tmp_path, "arrival_notices", [(1, hour(0), payload(*map(entry, keys)))])
+    write_files(tmp_path / "in/lake", {keys[1]: "a,b"})
+    run("queue-requests --tables ~ --output-path ~/queue --reject-path ~/aside --checkpoint ~/c")
+    printed = run("load-requests --queue ~/queue --landing ~/in --root ~/lake")
+    assert printed == "1 bad_header, 1 loaded, 1 missing\n"
+    assert "narrow.csv" in run("problems --root ~/lake")
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -1,21 +1,22 @@
 """The three ways of reading order CSV, each against Python's own parser. All content is made up."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
 
 import pytest
 
-from ordersift.sources import csv_splits, order_files
 from ordersift.sources.csv_bodies import read_bodies
 from ordersift.sources.csv_files import (
-    list_files,
+    inspect_input,
     read_by_position,
+    read_paths,
     read_text_table,
-    with_header_width,
     write_text_table,
 )
+from ordersift.sources.order_files import read_order_files
 from tests.awkward_tables import BOM, TEXTS
 from tests.builders import HEADER, csv_body, csv_line, frame, order, write_files
 from tests.comparison import assert_same_rows, rows_of
@@ -48,72 +49,97 @@ def test_bodies_in_a_table(spark):
     assert_same_rows(read_bodies(files, NAMES, []).select(NAMES).collect(), EXPECTED)
 
 
-@pytest.mark.parametrize("split_above", [None, 1500, 0])
-def test_files_whole_or_in_splits_that_cut_through_values(spark, set_conf, tmp_path, split_above):
+def by_position(spark, path: str):
+    return read_by_position(spark, read_paths(inspect_input(spark, path, whole=True)), NAMES)
+
+
+@pytest.fixture(params=[by_position, read_text_table])
+def read(request, spark):
+    """Each of the two entry points for files, as a function from a path to three columns."""
+
+    def read_rows(path: str) -> list[tuple]:
+        return rows_of(request.param(spark, path).drop("read_path").toDF(*NAMES))
+
+    return read_rows
+
+
+@pytest.mark.parametrize("name", ["{}", "_{}", ".{}", "_eu/{}", "10:00/{}", "[a] *{{b}}\\{}"])
+def test_files_of_any_name_with_mixed_line_ends(read, set_conf, tmp_path, name):
     set_conf("spark.sql.files.maxPartitionBytes", 97)
-    records = read_by_position(spark, write_files(tmp_path, BODIES), NAMES, True, split_above)
-    assert_same_rows(records.select(NAMES).collect(), EXPECTED)
-    assert records.select("file_uri", "record_id").distinct().count() == len(EXPECTED)
+    bodies = {name.format(plain): body for plain, body in BODIES.items()}
+    assert_same_rows(read(write_files(tmp_path, bodies)), EXPECTED)
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_the_first_line_does_not_decide_how_the_others_end(read, tmp_path, header_end):
+    body = f"a,b,c{header_end}1,2,x\r\n3,4,y\n5,z\r\n\r\n6,7,\r\n"
+    expected = [("1", "2", "x"), ("3", "4", "y"), ("5", "z", None), ("6", "7", None)]
+    assert read(write_files(tmp_path, {"t.csv": body})) == expected
+
 
+@pytest.mark.parametrize("name", ["plain.csv", "_copied.csv"])
+def test_a_carriage_return_that_ends_no_line_is_kept(read, tmp_path, name):
+    body = 'a,b,c\n\r1,"x\r",y\n2,"p\r\nq",z\r\n'
+    expected = [("\r1", "x\r", "y"), ("2", "p\r\nq", "z")]
+    assert_same_rows(read(write_files(tmp_path, {name: body})), expected)
 
-def test_a_huge_record_is_cut_and_a_later_byte_order_mark_is_kept(spark, tmp_path):
-    body = f'a,b,c\n{BOM}1,2\n3,"4,""",5{",x" * 30_000}\n'
-    folder, bodies = write_files(tmp_path, {"a.csv": body}), frame(spark, [[body]], "body string")
-    files = [read_by_position(spark, folder, NAMES, split_above=size) for size in (None, 0)]
-    for records in [*files, read_bodies(bodies, NAMES, [])]:
-        assert_same_rows(rows_of(records, *NAMES), [(f"{BOM}1", "2", None), ("3", '4,"', "5")])
 
+@pytest.mark.parametrize("n_fields", [30_003, 250_001])
+def test_a_huge_record_is_cut_and_a_later_byte_order_mark_is_kept(spark, read, tmp_path, n_fields):
+    body = f'a,b,c\n{BOM}1,2\n3,"4,""",5{",x" * (n_fields - 3)}\n6,7,8'
+    expected = [(f"{BOM}1", "2", None), ("3", '4,"', "5"), ("6", "7", "8")]
+    assert_same_rows(read(write_files(tmp_path, {"a.csv": body})), expected)
+    bodies = frame(spark, [[body]], "body string")
+    assert_same_rows(rows_of(read_bodies(bodies, NAMES, []), *NAMES), expected)
 
-def test_a_value_may_span_many_splits(spark, set_conf, tmp_path):
-    set_conf("spark.sql.files.maxPartitionBytes", 64)
-    expected = [("1", "looks,like,records\n" * 30, "x" * 300), ("2", None, "end")]
-    folder = write_files(tmp_path, {"long.csv": csv_body(*expected, header="a,b,c")})
-    records = csv_splits.read_in_splits(spark, folder, NAMES, larger_than=0)
-    assert rows_of(records, "record_id", *NAMES) == [(0, *expected[0]), (1, *expected[1])]
 
+def test_a_copy_keeps_records_that_span_many_reads(read, tmp_path):
+    expected = [(f"{BOM}{n}", "looks,like,records\n" * n, "ñ" * 300) for n in range(1, 900, 7)]
+    folder = write_files(tmp_path, {"_long.csv": csv_body(*expected, header="a,b,c")})
+    assert_same_rows(read(folder), expected)
 
-def test_only_a_file_far_above_its_share_is_oversized(spark):
-    def limit(*gigabytes: float) -> int | None:
-        sizes = [(int(size * 2**30),) for size in gigabytes]
-        return csv_splits.oversize_limit(frame(spark, sizes, "length bigint"), cores=100)
 
-    assert limit() is None
-    assert limit(0.01) is None
-    assert limit(*[1] * 200) is None
-    assert 2**30 < limit(100, *[1] * 200) < 100 * 2**30
+def test_a_path_is_no_pattern(read, tmp_path):
+    folder = write_files(tmp_path, {"x[1].csv": "a,b,c\nitself", "x1.csv": "a,b,c\nother"})
+    assert read(f"{folder}/x[1].csv") == [("itself", None, None)]
+    with pytest.raises(FileNotFoundError):
+        read(f"{folder}/x*.csv")
 
 
-def test_an_oversized_table_keeps_its_names_and_row_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordersift.sources.csv_files.oversize_limit", lambda files: 0)
-    body = csv_body(("1", "x\ny"), ("2", None), header="record_id,Sub.Category")
+def test_a_table_keeps_its_names_and_row_order(spark, tmp_path):
+    body = csv_body(("1", "x\ny"), ("2", None), header="read_path,Sub.Category,,n,N")
     table = read_text_table(spark, write_files(tmp_path, {"t.csv": body}), position="place")
-    assert table.columns == ["record_id", "Sub.Category", "place"]
-    assert rows_of(table) == [("1", "x\ny", 0), ("2", None, 1)]
+    assert table.columns == ["read_path", "Sub.Category", "_c2", "n3", "N4", "place"]
+    assert [(*row[:2], row[-1]) for row in rows_of(table)] == [("1", "x\ny", 0), ("2", None, 1)]
 
 
 def test_header_width_is_that_of_the_whole_first_record(spark, tmp_path):
-    widths = {"a,b\n1,2,3": 2, f'{BOM}\n"a,\n",,\r\n1': 3, "x" * 9000 + ",y": 2, "\n\n": 0}
+    widths = {"a,b\n1,2,3": 2, f'{BOM}\n"a,\n",,\r\n1': 3, "x" * 9000 + ",y": 2, "\n\n": 0, "": 0}
     folder = write_files(tmp_path, {f"{n} [x].csv": body for n, body in enumerate(widths)})
-    files = with_header_width(list_files(spark, folder)).orderBy("path")
-    assert [file.header_width for file in files.collect()] == list(widths.values())
+    files = inspect_input(spark, folder, whole=False).orderBy("path")
+    assert [len(file.header) for file in files.collect()] == list(widths.values())
 
 
-@pytest.mark.parametrize("most_in_filter", [1000, 1])
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_other_widths_are_refused(spark, tmp_path, monkeypatch, most_in_filter, multi_line):
-    monkeypatch.setattr(order_files, "MOST_FILES_IN_FILTER", most_in_filter)
+def test_other_widths_and_unreadable_files_are_refused(spark, tmp_path, multi_line):
     headers = {"good.csv": HEADER, "wide 1%.csv": HEADER + ",x", "deep/narrow.csv": "a;b"}
     bodies = {name: csv_body(order(city=name), header=header) for name, header in headers.items()}
-    files = order_files.read_order_files(spark, write_files(tmp_path, bodies), multi_line)
-    assert rows_of(files.records, "city") == [("good.csv",)]
-    refused = {Path(file.path).name: file.header_width for file in files.refused.collect()}
-    assert refused == {"wide 1%.csv": 22, "narrow.csv": 1}
+    folder = write_files(tmp_path, bodies | {"empty.csv": "", "_SUCCESS": "", "bad.gz": "no gzip"})
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_body(order(city="packed")).encode()))
+    files = read_order_files(spark, folder, multi_line)
+    assert rows_of(files.records, "city") == [("good.csv",), ("packed",)]
+    refused = {Path(file.path).name: file[1:] for file in files.refused.collect()}
+    assert refused.pop("bad.gz")[0] == "failed"
+    assert refused == {
+        name: ("bad_header", f"its header has {width} fields")
+        for name, width in {"wide 1%.csv": 22, "narrow.csv": 1, "empty.csv": 0}.items()
+    }
 
 
 def test_a_refused_file_is_not_parsed(spark, tmp_path):
     # With CR alone as its line end, this is one record of more fields than Spark's parser takes.
     bodies = {"good.csv": csv_body(order()), "old.csv": csv_body(*[order()] * 1100, line_end="\r")}
-    files = order_files.read_order_files(spark, write_files(tmp_path, bodies))
+    files = read_order_files(spark, write_files(tmp_path, bodies))
     assert rows_of(files.records, "city") == [("Sampleton",)]
 
 
@@ -121,5 +147,5 @@ def test_written_text_reads_back_exactly(spark, tmp_path):
     rows = [(text, text, text) for text in TEXTS + VALUES]
     write_text_table(frame(spark, rows, "a string, b string, c string"), str(tmp_path))
     expected = [tuple(text or None for text in row) for row in rows]
-    assert_same_rows(rows_of(read_by_position(spark, str(tmp_path), NAMES), *NAMES), expected)
+    assert_same_rows(rows_of(read_by_position(spark, [str(tmp_path)], NAMES), *NAMES), expected)
     assert_same_rows(read_text_table(spark, str(tmp_path)).collect(), expected)

@@ -1,36 +1,45 @@
 """Loading each file into its own folders. All keys, notices and orders are made up."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
-from ordersift.plans.landed_files import sync_landing
+from ordersift.plans.landed_files import sync_landing, work_off_queue
 from ordersift.queries import inputs
 from ordersift.queries.loads_sql import NEWEST_FILES_BY_FOLDER
+from ordersift.retries import RetryPolicy
+from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
 from tests.awkward_tables import KEYS
 from tests.builders import REJECTING, csv_body, entry, frame, hour, order, payload, write_files
-from tests.comparison import assert_matches_sql, rows_of, snapshot
+from tests.comparison import assert_matches_sql, plan_of, rows_of, snapshot
 
 GOOD, BAD = order(), order(**REJECTING)
 
 
 @pytest.fixture
 def lake(spark, tmp_path) -> RoutedFolders:
-    return RoutedFolders(spark, f"{tmp_path}/root [1]", largest_part=10)
+    return RoutedFolders(spark, f"{tmp_path}/root [1]", RetryPolicy(first_wait_seconds=0))
 
 
-def upload(lake: RoutedFolders, number: int, orders_by_name: dict[str, list[tuple]]) -> None:
-    """Load a version of each named file that was uploaded in the hour `number`."""
+def upload(lake: RoutedFolders, number: int, orders_by_name: dict[str, list[tuple]]) -> dict:
+    """Load a version of each named file, uploaded in the hour `number`. Returns their statuses."""
     uploads, records = [], []
     for name, orders in orders_by_name.items():
         upload_id = 100 * number + len(uploads)
         uploads.append((upload_id, "lake", f"bronce/retail/{name}", hour(number)))
         records += [(1000 * upload_id + n, upload_id, *values) for n, values in enumerate(orders)]
     versions = file_loads.upload_versions(frame(lake.spark, uploads, "uploads"))
-    file_loads.load_uploads(versions, frame(lake.spark, records, "raw_orders"), lake)
+    loads = file_loads.load_uploads(versions, frame(lake.spark, records, "raw_orders"), lake)
+    return statuses(loads, "object_key")
+
+
+def statuses(outcomes, name: str) -> dict[str, str]:
+    return {row[name].partition("/retail/")[2]: row.status for row in outcomes.collect()}
 
 
 def contents(lake: RoutedFolders) -> list[tuple]:
@@ -42,9 +51,10 @@ def local(lake: RoutedFolders, folder: str = "") -> Path:
     return Path(lake.root.removeprefix("file:"), folder)
 
 
-def test_a_new_version_replaces_its_own_folders_and_nothing_else(lake):
+def test_a_new_version_replaces_its_own_folders_and_nothing_else(lake, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
     upload(lake, 1, {"a.csv": [GOOD] * 35 + [BAD], "a/b.csv": [GOOD, BAD], "c.csv": [GOOD]})
-    assert len(list(local(lake, "lake/silver/retail/a").glob("*.parquet"))) == 4
+    assert len(list(local(lake, "lake/silver/retail/a").glob("*.parquet"))) >= 4
     nested = snapshot(local(lake, "lake/silver/retail/a/b"))
 
     upload(lake, 2, {"a.csv": [GOOD] * 2, "c.csv": []})
@@ -54,6 +64,11 @@ def test_a_new_version_replaces_its_own_folders_and_nothing_else(lake):
         ("s3://lake/silver/retail/a/b/", 101, 1),
     ]
     assert snapshot(local(lake, "lake/silver/retail/a/b")) == nested
+    for folder, sizes in {"silver/retail/a": [2], "reject/retail/a": [0]}.items():
+        parts = local(lake, f"lake/{folder}").glob("*.parquet")
+        assert [pq.read_metadata(part).num_rows for part in parts] == sizes
+    replaced = local(lake, "_superseded").rglob("*.parquet")
+    assert sum(pq.read_metadata(part).num_rows for part in replaced) == 37
 
 
 def test_a_repeated_or_older_upload_changes_nothing(lake):
@@ -68,15 +83,75 @@ def test_a_load_that_failed_halfway_is_done_again(lake):
     obstacle = local(lake, "lake/reject")
     obstacle.parent.mkdir(parents=True)
     obstacle.touch()
-    with pytest.raises(Exception, match="reject"):
-        upload(lake, 1, {"a.csv": [GOOD, BAD]})
-    assert lake.held().isEmpty()
+    assert upload(lake, 1, {"a.csv": [GOOD, BAD]}) == {"a.csv": "failed"}
+    assert lake.held().isEmpty() and not list(local(lake, "lake/silver").rglob("*.parquet"))
 
     obstacle.unlink()
     upload(lake, 1, {"a.csv": [GOOD, BAD]})
     assert [n_rows for _, _, n_rows in contents(lake)] == [1, 1]
 
 
+def test_a_second_version_that_fails_leaves_the_first_whole_and_stops_no_other(lake, tmp_path):
+    upload(lake, 1, {"a.csv": [GOOD] * 3 + [BAD], "b.csv": [GOOD]})
+    silver, reject = (local(lake, f"lake/{layer}/retail/a") for layer in ("silver", "reject"))
+    before = snapshot(silver)
+    reject.rename(tmp_path / "aside")
+    reject.touch()
+
+    second = {"a.csv": [GOOD] * 60 + [BAD] * 60, "b.csv": [GOOD] * 2}
+    assert upload(lake, 2, second) == {"a.csv": "failed", "b.csv": "loaded"}
+    assert snapshot(silver) == before
+    assert rows_of(lake.held(), "source") == [("100",), ("201",)]
+    assert rows_of(lake.problems(), "source", "status") == [("200", "failed")]
+
+
+def test_requests_end_each_in_their_own_way(spark, tmp_path):
+    obstacles = [tmp_path / f"lake/reject/retail/{name}" for name in ("flaky", "stuck")]
+    write_files(tmp_path, dict.fromkeys(obstacles, ""))
+    bodies = {f"{name}.csv": csv_body(GOOD, GOOD, BAD) for name in ("_good ñ", "flaky", "stuck")}
+    write_files(tmp_path / "lake/bronce/retail", bodies | {"narrow.csv": "a,b", "../up.csv": ""})
+    waits = []
+
+    def wait(seconds: float) -> None:
+        if not waits:
+            obstacles[0].unlink()
+        waits.append(seconds)
+
+    def request(time: str, *names: str):
+        objects = [("lake", f"bronce/retail/{name}", time) for name in names]
+        objects = frame(spark, objects, "bucket string, object_key string, event_time string")
+        request_queue(spark, f"{tmp_path}/queue").append(file_loads.watched_objects(objects))
+        lake = RoutedFolders(spark, str(tmp_path), RetryPolicy(sleep=wait))
+        return work_off_queue(f"{tmp_path}/queue", str(tmp_path), lake)
+
+    ended = request("2022-03-13T10:00:00Z", *bodies, "narrow.csv", "absent.csv", "../up.csv")
+    assert statuses(ended, "input_path") == {
+        "_good ñ.csv": "loaded",
+        "flaky.csv": "loaded",
+        "stuck.csv": "failed",
+        "narrow.csv": "bad_header",
+        "absent.csv": "missing",
+        "../up.csv": "missing",
+    }
+    assert waits == [10, 20]
+    assert set(rows_of(ended.where("status = 'loaded'"), "n_accepted", "n_rejected")) == {(2, 1)}
+
+    obstacles[1].unlink()
+    later = statuses(request("2022-03-14T10:00:00Z", "flaky.csv", "narrow.csv"), "input_path")
+    assert later == {"stuck.csv": "loaded", "flaky.csv": "unchanged", "narrow.csv": "bad_header"}
+
+
+@pytest.mark.parametrize(("most_ids", "pushed"), [(9, "In(upload_id"), (1, "OrEqual(upload_id")])
+def test_a_small_load_asks_the_scan_for_its_own_uploads(
+    spark, sample_tables, lake, monkeypatch, most_ids, pushed
+):
+    monkeypatch.setattr(file_loads, "MOST_IDS_IN_FILTER", most_ids)
+    monkeypatch.setattr(lake, "load", lambda versions, records, *_: records)
+    versions = file_loads.upload_versions(inputs.uploads(spark, sample_tables)).limit(3)
+    scanned = file_loads.load_uploads(versions, inputs.raw_orders(spark, sample_tables), lake)
+    assert pushed in plan_of(scanned).partition("PushedFilters")[2]
+
+
 def test_a_folder_that_the_batch_job_filled_is_taken_over(spark, lake):
     earlier = spark.range(5).toDF("upload_id")
     earlier.write.parquet(str(local(lake, "lake/silver/retail/a")))
@@ -87,10 +162,13 @@ def test_a_folder_that_the_batch_job_filled_is_taken_over(spark, lake):
 def test_a_sync_loads_what_is_new_or_overwritten_in_place(lake):
     bronze = local(lake, "lake/bronce/retail")
     write_files(bronze, {f"{name}.csv": csv_body(order(city=name)) for name in "abc"})
-    assert sync_landing(lake.root, lake, files_per_load=2) == 3
+    assert rows_of(sync_landing(lake.root, lake, files_per_load=2), "status") == [("loaded",)] * 3
 
     write_files(bronze, {"a.csv": csv_body(order(city="corrected")), "b.csv": "too,narrow"})
-    assert sync_landing(lake.root, lake) == 1
+    os.utime(bronze / "a.csv", (0, 0))
+    refused = {"b.csv": "bad_header"}
+    assert statuses(sync_landing(lake.root, lake), "path") == {"a.csv": "loaded"} | refused
+    assert statuses(sync_landing(lake.root, lake), "path") == refused
     assert rows_of(lake.read("city string", "silver"), "city") == [("b",), ("c",), ("corrected",)]
 
 

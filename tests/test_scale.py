@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordersift import workspace
 from ordersift.operators import joins
 from ordersift.operators.frequencies import top_values
+from ordersift.operators.histograms import histograms
 from ordersift.operators.ranking import top_k, with_previous
 from ordersift.orders import judge_orders, trusted_orders
 from ordersift.plans.order_profiles import by_customer
@@ -98,12 +99,14 @@ def test_reports_read_only_the_columns_they_need(spark, sample_tables):
     assert "customer_id" not in plan_of(cast_failures(records))
 
 
-def test_only_small_inputs_are_dealt_out_or_cached(spark):
+def test_only_small_inputs_are_dealt_out(spark):
     small, huge = spark.range(10**6), spark.range(10**13)
     assert "Exchange" in plan_of(spread(small)) and "Exchange" not in plan_of(spread(huge))
-    with workspace.cached_if_small(small), workspace.cached_if_small(huge):
-        assert small.is_cached and not huge.is_cached
-    assert not small.is_cached
+
+
+def test_histograms_scan_once_more_after_their_axes_are_known(spark, sample_tables):
+    plan = plan_of(histograms(read_table(spark, sample_tables, "order_sheet")))
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

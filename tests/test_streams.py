@@ -13,8 +13,9 @@ from ordersift.orders import FIELDS, TYPED_SCHEMA
 from ordersift.queries import inputs, streams_sql
 from ordersift.queries.loads_sql import NEWEST_FILES_BY_FOLDER
 from ordersift.queries.streams import CATALOGUED_FIELDS
-from ordersift.sources.landing import landed_path
+from ordersift.sources.landing import landed_path, list_arrivals
 from ordersift.sources.layers import Layers
+from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
 from ordersift.sources.tables import stream_table
 from ordersift.streaming import monitors, run_requests
@@ -91,7 +92,12 @@ def test_the_running_profile_resumes_from_its_state(spark, feed, awkward_tables,
         return monitors.track_profile(rows, numeric_columns(rows, ["row_no"]), path, checkpoint)
 
     feed("order_sheet", start)
-    assert_matches_sql(spark.read.parquet(path), streams_sql.STREAM_COLUMN_PROFILE, awkward_tables)
+    profile = monitors.read_profile(spark, path)
+    assert_matches_sql(profile, streams_sql.STREAM_COLUMN_PROFILE, awkward_tables)
+
+    Path(path, "turn=1/_SUCCESS").unlink()
+    while_writing = monitors.read_profile(spark, path)
+    assert while_writing.count() == profile.count() and rows_of(while_writing) != rows_of(profile)
 
 
 def test_no_run_is_requested_twice(spark, feed, awkward_tables, tmp_path):
@@ -102,7 +108,7 @@ def test_no_run_is_requested_twice(spark, feed, awkward_tables, tmp_path):
         return run_requests.queue_run_requests(notices, queue, unreadable, checkpoint)
 
     feed("arrival_notices", start)
-    queued = run_requests.read_queue(spark, queue)
+    queued = request_queue(spark, queue).read()
     assert_matches_sql(queued, streams_sql.STREAM_NOTICE_DEDUP, awkward_tables)
     set_aside = {notice.payload for notice in spark.read.parquet(unreadable).collect()}
     assert {None, "", "{}"} < set_aside and any("%zz" in text for text in set_aside if text)
@@ -124,9 +130,7 @@ def test_files_may_arrive_in_any_order(spark, feed, awkward_tables, tmp_path):
     assert_matches_sql(stored, NEWEST_FILES_BY_FOLDER, awkward_tables)
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["whole", "in splits"])
-def test_plainly_named_files_are_routed_by_their_path(spark, tmp_path, caplog, monkeypatch, limit):
-    monkeypatch.setattr("ordersift.plans.landed_files.oversize_limit", lambda files: limit)
+def test_plainly_named_files_are_routed_by_their_path(spark, tmp_path, caplog):
     names = ["retail/web/x 1+%.csv", "retail/x.CSV", "other/x.csv"]
     bodies = dict.fromkeys(names, csv_body(order()))
     write_files(tmp_path / "in/lake/bronce", bodies | {"retail/narrow.csv": "a,b\n"})
@@ -138,6 +142,27 @@ def test_plainly_named_files_are_routed_by_their_path(spark, tmp_path, caplog, m
     assert "retail/narrow.csv: its header has 2 fields" in caplog.text
 
 
+def test_every_watched_file_is_loaded_or_listed_as_refused_also_when_overwritten(spark, tmp_path):
+    root, bronze = str(tmp_path / "root"), tmp_path / "root/lake/bronce/retail"
+    names = ["a", "_b", "_eu/x", "2024-01-01T10:00"]
+    write_files(bronze, {f"{n}.csv": csv_body(order(city=n)) for n in names} | {"empty.csv": ""})
+    lake = RoutedFolders(spark, root)
+
+    def watch() -> set[str]:
+        validate_arriving_files(spark, root, root, f"{tmp_path}/checkpoint").awaitTermination()
+        return {row.city for row in lake.read("city string", "silver").collect()}
+
+    assert watch() == set(names)
+    untouched = snapshot(tmp_path / "root/lake/silver/retail/2024-01-01T10%3A00")
+    write_files(bronze, {"a.csv": csv_body(order(city="corrected"))})
+    assert watch() == {"corrected", *names[1:]}
+    assert snapshot(tmp_path / "root/lake/silver/retail/2024-01-01T10%3A00") == untouched
+
+    ((source, reason),) = rows_of(lake.problems(), "source", "reason")
+    assert source.endswith("/empty.csv") and reason == "its header has 0 fields"
+    assert list_arrivals(spark, root, "bronce/retail/").count() == len(names) + 1
+
+
 def test_a_live_table_rewrites_only_changed_shards_and_survives_a_torn_write(spark, tmp_path):
     table = LiveTable(str(tmp_path), "k int, v string", ["k"], n_shards=4)
     table.upsert(frame(spark, [(k, "old") for k in range(20)], table.schema), 0)

@@ -4,13 +4,14 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersift.operators.rules import Membership, RuleSet
 from ordersift.orders import FIELD_TYPES, ORDER_RULES, TYPED_SCHEMA, judge_orders
 from ordersift.plans import validation
 from ordersift.plans.gold import GOLD_TABLES, build_gold
-from ordersift.plans.retries import RetryPolicy
 from ordersift.queries.validation import accepted_orders
+from ordersift.retries import RetryPolicy
 from ordersift.sources.layers import Layers
 from tests.builders import HEADER, LOSING, REJECTING, csv_body, order, text_records, write_files
 from tests.comparison import rows_of
@@ -32,9 +33,7 @@ def validate(spark, folder: str, layers: Layers, **options) -> validation.RunRep
     return validation.validate_files(spark, "test", *paths, **options)
 
 
-@pytest.mark.parametrize("cache_bytes", [2**30, -1], ids=["cached", "read twice"])
-def test_a_run_replaces_both_datasets(spark, tmp_path, layers, monkeypatch, caplog, cache_bytes):
-    monkeypatch.setattr("ordersift.workspace.CACHED_BYTES_PER_CORE", cache_bytes)
+def test_a_run_replaces_both_datasets(spark, tmp_path, layers, caplog):
     layers.overwrite(judge_orders(text_records(spark, order(), order(**REJECTING))))
     bodies = {"a.csv": csv_body(*MIXED, header=HEADER.upper()), "b.csv": "only,two\n1,2\n"}
     with caplog.at_level(logging.WARNING, "ordersift"):
@@ -44,6 +43,37 @@ def test_a_run_replaces_both_datasets(spark, tmp_path, layers, monkeypatch, capl
     assert "b.csv: its header has 2 fields" in caplog.text
 
 
+def test_each_record_is_read_once_for_both_datasets(spark, layers):
+    records, n_read = text_records(spark, *MIXED), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    layers.overwrite(judge_orders(records.mapInArrow(count, records.schema)))
+    assert n_read.value == len(MIXED)
+
+
+def test_a_read_error_leaves_both_earlier_datasets_intact(spark, layers):
+    records = text_records(spark, *MIXED)
+    layers.overwrite(judge_orders(records))
+    city = F.when(F.col("line_id") < 2, "new").otherwise(F.raise_error("unreadable"))
+    with pytest.raises(Exception, match="unreadable"):
+        layers.overwrite(judge_orders(records.repartition(2).withColumn("city", city)))
+    assert cities(spark, layers) == [("reject", "refused"), ("silver", "kept")]
+
+
+def test_a_run_cuts_an_overly_wide_record_and_stores_every_refusal(spark, tmp_path):
+    bodies = {f"{number}.csv": "" for number in range(30)}
+    bodies["wide.csv"] = csv_body(order() + ("x",) * 250_000)
+    layers = Layers.below(str(tmp_path))
+    validate(spark, write_files(tmp_path / "in", bodies), layers)
+    assert cities(spark, layers) == [("silver", "Sampleton")]
+    refused = spark.read.json(f"{layers.reject_path}/{validation.REFUSED_FILES}")
+    assert rows_of(refused.groupBy("reason").count()) == [("its header has 0 fields", 30)]
+
+
 def test_unclassified_records_can_be_kept(spark, tmp_path, layers):
     file = write_files(tmp_path / "in", {"a.csv": csv_body(*MIXED)}) + "/a.csv"
     validate(spark, file, layers, keep_unclassified=True)
@@ -100,7 +130,7 @@ def test_two_retries_after_ten_and_twenty_seconds_and_then_the_error():
         raise next(errors)
 
     with pytest.raises(OSError, match="third"):
-        RetryPolicy().run(failing_job, sleep=waits.append)
+        RetryPolicy(sleep=waits.append).run(failing_job)
     assert waits == [10, 20]
 
 
