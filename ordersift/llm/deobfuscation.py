@@ -48,7 +48,7 @@ _SYMBOL = f"(?:{_LETTER}|{_SIGN})"
 # Exclamation marks that end a word are just that.
 _SUSPICIOUS = re.compile(
     rf"""(?<!{_LETTER})(?<!{_SIGN})(?:
-        {_SYMBOL}(?:[{re.escape(SEPARATORS)}]{{1,3}}{_SYMBOL}(?![^\W_])){{2,64}}
+        {_SYMBOL}(?:[{re.escape(SEPARATORS)}]{{1,3}}{_SYMBOL}(?![^\W_])){{2,}}
       | {_LETTER}*?({_LETTER})\1{_SYMBOL}*+
       | {_LETTER}++(?!!++(?!\w)){_SIGN}{_SYMBOL}*+
       | {_SIGN}++{_LETTER}{_SYMBOL}*+

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from ordersift.workspace import checkpointed
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 * 2**20
+TASKS_PER_CORE = 32
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -57,17 +58,20 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
         return docs
-    repeated, row = checkpointed(repeated), F.struct("*")
-    rivals = join_lookup(docs, repeated, ["doc_id"], "left_semi")
-    rivals = rivals.select("doc_id", "text", row.alias("row"))
-    chosen = F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")
-    others = join_lookup(docs, repeated, ["doc_id"], "left_anti")
-    return others.union(rivals.groupBy("doc_id").agg(chosen).select("row.*"))
+    repeated = checkpointed(repeated)
+    rivals = _rows_by_id(docs, repeated, "left_semi").groupBy("doc_id")
+    chosen = rivals.agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
+    return _rows_by_id(docs, repeated, "left_anti").union(chosen).select("row.*")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """All columns of the rows whose `doc_id` is not among the unwanted."""
-    return join_lookup(docs, checkpointed(unwanted.select("doc_id")), ["doc_id"], "left_anti")
+    return _rows_by_id(docs, checkpointed(unwanted.select("doc_id")), "left_anti").select("row.*")
+
+
+def tasks_for(spark: SparkSession, n_shards: int) -> int:
+    """A task for each shard, until there are so many that a task takes several in turn."""
+    return min(n_shards, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,3 +95,8 @@ def map_slices(
             yield pa.record_batch(list(work(batch)), schema=arrow_schema)
 
     return texts.mapInArrow(run, struct)
+
+
+def _rows_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Inside the struct `row`, no column of the documents can clash with one of the join."""
+    return join_lookup(docs.select("doc_id", F.struct("*").alias("row")), ids, ["doc_id"], how)

@@ -70,9 +70,10 @@ def identify_languages(
     tie goes to the first of the dictionaries, with a margin of 0. A single language has compression
     without a dictionary as its runner-up.
 
-    A text that is null or has no letter is `UNDETERMINED` and rejected, with a score of 0, and so
-    is every text if there are no dictionaries. A text of any length is compressed whole. Rows are
-    independent: null ids and repeated rows pass through, and no rows give no rows.
+    A text that is null or has no letter is `UNDETERMINED` and rejected, with a score of 0. Without
+    dictionaries the others are undetermined too, but there is no ground to reject them. A text of
+    any length is compressed whole. Rows are independent: null ids and repeated rows pass through,
+    and no rows give no rows.
     """
     return map_slices(texts_of(docs), _Classifier(dictionaries, least_margin), _PREDICTIONS)
 
@@ -102,7 +103,7 @@ class _Classifier:
             np.where(is_known, languages[winners], UNDETERMINED),
             1 - np.exp(-margins / _TYPICAL_MARGIN),
             margins,
-            ~is_known | (margins < self.least_margin),
+            ~has_letter | (is_known & (margins < self.least_margin)),
         )
 
     def _size(self, compressor: zstandard.ZstdCompressor, text: bytes) -> int:

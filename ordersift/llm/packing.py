@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersift.llm.documents import map_slices, one_per_id, texts_of
+from ordersift.llm.documents import map_slices, one_per_id, tasks_for, texts_of
 from ordersift.llm.tokens import TOKEN_ID, Encoder
 
 DOCUMENTS_PER_SHARD = 20_000
@@ -97,13 +97,13 @@ def pack_documents(
         return zip(*pieces)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[int, BestFit] = {}
+        current = None
         for batch in batches:
             sequence_ids, offsets = [], []
             for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
-                if shard not in shards:
-                    shards[shard] = BestFit(sequence_tokens)
-                sequence, offset = shards[shard].place(length)
+                if shard != current:
+                    current, sequences = shard, BestFit(sequence_tokens)
+                sequence, offset = sequences.place(length)
                 sequence_ids.append(sequence * n_shards + shard)
                 offsets.append(offset)
             batch = batch.append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
@@ -111,9 +111,8 @@ def pack_documents(
 
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).cast("int")
     pieces = map_slices(texts_of(one_per_id(docs)), cut, _PIECES).withColumn("shard", shard)
-    decreasing = pieces.repartitionById(n_shards, "shard").sortWithinPartitions(
-        F.desc("length"), "doc_id", "piece"
-    )
+    dealt = pieces.repartitionById(tasks_for(docs.sparkSession, n_shards), "shard")
+    decreasing = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece")
     return decreasing.mapInArrow(
         place, StructType.fromDDL(f"{_PIECES}, sequence_id long, offset long")
     )

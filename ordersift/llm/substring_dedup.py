@@ -6,10 +6,10 @@ candidate survives or the wanted length is reached. Longer repeats need no furth
 they are exactly the runs of repeated windows. A short key can let a window through by chance, but
 cannot lose one. The last level decides, by keys of 96 bits and more.
 
-The texts are shuffled once, into shards of a few MB. At each level a shard asks about each of its
-distinct keys once, however often it holds it, so a passage in a third of all documents is no hot
-key. The keys for one bucket travel as one packed row, and the bucket answers with a bit for each.
-Shards and buckets depend on the data alone, so a lost task is simply computed again.
+The texts are shuffled once, into shards that fit a task. At each level a shard asks about each of
+its distinct keys once, however often it holds it, so a passage in a third of all documents is no
+hot key. The keys for one bucket travel as one packed row, and the bucket answers with a bit for
+each. Shards and buckets depend on the data alone, so a lost task is simply computed again.
 """
 
 import math
@@ -22,14 +22,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordersift.functions.values import named
-from ordersift.llm.documents import WORD, one_per_id
+from ordersift.llm.documents import WORD, one_per_id, tasks_for
 from ordersift.llm.hashing import offsets_of, run_hashes, split_words, starts_group
 
-SHARD_BYTES = 6 * 2**20
 SHORTEST_WINDOW = 4
+SMALLEST_SHARD_BYTES, LARGEST_SHARD_BYTES = 6 * 2**20, 128 * 2**20
+# The text whose keys should at least share one packed row: some 30 words.
+TEXT_BYTES_PER_ROW = 200
 
 # A shard's own bucket also hands back its `candidates`: a bit for each word, set where it asked.
 _QUESTIONS = "bucket int, shard int, candidates binary, keys binary, checks binary, owners binary"
@@ -54,8 +57,17 @@ def doubling_levels(window_words: int) -> list[Level]:
     return [Level(length, length == window_words) for length in lengths]
 
 
+def shard_bytes_for(corpus_bytes: int) -> int:
+    """Each shard writes a row to each bucket, so shards grow with the root of a large corpus.
+
+    They have 6 MB up to 200 GB of text and 128 MB from 90 TB on. A task needs some 20 times that.
+    """
+    balanced = math.isqrt(corpus_bytes * TEXT_BYTES_PER_ROW)
+    return min(max(balanced, SMALLEST_SHARD_BYTES), LARGEST_SHARD_BYTES)
+
+
 def remove_repeats(
-    docs: DataFrame, window_words: int = 20, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, window_words: int = 20, shard_bytes: int | None = None
 ) -> DataFrame:
     """Cut each word that lies in a window whose words also start earlier in the input.
 
@@ -71,7 +83,8 @@ def remove_repeats(
     levels = doubling_levels(window_words)
     n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, math.ceil(n_bytes / shard_bytes))
+    n_shards = max(cores, math.ceil(n_bytes / (shard_bytes or shard_bytes_for(n_bytes))))
+    n_tasks = tasks_for(docs.sparkSession, n_shards)
 
     others = [named(name) for name in docs.columns if name.lower() != "text"]
     rows = one_per_id(docs).select(
@@ -81,19 +94,23 @@ def remove_repeats(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("shard"),
     )
     result = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    no_questions = to_arrow_schema(StructType.fromDDL(_QUESTIONS)).empty_table()
 
     def by(frame: DataFrame, number: str):
-        return frame.repartitionById(n_shards, number).groupBy(number)
+        return frame.repartitionById(n_tasks, number).groupBy(number)
 
     def ask_first(table: pa.Table) -> pa.Table:
         shard = _Shard(table, n_shards)
         return shard.questions(levels[0], shard.fits(levels[0].length))
 
     def ask_next(done: Level, level: Level, table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not answers.num_rows:
+            return no_questions
         shard = _Shard(table, n_shards)
         repeated = shard.found(done, answers)
         both_halves = repeated & np.roll(repeated, done.length - level.length)
-        return shard.questions(level, both_halves & shard.fits(level.length))
+        survivors = both_halves & shard.fits(level.length)
+        return shard.questions(level, survivors) if survivors.any() else no_questions
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(table, n_shards)
@@ -160,9 +177,11 @@ class _Shard:
 
     def found(self, level: Level, answers: pa.Table) -> np.ndarray:
         """The windows to which the level's answer is yes, from this shard or from any other."""
+        found = np.zeros(len(self.words.codes), bool)
+        if not answers.num_rows:
+            return found
         answers = answers.sort_by("bucket")
-        n_words = len(self.words.codes)
-        candidates = np.unpackbits(_unpacked(answers["candidates"], np.uint8), count=n_words)
+        candidates = np.unpackbits(_unpacked(answers["candidates"], np.uint8), count=len(found))
         windows = self._windows(level, candidates)
         n_asked = np.bincount(windows.buckets[windows.is_first], minlength=self.n_buckets)
         elsewhere = [
@@ -171,7 +190,6 @@ class _Shard:
         ]
         here = _has_equal(windows.is_first, earlier=level.is_last)
         here[windows.is_first] |= np.concatenate(elsewhere).astype(bool)
-        found = np.zeros(n_words, bool)
         found[windows.starts[here]] = True
         return found
 

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING_NAMES = (
     "bucket component_id count digest fingerprint host ids kept kind label length n_removed n_words"
     " offset others part path position rank rejected rest row rule score section shard shingle size"
-    " slots values verdict width window word words"
+    " _key_0 _salt slots values verdict width window word words"
 ).split()
 
 ODD_TEXTS = (

@@ -67,7 +67,7 @@ def test_one_language_none_and_no_documents(spark, dictionaries):
     alone = identify_languages(docs, {"aa": dictionaries["aa"]})
     assert by_id(alone, "lang_pred", "rejected") == {1: ("aa", False), 2: ("aa", True)}
     assert fitted(spark, []) == {}
-    assert by_id(identify_languages(docs, {}), "lang_pred") == {1: "und", 2: "und"}
+    assert rows_of(identify_languages(docs, {}), "lang_pred", "rejected") == [("und", False)] * 2
     assert identify_languages(documents(spark, {}), dictionaries).collect() == []
 
 

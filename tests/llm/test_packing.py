@@ -74,10 +74,11 @@ def test_the_tree_finds_the_same_room_as_a_search_through_all_sequences(capacity
         rooms[sequence] -= length
 
 
-def test_odd_long_and_equal_texts_come_back_from_their_sequences(spark):
+def test_odd_long_and_equal_texts_come_back_from_their_sequences(spark, monkeypatch):
+    monkeypatch.setattr("ordersift.llm.documents.TASKS_PER_CORE", 1)
     at_the_limit = [" a" * n for n in (14, 15, 16, 31, 32)]
     texts = numbered([*ODD_TEXTS, *ODD_TEXTS, *at_the_limit, prose(1, 20_000)])
-    result = pack_documents(documents(spark, texts), 2, sequence_tokens=16, documents_per_shard=9)
+    result = pack_documents(documents(spark, texts), 2, sequence_tokens=16, documents_per_shard=1)
     pieces = result.collect()
     assert sorted(piece[:5] for piece in pieces) == expected_pieces(texts, 16)
     sequences = {row.sequence_id: row for row in assemble_sequences(result).collect()}

@@ -62,6 +62,18 @@ def test_null_ids_go_and_a_repeated_row_is_not_its_own_earlier_copy(spark):
     assert rows_of(remove_repeats(docs), "doc_id", "text") == [(1, PASSAGE), (2, "b")]
 
 
+def test_the_search_ends_when_no_candidate_survives(spark):
+    texts = {seed: f"{prose(seed, 30)} {prose(0, 9)}" for seed in range(1, 30)}
+    assert by_id(remove_repeats(documents(spark, texts), window_words=80), "text") == texts
+
+
+def test_a_task_may_take_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("ordersift.llm.documents.TASKS_PER_CORE", 1)
+    docs = documents(spark, {number: f"{number} {PASSAGE}" for number in range(200)})
+    removed = by_id(remove_repeats(docs, shard_bytes=2_000), "n_removed")
+    assert removed == {number: 60 * (number > 0) for number in range(200)}
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
 
