@@ -30,7 +30,7 @@ from ordersift.retries import RetryPolicy
 from ordersift.sources import storage
 from ordersift.sources.journal import Journal
 from ordersift.sources.listing import dealt, for_each
-from ordersift.sources.order_files import BAD_HEADER, FAILED, LOADED
+from ordersift.sources.order_files import FAILED, LOADED
 from ordersift.sources.tables import constant_table
 from ordersift.workspace import checkpointed
 
