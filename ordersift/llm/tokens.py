@@ -3,7 +3,7 @@
 import json
 import os
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,10 @@ from ordersift.llm.hashing import offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 96 * 2**20
-_BYTES_PER_MEMO_ENTRY = 130
+# Arrow columns, because a dict would spend more on its Python objects than on their content.
+_MEMO = pa.schema({"fragment": pa.large_binary(), "ids": pa.large_binary()})
+_MEMO_BYTES = 24 * 2**20
+_FRAGMENTS_PER_CALL = 2**13
 
 
 class Encoder:
@@ -25,15 +27,16 @@ class Encoder:
 
     A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and
     a task encodes each distinct fragment once, which is several times faster. Other tokenizers get
-    the texts whole. `path` defaults to `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
+    the texts whole. `path` defaults to `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`. Beyond
+    `memo_bytes`, only the fragments of the texts at hand are remembered.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, memo_bytes: int = _MEMO_BYTES):
         path = path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
         self._definition = Path(path).read_text(encoding="utf-8")
         self._splits_at_words = _splits_at_words(json.loads(self._definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
+        self._memo_bytes = memo_bytes
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, none of them null, as packed `TOKEN_ID`s."""
@@ -42,7 +45,7 @@ class Encoder:
             return [np.array(text.ids, TOKEN_ID).tobytes() for text in encoded]
         fragments = _fragments(texts)
         distinct = fragments.values.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids = self._ids_of(distinct.dictionary)
         per_text = pa.LargeListArray.from_arrays(fragments.offsets, ids.take(distinct.indices))
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
@@ -50,24 +53,28 @@ class Encoder:
         """The number of tokens in each text."""
         return [len(ids) // TOKEN_ID.itemsize for ids in self.encode(texts)]
 
-    def _ids_of(self, fragments: np.ndarray) -> pa.Array:
-        memo = self._memo
-        if self._memo_bytes > _MEMO_BYTES:
-            memo.clear()
-            self._memo_bytes = 0
-        for new in batched([fragment for fragment in fragments if fragment not in memo], 2**13):
-            encoded = self._tokenizer.encode_batch_fast(
-                list(batched(map(bytes.decode, new), 2**7)),
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), TOKEN_ID)
-            byte_bounds = offsets_of([len(fragment) for fragment in new])
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_bounds)
-            packed, spans = ids.tobytes(), pairwise((bounds * TOKEN_ID.itemsize).tolist())
-            memo.update(zip(new, [packed[start:stop] for start, stop in spans]))
-            self._memo_bytes += byte_bounds[-1] + len(packed) + len(new) * _BYTES_PER_MEMO_ENTRY
-        return pa.array([memo[fragment] for fragment in fragments], pa.large_binary())
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments. Only those that the memo lacks go to the tokenizer."""
+        known = self._memo.filter(pc.is_in(self._memo["fragment"], fragments))
+        unknown = fragments.filter(pc.invert(pc.is_in(fragments, known["fragment"])))
+        starts = range(0, len(unknown), _FRAGMENTS_PER_CALL)
+        parts = [self._encoded(unknown.slice(start, _FRAGMENTS_PER_CALL)) for start in starts]
+        new = pa.Table.from_batches(parts, _MEMO).combine_chunks()
+        at_hand = pa.concat_tables([known, new])
+        has_room = self._memo.nbytes + new.nbytes <= self._memo_bytes
+        self._memo = pa.concat_tables([self._memo, new]) if has_room else at_hand.combine_chunks()
+        return at_hand["ids"].take(pc.index_in(fragments, at_hand["fragment"])).combine_chunks()
+
+    def _encoded(self, fragments: pa.Array) -> pa.RecordBatch:
+        """Rows for the memo. The ids come back as one run, which is cut by the tokens' bytes."""
+        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        encoded = self._tokenizer.encode_batch_fast(
+            list(batched(texts, 2**7)), is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), TOKEN_ID)
+        byte_bounds = offsets_of(pc.binary_length(fragments).to_numpy())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_bounds)
+        return pa.record_batch([fragments, _cut(ids, bounds * TOKEN_ID.itemsize)], schema=_MEMO)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -115,6 +122,10 @@ def _fragments(texts: pa.Array) -> pa.LargeListArray:
     text_bounds = offsets_of([len(text) for text in encoded])
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_bounds), fragments)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_bounds), _cut(data, cuts))
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of `data` from each bound up to the next, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -56,6 +56,15 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string())) == [packed(token_ids(t)) for t in texts]
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 200, 2**20])
+def test_the_ids_do_not_depend_on_what_is_remembered(memo_bytes):
+    encoder = Encoder(memo_bytes=memo_bytes)
+    calls = [["one two three"], [], [""], ["one two three"], ["déjà vu, two", "four five six one."]]
+    for texts in calls * 2:
+        expected = [packed(token_ids(text)) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())) == expected
+
+
 def test_a_tokenizer_that_is_not_byte_level_gets_whole_texts():
     name, text = "word_bpe_49k.json", "Hello,  big World."
     encoder = Encoder(str(Path(os.environ["TOKENIZER_DIR"]) / name))
