@@ -16,7 +16,8 @@ from ordersift.workspace import checkpointed
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 * 2**20
+# Work on a slice of text takes some twenty times its size in memory.
+SLICE_BYTES = 2**20
 TASKS_PER_CORE = 32
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
