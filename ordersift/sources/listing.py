@@ -7,6 +7,7 @@ listing in one process. These listings show every file and stay distributed.
 import errno
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -17,30 +18,37 @@ from pyspark.sql.types import StructType
 
 from ordersift.sources.storage import arrow_location
 from ordersift.sources.tables import constant_table
+from ordersift.workspace import checkpointed
 
 _FILE_SCHEMA = "path string, length bigint, modified_micros bigint"
+_MOST_SUBFOLDERS_ALONE = 32
 # What Hadoop and Spark leave beside data: marks, checksums, logs and unfinished output.
 _BOOKKEEPING = re.compile(r"(?s)_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
 
 
 def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The files at or below these qualified paths, which are taken literally and may be absent."""
+    """The files at or below these qualified paths, which are taken literally and may be absent.
 
-    def entries(location: dict) -> list[dict]:
+    A task walks down by itself until a folder has many subfolders. Those are dealt out again.
+    """
+
+    def below(folder: dict) -> Iterator[dict]:
+        entries = _entries(folder["path"])
+        is_wide = sum(entry["length"] is None for entry in entries) > _MOST_SUBFOLDERS_ALONE
+        for entry in entries:
+            yield from [entry] if is_wide or entry["length"] is not None else below(entry)
+
+    def at_or_below(location: dict) -> Iterable[dict]:
         found = _look_up(location["path"])
         if found.type == fs.FileType.Directory:
-            return _entries(location["path"])
+            return below(location)
         return [_described(location["path"], found)] if found.is_file else []
 
-    def files(entry: dict) -> Iterator[dict]:
-        if entry["length"] is not None:
-            yield entry
-        else:
-            for inner in _entries(entry["path"]):
-                yield from files(inner)
-
     tops = constant_table(spark, [(path, None, None) for path in locations], _FILE_SCHEMA)
-    return for_each(dealt(for_each(tops, entries)), files)
+    levels = [checkpointed(for_each(tops, at_or_below))]
+    while not (unopened := levels[-1].where("length IS NULL")).isEmpty():
+        levels.append(checkpointed(for_each(dealt(unopened), below)))
+    return reduce(DataFrame.union, levels).where("length IS NOT NULL")
 
 
 def with_file_status(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Loads of many small files take no folder or task for each. All keys and orders are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordersift.orders import TYPED_SCHEMA
+from ordersift.plans import file_loads
 from ordersift.retries import RetryPolicy
 from ordersift.sources import routed_folders
+from ordersift.sources.listing import list_files
 from ordersift.sources.routed_folders import RoutedFolders
+from tests.builders import write_files
+from tests.comparison import rows_of
 from tests.test_file_loads import BAD, GOOD, contents, local, upload
 
 
@@ -43,3 +49,19 @@ def test_a_version_that_is_put_in_place_twice_is_stored_once(lake, monkeypatch):
     monkeypatch.setattr(routed_folders, "_publish", lambda *args: publish(*args) and publish(*args))
     assert upload(lake, 2, {"a.csv": [GOOD] * 2}) == {"a.csv": "loaded"}
     assert contents(lake) == [("s3://lake/silver/retail/a/", 200, 2)]
+
+
+def test_a_wide_folder_far_down_is_listed_by_every_core(spark, tmp_path, names):
+    paths = [f"a/b/c/{name}/part" for name in names]
+    write_files(tmp_path, dict.fromkeys([*paths, "a/top"], "x"))
+    files = list_files(spark, [f"file:{tmp_path}"])
+    assert rows_of(files, "path") == sorted((f"file:{tmp_path}/{p}",) for p in [*paths, "a/top"])
+    n_tasks = files.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks > spark.sparkContext.defaultParallelism / 2
+
+
+def test_consolidation_leaves_the_list_of_files_on_the_executors(lake, names, tmp_path):
+    upload(lake, 1, dict.fromkeys(names, [GOOD, GOOD, BAD]))
+    assert lake.read(TYPED_SCHEMA, "silver").inputFiles() == []
+    stored = file_loads.consolidate_silver(lake, TYPED_SCHEMA, f"{tmp_path}/by-month")
+    assert rows_of(stored.groupBy("folder").count(), "count") == [(2,)] * len(names)
