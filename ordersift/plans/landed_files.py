@@ -33,6 +33,8 @@ from ordersift.workspace import checkpointed, shared_folder
 
 FILES_PER_LOAD = 100_000
 
+_SMALL_FILE_BYTES = 2**17
+_SMALL_FILES_PER_TASK = 256
 _OUTCOME_SCHEMA = "path string, status string, reason string, n_accepted bigint, n_rejected bigint"
 
 
@@ -115,9 +117,20 @@ def _load(files: DataFrame, folders: RoutedFolders, whole: bool) -> list[DataFra
         inspect = partial(inspect_files, copies=copies, whole=whole)
         inspected = with_refusals(folders.retry.run_rows(inspect, files))
         due = newest_versions(inspected.where("status IS NULL"))
-        records = read_by_position(spark, read_paths(due), FIELDS)
-        loaded = folders.load(due, records, "read_path", FIELDS, scattered=False)
+        loaded = folders.load(due, _records_in(due), "read_path", FIELDS, scattered=False)
     refused = inspected.where("status IS NOT NULL")
     if log_refusals(refused):
         folders.ledger.append(refused)
     return [refused, loaded]
+
+
+def _records_in(files: DataFrame) -> DataFrame:
+    """Spark reckons megabytes for opening a file, and would start a task for every few small ones.
+
+    So those are read in a scan of their own, whose tasks are merged.
+    """
+    spark, is_small = files.sparkSession, F.col("length") <= _SMALL_FILE_BYTES
+    small, others = read_paths(files.where(is_small)), read_paths(files.where(~is_small))
+    n_tasks = max(spark.sparkContext.defaultParallelism, len(small) // _SMALL_FILES_PER_TASK)
+    merged = read_by_position(spark, small, FIELDS).coalesce(n_tasks)
+    return read_by_position(spark, others, FIELDS).union(merged) if others else merged

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
+from ordersift.plans.landed_files import sync_landing
 from ordersift.retries import RetryPolicy
 from ordersift.sources import routed_folders
 from ordersift.sources.listing import list_files
 from ordersift.sources.routed_folders import RoutedFolders
-from tests.builders import write_files
+from tests.builders import csv_body, write_files
 from tests.comparison import rows_of
 from tests.test_file_loads import BAD, GOOD, contents, local, upload
 
@@ -65,3 +66,19 @@ def test_consolidation_leaves_the_list_of_files_on_the_executors(lake, names, tm
     assert lake.read(TYPED_SCHEMA, "silver").inputFiles() == []
     stored = file_loads.consolidate_silver(lake, TYPED_SCHEMA, f"{tmp_path}/by-month")
     assert rows_of(stored.groupBy("folder").count(), "count") == [(2,)] * len(names)
+
+
+def test_small_landed_files_share_their_tasks(spark, lake, names, monkeypatch, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 2**20)
+    bodies = dict.fromkeys(names, csv_body(GOOD, BAD)) | {"large.csv": csv_body(*[GOOD] * 2000)}
+    write_files(local(lake, "lake/bronce/retail"), bodies)
+    load, n_tasks = lake.load, []
+
+    def count_tasks(versions, records, *args, **options):
+        n_tasks.append(records.rdd.getNumPartitions())
+        return load(versions, records, *args, **options)
+
+    monkeypatch.setattr(lake, "load", count_tasks)
+    counts = rows_of(sync_landing(lake.root, lake), "n_accepted", "n_rejected")
+    assert counts == [(1, 1)] * len(names) + [(2000, 0)]
+    assert n_tasks == [spark.sparkContext.defaultParallelism + 1]
