@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
-from ordersift.plans.landed_files import sync_landing
+from ordersift.plans.landed_files import sync_landing, work_off_queue
 from ordersift.retries import RetryPolicy
 from ordersift.sources import routed_folders
 from ordersift.sources.listing import list_files
+from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
-from tests.builders import csv_body, write_files
+from tests.builders import csv_body, frame, write_files
 from tests.comparison import rows_of
 from tests.test_file_loads import BAD, GOOD, contents, local, upload
 
@@ -82,3 +83,13 @@ def test_small_landed_files_share_their_tasks(spark, lake, names, monkeypatch, s
     counts = rows_of(sync_landing(lake.root, lake), "n_accepted", "n_rejected")
     assert counts == [(1, 1)] * len(names) + [(2000, 0)]
     assert n_tasks == [spark.sparkContext.defaultParallelism + 1]
+
+
+def test_requested_files_are_staged_in_a_folder_per_task(spark, lake, names, staged_folders):
+    write_files(local(lake, "lake/bronce/retail"), dict.fromkeys(names, csv_body(GOOD, GOOD, BAD)))
+    objects = [("lake", f"bronce/retail/{name}", "2022-03-13T10:00:00Z") for name in names]
+    objects = frame(spark, objects, "bucket string, object_key string, event_time string")
+    request_queue(spark, f"{lake.root}/queue").append(file_loads.watched_objects(objects))
+    ended = work_off_queue(f"{lake.root}/queue", lake.root, lake)
+    assert rows_of(ended, "status", "n_accepted", "n_rejected") == [("loaded", 2, 1)] * len(names)
+    assert 0 < len(staged_folders) < len(names) / 2
