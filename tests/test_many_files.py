@@ -11,7 +11,7 @@ from ordersift.sources import routed_folders
 from ordersift.sources.listing import list_files
 from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
-from tests.builders import csv_body, frame, write_files
+from tests.builders import csv_body, entry, frame, hour, payload, write_files
 from tests.comparison import rows_of
 from tests.test_file_loads import BAD, GOOD, contents, local, upload
 
@@ -93,3 +93,14 @@ def test_requested_files_are_staged_in_a_folder_per_task(spark, lake, names, sta
     ended = work_off_queue(f"{lake.root}/queue", lake.root, lake)
     assert rows_of(ended, "status", "n_accepted", "n_rejected") == [("loaded", 2, 1)] * len(names)
     assert 0 < len(staged_folders) < len(names) / 2
+
+
+def test_announced_files_are_staged_in_a_folder_per_task(spark, lake, names, staged_folders):
+    keys = list(enumerate(f"bronce/retail/{name}" for name in names))
+    files = [(n, "lake", key, hour(1), csv_body(GOOD, GOOD, BAD)) for n, key in keys]
+    notices = [(n, hour(2), payload(entry(key))) for n, key in keys]
+    runs = file_loads.load_announced_files(
+        frame(spark, notices, "arrival_notices"), frame(spark, files, "order_files"), lake
+    )
+    assert rows_of(runs, "status", "n_accepted", "n_rejected") == [("loaded", 2, 1)] * len(names)
+    assert 0 < len(staged_folders) < len(names) / 2
