@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from ordersift.functions.routing import WATCHED_PREFIX
 from ordersift.orders import FIELDS
 from ordersift.plans.file_loads import watched_objects
+from ordersift.sources.csv_bodies import read_in_place
 from ordersift.sources.csv_files import read_by_position, read_paths
-from ordersift.sources.csv_intake import headers_first, inspect_files
+from ordersift.sources.csv_intake import headers_first, inspect_files, plain_bodies
 from ordersift.sources.landing import find_objects, list_arrivals
 from ordersift.sources.order_files import (
     BAD_HEADER,
@@ -114,9 +115,9 @@ def load_arrivals(
 def _load(files: DataFrame, folders: RoutedFolders, whole: bool) -> list[DataFrame]:
     spark = folders.spark
     with staging_folder(spark, shared_folder(spark)) as copies:
-        inspect = partial(inspect_files, copies=copies, whole=whole)
+        inspect = partial(inspect_files, copies=copies, whole=whole, small_bytes=_SMALL_FILE_BYTES)
         inspected = with_refusals(folders.retry.run_rows(inspect, files))
-        due = newest_versions(inspected.where("status IS NULL"))
+        due = checkpointed(newest_versions(inspected.where("status IS NULL")))
         loaded = folders.load(due, _records_in(due), "read_path", FIELDS, scattered=False)
     refused = inspected.where("status IS NOT NULL")
     if log_refusals(refused):
@@ -125,6 +126,17 @@ def _load(files: DataFrame, folders: RoutedFolders, whole: bool) -> list[DataFra
 
 
 def _records_in(files: DataFrame) -> DataFrame:
+    """A scan looks its files up in one process and sets up a parser for each of them.
+
+    That costs more than a small file's records do, so plain files are parsed from their text.
+    """
+    plain = read_in_place(plain_bodies(files.where("is_plain")), FIELDS, ["read_path"])
+    others = files.where("NOT is_plain")
+    # The large files come first, so that their tasks are not the last to start.
+    return plain if others.isEmpty() else _scanned(others).union(plain)
+
+
+def _scanned(files: DataFrame) -> DataFrame:
     """Spark reckons megabytes for opening a file, and would start a task for every few small ones.
 
     So those are read in a scan of their own, whose tasks are merged.
@@ -132,5 +144,7 @@ def _records_in(files: DataFrame) -> DataFrame:
     spark, is_small = files.sparkSession, F.col("length") <= _SMALL_FILE_BYTES
     small, others = read_paths(files.where(is_small)), read_paths(files.where(~is_small))
     n_tasks = max(spark.sparkContext.defaultParallelism, len(small) // _SMALL_FILES_PER_TASK)
-    merged = read_by_position(spark, small, FIELDS).coalesce(n_tasks)
-    return read_by_position(spark, others, FIELDS).union(merged) if others else merged
+    scans = [read_by_position(spark, others, FIELDS)] if others else []
+    if small:
+        scans.append(read_by_position(spark, small, FIELDS).coalesce(n_tasks))
+    return reduce(DataFrame.union, scans)

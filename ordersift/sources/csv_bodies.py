@@ -16,8 +16,7 @@ def header_width() -> Column:
 
 def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A row per record with its `record_no` and `record` text. Number 0 is the header."""
-    numbered = F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record")
-    return spread(files.select(*keep, numbered), *keep, "record_no")
+    return spread(_numbered_records(files, keep), *keep, "record_no")
 
 
 def name_by_position(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -30,3 +29,13 @@ def read_bodies(files: DataFrame, names: Sequence[str], keep: Sequence[str]) ->
     """The records of the files whose header is as wide as `names`, as text named by position."""
     records = split_records(files.where(header_width() == len(names)), keep)
     return name_by_position(records.where("record_no > 0"), names, [*keep, "record_no"])
+
+
+def read_in_place(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Each record after the header as text named by position, in the task that has its file."""
+    return name_by_position(_numbered_records(files, keep).where("record_no > 0"), names, keep)
+
+
+def _numbered_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    numbered = F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record")
+    return files.select(*keep, numbered)

@@ -3,6 +3,9 @@
 Spark's reader hides or cannot open some names, takes an empty CRLF line for a header, and fails the
 whole job on a record with too many fields. Such a file is read from a copy without the obstacle, so
 that every record still goes through the one reader.
+
+A small file with regular text is called plain. Spark's parser makes the same records of it whether
+it gets the file or its text, so the tasks can open it themselves.
 """
 
 import hashlib
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions import csv_text
-from ordersift.sources.listing import dealt, for_each
+from ordersift.sources.listing import dealt, for_each, tasks_for
 from ordersift.sources.storage import arrow_location, storable_path
 
 log = logging.getLogger(__name__)
@@ -33,26 +36,49 @@ _PARSABLE_PART = re.compile(f"(?:{csv_text.FIELD_AFTER_COMMA}){{1,{PARSER_FIELDS
 _AWKWARD_PATH = re.compile(r"[:\\]|/[._][^/]*\Z")
 _LEADING_CR = re.compile("﻿?\n*\r")
 _FIRST_READ = 4096
+# Quoted fields are closed and end there, and a CR comes only as part of a record's CRLF.
+_REGULAR_TEXT = re.compile(
+    r'(?:[^"\r]++|(?<![^,\n])"(?:[^"\r]++|"")*+"(?![^,\r\n])|(?<=[^,\n])"|\r\n)*+'
+)
+# NUL, a later byte order mark, the sign of undecodable bytes, and the line end of `from_csv`.
+_ODD_CHARACTERS = "\0\ufeff\ufffd\uffff"
+_BODIES_PER_BATCH = 64
 
 
-def inspect_files(files: DataFrame, copies: str, whole: bool) -> DataFrame:
-    """Add to each qualified `path` its `header` values, `read_path` and `error`.
+def inspect_files(files: DataFrame, copies: str, whole: bool, small_bytes: int = 0) -> DataFrame:
+    """Add to each listed file its `header` values, `read_path`, `is_plain` and `error`.
 
     `read_path` is the file itself, or its copy below the shared folder `copies`. A file that cannot
     be opened has an `error`. Only the header is read, unless `whole` is set: then overly wide
-    records and read errors are found anywhere in the file.
+    records and read errors are found anywhere in the file. Files of up to `small_bytes` are always
+    read whole, and only they can be plain.
     """
 
     def inspect(file: dict) -> list[dict]:
         try:
-            return [file | _inspect(file["path"], copies, whole)]
+            plain = file["length"] <= small_bytes and _inspect_plain(file["path"], small_bytes)
+            return [file | (plain or _inspect(file["path"], copies, whole))]
         except OSError as error:
             return [file | {"error": str(error)}]
 
-    inspected = for_each(dealt(files), inspect, "header string, read_path string, error string")
+    findings = "header string, read_path string, is_plain boolean, error string"
+    inspected = for_each(dealt(files), inspect, findings)
     return inspected.withColumn("header", csv_text.header_fields(F.col("header")))
 
 
+def plain_bodies(files: DataFrame) -> DataFrame:
+    """The `read_path` and whole text, as `body`, of plain files. Their list stays distributed."""
+
+    def read(file: dict) -> list[dict]:
+        filesystem, path = arrow_location(file["read_path"])
+        with filesystem.open_input_stream(path) as stream:
+            return [file | {"body": stream.read()}]
+
+    paths = files.select("read_path").repartition(tasks_for(files), "read_path")
+    bodies = for_each(paths, read, "body binary", _BODIES_PER_BATCH)
+    return bodies.withColumn("body", F.col("body").cast("string"))
+
+
 def headers_first(job: Callable[[bool], Result]) -> Result:
     """Run `job(whole=False)`, and only if Spark fails on it, `job(whole=True)`.
 
@@ -65,6 +91,17 @@ def headers_first(job: Callable[[bool], Result]) -> Result:
         return job(True)
 
 
+def _inspect_plain(location: str, longest: int) -> dict | None:
+    with _open(location) as text:
+        body = text.read(longest + 1)
+    content = body.removeprefix("\ufeff")
+    is_odd = len(body) > longest or any(mark in content for mark in _ODD_CHARACTERS)
+    if is_odd or not _REGULAR_TEXT.fullmatch(content):
+        return None
+    header = _RECORD.search(content)
+    return {"header": header[1] if header else "", "read_path": location, "is_plain": True}
+
+
 def _inspect(location: str, copies: str, whole: bool) -> dict:
     with _open(location) as text:
         head = text.read(_FIRST_READ)
@@ -77,7 +114,7 @@ def _inspect(location: str, copies: str, whole: bool) -> dict:
             or (whole and any(_parsable(record) != record for record in records))
         )
     read_path = _copy(location, copies) if header and needs_copy else location
-    return {"header": header, "read_path": read_path}
+    return {"header": header, "read_path": read_path, "is_plain": False}
 
 
 def _copy(location: str, copies: str) -> str:

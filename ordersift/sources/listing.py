@@ -5,6 +5,7 @@ listing in one process. These listings show every file and stay distributed.
 """
 
 import errno
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -13,6 +14,7 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,7 @@ from ordersift.workspace import checkpointed
 
 _FILE_SCHEMA = "path string, length bigint, modified_micros bigint"
 _MOST_SUBFOLDERS_ALONE = 32
+_TASK_BYTES = 32 * 2**20
 # What Hadoop and Spark leave beside data: marks, checksums, logs and unfinished output.
 _BOOKKEEPING = re.compile(r"(?s)_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
 
@@ -68,14 +71,23 @@ def dealt(files: DataFrame, key: str = "path") -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def for_each(files: DataFrame, work: Callable[[dict], Iterable[dict]], adds: str = "") -> DataFrame:
+def tasks_for(files: DataFrame) -> int:
+    """Whole waves of tasks, by the `length` of the files and not by their number."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_bytes = files.agg(F.sum("length")).first()[0] or 1
+    return cores * math.ceil(n_bytes / (cores * _TASK_BYTES))
+
+
+def for_each(
+    files: DataFrame, work: Callable[[dict], Iterable[dict]], adds: str = "", batch_rows: int = 1000
+) -> DataFrame:
     """The rows that `work` makes of each row in a task, with the further columns `adds`."""
     schema = StructType([*files.schema, *(StructType.fromDDL(adds) if adds else [])]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (made for batch in batches for row in batch.to_pylist() for made in work(row))
-        for some in batched(results, 1000):
+        for some in batched(results, batch_rows):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return files.mapInArrow(run, schema)

@@ -4,7 +4,6 @@ Spark's writer and scan set up a Hadoop job context for each file, and the proce
 job commits or lists them all. For files of a few hundred rows that costs far more than the rows do.
 """
 
-import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
@@ -15,17 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordersift.sources.listing import tasks_for
 from ordersift.sources.storage import arrow_location
 
 # A task holds so many bytes of rows before it writes them as a file, or hands them on to Spark.
 PART_BYTES = 64 * 2**20
 _BATCH_BYTES = 4 * 2**20
 
-_TASK_BYTES = 32 * 2**20
 _ARROW_CODECS = {"uncompressed": "none", "lz4_raw": "lz4", "lzo": "snappy"}
 
 
@@ -92,7 +90,7 @@ def read_parts(files: DataFrame, schema: str, label: str) -> DataFrame:
         for table in _gathered(found, _BATCH_BYTES):
             yield from table.to_batches()
 
-    dealt = files.select("path", "length", label).repartition(_tasks_for(files), "path")
+    dealt = files.select("path", "length", label).repartition(tasks_for(files), "path")
     return dealt.mapInArrow(read, result)
 
 
@@ -103,13 +101,6 @@ def parquet_bytes(table: pa.Table, **options) -> pa.Buffer:
     return sink.getvalue()
 
 
-def _tasks_for(files: DataFrame) -> int:
-    """Whole waves of tasks, by the `length` of the files and not by their number."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    n_bytes = files.agg(F.sum("length")).first()[0] or 1
-    return cores * math.ceil(n_bytes / (cores * _TASK_BYTES))
-
-
 def _runs(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], columns: Sequence[str]
 ) -> Iterator[tuple[dict, pa.RecordBatch]]:

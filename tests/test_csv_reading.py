@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from ordersift.sources.csv_bodies import read_bodies
+from ordersift.sources.csv_bodies import read_bodies, read_in_place
 from ordersift.sources.csv_files import (
     inspect_input,
     read_by_position,
@@ -16,6 +16,8 @@ from ordersift.sources.csv_files import (
     read_text_table,
     write_text_table,
 )
+from ordersift.sources.csv_intake import inspect_files, plain_bodies
+from ordersift.sources.listing import list_files
 from ordersift.sources.order_files import read_order_files
 from tests.awkward_tables import BOM, TEXTS
 from tests.builders import HEADER, csv_body, csv_line, frame, order, write_files
@@ -49,6 +51,28 @@ def test_bodies_in_a_table(spark):
     assert_same_rows(read_bodies(files, NAMES, []).select(NAMES).collect(), EXPECTED)
 
 
+def inspect_small(spark, folder: str, small_bytes: int):
+    files = list_files(spark, [f"file:{folder}"])
+    return inspect_files(files, f"file:{folder}-copies", whole=False, small_bytes=small_bytes)
+
+
+def test_plain_files_are_parsed_from_their_text(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"10:00/_{name}": body for name, body in BODIES.items()})
+    bodies = plain_bodies(inspect_small(spark, folder, 2**17).where("is_plain"))
+    assert_same_rows(read_in_place(bodies, NAMES, []).collect(), EXPECTED)
+
+
+def test_only_small_files_with_regular_text_are_plain(spark, tmp_path):
+    plain = ["", '"p\n""q""",5" disk\r\n', "x" * 94]
+    others = ['"open', '"closed" late', "a\rb", '"a\r\nb"', "\0", BOM, "\uffff", "x" * 95]
+    bodies = {f"{n:02}.csv": f"a,b,c\n{text}" for n, text in enumerate(plain + others)}
+    folder = write_files(tmp_path / "in", bodies)
+    Path(folder, "latin.csv").write_bytes("a,b,c\nñ".encode("latin-1"))
+    files = inspect_small(spark, folder, 100).orderBy("path").collect()
+    assert [file.is_plain for file in files] == [True] * len(plain) + [False] * (len(others) + 1)
+    assert [file.header for file in files] == [NAMES] * len(files)
+
+
 def by_position(spark, path: str):
     return read_by_position(spark, read_paths(inspect_input(spark, path, whole=True)), NAMES)
 

@@ -11,7 +11,7 @@ from ordersift.sources import routed_folders
 from ordersift.sources.listing import list_files
 from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
-from tests.builders import csv_body, entry, frame, hour, payload, write_files
+from tests.builders import csv_body, entry, frame, hour, order, payload, write_files
 from tests.comparison import rows_of
 from tests.test_file_loads import BAD, GOOD, contents, local, upload
 
@@ -95,6 +95,25 @@ def test_requested_files_are_staged_in_a_folder_per_task(spark, lake, names, sta
     assert 0 < len(staged_folders) < len(names) / 2
 
 
+def test_small_requested_files_are_opened_by_the_tasks_alone(spark, lake, names, monkeypatch):
+    bodies = dict.fromkeys(names, csv_body(GOOD, GOOD, BAD))
+    bodies |= {"large.csv": csv_body(*[GOOD] * 2000), "odd.csv": csv_body(order(city="a\rb"))}
+    write_files(local(lake, "lake/bronce/retail"), bodies)
+    objects = [("lake", f"bronce/retail/{name}", "2022-03-13T10:00:00Z") for name in bodies]
+    objects = frame(spark, objects, "bucket string, object_key string, event_time string")
+    request_queue(spark, f"{lake.root}/queue").append(file_loads.watched_objects(objects))
+    load, scanned = lake.load, []
+
+    def note_scanned(versions, records, *args, **options):
+        scanned.extend(path.rpartition("/")[2] for path in records.inputFiles())
+        return load(versions, records, *args, **options)
+
+    monkeypatch.setattr(lake, "load", note_scanned)
+    ended = work_off_queue(f"{lake.root}/queue", lake.root, lake)
+    assert rows_of(ended, "n_accepted", "n_rejected") == [(1, 0), *[(2, 1)] * len(names), (2000, 0)]
+    assert sorted(scanned) == ["large.csv", "odd.csv"]
+
+
 def test_announced_files_are_staged_in_a_folder_per_task(spark, lake, names, staged_folders):
     keys = list(enumerate(f"bronce/retail/{name}" for name in names))
     files = [(n, "lake", key, hour(1), csv_body(GOOD, GOOD, BAD)) for n, key in keys]
