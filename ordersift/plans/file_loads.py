@@ -15,8 +15,9 @@ from ordersift.operators.ranking import with_previous
 from ordersift.operators.rules import ACCEPTED, REJECTED, verdict_counts
 from ordersift.orders import FIELDS, judge_orders
 from ordersift.sources import notices as notice_format
-from ordersift.sources.csv_bodies import header_width, read_bodies
+from ordersift.sources.csv_bodies import header_width, read_in_pieces
 from ordersift.sources.layers import require_apart
+from ordersift.sources.listing import tasks_for
 from ordersift.sources.order_files import BAD_HEADER, FAILED, LOADED, MISSING
 from ordersift.sources.routed_folders import RoutedFolders, newest_versions
 from ordersift.sources.tables import read_dataset
@@ -62,7 +63,7 @@ def load_uploads(versions: DataFrame, records: DataFrame, folders: RoutedFolders
 
 
 def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """One run per triggering notice: the `file_id` it reads, its `status` and its paths.
+    """One run per triggering notice: its file's `file_id` and `length`, its `status` and paths.
 
     A run reads the version in the `file_catalogue` that was newest when the notice was sent.
     Notices and versions are merged into one timeline per object instead of being paired, which
@@ -71,7 +72,7 @@ def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PR
     object_key = ["bucket", "object_key"]
     sent = epoch_micros(F.col("sent_at")).alias("version_at")
     asked = triggered_runs(notices, prefix).select(*object_key, sent, "notice_id").distinct()
-    file = F.struct("file_id", "is_loadable").alias("file")
+    file = F.struct("file_id", "length", "is_loadable").alias("file")
     stored = catalogue.select(*object_key, "version_at", "version_no", file)
 
     # At the same instant a version, which has no notice_id, sorts before a notice.
@@ -83,15 +84,15 @@ def plan_runs(notices: DataFrame, catalogue: DataFrame, prefix: str = WATCHED_PR
     return checkpointed(
         matched.where("notice_id IS NOT NULL")
         .withColumn("status", status)
-        .select("notice_id", *object_key, "version_at", "read.file_id", "status")
+        .select("notice_id", *object_key, "version_at", "read.file_id", "read.length", "status")
         .withColumns({"version_no": F.col("notice_id"), **routes(*map(F.col, object_key))})
     )
 
 
 def file_catalogue(files: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """The watched files as versions, with `is_loadable` but no text."""
-    is_loadable = header_width() == len(FIELDS)
-    described = watched_objects(files, prefix).withColumn("is_loadable", is_loadable)
+    """The watched files as versions, with `length` and `is_loadable` but no text."""
+    facts = {"length": F.octet_length("body"), "is_loadable": header_width() == len(FIELDS)}
+    described = watched_objects(files, prefix).withColumns(facts)
     return checkpointed(_as_versions(described.drop("body"), "uploaded_at", "file_id"))
 
 
@@ -112,7 +113,8 @@ def load_announced_files(
     ended = runs.join(failed, "output_path", "left")
     ended = ended.withColumn("status", F.when(is_failed, FAILED).otherwise(F.col("status")))
 
-    only_counted = checkpointed(loaded.select("file_id").subtract(written.select("file_id")))
+    unwritten = loaded.join(written.select("file_id"), "file_id", "left_anti")
+    only_counted = checkpointed(unwritten.select("file_id", "length").distinct())
     judged = judge_orders(_records_of(only_counted, files))
     counted = judged.groupBy("file_id").agg(*verdict_counts([ACCEPTED, REJECTED]))
     counts = checkpointed(written.select("file_id", *_COUNTS).union(counted))
@@ -204,9 +206,9 @@ def _narrowed(archive: DataFrame, chosen: DataFrame, number: str) -> DataFrame:
 def _records_of(chosen: DataFrame, files: DataFrame) -> DataFrame:
     files = _narrowed(files, chosen, "file_id")
     bodies = join_lookup(files, chosen.select("file_id"), ["file_id"], "left_semi")
-    return read_bodies(bodies, FIELDS, ["file_id"])
+    return read_in_pieces(bodies, FIELDS, "file_id", tasks_for(chosen))
 
 
 def _load_files(versions: DataFrame, files: DataFrame, folders: RoutedFolders) -> DataFrame:
     versions = checkpointed(versions.withColumn("source", F.col("file_id").cast("string")))
-    return folders.load(versions, _records_of(versions, files), "file_id", FIELDS)
+    return folders.load(versions, _records_of(versions, files), "file_id", FIELDS, scattered=False)

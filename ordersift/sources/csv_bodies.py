@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordersift.functions import csv_text
 from ordersift.sources.tables import spread
 
+RECORDS_PER_PIECE = 50_000
+
 
 def header_width() -> Column:
     """The number of fields in the header of `body`, or 0 if it has no record."""
@@ -36,6 +38,28 @@ def read_in_place(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -
     return name_by_position(_numbered_records(files, keep).where("record_no > 0"), names, keep)
 
 
+def read_in_pieces(
+    files: DataFrame,
+    names: Sequence[str],
+    key: str,
+    n_tasks: int,
+    records_per_piece: int = RECORDS_PER_PIECE,
+) -> DataFrame:
+    """The records of `read_bodies` with their file's `key`, parsed by `n_tasks` tasks.
+
+    They are shuffled as text, a piece of a file in one row. So a small file stays in one task, and
+    a large one is shared among many.
+    """
+    split = files.select(key, csv_text.records(F.col("body")).alias("records"))
+    n_records, width = F.size("records"), F.size(csv_text.fields(F.get("records", 0)))
+    starts = F.sequence(F.lit(2), n_records, F.lit(records_per_piece))
+    pieces = F.transform(starts, lambda start: F.slice("records", start, records_per_piece))
+    loadable = F.when((n_records > 1) & (width == len(names)), pieces)
+    dealt = split.select(key, F.posexplode(loadable).alias("piece_no", "piece"))
+    dealt = dealt.repartition(n_tasks, key, "piece_no")
+    return name_by_position(dealt.select(key, F.explode("piece").alias("record")), names, [key])
+
+
 def _numbered_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     numbered = F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record")
     return files.select(*keep, numbered)

@@ -24,6 +24,8 @@ from ordersift.sources.storage import arrow_location
 PART_BYTES = 64 * 2**20
 _BATCH_BYTES = 4 * 2**20
 
+# For fewer rows, dictionaries take time and save little room.
+_DICTIONARY_ROWS = 100
 _ARROW_CODECS = {"uncompressed": "none", "lz4_raw": "lz4", "lzo": "snappy"}
 
 
@@ -97,7 +99,7 @@ def read_parts(files: DataFrame, schema: str, label: str) -> DataFrame:
 def parquet_bytes(table: pa.Table, **options) -> pa.Buffer:
     """The table as a Parquet file, so that it goes to storage in one write."""
     sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, **options)
+    pq.write_table(table, sink, use_dictionary=table.num_rows >= _DICTIONARY_ROWS, **options)
     return sink.getvalue()
 
 

@@ -7,8 +7,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordersift.sources.csv_bodies import read_bodies, read_in_place
+from ordersift.sources.csv_bodies import read_bodies, read_in_pieces, read_in_place
 from ordersift.sources.csv_files import (
     inspect_input,
     read_by_position,
@@ -51,6 +52,16 @@ def test_bodies_in_a_table(spark):
     assert_same_rows(read_bodies(files, NAMES, []).select(NAMES).collect(), EXPECTED)
 
 
+@pytest.mark.parametrize("records_per_piece", [1, 7, 1000])
+def test_bodies_in_pieces(spark, records_per_piece):
+    without_rows = [None, "", "a,b,c", "a,b\n1,2", "a,b,c,d\n1,2,3,4"]
+    files = frame(spark, enumerate([*BODIES.values(), *without_rows]), "n int, body string")
+    records = read_in_pieces(files, NAMES, "n", 4, records_per_piece)
+    assert_same_rows(records.select(NAMES).collect(), EXPECTED)
+    tasks = records.select("n", F.spark_partition_id()).distinct().groupBy("n").count()
+    assert max(rows_of(tasks, "count")) == (1 if records_per_piece == 1000 else 4,)
+
+
 def inspect_small(spark, folder: str, small_bytes: int):
     files = list_files(spark, [f"file:{folder}"])
     return inspect_files(files, f"file:{folder}-copies", whole=False, small_bytes=small_bytes)

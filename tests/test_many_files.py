@@ -7,7 +7,7 @@ from ordersift.orders import TYPED_SCHEMA
 from ordersift.plans import file_loads
 from ordersift.plans.landed_files import sync_landing, work_off_queue
 from ordersift.retries import RetryPolicy
-from ordersift.sources import routed_folders
+from ordersift.sources import listing, routed_folders
 from ordersift.sources.listing import list_files
 from ordersift.sources.request_queue import request_queue
 from ordersift.sources.routed_folders import RoutedFolders
@@ -123,3 +123,24 @@ def test_announced_files_are_staged_in_a_folder_per_task(spark, lake, names, sta
     )
     assert rows_of(runs, "status", "n_accepted", "n_rejected") == [("loaded", 2, 1)] * len(names)
     assert 0 < len(staged_folders) < len(names) / 2
+
+
+def test_announced_files_are_written_by_as_many_tasks_as_their_bytes_need(
+    spark, lake, names, monkeypatch
+):
+    body, cores = csv_body(GOOD, GOOD, BAD), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(listing, "_TASK_BYTES", len(names) * len(body) / (2.5 * cores))
+    write_parts, n_tasks = routed_folders.write_parts, []
+
+    def count_tasks(rows, *args):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return write_parts(rows, *args)
+
+    monkeypatch.setattr(routed_folders, "write_parts", count_tasks)
+    keys = list(enumerate(f"bronce/retail/{name}" for name in names))
+    files = frame(spark, [(n, "lake", key, hour(1), body) for n, key in keys], "order_files")
+    notices = [(n, hour(2), payload(entry(key))) for n, key in keys]
+    runs = file_loads.load_announced_files(frame(spark, notices, "arrival_notices"), files, lake)
+    assert rows_of(runs, "status", "n_accepted", "n_rejected") == [("loaded", 2, 1)] * len(names)
+    assert n_tasks == [3 * cores]
+    assert len(list(local(lake, "lake").rglob("*.parquet"))) == 2 * len(names)
