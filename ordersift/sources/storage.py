Take all outputs of a revalidation from one staged pass

Symptom: revalidate_after_rule_change read 7,885,825 rows for a table of 1,600,359.
Evidence: Listing the moved records scanned and typed the table a third time (15 task seconds), and each overwrite decoded and wrote its staged rows again (10 task seconds for one silver dataset).
Fix: Use the staged files as they are. Changed records are staged apart and listed from there, and the files are moved into silver and reject. Where files cannot be renamed, as on object stores, their rows are still copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1087 -> 837 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.14 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5019 -> 3176 s, shuffle 0.00 -> 0.00 GB, spill 22.47 -> 23.47 GB, read 21.50 -> 6.86 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1137 -> 720 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.14 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _PADDING = "%-"
 _CONTINUED = "%~/"
 _NEEDS_PADDING = re.compile(r"|[._].*|.*\.parquet")
 _LOCATION = re.compile(r"(?s)(\w+):(?://([^/]*))?(.*)")
+# Here a rename touches no data. An object store would copy each file, one after the other.
+_RENAMING_SCHEMES = ("file", "hdfs")
 # A task connects to a store once.
 _FILESYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -47,6 +50,28 @@ def content_of(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def can_rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether both paths lie on one file system that moves a file without copying it."""
+    here, there = (_resolve(spark, path)[0].getUri() for path in (source, target))
+    return here.equals(there) and here.getScheme() in _RENAMING_SCHEMES
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, or raise an `OSError`."""
+    filesystem, location = _resolve(spark, source)
+    try:
+        is_moved = filesystem.rename(location, _resolve(spark, target)[1])
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+    if not is_moved:
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a folder that did not exist before and have it removed when the application ends."""
     filesystem, location = _resolve(spark, f"{parent}/{name}")

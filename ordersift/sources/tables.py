@@ -1,7 +1,9 @@
 """Parquet tables kept as `<folder>/<name>.parquet`, each a single file or a folder of files."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,11 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordersift.functions.values import named
-from ordersift.sources.storage import exists, without_globs
+from ordersift.sources.storage import can_rename, exists, make_empty_file, rename, without_globs
 from ordersift.workspace import estimated_bytes
 
+log = logging.getLogger(__name__)
+
 LARGEST_SPREAD_BYTES = 16 * 2**20
 _SPREAD_BYTES_PER_TASK = 2**18
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,12 +52,46 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_dataset(spark, path, schema)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite a Parquet dataset with the rows, and return them as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**options).parquet(path, mode="overwrite")
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
+def store_staged(staged: DataFrame, path: str) -> None:
+    """Overwrite a dataset with Parquet files that this run wrote, given as a plain scan of them.
+
+    Spark stores only the schema, the files are moved in beside it, and `_SUCCESS` comes last. Where
+    they cannot be moved, as between two stores or encryption zones, their rows are copied.
+    """
+    spark, files = staged.sparkSession, sorted(map(unquote, staged.inputFiles()))
+    # A task gives its files the same name in every folder that it writes to.
+    places = {
+        file: f"{path}/part-{number:05}-{file.rpartition('/part-')[2]}"
+        for number, file in enumerate(files)
+    }
+
+    def take_back() -> None:
+        for file, place in places.items():
+            if not exists(spark, file):
+                rename(spark, place, file)
+
+    if not (files and can_rename(spark, files[0], path)):
+        store(staged, path)
+        return
+    store(staged.limit(0), path, **_NO_SUCCESS_MARK)
+    try:
+        for file, place in places.items():
+            rename(spark, file, place)
+    except OSError as error:
+        log.warning("Copying the rows to %s, since their files cannot be moved: %s", path, error)
+        take_back()
+        store(staged, path)
+    else:
+        make_empty_file(spark, f"{path}/_SUCCESS")
+        spark.catalog.refreshByPath(path)
+
+
 def store_all(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
