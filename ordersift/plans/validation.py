@@ -114,7 +114,8 @@ def trial_run(records: DataFrame, order_by: str, layers: Layers | None = None) -
 def restart_drill(records: DataFrame, layers: Layers, retry: RetryPolicy = RetryPolicy()) -> None:
     """Rehearse recovery on real storage: stop a run between its two writes and let it be retried.
 
-    That is the worst moment to fail, since new accepted rows then lie beside old rejects.
+    That is the worst moment to fail, since new accepted rows then lie beside old rejects. The retry
+    overwrites both datasets with what the first attempt staged, so the records are read once.
     """
     judged = judge_orders(records)
     attempts = count(1)
@@ -123,7 +124,7 @@ def restart_drill(records: DataFrame, layers: Layers, retry: RetryPolicy = Retry
         if next(attempts) == 1:
             raise InterruptedError("The drill stopped the run after the silver dataset")
 
-    retry.run(lambda: layers.overwrite(judged, between_writes=stop_first_attempt))
+    layers.overwrite(judged, between_writes=stop_first_attempt, retry=retry)
 
 
 def quarantine_rejects(records: DataFrame, path: str) -> DataFrame:

Retry a stopped run from the rows it has staged

Symptom: restart_after_stop read 7,725,802 rows for a table of 1,600,359.
Evidence: The retry repeated the whole stage that scans, types and judges the table (17 and 15 task seconds), because the stopped attempt threw its staged rows away.
Fix: Layers.overwrite takes the retry policy and keeps the staged files between attempts. A retry still overwrites both datasets, and reads the input again only if staging failed or its files are lost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.63 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4208 -> 1702 s, shuffle 0.00 -> 0.00 GB, spill 22.20 -> 11.10 GB, read 18.67 -> 3.78 GB, longest task 59 -> 52 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 809 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.63 GB, longest task 28 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -64,32 +66,55 @@ def store_staged(staged: DataFrame, path: str) -> None:
     Spark stores only the schema, the files are moved in beside it, and `_SUCCESS` comes last. Where
     they cannot be moved, as between two stores or encryption zones, their rows are copied.
     """
-    spark, files = staged.sparkSession, sorted(map(unquote, staged.inputFiles()))
-    # A task gives its files the same name in every folder that it writes to.
-    places = {
-        file: f"{path}/part-{number:05}-{file.rpartition('/part-')[2]}"
-        for number, file in enumerate(files)
-    }
-
-    def take_back() -> None:
-        for file, place in places.items():
-            if not exists(spark, file):
-                rename(spark, place, file)
-
-    if not (files and can_rename(spark, files[0], path)):
+    spark, moves = staged.sparkSession, _moves(staged, path)
+    if not moves:
         store(staged, path)
         return
+    make_empty_file(spark, moves[-1].source)
     store(staged.limit(0), path, **_NO_SUCCESS_MARK)
     try:
-        for file, place in places.items():
-            rename(spark, file, place)
+        for source, target in moves:
+            rename(spark, source, target)
     except OSError as error:
+        if not take_back(staged, path):
+            raise
         log.warning("Copying the rows to %s, since their files cannot be moved: %s", path, error)
-        take_back()
         store(staged, path)
-    else:
-        make_empty_file(spark, f"{path}/_SUCCESS")
-        spark.catalog.refreshByPath(path)
+    spark.catalog.refreshByPath(path)
+
+
+def take_back(staged: DataFrame, path: str) -> bool:
+    """Undo the moves of `store_staged`, so that it can run again. False if that is impossible."""
+    spark, moves = staged.sparkSession, _moves(staged, path)
+    # While the first file is in the staging folder, so are all, and a mark at `path` is not ours.
+    if not moves or exists(spark, moves[0].source):
+        return True
+    try:
+        for source, target in reversed(moves):
+            if not exists(spark, source):
+                rename(spark, target, source)
+    except OSError as error:
+        log.warning("The staged files cannot be taken back from %s: %s", path, error)
+        return False
+    return True
+
+
+class _Move(NamedTuple):
+    source: str
+    target: str
+
+
+def _moves(staged: DataFrame, path: str) -> list[_Move]:
+    """A move for each staged file and a last one for the mark, or none if they must be copied."""
+    files = sorted(map(unquote, staged.inputFiles()))
+    if not (files and can_rename(staged.sparkSession, files[0], path)):
+        return []
+    # A task gives its files the same name in every folder that it writes to.
+    parts = [
+        _Move(file, f"{path}/part-{number:05}-{basename(file).removeprefix('part-')}")
+        for number, file in enumerate(files)
+    ]
+    return [*parts, _Move(f"{dirname(files[0])}/_SUCCESS", f"{path}/_SUCCESS")]
 
 
 def store_all(

@@ -18,7 +18,7 @@ from ordersift.sources import storage, tables
 from ordersift.sources.layers import Layers
 from ordersift.workspace import cached
 from tests.builders import HEADER, LOSING, REJECTING, csv_body, order, text_records, write_files
-from tests.comparison import rows_of
+from tests.comparison import rows_of, snapshot
 
 MIXED = (order(city="kept"), order(city="refused", **REJECTING), order(city="lost", **LOSING))
 
@@ -182,6 +182,88 @@ def test_a_retry_mends_a_run_that_stopped_between_its_writes(spark, layers):
     assert cities(spark, layers) == [("reject", "refused"), ("silver", "kept")]
 
 
+def test_a_drill_on_new_paths_reads_each_record_once(spark, layers):
+    records, n_read = counted(text_records(spark, *MIXED))
+    validation.restart_drill(records, layers, RetryPolicy(first_wait_seconds=0))
+    assert n_read.value == len(MIXED)
+
+
+def test_retries_that_never_reach_the_rejects_leave_them_as_they_were(spark, layers):
+    judged = judge_orders(text_records(spark, *MIXED))
+    layers.overwrite(judged)
+    before = snapshot(Path(layers.reject_path))
+
+    def stop() -> None:
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        layers.overwrite(judged, between_writes=stop, retry=RetryPolicy(first_wait_seconds=0))
+    assert snapshot(Path(layers.reject_path)) == before
+
+
+@pytest.mark.parametrize("schemes", [("file",), ()])
+def test_a_retry_overwrites_both_datasets_without_reading_again(
+    spark, layers, monkeypatch, schemes
+):
+    monkeypatch.setattr(storage, "_RENAMING_SCHEMES", schemes)
+
+    def add_strays(seconds: float) -> None:
+        for path in (layers.output_path, layers.reject_path):
+            text_records(spark, order(city="stray")).write.parquet(path, "append")
+
+    records, n_read = counted(text_records(spark, *MIXED))
+    validation.restart_drill(records, layers, RetryPolicy(retries=1, sleep=add_strays))
+    assert cities(spark, layers) == [("reject", "refused"), ("silver", "kept")]
+    assert n_read.value == len(MIXED)
+
+
+@pytest.mark.parametrize("stop_at", range(1, 13))
+def test_a_retry_mends_a_stop_at_any_move(spark, layers, monkeypatch, stop_at):
+    moves, stopped = [], []
+
+    def rename(*args) -> None:
+        moves.append(args)
+        if len(moves) == stop_at:
+            raise RuntimeError("stopped")
+        storage.rename(*args)
+
+    def look_at_silver(seconds: float) -> None:
+        n_rows = layers.read_layer(spark, "silver", "city string").count()
+        stopped.append((Path(layers.output_path, "_SUCCESS").exists(), n_rows))
+
+    monkeypatch.setattr(tables, "rename", rename)
+    records = text_records(spark, *MIXED * 2).repartitionByRange(2, "line_id")
+    validation.restart_drill(records, layers, RetryPolicy(sleep=look_at_silver))
+    assert cities(spark, layers) == [("reject", "refused")] * 2 + [("silver", "kept")] * 2
+    assert len(stopped) == 2 and all(n_rows == 2 for is_marked, n_rows in stopped if is_marked)
+
+
+def test_a_retry_reads_again_if_the_stored_files_are_gone(spark, layers):
+    def replace_silver(seconds: float) -> None:
+        tables.store(text_records(spark, order(city="stray")), layers.output_path)
+
+    retry = RetryPolicy(retries=1, sleep=replace_silver)
+    validation.restart_drill(text_records(spark, *MIXED), layers, retry)
+    assert cities(spark, layers) == [("reject", "refused"), ("silver", "kept")]
+
+
+def test_a_drill_that_cannot_read_uses_up_its_retries_and_fails(spark, layers):
+    city, waits = F.when(F.col("line_id") < 2, "new").otherwise(F.raise_error("unreadable")), []
+    records = text_records(spark, *MIXED).repartition(2).withColumn("city", city)
+    with pytest.raises(Exception, match="unreadable"):
+        validation.restart_drill(records, layers, RetryPolicy(sleep=waits.append))
+    assert waits == [10, 20]
+
+
+@pytest.mark.parametrize(("key", "n_copies"), [(None, 2), (7, 2), (7, 0)])
+def test_a_retry_keeps_blank_records_and_null_and_repeated_ids(spark, layers, key, n_copies):
+    records = text_records(spark, *(*MIXED, (None,) * len(FIELD_TYPES)) * n_copies)
+    records = records.withColumn("line_id", F.lit(key).cast("bigint"))
+    validation.restart_drill(records, layers, RetryPolicy(first_wait_seconds=0))
+    stored = rows_of(layers.read(spark, "line_id bigint"))
+    assert stored == [("reject", key)] * 2 * n_copies + [("silver", key)] * n_copies
+
+
 def test_two_retries_after_ten_and_twenty_seconds_and_then_the_error():
     waits, errors = [], iter([OSError("first"), OSError("second"), OSError("third")])
 
